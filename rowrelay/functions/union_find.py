@@ -1,0 +1,29 @@
+"""The map-side step of `operators.graph.connected_groups`."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from rowrelay.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For one task's edges `(a, b, a_lot, b_lot)`, pair each node with the connected node of lowest lot."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.concat_batches(batches)
+    ends = pa.concat_arrays([edges["a"], edges["b"]])
+    lots = pa.concat_arrays([edges["a_lot"], edges["b_lot"]])
+    nodes = pc.unique(ends.take(pc.sort_indices(lots)))
+    a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+    leader = np.arange(len(nodes))
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})

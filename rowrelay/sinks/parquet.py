@@ -1,0 +1,210 @@
+"""Parquet tables that take a batch wholly or not at all, and only once.
+
+A batch is written to a hidden draft folder and published under its batch id by one rename. A failure before
+the rename leaves nothing that a reader can see, and a batch whose id is already published is skipped. Each
+table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowrelay.model import FLAG, LONG, struct_of
+from rowrelay.operators.skew import lookup
+from rowrelay.storage import Folder, no_rows, stage, write_table
+
+Rewrite = Callable[[DataFrame], DataFrame]
+
+_SNAPSHOT, _DELTA = "snapshot", "delta"
+_EFFECTS = ("added", "removed", "changed")
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema.toNullable()))
+
+
+class AppendTable:
+    """An append-only table with one folder `batch_id=N` per batch, which any Parquet reader can open."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.folder, self.schema = spark, Folder(spark, path), schema
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch is committed."""
+        return self.folder.holds(f"batch_id={batch_id}")
+
+    def last_batch(self) -> int | None:
+        """The id of the last committed batch."""
+        return max((int(name.removeprefix("batch_id=")) for name in self.folder.names()), default=None)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one committed batch."""
+        return self.spark.read.schema(self.schema).parquet(self.folder / f"batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        """All committed rows, each with its `batch_id`."""
+        schema = StructType([*self.schema, *struct_of(batch_id=LONG)])
+        if not self.folder.holds():
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.folder.path)
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Commit the rows, unless the batch is committed already. Returns the batch as it is stored."""
+        if not self.has(batch_id):
+            draft = self.folder.new_draft()
+            _conform(rows, self.schema).write.parquet(draft)
+            self.folder.publish(draft, f"batch_id={batch_id}")
+        return self.batch(batch_id)
+
+    def unseen(self, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:
+        """The rows whose `identity` the table does not hold yet.
+
+        The table is its own memory of what it has seen, so a repeat is caught however late it comes and no state
+        store grows. `clustered_by` is a column in which repeats agree and which mostly rises with time. Its
+        range in `rows` is pushed down to Parquet, so the older part of the table is skipped.
+        """
+        if not self.folder.holds():
+            return rows
+        column = F.col(clustered_by)
+        low, high = rows.agg(F.min(column), F.max(column)).first()
+        seen = self.read().where(column.between(low, high) | column.isNull())
+        return rows.join(seen.select(F.struct(*identity).alias("_seen")), F.struct(*identity) == F.col("_seen"), "anti")
+
+    def append_new(self, batch_id: int, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:
+        """`append` the distinct `unseen` rows."""
+        return self.append(batch_id, rows if self.has(batch_id) else self.unseen(rows.distinct(), identity, clustered_by))
+
+
+class _Version(NamedTuple):
+    batch_id: int
+    kind: str
+
+    def __str__(self) -> str:
+        return f"{self.batch_id}.{self.kind}"
+
+
+class KeyedTable:
+    """A table whose rows are replaced key by key.
+
+    A batch writes a *delta* with the new rows of the keys that it touches, so its write is as large as the batch
+    and not as the table. After `max_deltas` of them, a batch writes a whole *snapshot* again. Until its first
+    batch the table reads as `initial`, which also gives the schema. Null is a key like any other. Set
+    `repeated_keys` if a key may have very many rows.
+    """
+
+    def __init__(
+        self, path: str, initial: DataFrame, keys: Sequence[str], repeated_keys: bool = False, max_deltas: int = 16
+    ):
+        self.spark, self.folder = initial.sparkSession, Folder(initial.sparkSession, path)
+        self.initial, self.schema, self.keys = initial, initial.schema, keys
+        self.repeated_keys, self.max_deltas = repeated_keys, max_deltas
+        # Every row of a delta supersedes the older rows of its key. A marker does only that, and is no row itself.
+        self._stored_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _is_marker=FLAG)])
+        self._published: list[_Version] = []
+
+    def last_batch(self) -> int | None:
+        """The id of the last committed batch."""
+        return max((version.batch_id for version in self._versions()), default=None)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows after the last committed batch, or after batch `as_of`."""
+        chain = self._chain(as_of)
+        if not chain:
+            return self.initial
+        rows = self._scan(chain).where("NOT _is_marker")
+        if len(chain) > 1:
+            newest = self._scan(chain[1:]).groupBy(self._key()).agg(F.max("_batch_id").alias("_newest"))
+            rows = self._join(rows, newest, "left").where("_newest IS NULL OR _newest = _batch_id")
+        return rows.select(*self.schema.names)
+
+    def update(self, batch_id: int, keys: DataFrame, rewrite: Rewrite) -> None:
+        """Commit a batch that replaces the rows of `keys` by `rewrite` of them.
+
+        `rewrite` may be given further rows, which it must return unchanged.
+        """
+        chain = self._chain()
+        if chain and chain[-1].batch_id >= batch_id:
+            return
+        if not chain or len(chain) > self.max_deltas:
+            version, rows = _Version(batch_id, _SNAPSHOT), rewrite(self.read()).withColumn("_is_marker", F.lit(False))
+        else:
+            markers = keys.select(*self.keys).distinct().withColumn("_is_marker", F.lit(True))
+            touched = stage(self._join(self.read(), markers.select(self._key()), "left_semi"))
+            rows = rewrite(touched).withColumn("_is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+            version = _Version(batch_id, _DELTA)
+        self._write(version, rows)
+        self._published.append(version)
+        self._expire()
+
+    def catch_up(self, batch_ids: Iterable[int], effects: Callable[[DataFrame, int], DataFrame]) -> None:
+        """Commit a backlog of batches one after another, after writing all their deltas in a single job.
+
+        Batches that are committed already are skipped, so after a failure simply call this again. `effects` is
+        given the table and the first outstanding batch id. For that batch and the later ones, it returns one row
+        per key that differs: `batch_id`, `effect` (`added`, `removed` or `changed`) and the table's columns.
+        """
+        last = self.last_batch()
+        pending = sorted(batch_id for batch_id in batch_ids if last is None or batch_id > last)
+        if not pending:
+            return
+        if last is None:
+            self._write(_Version(pending[0] - 1, _SNAPSHOT), self.initial.withColumn("_is_marker", F.lit(False)))
+        table, draft = self.read(), self.folder.new_draft()
+        deltas = effects(table, pending[0]).hint("rebalance", "batch_id")
+        deltas = deltas.withColumns({"_batch_id": F.col("batch_id"), "_is_marker": F.col("effect") == "removed"})
+        counts = defaultdict(Counter)
+        for batch_id, effect, count in write_table(deltas, draft, ["batch_id"]).groupBy("batch_id", "effect").count().collect():
+            counts[batch_id][effect] = count
+        row_count = table.count()
+        for batch_id in pending:
+            row_count += counts[batch_id]["added"] - counts[batch_id]["removed"]
+            summary = {"batch_id": batch_id, "row_count": row_count} | {name: counts[batch_id][name] for name in _EFFECTS}
+            self.folder.write_text(f"{draft}/batch_id={batch_id}/summary.json", json.dumps(summary))
+            self.folder.publish(f"{draft}/batch_id={batch_id}", str(_Version(batch_id, _DELTA)))
+
+    def history(self) -> DataFrame:
+        """The table's `row_count` after each batch that `catch_up` committed, and the batch's effects."""
+        schema = struct_of(batch_id=LONG, row_count=LONG, **dict.fromkeys(_EFFECTS, LONG))
+        if not self._versions():
+            return no_rows(self.spark, schema)
+        return self.spark.read.json(self.folder.path, schema, pathGlobFilter="summary.json", recursiveFileLookup=True)
+
+    def _versions(self) -> list[_Version]:
+        return sorted(_Version(int(number), kind) for number, kind in (name.split(".") for name in self.folder.names()))
+
+    def _chain(self, as_of: int | None = None) -> list[_Version]:
+        """The newest snapshot and the deltas on top of it."""
+        versions = [version for version in self._versions() if as_of is None or version.batch_id <= as_of]
+        start = max((number for number, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0)
+        return versions[start:]
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        paths = (self.folder / str(version) for version in versions)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, pathGlobFilter="*.parquet")
+
+    def _key(self) -> Column:
+        return F.struct(*self.keys).alias("_key")
+
+    def _join(self, rows: DataFrame, by_key: DataFrame, how: str) -> DataFrame:
+        rows = rows.select("*", self._key())
+        return (lookup(rows, by_key, ["_key"], how) if self.repeated_keys else rows.join(by_key, "_key", how)).drop("_key")
+
+    def _write(self, version: _Version, rows: DataFrame) -> None:
+        draft = self.folder.new_draft()
+        _conform(rows.withColumn("_batch_id", F.lit(version.batch_id)), self._stored_schema).write.parquet(draft)
+        self.folder.publish(draft, str(version))
+
+    def _expire(self) -> None:
+        """Remove this run's own versions from before its last two snapshots; readers may still hold the others."""
+        snapshots = [number for number, version in enumerate(self._published) if version.kind == _SNAPSHOT]
+        if len(snapshots) > 2:
+            for version in reversed(self._published[: snapshots[-2]]):
+                self.folder.discard(self.folder / str(version))
+            del self._published[: snapshots[-2]]
