@@ -36,7 +36,7 @@ def replay_conflicts(table: DataFrame, changes: DataFrame, key: str = "id", ops:
                  WHEN held IS NULL THEN 'missing_row'
                  WHEN held <> before THEN 'stale_before' END AS conflict"""
     )
-    held = [F.col("held")[name].alias(f"held_{name}") for name in image_fields(edits, without=key)]
+    held = [F.col("held")[name].alias(f"held_{name}") for name in image_fields(edits) if name != key]
     judged = with_held_row(table, edits, key).select(*POSITION, "op", F.col("row_key").alias(key), conflict, *held)
     return judged.where("conflict IS NOT NULL")
 

@@ -53,9 +53,8 @@ def replay_documents(
     from the result, pass it back with a higher `batch_id`.
     """
     hit = last_hits(documents, changes, key, rekey=rekey, ops=ops, batch_id=batch_id)
-    fields = image_fields(changes, "after", without=None if rekey else key)
     survivors = hit.where(f"hit IS NULL OR hit.op <> '{DELETE}'")
-    return survivors.select(with_image(hit.drop("hit").columns, "hit.image", fields))
+    return survivors.select(with_image(hit.drop("hit").columns, "hit.image", image_fields(changes, "after")))
 
 
 def last_hits(
@@ -63,12 +62,12 @@ def last_hits(
 ) -> DataFrame:
     """The stored and the newly created documents, each with the last change that `hit` it: `op` and `image`."""
     new_key = F.col("image")[key]
-    edits = extract_row_image(changes, key, ops)
+    edits = extract_row_image(changes, key, ops, rekey=rekey)
     inserted_at = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), *POSITION).alias(INSERTED_AT)
     is_request = F.col("op").isin(UPDATE, DELETE)
     created = distinct_records(edits.where(~is_request), "image").select("image.*", inserted_at)
     queued = as_collection(documents).unionByName(created, allowMissingColumns=True)
-    moves = F.lit(rekey) & (new_key != F.col("row_key"))
+    moves = new_key != F.col("row_key")
     requests = edits.where(is_request).withColumn("takes", (F.col("op") == DELETE) | moves)
 
     if rekey:

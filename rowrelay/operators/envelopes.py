@@ -76,25 +76,30 @@ def has_log_place(parent: str = "source.") -> Column:
 
 
 def extract_row_image(
-    changes: DataFrame, key: str = "id", ops: Sequence[str] = WRITES, keep: Sequence[Column | str] = ()
+    changes: DataFrame,
+    key: str = "id",
+    ops: Sequence[str] = WRITES,
+    keep: Sequence[Column | str] = (),
+    rekey: bool = False,
 ) -> DataFrame:
     """Reduce the complete changes to *edits*, the form that every replay works on.
 
     An edit has its position, `op`, the `row_key` that it addresses and the `image` that it writes, which is
-    null for a delete.
+    null for a delete. Unless `rekey` lets updates move rows, the image's key is set to `row_key`.
     """
-    image = F.expr(f"if(op = '{DELETE}', NULL, after) AS image")
+    written = F.col("after") if rekey else F.col("after").withField(f"`{key}`", match_key(key))
+    image = F.when(F.col("op") != DELETE, written).alias("image")
     return complete_changes(changes, key, ops).select(*POSITION, "op", match_key(key).alias("row_key"), image, *keep)
 
 
-def image_fields(rows: DataFrame, image: str = "image", without: str | None = None) -> list[str]:
-    """The field names of an image column, leaving out the field `without`."""
-    return [name for name in rows.schema[image].dataType.names if name != without]
+def image_fields(rows: DataFrame, image: str = "image") -> list[str]:
+    """The field names of an image column."""
+    return rows.schema[image].dataType.names
 
 
 def image_values(rows: DataFrame, image: str, key: str) -> list[Column]:
     """The fields of an image column other than the key, as columns."""
-    return [F.col(image)[name].alias(name) for name in image_fields(rows, image, without=key)]
+    return [F.col(image)[name].alias(name) for name in image_fields(rows, image) if name != key]
 
 
 def append_rows(target: DataFrame, new_rows: DataFrame) -> DataFrame:

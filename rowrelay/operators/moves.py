@@ -43,13 +43,13 @@ def replay_with_moves(target: DataFrame, edits: DataFrame, key: str, unique: boo
 def apply_key_updates(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """Apply only the updates, key changes included. `origin_id` is the key that each row started with."""
     traced = target.select(F.col(key).alias("origin_id"), "*")
-    return replay_with_moves(traced, extract_row_image(changes, key, [UPDATE]), key, unique=False)
+    return replay_with_moves(traced, extract_row_image(changes, key, [UPDATE], rekey=True), key, unique=False)
 
 
 def key_lineage(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """Follow each row of a keyed table on its own: its `final_id`, its number of `moves`, and `is_deleted`."""
     keys_only = changes.withColumns({image: F.struct(F.col(image)[key].alias(key)) for image in ("before", "after")})
-    fates = _initial_fates(_fates(extract_row_image(keys_only, key, [UPDATE, DELETE]), key), key)
+    fates = _initial_fates(_fates(extract_row_image(keys_only, key, [UPDATE, DELETE], rekey=True), key), key)
     is_deleted = F.expr("fate IS NOT NULL AND fate.image IS NULL")
     return table.join(fates, key, "left").select(
         F.col(key).alias("origin_id"),

@@ -64,7 +64,7 @@ def apply_changes(
         if rekey:
             raise ValueError("on_duplicate='error' cannot be combined with rekey")
         _refuse_duplicates(target, changes, key, ops)
-    edits = extract_row_image(changes, key, ops)
+    edits = extract_row_image(changes, key, ops, rekey=rekey)
     if rekey:
         return replay_with_moves(target, edits, key, unique=on_duplicate != "append")
     if on_duplicate == "append":
@@ -97,7 +97,7 @@ def merge_net_edits(target: DataFrame, net: DataFrame, key: str = "id", by: Sequ
     pending = net.select(*by, F.col("row_key").alias(key), F.struct("action", "image").alias("_net"))
     kept = target.join(pending, [*by, key], "left").where(f"_net IS NULL OR _net.action = '{OVERWRITE}'")
     new_rows = net.where(F.col("action") == REPLACE).select(*by, "image.*")
-    return append_rows(kept.select(with_image(target.columns, "_net.image", image_fields(net, without=key))), new_rows)
+    return append_rows(kept.select(with_image(target.columns, "_net.image", image_fields(net))), new_rows)
 
 
 def net_changes(changes: DataFrame, key: str = "id") -> DataFrame:
@@ -110,7 +110,7 @@ def bootstrap(changes: DataFrame, key: str = "id") -> DataFrame:
     """Build a keyed table from nothing; `from_snapshot` marks the rows that a snapshot read wrote last."""
     net = net_edits(extract_row_image(changes, key, KNOWN_OPS)).where(F.col("action") == REPLACE)
     from_snapshot = (~F.col("written_by").isin(*WRITES)).alias("from_snapshot")
-    return net.select(F.col("row_key").alias(key), *image_values(net, "image", key), from_snapshot)
+    return net.select("image.*", from_snapshot)
 
 
 def apply_inserts(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
@@ -122,7 +122,7 @@ def apply_updates(target: DataFrame, changes: DataFrame, key: str = "id") -> Dat
     """Give every row the values of the last update of its key, keeping the key."""
     updates = extract_row_image(changes, key, [UPDATE])
     last = updates.groupBy(F.col("row_key").alias(key)).agg(F.max_by("image", position()).alias("_image"))
-    return lookup(target, last, [key]).select(with_image(target.columns, "_image", image_fields(updates, without=key)))
+    return lookup(target, last, [key]).select(with_image(target.columns, "_image", image_fields(updates)))
 
 
 def apply_deletes(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
@@ -159,7 +159,7 @@ def _replay_without_constraint(target: DataFrame, edits: DataFrame, key: str) ->
     )
     survivors = lookup(rows, last, [key]).where("_deleted IS NULL OR _deleted < _born")
     survivors = survivors.withColumn("_image", F.expr("if(_updated.at > _born, _updated.image, NULL)"))
-    return survivors.select(with_image(target.columns, "_image", image_fields(edits, without=key)))
+    return survivors.select(with_image(target.columns, "_image", image_fields(edits)))
 
 
 def _refuse_duplicates(target: DataFrame, changes: DataFrame, key: str, ops: Sequence[str]) -> None:

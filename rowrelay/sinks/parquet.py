@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowrelay.model import FLAG, LONG, struct_of
+from rowrelay.model import FLAG, INSTANT, LONG, struct_of
 from rowrelay.operators.skew import lookup
 from rowrelay.storage import Folder, no_rows, stage, write_table
 
@@ -58,28 +58,44 @@ class AppendTable:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Commit the rows, unless the batch is committed already. Returns the batch as it is stored."""
         if not self.has(batch_id):
-            draft = self.folder.new_draft()
-            _conform(rows, self.schema).write.parquet(draft)
-            self.folder.publish(draft, f"batch_id={batch_id}")
+            self.folder.publish(self._draft(rows), f"batch_id={batch_id}")
+        return self.batch(batch_id)
+
+    def append_new(self, batch_id: int, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:
+        """`append` the distinct `unseen` rows. They are computed once, and written once unless some were seen."""
+        if not self.has(batch_id):
+            draft = self._draft(rows.distinct())
+            drafted = self.spark.read.schema(self.schema).parquet(draft)
+            unseen = self.unseen(drafted, identity, clustered_by)
+            self.folder.publish(draft if unseen is drafted else self._draft(unseen), f"batch_id={batch_id}")
+            self.folder.discard(draft)
         return self.batch(batch_id)
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:
-        """The rows whose `identity` the table does not hold yet.
+        """The stored `rows` whose `identity` the table does not hold yet; `rows` itself if that is all of them.
 
         The table is its own memory of what it has seen, so a repeat is caught however late it comes and no state
         store grows. `clustered_by` is a column in which repeats agree and which mostly rises with time. Its
         range in `rows` is pushed down to Parquet, so the older part of the table is skipped.
         """
-        if not self.folder.holds():
+        if self.folder.is_empty():
             return rows
         column = F.col(clustered_by)
-        low, high = rows.agg(F.min(column), F.max(column)).first()
-        seen = self.read().where(column.between(low, high) | column.isNull())
-        return rows.join(seen.select(F.struct(*identity).alias("_seen")), F.struct(*identity) == F.col("_seen"), "anti")
+        seen = self.read().where(column.between(*_bounds(rows, clustered_by)) | column.isNull())
+        seen, is_repeat = seen.select(F.struct(*identity).alias("_seen")), F.struct(*identity) == F.col("_seen")
+        return rows if rows.join(seen, is_repeat, "left_semi").isEmpty() else rows.join(seen, is_repeat, "left_anti")
 
-    def append_new(self, batch_id: int, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:
-        """`append` the distinct `unseen` rows."""
-        return self.append(batch_id, rows if self.has(batch_id) else self.unseen(rows.distinct(), identity, clustered_by))
+    def _draft(self, rows: DataFrame) -> str:
+        draft = self.folder.new_draft()
+        _conform(rows, self.schema).write.parquet(draft)
+        return draft
+
+
+def _bounds(rows: DataFrame, name: str) -> list[Column]:
+    """A column's least and greatest value as literals. Timestamps travel as numbers, which have no time zone."""
+    is_instant = rows.schema[name].dataType == INSTANT
+    value = F.unix_micros(name) if is_instant else F.col(name)
+    return [F.timestamp_micros(F.lit(end)) if is_instant else F.lit(end) for end in rows.agg(F.min(value), F.max(value)).first()]
 
 
 class _Version(NamedTuple):

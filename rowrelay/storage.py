@@ -38,10 +38,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """What the folder holds, without the entries that Spark treats as hidden."""
-        if not self.holds():
-            return []
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._to_path(self.path))]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        """Whether `names` is empty, without fetching them all."""
+        return next(self._visible_names(), None) is None
+
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._files.listStatus(self._to_path(self.path)) if self.holds() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def new_draft(self) -> str:
         """An unused path inside the folder that readers of the folder do not see."""

@@ -135,8 +135,8 @@ class Deployment:
         counts = [F.count_if(F.col("status") == status).alias(status) for status in (APPLIED, INCOMPLETE, SKIPPED)]
         summaries = (
             read_journal(spark, folder, replica.image)
-            .groupBy(F.lit(route.name).alias("route"), F.lit(route.topic).alias("topic"))
             .agg(F.count_distinct("batch_id").alias("batches"), *counts)
+            .select(F.lit(route.name).alias("route"), F.lit(route.topic).alias("topic"), "*")
             for route, folder, replica in opened
         )
         return reduce(DataFrame.union, summaries)

@@ -44,7 +44,7 @@ class Mirror(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._seen.has(batch_id):
             return
-        records = stage(self._seen.unseen(batch.distinct(), RECORD, "msg_ts"), partition_by=["topic"])
+        records = self._seen.unseen(stage(batch, partition_by=["topic"]), RECORD, "msg_ts")
         versions = self.load_versions()
         tables = self._open(topic_versions(versions).join(records.select("topic").distinct(), "topic", "left_semi"))
 
