@@ -1,7 +1,4 @@
-"""Decodes one Arrow batch of Avro datums, a field at a time across all rows, for `operators.decode`.
-
-Spark's own `from_avro` needs an extra jar, takes one schema per column and lets invalid UTF-8 through.
-"""
+"""Decodes one Arrow batch of Avro datums, a field at a time across all rows, for `functions.avro`."""
 
 from __future__ import annotations
 
@@ -9,14 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rowrelay.functions.avro_schema import Layout
+from rowrelay.functions.avro_schema import FIXED_WIDTH, Layout
 from rowrelay.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How Avro stores its fixed-width primitives.
-_FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
-
 # The well-formed UTF-8 byte sequences, from RFC 3629.
 _UTF8 = (
     r"\A(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
@@ -61,7 +55,8 @@ class _Cursors:
     def _union(self, layout: Layout, active: np.ndarray, wanted: pa.DataType | None, reader: Layout | None):
         choice = self._integers(active)
         self.sound &= (choice >= 0) & (choice < len(layout.branches))
-        options = [self.read(branch, active & (choice == n), wanted, reader) for n, branch in enumerate(layout.branches)]
+        branches = enumerate(layout.branches)
+        options = [self.read(branch, active & (choice == number), wanted, reader) for number, branch in branches]
         if wanted is None:
             return None
         filled = [option for option in options if option.null_count < len(option)] or options[:1]
@@ -85,16 +80,25 @@ class _Cursors:
         if kind in ("string", "bytes"):
             values = self._byte_strings(active)
             return self._checked_text(values) if kind == "string" else values
-        values = self._fixed(active, _FIXED_WIDTH[kind]) if kind in _FIXED_WIDTH else self._integers(active)
+        values = self._fixed(active, np.dtype(FIXED_WIDTH[kind])) if kind in FIXED_WIDTH else self._integers(active)
         if kind == "int":
             self.sound &= values == values.astype(np.int32)
         return pa.array(values == 1 if kind == "boolean" else values, mask=~(active & self.sound))
 
     def _integers(self, active: np.ndarray) -> np.ndarray:
         """Zigzag varints of at most 64 bits; zero for the other rows."""
-        bits = np.zeros(len(active), np.uint64)
-        rows = np.flatnonzero(active & self.sound)
-        for shift in range(0, 64, 7):
+        self.sound &= ~active | (self.at < self.end)
+        reading = active & self.sound
+        if not reading.any():
+            return np.zeros(len(active), np.int64)
+        # Most varints are one byte, so the first is read for the whole batch and the others only where they occur.
+        bits = (self.data.take(self.at, mode="clip") * reading).astype(np.uint64)
+        self.at = self.at + reading
+        rows = np.flatnonzero(bits > 0x7F)
+        bits &= 0x7F
+        for shift in range(7, 64, 7):
+            if not len(rows):
+                break
             self.sound[rows] = self.at[rows] < self.end[rows]
             rows = rows[self.sound[rows]]
             byte = self.data[self.at[rows]]
@@ -103,8 +107,6 @@ class _Cursors:
             if shift == 63:
                 self.sound[rows] = byte <= 1
             rows = rows[byte > 0x7F]
-            if not len(rows):
-                break
         return (bits >> 1).astype(np.int64) ^ -(bits & 1).astype(np.int64)
 
     def _advance(self, sizes: np.ndarray) -> np.ndarray:

@@ -24,6 +24,9 @@ PRIMITIVES = {
     "bytes": T.BinaryType(),
 }
 
+# How Avro stores its fixed-width primitives, as NumPy types.
+FIXED_WIDTH = {"boolean": "u1", "float": "<f4", "double": "<f8"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,6 +58,14 @@ def parse_schema(text: str | None) -> Layout | None:
     return layout if layout.kind == "record" else None
 
 
+def require_schema(text: str | None) -> Layout:
+    """`parse_schema` for work that cannot go on without the schema."""
+    layout = parse_schema(text)
+    if layout is None:
+        raise ValueError("the schema is missing, or is not an Avro record of records, unions and primitives")
+    return layout
+
+
 def row_layout(envelope_text: str | None) -> Layout | None:
     """The record that an envelope schema uses for its images, or None if it has none."""
     envelope = parse_schema(envelope_text)

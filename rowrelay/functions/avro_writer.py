@@ -1,69 +1,69 @@
-"""Avro binary encoding as one built-in Spark expression, so that encoding never leaves the JVM."""
+"""Encodes one Arrow batch of structs as Avro datums, a field at a time across all rows, for `functions.avro`."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from __future__ import annotations
 
-from rowrelay.functions.avro_schema import Layout
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_EVERY_BYTE = f"X'{bytes(range(256)).hex()}'"
+from rowrelay.functions.avro_schema import FIXED_WIDTH, Layout
+from rowrelay.session import ship_with_tasks
 
-# The Spark types that each writable Avro type accepts.
+ship_with_tasks(__name__)
+
+# Whether an Arrow type can be written as each Avro type.
 _ACCEPTS = {
-    "boolean": T.BooleanType,
-    "int": T.IntegralType,
-    "long": T.IntegralType,
-    "string": T.StringType,
-    "bytes": T.BinaryType,
-    "record": T.StructType,
+    "boolean": pa.types.is_boolean,
+    "int": pa.types.is_integer,
+    "long": pa.types.is_integer,
+    "float": pa.types.is_floating,
+    "double": pa.types.is_floating,
+    "string": lambda kind: kind in (pa.string(), pa.large_string()),
+    "bytes": lambda kind: kind in (pa.binary(), pa.large_binary()),
+    "record": pa.types.is_struct,
 }
 
 
-def encode_avro(column: str, data_type: T.StructType, layout: Layout) -> Column:
-    """The struct `column` as an Avro datum, with fields matched by name and integers in their shortest form.
-
-    The result is null where the value does not fit: a required field is null or absent, or a number is too
-    large for its type.
-    """
-    return F.expr(_encode(f"`{column}`", data_type, layout))
-
-
-def _encode(value: str, data_type: T.DataType, layout: Layout) -> str:
+def write_datums(values: pa.Array, layout: Layout) -> pa.Array:
+    """Each value as a datum of type `layout`, or null where it does not fit."""
     if layout.kind == "null":
-        return f"if({value} IS NULL, X'', NULL)"
+        return _nothing_where(values.is_null())
     if layout.kind == "union":
-        options = (
-            f"concat(X'{2 * number:02x}', {_encode(value, data_type, branch)})"
-            for number, branch in enumerate(layout.branches)
-        )
-        return f"coalesce({', '.join(options)})"
-    if layout.kind not in _ACCEPTS:
-        raise ValueError(f"cannot write the Avro type {layout.kind}")
-    if not isinstance(data_type, _ACCEPTS[layout.kind]):
-        return "CAST(NULL AS BINARY)"
+        numbers = _varints(pa.array(range(len(layout.branches))))
+        return pc.coalesce(*(_join(n, write_datums(values, branch)) for n, branch in zip(numbers, layout.branches)))
+    if not _ACCEPTS[layout.kind](values.type):
+        return pa.nulls(len(values), pa.large_binary())
     if layout.kind == "record":
-        fields = (
-            _encode(f"{value}.`{name}`", data_type[name].dataType, item)
-            if name in data_type.names
-            else _encode("NULL", T.NullType(), item)
-            for name, item in layout.fields.items()
-        )
-        return f"if({value} IS NULL, NULL, concat({', '.join(fields)}))"
-    if layout.kind == "boolean":
-        return f"CASE {value} WHEN true THEN X'01' WHEN false THEN X'00' END"
+        columns, absent = dict(zip(values.type.names, values.flatten())), pa.nulls(len(values))
+        fields = (write_datums(columns.get(name, absent), item) for name, item in layout.fields.items())
+        return _join(_nothing_where(values.is_valid()), *fields)
     if layout.kind in ("string", "bytes"):
-        return f"concat({_varint(f'2L * octet_length({value})')}, CAST({value} AS BINARY))"
-    number = f"CAST(try_cast({value} AS {layout.kind}) AS LONG)"
-    return _varint(f"shiftleft({number}, 1) ^ shiftright({number}, 63)")
+        return _join(_varints(pc.binary_length(values)), values.cast(pa.large_binary()))
+    if layout.kind in FIXED_WIDTH:
+        stored = np.dtype(FIXED_WIDTH[layout.kind])
+        return values.cast(pa.from_numpy_dtype(stored)).view(pa.binary(stored.itemsize)).cast(pa.large_binary())
+    if layout.kind == "int":
+        values = pc.if_else(pc.equal(values, values.cast(pa.int32(), safe=False)), values, None)
+    return _varints(values)
+
+
+def _nothing_where(fits: pa.Array) -> pa.Array:
+    return pc.if_else(fits, pa.scalar(b"", pa.large_binary()), None)
 
 
-def _varint(bits: str) -> str:
-    """Seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
-    last = f"(length(bin({bits})) - 1) div 7"
-    septet = f"shiftrightunsigned({bits}, 7 * n) & 127 | if(shiftrightunsigned({bits}, 7 * n) BETWEEN 0 AND 127, 0, 128)"
-    several = f"aggregate(sequence(0, int({last})), X'', (head, n) -> concat(head, {_byte(septet)}))"
-    return f"if(({bits}) BETWEEN 0 AND 127, {_byte(bits)}, {several})"
+def _join(*parts: pa.Array | pa.Scalar) -> pa.Array:
+    """Concatenate row by row; a null part makes the row null."""
+    return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
 
 
-def _byte(number: str) -> str:
-    return f"substring({_EVERY_BYTE}, int({number}) + 1, 1)"
+def _varints(numbers: pa.Array) -> pa.Array:
+    """Zigzag varints: seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
+    signed = numbers.cast(pa.int64()).fill_null(0).to_numpy()
+    bits = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    rests = bits[:, None] >> np.arange(0, int(bits.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    is_written = rests > 0
+    is_written[:, 0] = True
+    data = np.where(rests > 0x7F, rests | 0x80, rests).astype(np.uint8)[is_written]
+    offsets = np.concatenate([[0], is_written.sum(axis=1).cumsum()])
+    varints = pa.Array.from_buffers(pa.large_binary(), len(bits), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pc.if_else(numbers.is_valid(), varints, None) if numbers.null_count else varints

@@ -1,48 +1,91 @@
 """Strict parsing and plain rendering of flat JSON records, with built-in expressions only.
 
-`from_json` alone is too lenient for request bodies: it reads numbers as text, matches names by case, and
-stops after the first value. So every string literal is first marked with a leading `$`, which tells strings
+`from_json` alone is too lenient for request bodies: it reads numbers as text, matches names by case, and stops
+after the first value. So it gets a text directly only if a pattern shows that none of this can matter, as is true
+of most bodies. In any other text, every string literal is first marked with a leading `$`, which tells strings
 from other values after parsing, and an unmarked end token, which no body can forge, must follow the object.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from rowrelay.functions.evaluation import let
 
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# JSON's white space, and for each supported type the literals that certainly fit it.
+_SPACE = r"[ \t\r\n]*+"
+_FITTING_LITERALS = {
+    StringType(): r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    LongType(): r"-?(?:0|[1-9][0-9]{0,17})",
+}
+# What a null or absent field becomes.
+_ZERO_VALUES = {StringType(): "", LongType(): 0}
+
+
+def parse_record(text: Column, schema: StructType) -> Column:
+    """A text as a struct of long and string fields, or null if it is rejected.
+
+    A text must be one standard JSON object whose known fields have the right types or are null. Names ignore
+    ASCII case, the last repeat counts and other fields are ignored. Null and absent values become 0 or empty text.
+    """
+    for field in schema:
+        if field.dataType not in _ZERO_VALUES:
+            raise TypeError(f"{field.name} must be a string or a long, not {field.dataType.simpleString()}")
+    return F.when(text.rlike(_plain_object(schema)), _parse_plain(text, schema)).otherwise(_parse_any(text, schema))
+
+
+def render_record(columns: Sequence[str]) -> Column:
+    """The columns as one compact JSON object, with nulls written out."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
 
-def object_members(text: Column | str) -> Column:
-    """The marked `(key, value)` members of exactly one JSON object, repeats included; null for other text."""
+def _plain_object(schema: StructType) -> str:
+    """A pattern for objects that hold only the schema's fields, spelled exactly and with fitting values."""
+    members = (f'"{re.escape(f.name)}"{_SPACE}:{_SPACE}(?:null|{_FITTING_LITERALS[f.dataType]})' for f in schema)
+    member = f"{_SPACE}(?:{'|'.join(members)}){_SPACE}"
+    return rf"\A{_SPACE}\{{{member}(?:,{member})*+\}}{_SPACE}\z"
+
+
+def _parse_plain(text: Column, schema: StructType) -> Column:
+    def filled(record: Column) -> Column:
+        return F.struct(*(F.coalesce(record[f.name], F.lit(_ZERO_VALUES[f.dataType])).alias(f.name) for f in schema))
+
+    return let(F.from_json(text, schema), filled)
+
+
+def _parse_any(text: Column, schema: StructType) -> Column:
     marked = F.regexp_replace(text, _STRING_LITERAL, r'"\$$1"')
     framed = F.concat(F.lit('{"parts":['), marked, F.lit(',{"end":0}]}'))
     parsed = F.from_json(framed, "parts ARRAY<MAP<STRING, STRING>>, fault STRING", _STANDARD_JSON)
 
-    def members(frame: Column) -> Column:
-        is_whole = frame.fault.isNull() & F.map_contains_key(F.get(frame.parts, 1), "end")
-        return F.when(is_whole, F.map_entries(F.get(frame.parts, 0)))
+    def record_of(frame: Column) -> Column:
+        body, end = F.get(frame.parts, 0), F.get(frame.parts, 1)
+        is_one_object = frame.fault.isNull() & body.isNotNull() & F.map_contains_key(end, "end")
+        return F.when(is_one_object, F.struct(*(_field_value(F.map_entries(body), field) for field in schema)))
 
-    return F.transform(F.array(parsed), members)[0]
+    def if_well_typed(record: Column) -> Column:
+        return F.when(reduce(and_, (record[name].isNotNull() for name in schema.names)), record)
 
+    return let(let(parsed, record_of), if_well_typed)
 
-def member_token(members: Column | str, name: str) -> Column:
-    """The marked value of the last member called `name` in any ASCII case; null if it is absent or null."""
-    matches = F.filter(members, lambda member: member.key.rlike(rf"(?i)\A\$\Q{name}\E\z"))
-    return F.try_element_at(matches, F.lit(-1)).value
 
+def _field_value(members: Column, field: StructField) -> Column:
+    """The value of the last marked member that has the field's name in any ASCII case; null if it has another type."""
+    matches = F.filter(members, lambda member: member.key.rlike(rf"(?i)\A\${re.escape(field.name)}\z"))
 
-def token_value(token: Column, field: StructField) -> Column:
-    """A token as the field's type: zero or empty text for no token, and null for a token of another type."""
-    if isinstance(field.dataType, StringType):
-        return F.when(token.isNull(), "").when(token.startswith("$"), F.substr(token, F.lit(2)))
-    if isinstance(field.dataType, IntegralType):
-        return F.when(token.isNull(), "0").when(token.rlike(r"\A-?[0-9]+\z"), token).try_cast(field.dataType)
-    raise TypeError(f"{field.name} must be text or an integer, not {field.dataType.simpleString()}")
+    def typed(token: Column) -> Column:
+        if field.dataType == StringType():
+            value = F.when(token.startswith("$"), F.substr(token, F.lit(2)))
+        else:
+            value = F.when(token.rlike(r"\A-?[0-9]+\z"), token).try_cast(field.dataType)
+        return F.when(token.isNull(), _ZERO_VALUES[field.dataType]).otherwise(value)
 
-
-def render_record(columns: Sequence[str]) -> Column:
-    """The columns as one compact JSON object, with nulls written out."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return let(F.try_element_at(matches, F.lit(-1)).value, typed).alias(field.name)

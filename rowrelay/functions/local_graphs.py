@@ -1,4 +1,4 @@
-"""The map-side step of `operators.graph.connected_groups`."""
+"""What one task of `operators.graph` does with its bounded share of a graph."""
 
 from collections.abc import Iterator
 
@@ -11,8 +11,22 @@ from rowrelay.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
+def local_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Extend links `(node, end, hops)` by one another until no end is among the nodes."""
+    batches = list(batches)
+    if not batches:
+        return
+    links = pa.concat_batches(batches)
+    onward = np.array(pc.index_in(links["end"], links["node"]).fill_null(-1))
+    last, hops = np.arange(len(links)), np.array(links["hops"])
+    while len(moving := np.flatnonzero(onward >= 0)):
+        ahead = onward[moving]
+        last[moving], hops[moving], onward[moving] = last[ahead], hops[moving] + hops[ahead], onward[ahead]
+    yield pa.record_batch({"node": links["node"], "end": links["end"].take(last), "hops": hops})
+
+
 def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one task's edges `(a, b, a_lot, b_lot)`, pair each node with the connected node of lowest lot."""
+    """For edges `(a, b, a_lot, b_lot)`, pair each node with the connected node of lowest lot."""
     batches = list(batches)
     if not batches:
         return

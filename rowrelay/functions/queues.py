@@ -1,4 +1,4 @@
-"""The sequential step of `operators.documents`: documents that hop between the queues of linked keys."""
+"""The sequential step of `operators.linked_queues`: documents that hop between the queues of linked keys."""
 
 from collections import defaultdict
 from collections.abc import Iterator
@@ -10,29 +10,24 @@ from rowrelay.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-NO_DOCUMENT = -1
 
+def serve_queues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run hops, sorted by `leader` and position, and fill in the `doc` that each one finds; null for a miss.
 
-def serve_queues(result: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run sorted hops `(leader, partition_no, offset_no, source, target, doc)` and report each queue change.
-
-    A hop takes the lowest document of `source` (or brings `doc`, if it has no source) and queues it at `target`
-    (or drops it). A report is `(partition_no, offset_no, row_key, head, doc, arrived)`.
+    A hop takes the lowest document of `source`, or brings its own if it has no source. It queues the document at
+    `target`, or drops it if it has no target.
     """
-    queues, current = defaultdict(list), None
+    queues, group = defaultdict(list), None
     for batch in batches:
-        reports = []
-        for leader, *place, source, target, doc in zip(*(column.to_pylist() for column in batch.columns)):
-            if leader != current:
+        found = []
+        columns = (batch[name].to_pylist() for name in ("leader", "source", "target", "doc"))
+        for leader, source, target, doc in zip(*columns):
+            if leader != group:
                 queues.clear()
-                current = leader
-            if source is not None:
-                if not queues[source]:
-                    continue
+                group = leader
+            if source is not None and queues[source]:
                 doc = heappop(queues[source])
-                reports.append((*place, source, queues[source][0] if queues[source] else NO_DOCUMENT, doc, False))
-            if target is not None:
+            if target is not None and doc is not None:
                 heappush(queues[target], doc)
-                reports.append((*place, target, queues[target][0], doc, True))
-        if reports:
-            yield pa.record_batch(list(zip(*reports)), schema=result)
+            found.append(doc)
+        yield batch.set_column(batch.schema.get_field_index("doc"), "doc", pa.array(found, batch["doc"].type))

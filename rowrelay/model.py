@@ -20,6 +20,8 @@ TEXT, BYTES, INSTANT = StringType(), BinaryType(), TimestampType()
 POSITION = ("partition_no", "offset_no")
 # What identifies a record among several topics. Rows that agree on these columns are copies.
 RECORD = ("topic", *POSITION)
+# One partition among several topics. Its offsets count its records.
+TOPIC_PARTITION = ("topic", "partition_no")
 # Where a change lies in the source database's own log; these are fields of the envelope's `source`.
 LOG_PLACE = ("commit_lsn", "change_lsn", "event_serial_no")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowrelay.functions.changes import CREATE, DELETE, SNAPSHOT, UPDATE, WRITES, start_of_log
 from rowrelay.model import POSITION
 from rowrelay.operators.envelopes import extract_row_image, image_fields
-from rowrelay.operators.skew import Timeline, highest, previous
+from rowrelay.operators.timelines import highest, previous, scan_timelines
 
 
 def with_held_row(table: DataFrame, edits: DataFrame, key: str) -> DataFrame:
@@ -22,10 +22,9 @@ def with_held_row(table: DataFrame, edits: DataFrame, key: str) -> DataFrame:
     initial = table.select(*start_of_log(), F.lit(CREATE).alias("op"), F.col(key).alias("row_key"), image)
     events = edits.unionByName(initial, allowMissingColumns=True)
     makes_exist = F.when(F.col("op").isin(CREATE, SNAPSHOT, DELETE), F.col("op") != DELETE)
-    timeline = Timeline.of(events, ["row_key"], POSITION, weigh=edits).scan(
-        exists=previous(makes_exist), written=previous(F.col("image"))
-    )
-    return timeline.rows.withColumn("held", F.when(F.col("exists"), F.col("written"))).drop("exists", "written")
+    measures = {"exists": previous(makes_exist), "written": previous(F.col("image"))}
+    scanned = scan_timelines(events, ["row_key"], POSITION, measures, weigh=edits)
+    return scanned.withColumn("held", F.when(F.col("exists"), F.col("written"))).drop("exists", "written")
 
 
 def replay_conflicts(table: DataFrame, changes: DataFrame, key: str = "id", ops: Sequence[str] = WRITES) -> DataFrame:
@@ -45,5 +44,5 @@ def out_of_order_changes(changes: DataFrame, key: str = "id") -> DataFrame:
     """The changes that log order replays after a newer commit to the same row, with that `newest_lsn`."""
     commits = extract_row_image(changes, key, keep=["source.commit_lsn"]).where("commit_lsn IS NOT NULL")
     commits = commits.select(*POSITION, F.col("row_key").alias(key), "commit_lsn")
-    timeline = Timeline.of(commits, [key], POSITION).scan(newest_lsn=highest(F.col("commit_lsn")))
-    return timeline.rows.where("newest_lsn > commit_lsn")
+    scanned = scan_timelines(commits, [key], POSITION, {"newest_lsn": highest(F.col("commit_lsn"))})
+    return scanned.where("newest_lsn > commit_lsn")

@@ -6,20 +6,19 @@ handles one request at a time in `request_id` order.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowrelay.functions.changes import CREATE, DELETE, UPDATE, with_image
-from rowrelay.functions.json_records import member_token, object_members, render_record, token_value
+from rowrelay.functions.evaluation import once
+from rowrelay.functions.json_records import parse_record, render_record
 from rowrelay.model import ROW
 from rowrelay.operators.conflicts import with_held_row
 from rowrelay.operators.envelopes import filter_operation
+from rowrelay.operators.numbering import number_rows
 from rowrelay.operators.replay import merge_net_edits, net_edits
-from rowrelay.operators.skew import lookup, number_rows
+from rowrelay.operators.skew import lookup
 
 READ = "get"
 UNROUTED, BAD_BODY = "unrouted", "bad_body"
@@ -30,20 +29,8 @@ _ROW_METHODS = {"GET": READ, "PUT": UPDATE, "DELETE": DELETE}
 
 
 def parse_json_records(rows: DataFrame, column: str, schema: StructType, name: str = "record") -> DataFrame:
-    """Replace the JSON text in `column` by the struct `name`, which is null for a rejected text.
-
-    A text must be one standard JSON object whose known fields have the right types or are null. Names ignore
-    ASCII case, the last repeat counts and other fields are ignored. Absent values become 0 or empty text.
-    """
-    tokens = F.struct(*(member_token("_members", field.name).alias(field.name) for field in schema))
-    values = [token_value(F.col("_tokens")[field.name], field).alias(field.name) for field in schema]
-    # A filter is never pushed below `explode`, so each text is parsed once whatever the caller does next.
-    return (
-        rows.withColumn("_members", F.explode(F.array(object_members(column))))
-        .withColumn("_tokens", F.explode(F.array(F.when(F.col("_members").isNotNull(), tokens))))
-        .withColumn(name, F.when(reduce(and_, map(F.isnotnull, ["_tokens", *values])), F.struct(*values)))
-        .drop(column, "_members", "_tokens")
-    )
+    """Replace the JSON text in `column` by the struct `name`, which is null where `parse_record` rejects it."""
+    return rows.withColumn(name, once(parse_record(F.col(column), schema))).drop(column)
 
 
 def route_requests(requests: DataFrame) -> DataFrame:

@@ -1,96 +1,30 @@
-"""Decoding framed Avro records into struct columns, and encoding them again.
+"""Decoding the framed keys and values of raw records with the registry's schemas, and encoding them again.
 
-Decoding is a narrow `mapInArrow` step that works on batches and streams. It carries every column of its
-input, so select the needed ones first. The `as_type` argument prunes the other way: only the fields that it
-names are built, converted to its types, and set to null where a schema lacks them.
+Nothing here shuffles the records. The `as_type` arguments prune the decoding: only the fields that they name are
+built, converted to their types, and set to null where a schema lacks them.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from rowrelay.functions.avro_reader import read_datums
-from rowrelay.functions.avro_schema import Layout, parse_schema
-from rowrelay.functions.avro_writer import encode_avro
+from rowrelay.functions.avro import from_avro, from_avro_by_recipe, to_avro
+from rowrelay.functions.avro_schema import require_schema
 from rowrelay.functions.wire import add_wire_header, frame_schema_id, strip_wire_header
-from rowrelay.model import ENVELOPE, INT, POSITION, struct_of
+from rowrelay.model import ENVELOPE, POSITION
 from rowrelay.operators.envelopes import drop_empty_changes, flatten_envelope
 from rowrelay.operators.skew import lookup
-from rowrelay.session import ship_with_tasks
 from rowrelay.sources.registry import KEY, VALUE, latest_schemas, writer_schemas
 
-ship_with_tasks(__name__)
-
 # Schemas within both limits are sent to every task. A larger registry is joined to the records instead.
 MAX_SHIPPED_SCHEMAS = 2_000
 MAX_SHIPPED_SCHEMA_BYTES = 64 * 1024
 
 
-@dataclass(frozen=True)
-class _Decoder:
-    """What a task needs to decode `_payload` by the recipe that `_recipe` names or, without `recipes`, holds.
-
-    A recipe is a JSON object: the writer's `schema_text` and `version`, and the `reader_text` for defaults.
-    """
-
-    wanted: pa.StructType
-    recipes: dict[str, str] | None
-    fail_fast: bool = False
-
-    def decode(self, payloads: pa.Array, name: str | None) -> pa.RecordBatch:
-        recipe = json.loads((name if self.recipes is None else self.recipes.get(name)) or "{}")
-        writer, reader = parse_schema(recipe.get("schema_text")), parse_schema(recipe.get("reader_text"))
-        datums = read_datums(payloads, writer, self.wanted, reader) if writer else pa.nulls(len(payloads), self.wanted)
-        if self.fail_fast and datums.null_count > payloads.null_count:
-            raise ValueError("a record does not decode with its schema; PERMISSIVE mode gives null for it")
-        version = pa.repeat(pa.scalar(recipe.get("version"), pa.int32()), len(payloads))
-        return pa.record_batch({"_version": version, "_datum": datums})
-
-
-def _decode_batches(decoder: _Decoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names = pc.dictionary_encode(batch["_recipe"], null_encoding="encode")
-        for number, name in enumerate(names.dictionary.to_pylist()):
-            group = batch if len(names.dictionary) == 1 else batch.filter(np.equal(names.indices, number))
-            decoded = decoder.decode(group["_payload"], name)
-            kept = group.drop_columns(["_recipe", "_payload"])
-            yield pa.record_batch([*kept.columns, *decoded.columns], [*kept.schema.names, *decoded.schema.names])
-
-
-def _decode(records: DataFrame, column: str, as_type: StructType, name: str, **settings) -> DataFrame:
-    """Replace the frames in `column` and the `_recipe` column by `_version` and the struct `name`."""
-    kept = records.drop(column, "_recipe").schema
-    result = StructType([*kept, *struct_of(_version=INT, _datum=as_type)])
-    decoder = _Decoder(to_arrow_type(as_type), **settings)
-    payloads = records.select(*kept.names, "_recipe", strip_wire_header(column).alias("_payload"))
-    return payloads.mapInArrow(partial(_decode_batches, decoder), result).withColumnRenamed("_datum", name)
-
-
-def _decode_by_table(
-    records: DataFrame, schemas: DataFrame, on: Sequence[str], column: str, as_type: StructType, name: str
-) -> DataFrame:
-    """Decode each record with the row of `schemas` that matches it on the columns `on`."""
-    recipe = F.to_json(F.struct(*(field for field in schemas.columns if field not in on)))
-    recipe_name = F.concat_ws("/", *(F.coalesce(F.col(field).cast("string"), F.lit("")) for field in on))
-    shippable = F.when(F.octet_length(recipe) <= MAX_SHIPPED_SCHEMA_BYTES, recipe)
-    recipes = dict(schemas.select(recipe_name, shippable).take(MAX_SHIPPED_SCHEMAS + 1))
-    if len(recipes) <= MAX_SHIPPED_SCHEMAS and None not in recipes.values():
-        return _decode(records.withColumn("_recipe", recipe_name), column, as_type, name, recipes=recipes)
-    joined = lookup(records, schemas.select(*on, recipe.alias("_recipe")), on)
-    return _decode(joined, column, as_type, name, recipes=None)
-
-
 def decode_avro(
     records: DataFrame,
     schema_text: str | None,
@@ -99,53 +33,62 @@ def decode_avro(
     name: str = "envelope",
     mode: str = "PERMISSIVE",
 ) -> DataFrame:
-    """Replace the frames in `column` by the struct `name`, decoded with one schema whatever their headers say.
+    """Add the struct `name`: the frames in `column`, decoded with one schema whatever their headers say.
 
     A tombstone gives null. So does an undecodable value in `PERMISSIVE` mode; in `FAILFAST` mode it fails
     the job. `as_type` defaults to the schema's own type.
     """
-    if mode not in ("PERMISSIVE", "FAILFAST"):
-        raise ValueError(f"mode must be PERMISSIVE or FAILFAST, not {mode!r}")
-    as_type = as_type or _usable(schema_text).spark_type()
-    recipes = {"": json.dumps({"schema_text": schema_text})}
-    named = records.withColumn("_recipe", F.lit(""))
-    return _decode(named, column, as_type, name, recipes=recipes, fail_fast=mode == "FAILFAST").drop("_version")
+    return records.withColumn(name, from_avro(strip_wire_header(column), schema_text, as_type, mode))
 
 
 def decode_changes(records: DataFrame, schema_text: str | None, envelope: StructType) -> DataFrame:
     """Raw records of one topic as changes: position, `msg_ts` and the envelope's fields. Non-changes are dropped."""
-    values = records.where("msg_value IS NOT NULL").select(*POSITION, "msg_ts", "msg_value")
-    return drop_empty_changes(flatten_envelope(decode_avro(values, schema_text, envelope)))
+    decoded = decode_avro(records.where("msg_value IS NOT NULL"), schema_text, envelope)
+    return drop_empty_changes(flatten_envelope(decoded.select(*POSITION, "msg_ts", "envelope")))
 
 
-def decode_with_latest(records: DataFrame, versions: DataFrame, as_type: StructType = ENVELOPE) -> DataFrame:
-    """Replace `msg_value` by `envelope`, decoded with the latest value schema of each record's `topic`.
+def decode_with_latest(
+    records: DataFrame, versions: DataFrame, as_type: StructType = ENVELOPE, key_type: StructType | None = None
+) -> DataFrame:
+    """Add `envelope` and, given its type, `key`, decoded with the latest schemas of each record's `topic`.
 
     The header is not consulted, so a record that an older, different version wrote is usually undecodable.
     """
-    return _decode_by_table(records, latest_schemas(versions, VALUE), ["topic"], "msg_value", as_type, "envelope").drop(
-        "_version"
-    )
-
-
-def decode_keys(records: DataFrame, versions: DataFrame, as_type: StructType) -> DataFrame:
-    """Replace `msg_key` by `key`, decoded with the latest key schema of each record's `topic`."""
-    return _decode_by_table(records, latest_schemas(versions, KEY), ["topic"], "msg_key", as_type, "key").drop(
-        "_version"
-    )
+    rows, value = _decoder(records, latest_schemas(versions, VALUE), ["topic"], "msg_value", as_type)
+    decoded = [value.datum.alias("envelope")]
+    if key_type is not None:
+        rows, key = _decoder(rows, latest_schemas(versions, KEY), ["topic"], "msg_key", key_type)
+        decoded.append(key.datum.alias("key"))
+    return rows.select(*records.columns, *decoded)
 
 
 def decode_with_writer(records: DataFrame, versions: DataFrame, as_type: StructType = ENVELOPE) -> DataFrame:
-    """Replace `msg_value` by `writer_version` and `envelope`, decoded with the version that the frame names.
+    """Add `writer_version` and `envelope`, decoded with the version that each value's frame names.
 
     Fields that this version lacks take the latest version's defaults. `writer_version` is null if the header
     is malformed or names no version of the topic's value subject.
     """
-    latest = latest_schemas(versions).selectExpr("topic", "schema_text AS reader_text")
-    schemas = writer_schemas(versions).join(latest, "topic")
+    latest_text = F.first("schema_text").over(Window.partitionBy("topic").orderBy(F.desc("version")))
+    schemas = writer_schemas(versions).withColumn("reader_text", latest_text)
     framed = records.withColumn("schema_id", frame_schema_id("msg_value"))
-    decoded = _decode_by_table(framed, schemas, ["topic", "schema_id"], "msg_value", as_type, "envelope")
-    return decoded.withColumnRenamed("_version", "writer_version").drop("schema_id")
+    rows, value = _decoder(framed, schemas, ["topic", "schema_id"], "msg_value", as_type)
+    decoded = rows.select(*records.columns, value.alias("_value"))
+    return decoded.selectExpr("* EXCEPT (_value)", "_value.version AS writer_version", "_value.datum AS envelope")
+
+
+def _decoder(
+    records: DataFrame, schemas: DataFrame, on: Sequence[str], column: str, as_type: StructType
+) -> tuple[DataFrame, Column]:
+    """An expression that decodes `column` by the row of `schemas` that matches `on`, and the rows to use it on."""
+    recipe = F.to_json(F.struct(*schemas.drop(*on).columns))
+    recipe_name = F.concat_ws("/", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in on))
+    shippable = F.when(F.octet_length(recipe) <= MAX_SHIPPED_SCHEMA_BYTES, recipe)
+    recipes = dict(schemas.select(recipe_name, shippable).take(MAX_SHIPPED_SCHEMAS + 1))
+    payload = strip_wire_header(column)
+    if len(recipes) <= MAX_SHIPPED_SCHEMAS and None not in recipes.values():
+        return records, from_avro_by_recipe(payload, recipe_name, as_type, recipes)
+    joined = lookup(records, schemas.select(*on, recipe.alias(f"_{column}_recipe")), on)
+    return joined, from_avro_by_recipe(payload, F.col(f"_{column}_recipe"), as_type)
 
 
 def encode_changes(changes: DataFrame, topic: str, key_version: Row | None, value_version: Row | None) -> DataFrame:
@@ -154,26 +97,17 @@ def encode_changes(changes: DataFrame, topic: str, key_version: Row | None, valu
     Changes that do not fit the value schema are left out. The key takes its fields from `after`, else from
     `before`, and is null where it does not fit the key schema.
     """
-    key_layout, value_layout = (_usable(version and version.schema_text) for version in (key_version, value_version))
-    key = F.struct(*(F.coalesce(F.col("after")[f], F.col("before")[f]).alias(f) for f in key_layout.fields))
-    value = F.struct(*(field for field in value_layout.fields if field in changes.columns))
-    parts = changes.select(*POSITION, "msg_ts", key.alias("key"), value.alias("value"))
-    key_frame = add_wire_header(key_version.schema_id, encode_avro("key", parts.schema["key"].dataType, key_layout))
-    datum = encode_avro("value", parts.schema["value"].dataType, value_layout)
-    # Exploding zero or one frames drops the misfits without a filter that would encode each value twice.
-    value_frame = F.explode(F.array_compact(F.array(add_wire_header(value_version.schema_id, datum))))
-    return parts.select(
-        key_frame.alias("msg_key"),
-        value_frame.alias("msg_value"),
+    if key_version is None or value_version is None:
+        raise ValueError(f"{topic} needs both a key schema and a value schema")
+    key_fields, value_fields = (require_schema(version.schema_text).fields for version in (key_version, value_version))
+    key = F.struct(*(F.coalesce(F.col("after")[name], F.col("before")[name]).alias(name) for name in key_fields))
+    value = F.struct(*(name for name in value_fields if name in changes.columns))
+    records = changes.select(
+        add_wire_header(key_version.schema_id, to_avro(key, key_version.schema_text)).alias("msg_key"),
+        add_wire_header(value_version.schema_id, to_avro(value, value_version.schema_text)).alias("msg_value"),
         F.lit(topic).alias("topic"),
         *POSITION,
         "msg_ts",
         F.lit(0).alias("ts_type"),
     )
-
-
-def _usable(schema_text: str | None) -> Layout:
-    layout = parse_schema(schema_text)
-    if layout is None:
-        raise ValueError("the schema is missing, or is not an Avro record of records, unions and primitives")
-    return layout
+    return records.where("msg_value IS NOT NULL")

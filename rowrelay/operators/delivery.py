@@ -1,7 +1,7 @@
 """Holding the offset ranges that sinks have read against the records that the topics retain.
 
-Ranges may be huge, empty or overlap any number of times. Records and ranges are therefore never paired up:
-the ends of the ranges are sorted in among the records instead.
+Ranges may be huge, empty or overlap any number of times, so records are never paired with the ranges that hold
+them. The records are packed into bitmaps of their offsets, and the ranges are reduced to their ends.
 """
 
 from __future__ import annotations
@@ -9,17 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowrelay.functions.bitmaps import bits_below, pack, unpack, word_no
 from rowrelay.functions.changes import CREATE, DELETE, UPDATE
-from rowrelay.model import RECORD, TEXT, struct_of
+from rowrelay.model import RECORD, TEXT, TOPIC_PARTITION, struct_of
 from rowrelay.operators.decode import decode_with_latest
-from rowrelay.operators.skew import Timeline, lookup, previous, tally
+from rowrelay.operators.envelopes import stacked
+from rowrelay.operators.ranges import covering_extremes, join_disjoint_ranges
+from rowrelay.operators.skew import lookup
+from rowrelay.operators.timelines import previous, scan_timelines, total
+from rowrelay.storage import stage, stage_if_large
 
-_PARTITION = ("topic", "partition_no")
-_READER = ("sink", *_PARTITION)
+_READER = ("sink", *TOPIC_PARTITION)
+_LOWEST_OFFSET = -(2**63)
 
 # What `batch_row_counts` counts among a batch's records.
 _COUNTED = {
-    "records": "true",
+    "records": "is_record",
     "received": "op <> ''",
     "creates": f"op = '{CREATE}'",
     "updates": f"op = '{UPDATE}'",
@@ -27,17 +32,10 @@ _COUNTED = {
 }
 
 
-def saved_positions(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The `committed_offset` of each sink in every partition of its topics; null where it has committed none."""
-    committed = checkpoints.where("committed_at IS NOT NULL")
-    positions = committed.groupBy(*_READER).agg(F.max_by("end_offset", "batch_id").alias("committed_offset"))
-    readers = checkpoints.select("sink", "topic").distinct().join(records.select(*_PARTITION).distinct(), "topic")
-    return readers.join(positions, list(_READER), "left")
-
-
-def _against_positions(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    placed = lookup(records, saved_positions(records, checkpoints), _PARTITION, "inner")
-    return placed.withColumn("is_pending", F.expr("committed_offset IS NULL OR offset_no >= committed_offset"))
+def saved_positions(checkpoints: DataFrame) -> DataFrame:
+    """The `committed_offset` of each sink in each partition that it has read; null if no batch has committed."""
+    committed_offset = "max_by(end_offset, if(committed_at IS NULL, NULL, batch_id)) AS committed_offset"
+    return checkpoints.groupBy(*_READER).agg(F.expr(committed_offset))
 
 
 def pending_records(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -48,11 +46,24 @@ def pending_records(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
 def sink_lag(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """How many retained records each sink has yet to read in each partition, and how old they are."""
     placed = _against_positions(records.select(*RECORD, "msg_ts"), checkpoints)
-    return placed.groupBy(*_READER, "committed_offset").agg(
-        F.expr("max(offset_no) + 1 AS log_end"),
-        F.expr("count(DISTINCT if(is_pending, offset_no, NULL)) AS pending"),
-        F.expr("min(if(is_pending, msg_ts, NULL)) AS oldest_pending"),
+    words = placed.groupBy(*_READER, "committed_offset", word_no("offset_no")).agg(
+        F.expr("max(offset_no) AS last_offset"),
+        pack("offset_no", "is_pending").alias("pending"),
+        F.expr("min(if(is_pending, msg_ts, NULL)) AS oldest"),
     )
+    return words.groupBy(*_READER, "committed_offset").agg(
+        F.expr("max(last_offset) + 1 AS log_end"),
+        F.expr("sum(bit_count(pending)) AS pending"),
+        F.expr("min(oldest) AS oldest_pending"),
+    )
+
+
+def _against_positions(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Each record once per sink of its topic, with the sink's `committed_offset` and whether it `is_pending`."""
+    positions = stage_if_large(saved_positions(checkpoints))
+    per_sink = lookup(records, positions.select("sink", "topic").distinct(), ["topic"], "inner")
+    placed = lookup(per_sink, positions, _READER)
+    return placed.withColumn("is_pending", F.expr("committed_offset IS NULL OR offset_no >= committed_offset"))
 
 
 def batch_row_counts(records: DataFrame, versions: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -60,64 +71,51 @@ def batch_row_counts(records: DataFrame, versions: DataFrame, checkpoints: DataF
 
     A range holds the records below its end less those below its start, so running counts at the ends suffice.
     """
-    read = records.join(checkpoints.select("topic").distinct(), "topic", "left_semi").select(*RECORD, "msg_value")
+    topics = stage_if_large(checkpoints.select("topic").distinct())
+    read = lookup(records.select(*RECORD, "msg_value"), topics, ["topic"], "left_semi")
     ops = decode_with_latest(read, versions, struct_of(op=TEXT)).selectExpr(*RECORD, "envelope.op", "true AS is_record")
-    ends = checkpoints.selectExpr(
-        "sink",
-        "batch_id",
-        *_PARTITION,
-        "stack(2, start_offset, -1, greatest(start_offset, end_offset), 1) AS (offset_no, sign)",
-    )
-    events = ops.unionByName(ends.selectExpr(*RECORD, "false AS is_record"), allowMissingColumns=True)
-    weights = records.select(*_PARTITION).union(ends.select(*_PARTITION))
-    timeline = Timeline.of(events, _PARTITION, ["offset_no"], ties=["is_record"], weigh=weights)
-    below = timeline.scan(**{name: tally(F.expr(f"is_record AND {test}")) for name, test in _COUNTED.items()}).rows
-    signed = lookup(ends, below.where("NOT is_record"), RECORD, "inner")
-    return signed.groupBy("sink", "batch_id").agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in _COUNTED))
+    both_ends = "stack(2, start_offset, -1, greatest(start_offset, end_offset), 1) AS (offset_no, sign)"
+    ends = checkpoints.selectExpr("sink", "batch_id", *TOPIC_PARTITION, both_ends)
+
+    # The ends set no bit, but make sure that there is a word for each of them.
+    words = stacked(ops, ends.select(*RECORD)).groupBy(*TOPIC_PARTITION, word_no("offset_no"))
+    words = stage_if_large(words.agg(*(pack("offset_no", test).alias(name) for name, test in _COUNTED.items())))
+    earlier = {f"earlier_{name}": total(F.bit_count(name)) for name in _COUNTED}
+    words = scan_timelines(words, TOPIC_PARTITION, ["word_no"], earlier)
+
+    placed = lookup(ends.select("*", word_no("offset_no")), words, [*TOPIC_PARTITION, "word_no"], "inner")
+    below = {name: F.col(f"earlier_{name}") + F.bit_count(bits_below("offset_no").bitwiseAND(F.col(name))) for name in _COUNTED}
+    return placed.groupBy("sink", "batch_id").agg(*(F.sum(F.col("sign") * below[name]).alias(name) for name in _COUNTED))
 
 
 def delivery_faults(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The records below a sink's furthest commit that it committed more than once, or never."""
     committed = checkpoints.where("committed_at IS NOT NULL")
-    reach = committed.groupBy(*_READER).agg(
-        F.max("end_offset").alias("furthest"), F.max(F.expr("end_offset - start_offset")).alias("longest")
+    ranges = committed.selectExpr(*_READER, "batch_id", "start_offset AS low", "end_offset AS high")
+    stretches = stage(_stretches(ranges).where("deliveries <> 1"))
+    repeated = covering_extremes(stretches.where("deliveries > 1"), "first_offset", ranges, _READER, "batch_id")
+    faults = stage(stacked(repeated, stretches.where("deliveries = 0")))
+
+    words = records.groupBy(*TOPIC_PARTITION, word_no("offset_no")).agg(pack("offset_no").alias("bits"))
+    in_words = faults.withColumns({"low": word_no("first_offset"), "high": word_no("end_offset") + 1})
+    met = join_disjoint_ranges(stage_if_large(words), "word_no", in_words, TOPIC_PARTITION)
+    within = bits_below("end_offset").bitwiseXOR(bits_below("first_offset"))
+    return met.withColumn("bits", within.bitwiseAND(F.col("bits"))).select(
+        *_READER,
+        unpack("bits").alias("offset_no"),
+        "deliveries",
+        F.col("least").alias("first_batch"),
+        F.col("greatest").alias("last_batch"),
     )
-    passed = lookup(records.select(*RECORD), reach, _PARTITION, "inner").where("offset_no < furthest")
-    passed = passed.selectExpr(*_READER, "offset_no", "true AS is_record")
-    coverage = _coverage(committed, reach).withColumn("is_record", F.lit(False))
-    events = passed.unionByName(coverage, allowMissingColumns=True)
-    weights = passed.select(*_READER).union(committed.select(*_READER))
-    timeline = Timeline.of(events, _READER, ["offset_no"], ties=["is_record"], weigh=weights)
-    covered = timeline.scan(cover=previous(F.col("coverage"))).rows.where("is_record")
-    deliveries = "coalesce(cover.deliveries, 0) AS deliveries"
-    counted = covered.selectExpr(*_READER, "offset_no", deliveries, "cover.first_batch", "cover.last_batch")
-    return counted.where("deliveries <> 1")
-
-
-def _coverage(ranges: DataFrame, reach: DataFrame) -> DataFrame:
-    """At each offset where a range starts or ends: how many ranges cover it, and their first and last batch.
-
-    Every range is tiled by at most two aligned tiles of each power-of-two size, as in a segment tree. An offset
-    lies in one tile per size, so both sides grow only with the logarithm of the longest range.
-    """
 
-    def levels(length: str) -> str:
-        return f"explode(sequence(0, length(bin({length})) - 1)) AS level"
 
-    ranges = ranges.where("start_offset < end_offset")
-    spans = ranges.selectExpr("*", levels("end_offset - start_offset")).selectExpr(
-        *_READER, "batch_id", "level", "-shiftright(-start_offset, level) AS low", "shiftright(end_offset, level) AS high"
-    )
-    edge_tiles = F.explode(F.expr("array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))"))
-    tiles = (
-        spans.where("low < high")
-        .withColumn("tile", edge_tiles)
-        .where("tile IS NOT NULL")
-        .groupBy(*_READER, "level", "tile")
-        .agg(F.count("*").alias("ranges"), F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
-    )
-    points = ranges.selectExpr(*_READER, "explode(array(start_offset, end_offset)) AS offset_no").distinct()
-    probes = lookup(points, reach, _READER, "inner", weigh=ranges).selectExpr(*points.columns, levels("longest"))
-    probes = probes.withColumn("tile", F.expr("shiftright(offset_no, level)"))
-    coverage = "struct(sum(ranges) AS deliveries, min(first) AS first_batch, max(last) AS last_batch) AS coverage"
-    return lookup(probes, tiles, [*_READER, "level", "tile"]).groupBy(*points.columns).agg(F.expr(coverage))
+def _stretches(ranges: DataFrame) -> DataFrame:
+    """Cut the offsets below each reader's furthest end wherever the set of ranges that cover them changes.
+
+    A stretch runs from `first_offset` up to `end_offset`, and is covered by `deliveries` ranges.
+    """
+    steps = "stack(2, least(low, high), 1, high, -1) AS (end_offset, step)"
+    points = ranges.selectExpr(*_READER, steps).groupBy(*_READER, "end_offset").agg(F.sum("step").alias("step"))
+    measures = {"first_offset": previous(F.col("end_offset")), "deliveries": total(F.col("step"))}
+    stretches = scan_timelines(points, _READER, ["end_offset"], measures, weigh=ranges)
+    return stretches.drop("step").withColumn("first_offset", F.coalesce("first_offset", F.lit(_LOWEST_OFFSET)))

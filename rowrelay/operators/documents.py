@@ -1,40 +1,39 @@
 """Replaying changes into a document collection, where an update or delete hits only the first match.
 
 The documents that share a key form a queue, ordered by `doc_id` and then by insertion. The work is to learn
-which document heads a queue when each change arrives; every document then takes the last change that hit it.
+which document heads a queue when a change arrives; every document then takes the last change that hit it.
 
-Most keys are never moved to or from. Their queues are first in, first out, so running counts give the head
-however hot the key is. Keys that moves link depend on one another in sequence. Only their creates, deletes and
-moves, as a few integers each, are stepped through, group by group and in waves of bounded size.
+Most keys are never moved to or from. Their queues are first in, first out, so a few counts per key give the
+outcome however hot the key is. Only the keys that moves link go through `linked_queues`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowrelay.functions.changes import BEFORE_FIRST_PARTITION, DELETE, UPDATE, WRITES, position, with_image
-from rowrelay.functions.queues import NO_DOCUMENT, serve_queues
-from rowrelay.model import FLAG, INT, LONG, POSITION, struct_of
-from rowrelay.operators.envelopes import distinct_records, extract_row_image, image_fields
+from rowrelay.functions.changes import DELETE, UPDATE, WRITES, position, start_of_log, with_image
+from rowrelay.model import INT, LONG, POSITION, struct_of
+from rowrelay.operators.envelopes import distinct_records, extract_row_image, filter_operation, image_fields, stacked
 from rowrelay.operators.graph import connected_groups
-from rowrelay.operators.skew import Timeline, highest, lookup, number_rows, previous, tally
-from rowrelay.session import TASK_ROWS, size_setting
+from rowrelay.operators.linked_queues import match_hops
+from rowrelay.operators.numbering import number_within
+from rowrelay.operators.skew import lookup
+from rowrelay.operators.timelines import scan_timelines, total
 from rowrelay.storage import stage
 
 # Ranks the documents that a replay inserted after those that have a `doc_id`, for which it is null.
 INSERTED_AT = "inserted_at"
+_INSERTION = struct_of(batch_id=LONG, partition_no=INT, offset_no=LONG)
 
 
 def as_collection(documents: DataFrame) -> DataFrame:
     """Add the column `inserted_at` to documents that no replay has seen yet."""
     if INSERTED_AT in documents.columns:
         return documents
-    return documents.withColumn(INSERTED_AT, F.lit(None).cast(struct_of(batch_id=LONG, partition_no=INT, offset_no=LONG)))
+    return documents.withColumn(INSERTED_AT, F.lit(None).cast(_INSERTION))
 
 
 def replay_documents(
@@ -61,109 +60,73 @@ def last_hits(
     documents: DataFrame, changes: DataFrame, key: str, *, rekey: bool, ops: Sequence[str], batch_id: int
 ) -> DataFrame:
     """The stored and the newly created documents, each with the last change that `hit` it: `op` and `image`."""
-    new_key = F.col("image")[key]
     edits = extract_row_image(changes, key, ops, rekey=rekey)
+    requests = filter_operation(edits, UPDATE, DELETE).select(*POSITION, "row_key", F.struct("op", "image").alias("hit"))
+    queued = _queued(as_collection(documents), key, start_of_log())
+    if creating_ops := set(ops) - {UPDATE, DELETE}:
+        queued = queued.union(stage(_created(queued, filter_operation(edits, *creating_ops), key, batch_id)))
+    if not rekey:
+        return _hits_in_plain_queues(queued, requests)
+
+    moves = requests.select(F.col("row_key").alias("a"), F.col("hit.image")[key].alias("b"))
+    groups = connected_groups(moves).toDF("row_key", "leader")
+    queued, requests = (lookup(rows, groups, ["row_key"]) for rows in (queued, requests))
+    plain = _hits_in_plain_queues(queued.where("leader IS NULL"), requests.where("leader IS NULL"))
+    linked = _hits_in_linked_queues(queued.where("leader IS NOT NULL"), requests.where("leader IS NOT NULL"), key)
+    return plain.union(linked)
+
+
+def _queued(documents: DataFrame, key: str, arrival: Sequence[Column]) -> DataFrame:
+    """Each whole `document` with its `row_key`, the position of its arrival, and a text `doc` that sorts by rank."""
+    # Flipping the sign bit makes signed numbers sort as their hex digits do.
+    digits = (f"lpad(hex(bigint({INSERTED_AT}.{name}) ^ shiftleft(1L, 63)), 16, '0')" for name in _INSERTION.names)
+    doc = F.expr(f"if({INSERTED_AT} IS NULL, concat('0', doc_id), concat('1', {', '.join(digits)})) AS doc")
+    return documents.select(F.col(key).alias("row_key"), *arrival, doc, F.struct("*").alias("document"))
+
+
+def _created(stored: DataFrame, creates: DataFrame, key: str, batch_id: int) -> DataFrame:
+    """The documents that `creates` insert, queued like the `stored` ones and with the same fields."""
     inserted_at = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), *POSITION).alias(INSERTED_AT)
-    is_request = F.col("op").isin(UPDATE, DELETE)
-    created = distinct_records(edits.where(~is_request), "image").select("image.*", inserted_at)
-    queued = as_collection(documents).unionByName(created, allowMissingColumns=True)
-    moves = new_key != F.col("row_key")
-    requests = edits.where(is_request).withColumn("takes", (F.col("op") == DELETE) | moves)
-
-    if rekey:
-        groups = connected_groups(requests.select(F.col("row_key").alias("a"), new_key.alias("b")))
-        queued = lookup(queued, groups.toDF(key, "_leader"), [key]).select(*queued.columns, "_leader")
-    else:
-        queued = queued.withColumn("_leader", F.lit(None).cast(queued.schema[key].dataType))
-    # Within a key, or a group of linked keys, these numbers are consecutive and rise with the rank.
-    queued, _ = number_rows(queued, [F.coalesce("_leader", key), INSERTED_AT, "doc_id"], "_doc")
-
-    arrivals = queued.where(F.col(key).isNotNull()).select(
-        F.col("_leader").alias("leader"), *_arrival(batch_id), F.col(key).alias("row_key"), F.col("_doc").alias("doc")
+    images = distinct_records(creates, "image").select("image.*", inserted_at)
+    fields = (
+        (F.col(field.name) if field.name in images.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in stored.schema["document"].dataType
     )
-    events = [requests, arrivals.where("leader IS NULL").drop("leader")]
-    if rekey:
-        takes = lookup(requests.where("takes"), groups.toDF("row_key", "leader"), ["row_key"], "inner")
-        hops = takes.select("leader", *POSITION, F.col("row_key").alias("source"), new_key.alias("target")).distinct()
-        linked = arrivals.where("leader IS NOT NULL").withColumnRenamed("row_key", "target")
-        events.append(_linked_heads(hops.unionByName(linked, allowMissingColumns=True)))
-    weights = arrivals.select("row_key").union(requests.select(F.explode(F.array("row_key", F.when(moves, new_key)))))
-    hits = _hits(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events), weights.dropna())
-    last = hits.groupBy("_doc").agg(F.max_by(F.struct("op", "image"), position()).alias("hit"))
-    return queued.join(last, "_doc", "left").drop("_doc", "_leader")
-
-
-def _arrival(batch_id: int) -> list[Column]:
-    """New documents arrive at their create's position, and stored ones in rank order before the log begins."""
-    is_new = F.col(INSERTED_AT).batch_id == batch_id
-    return [
-        F.when(is_new, F.col(INSERTED_AT).partition_no).otherwise(BEFORE_FIRST_PARTITION).alias("partition_no"),
-        F.when(is_new, F.col(INSERTED_AT).offset_no).otherwise(F.col("_doc")).alias("offset_no"),
-    ]
-
-
-def _hits(events: DataFrame, weights: DataFrame) -> DataFrame:
-    """The updates and deletes among `events` that find a document, with its number `_doc`.
-
-    A linked key's head is the last one reported. Otherwise the queue holds the latest arrivals: as many as
-    have come and not been taken, where takes from an empty queue do not count. The number of those misses is
-    the most by which takes have ever outrun arrivals.
-    """
-    events = events.withColumn("is_report", F.col("head").isNotNull() if "head" in events.columns else F.lit(False))
-    reported = F.col("head") if "head" in events.columns else F.lit(None).cast("long")
-    timeline = (
-        Timeline.of(events, ["row_key"], POSITION, ties=["is_report"], weigh=weights)
-        .scan(
-            reported=previous(reported),
-            newest=previous(F.col("doc")),
-            arrived=tally(F.col("doc").isNotNull()),
-            taken=tally(F.col("takes")),
-        )
-        .scan(missed=highest(F.expr("if(takes, taken + 1 - arrived, NULL)")))
-    )
-    waiting = "arrived - taken + greatest(missed, 0)"
-    head = F.expr(f"coalesce(reported, if({waiting} > 0, newest + 1 - ({waiting}), NULL))")
-    return timeline.rows.withColumn("_doc", head).where(f"op IS NOT NULL AND _doc <> {NO_DOCUMENT}")
-
-
-def _linked_heads(hops: DataFrame) -> DataFrame:
-    """The `head` of a linked key's queue after each hop that changes it."""
-    wave_size = size_setting(hops.sparkSession, TASK_ROWS)
-    largest_group = hops.groupBy("leader").count().agg(F.max("count")).first()[0] or 0
-    reports = _serve(hops) if largest_group <= wave_size else _serve_in_waves(stage(hops), wave_size)
-    return reports.select(*POSITION, "row_key", "head")
-
+    return _queued(images.select(*fields), key, [F.col(INSERTED_AT)[name].alias(name) for name in POSITION])
 
-def _serve(hops: DataFrame) -> DataFrame:
-    key_type = hops.schema["target"].dataType
-    report = struct_of(partition_no=INT, offset_no=LONG, row_key=key_type, head=LONG, doc=LONG, arrived=FLAG)
-    ordered = hops.repartition("leader").sortWithinPartitions("leader", *POSITION)
-    ordered = ordered.select("leader", *POSITION, "source", "target", "doc")
-    return ordered.mapInArrow(partial(serve_queues, to_arrow_schema(report)), report)
 
+def _hits_in_plain_queues(queued: DataFrame, requests: DataFrame) -> DataFrame:
+    """Deletes remove a key's first documents, one each, except for those that find its queue empty.
 
-def _serve_in_waves(hops: DataFrame, wave_size: int) -> DataFrame:
-    """Serve each group's next `wave_size` hops at a time, keeping the queues in a table in between.
-
-    A wave that takes n documents from a key can only ever see its first n + 1, so no more are loaded.
+    The number of these misses is the most by which deletes have ever outrun arrivals. Of the updates, only a key's
+    very last request can leave a trace: it hits the first survivor, if that had arrived by then.
     """
-    is_stored = F.col("partition_no") == BEFORE_FIRST_PARTITION
-    at_start = {"partition_no": F.lit(BEFORE_FIRST_PARTITION), "offset_no": F.col("doc")}
-    resting = hops.where(is_stored).select("target", "doc")
-    first = resting.groupBy(F.col("target").alias("row_key")).agg(F.min("doc").alias("doc"))
-    reports = [first.withColumns({**at_start, "head": F.col("doc"), "arrived": F.lit(True)})]
-
-    turns = Timeline.of(hops.where(~is_stored), ["leader"], POSITION).scan(turn=tally(F.lit(True))).rows
-    turns = stage(turns.withColumn("wave", F.expr(f"turn div {wave_size}")))
-    for number in range(turns.agg(F.max("wave") + 1).first()[0] or 0):
-        wave = turns.where(F.col("wave") == number)
-        touched = wave.selectExpr("leader", "stack(2, source, 1, target, 0) AS (target, takes)").dropna()
-        demand = touched.groupBy("leader", "target").agg(F.sum("takes").alias("takes"))
-        queues = Timeline.of(lookup(resting, demand, ["target"], "inner"), ["target"], ["doc"], weigh=resting)
-        in_reach = queues.scan(ahead=tally(F.lit(True))).rows.where("ahead <= takes").withColumns(at_start)
-        served = stage(_serve(wave.unionByName(in_reach, allowMissingColumns=True)).where(~is_stored))
-        reports.append(served)
-        last_seen = F.max_by(F.when(F.col("arrived"), F.col("row_key")), F.struct(*POSITION, "arrived"))
-        moved = served.groupBy("doc").agg(last_seen.alias("target"))
-        resting = stage(resting.join(moved, "doc", "left_anti").unionByName(moved.dropna()))
-    return reduce(DataFrame.unionByName, reports)
+    is_stored = position() == F.struct(*start_of_log())
+    arrivals = queued.where(~is_stored).select("row_key", *POSITION, F.lit(-1).alias("takes"))
+    deletes = requests.where(F.col("hit.op") == DELETE).select("row_key", *POSITION, F.lit(1).alias("takes"))
+    traffic = scan_timelines(arrivals.union(deletes), ["row_key"], POSITION, {"lead": total(F.col("takes"))})
+    facts = stacked(
+        traffic.where("takes = 1").selectExpr("row_key", "lead + 1 AS lead"),
+        queued.where(is_stored).selectExpr("row_key", "true AS stored"),
+        requests.select("row_key", F.struct(position().alias("at"), "hit").alias("request")),
+    )
+    outcomes = facts.groupBy("row_key").agg(
+        F.expr("count(lead) - greatest(max(lead) - count(stored), 0) AS removed"),
+        F.expr("max_by(request, request.at) AS last"),
+    )
+    placed = lookup(number_within(queued, "row_key", ["doc"], "place"), outcomes, ["row_key"], weigh=queued)
+    deletion = F.struct(F.lit(DELETE).alias("op"), F.lit(None).alias("image"))
+    is_updated = (F.col("last.hit.op") == UPDATE) & (F.col("last.at") > position())
+    place, removed = F.col("place"), F.col("removed")
+    hit = F.when(place < removed, deletion).when((place == removed) & is_updated, F.col("last.hit"))
+    return placed.select("document.*", hit.alias("hit"))
+
+
+def _hits_in_linked_queues(queued: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    hops = stacked(
+        queued.withColumnRenamed("row_key", "target"),
+        requests.distinct().withColumnRenamed("row_key", "source").withColumn("target", F.col("hit.image")[key]),
+    )
+    lives = match_hops(hops).groupBy("doc")
+    ends = lives.agg(F.min_by("document", position()).alias("document"), F.max_by("hit", position()).alias("hit"))
+    return ends.select("document.*", "hit")

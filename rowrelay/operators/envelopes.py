@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,9 +108,15 @@ def append_rows(target: DataFrame, new_rows: DataFrame) -> DataFrame:
     return target.unionByName(new_rows, allowMissingColumns=True).select(*target.columns)
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with all their columns; a part is null in those that it lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def audit_entries(changes: DataFrame, key: str = "id") -> DataFrame:
     """One entry per create, update and delete: its action, the key it addresses and the row it is about."""
     image = F.expr(f"if(op = '{DELETE}', before, after) AS image")
     action = label_operation(AUDIT_ACTIONS).alias("action")
     writes = filter_operation(changes, *WRITES)
-    return flatten_envelope(distinct_records(writes, "msg_ts", action, match_key(key).alias("match_id"), image), "image")
+    entries = distinct_records(writes, "msg_ts", action, match_key(key).alias("match_id"), image)
+    return flatten_envelope(entries, "image")

@@ -1,4 +1,8 @@
-"""Following chains and grouping linked nodes, each in a logarithmic number of staged passes."""
+"""Following chains and grouping linked nodes, each in a logarithmic number of staged passes.
+
+Both shrink the unsolved part of the graph pass by pass. Once a count shows that the rest is within `TASK_ROWS`,
+one task finishes it, which spares the many passes that a few long chains would otherwise take.
+"""
 
 from __future__ import annotations
 
@@ -8,40 +12,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.functions.union_find import local_leaders
+from rowrelay.functions.local_graphs import local_ends, local_leaders
 from rowrelay.model import struct_of
 from rowrelay.operators.skew import lookup
-from rowrelay.session import BLOCK_ROWS, TASK_ROWS, size_setting
+from rowrelay.session import TASK_ROWS, size_setting
 from rowrelay.storage import stage, stage_counted
 
-# Once too few links are open for any join key to be hot, a pass costs more than a join and takes several.
-_JUMPS_PER_SMALL_PASS = 4
-
 
-def chain_ends(links: DataFrame) -> DataFrame:
-    """Follow links `(node, next)`, at most one per node and without cycles, to `(node, end, hops)`.
+def chain_ends(links: DataFrame, count: int) -> DataFrame:
+    """Follow `count` stored links `(node, next)`, at most one per node and without cycles, to `(node, end, hops)`.
 
-    Every pass replaces a link's end by that end's own end, which at least doubles the distance covered.
+    This is pointer jumping: every pass replaces a link's end by that end's own end, which doubles the distance
+    covered. A link is `open` until its end is known to lead nowhere.
     """
-    links = links.selectExpr("node", "next AS end", "1L AS hops", "true AS open")
-    moving, still_open = stage_counted(links)
+    moving = links.selectExpr("node", "next AS end", "1L AS hops", "true AS open")
     settled: list[DataFrame] = []
-    while still_open:
-        ahead = reduce(DataFrame.unionByName, settled, moving)
-        ahead = ahead.selectExpr("node AS end", "struct(end, hops, open) AS ahead")
-        settled.append(moving.where("NOT open"))
-        moving = moving.where("open")
-        if still_open > size_setting(links.sparkSession, BLOCK_ROWS):
-            moving = _jump(lookup(moving, ahead, ["end"]))
-        else:
-            for _ in range(_JUMPS_PER_SMALL_PASS):
-                moving = _jump(moving.join(ahead, "end", "left"))
-        moving, still_open = stage_counted(moving, F.col("open"))
-    return reduce(DataFrame.unionByName, settled, moving).drop("open")
-
-
-def _jump(joined: DataFrame) -> DataFrame:
-    return joined.selectExpr(
+    while count > size_setting(links.sparkSession, TASK_ROWS):
+        jumped, count = stage_counted(_jump(moving, [moving, *settled]), F.col("open"))
+        settled.append(jumped.where("NOT open"))
+        moving = jumped.where("open")
+    rest = moving.drop("open").repartition(1)
+    rest = rest.mapInArrow(local_ends, rest.schema.toNullable())
+    return reduce(DataFrame.unionByName, settled, _jump(rest, settled)).drop("open") if settled else rest
+
+
+def _jump(moving: DataFrame, known: list[DataFrame]) -> DataFrame:
+    ahead = reduce(DataFrame.unionByName, known).selectExpr("node AS end", "struct(end, hops, open) AS ahead")
+    return lookup(moving, ahead, ["end"]).selectExpr(
         "node",
         "coalesce(ahead.end, end) AS end",
         "hops + coalesce(ahead.hops, 0) AS hops",
@@ -56,30 +53,36 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     connects; every node joins the lowest lot that any task found for it; and the edges that are left between
     different leaders form the next, smaller graph.
     """
-    node_type = edges.schema["a"].dataType
-    pairs = struct_of(node=node_type, leader=node_type)
+    task_rows = size_setting(edges.sparkSession, TASK_ROWS)
     edges, count = stage_counted(_simple(edges))
-    if not count:
-        return edges.toDF(*pairs.names)
-    merges = []
-    while count:
-        seed = F.lit(len(merges))
-        tasks = math.ceil(count / size_setting(edges.sparkSession, TASK_ROWS))
-        drawn = edges.repartitionByRange(tasks, "a", "b").withColumns(
-            {"a_lot": F.xxhash64("a", seed), "b_lot": F.xxhash64("b", seed)}
-        )
-        lowest_lot = F.min_by("leader", F.xxhash64("leader", seed)).alias("leader")
-        merges.append(stage(drawn.mapInArrow(local_leaders, pairs).groupBy("node").agg(lowest_lot)))
-        if tasks == 1:
-            break
+    merges: list[DataFrame] = []
+    while count > task_rows:
+        seed = len(merges)
+        shares = edges.repartitionByRange(math.ceil(count / task_rows), "a", "b")
+        lowest_lot = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+        merges.append(stage(_leaders_per_task(shares, seed).groupBy("node").agg(lowest_lot)))
         edges, count = stage_counted(_simple(_contract(edges, merges[-1])))
-    return reduce(_compose, reversed(merges))
+    rest = stage(_leaders_per_task(edges.coalesce(1), len(merges)))
+    return reduce(_compose, reversed(merges), rest)
+
+
+def named_groups(edges: DataFrame) -> DataFrame:
+    """`(node, group_id, group_size)` for each linked node, where `group_id` is its group's smallest node."""
+    members = connected_groups(edges)
+    groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(members, groups, ["leader"], "inner").drop("leader")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _leaders_per_task(edges: DataFrame, seed: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType
+    drawn = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_lot", f"xxhash64(b, {seed}) AS b_lot")
+    return drawn.mapInArrow(local_leaders, struct_of(node=node_type, leader=node_type))
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     half = lookup(edges, leaders.toDF("a", "a_leader"), ["a"], "inner")
     half = stage(half.select("a_leader", "b"))
@@ -89,10 +92,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
     merged = lookup(earlier, later.selectExpr("node AS leader", "leader AS final"), ["leader"])
     return stage(merged.selectExpr("node", "coalesce(final, leader) AS leader"))
-
-
-def named_groups(edges: DataFrame) -> DataFrame:
-    """`(node, group_id, group_size)` for each linked node, where `group_id` is its group's smallest node."""
-    members = connected_groups(edges)
-    groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["leader"], "inner").drop("leader")

@@ -14,7 +14,7 @@ from rowrelay.model import POSITION
 from rowrelay.operators.conflicts import with_held_row
 from rowrelay.operators.envelopes import complete_changes, extract_row_image, image_fields, image_values
 from rowrelay.operators.replay import OVERWRITE, REPLACE, merge_net_edits, net_edits
-from rowrelay.operators.skew import Timeline, tally, upcoming
+from rowrelay.operators.timelines import scan_timelines, total, upcoming
 
 _SAMPLE_SLOTS = 1_000_000
 
@@ -24,10 +24,9 @@ def row_history(changes: DataFrame, key: str = "id") -> DataFrame:
     events = complete_changes(changes, key, KNOWN_OPS).select(
         *POSITION, "after", F.col("source.ts_ms").alias("commit_ms"), touches(key)
     )
-    timeline = Timeline.of(events, ["row_key"], POSITION).scan(
-        earlier=tally(F.col("writes")), closed_by=upcoming(F.struct("commit_ms"))
-    )
-    return timeline.rows.where("writes").select(
+    measures = {"earlier": total(F.col("writes")), "closed_by": upcoming(F.struct("commit_ms"))}
+    versions = scan_timelines(events, ["row_key"], POSITION, measures).where("writes")
+    return versions.select(
         F.col("row_key").alias(key),
         (F.col("earlier") + 1).alias("version_no"),
         *image_values(changes, "after", key),

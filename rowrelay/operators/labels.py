@@ -7,6 +7,8 @@ and prediction one join, so neither the vocabulary nor the set of labels has to
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,5 +37,6 @@ def predict_labels(rows: DataFrame, rules: DataFrame, text: str, key: str = "id"
 
 
 def _words(text: str) -> Column:
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    folded = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+"), 0)
     return F.explode(F.array_append(F.array_distinct(words), _ANY_TEXT)).alias("word")

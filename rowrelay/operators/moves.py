@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.functions.changes import DELETE, UPDATE, last_where, start_of_log, with_image
+from rowrelay.functions.changes import DELETE, UPDATE, last_where, position, start_of_log, with_image
 from rowrelay.model import POSITION
 from rowrelay.operators.envelopes import append_rows, extract_row_image, image_fields
 from rowrelay.operators.graph import chain_ends
-from rowrelay.operators.skew import Timeline, lookup, upcoming
-from rowrelay.storage import stage
+from rowrelay.operators.skew import lookup
+from rowrelay.operators.timelines import scan_timelines, upcoming
+from rowrelay.storage import stage_counted
 
 # What can happen at a key. The first three begin a stay.
 _INITIAL, _CREATED, _MOVED_IN, _LEFT, _OVERWRITTEN = range(5)
@@ -27,17 +28,17 @@ def replay_with_moves(target: DataFrame, edits: DataFrame, key: str, unique: boo
     fields = image_fields(edits)
     if unique and not set(target.columns) <= set(fields):
         raise ValueError("moving rows of a table with a unique key needs images that hold all its columns")
-    fates = _fates(edits, key)
-    arrived = F.struct(F.col("fate.end.partition_no"), F.col("fate.end.offset_no")).alias("_arrived")
-    stored = lookup(target, _initial_fates(fates, key), [key]).where("fate IS NULL OR fate.image IS NOT NULL")
-    created = fates.where(f"event = {_CREATED} AND fate.image IS NOT NULL")
+    of_stored, of_created = _fates(edits, key)
+    stored = lookup(target, of_stored, [key]).where("fate IS NULL OR fate.image IS NOT NULL")
     rows = append_rows(
-        stored.select(*with_image(target.columns, "fate.image", fields), arrived),
-        created.select("fate.image.*", arrived),
+        stored.select(*with_image(target.columns, "fate.image", fields), "fate.arrived"),
+        of_created.where("fate.image IS NOT NULL").select("fate.image.*", "fate.arrived"),
     )
-    if unique:
-        return rows.groupBy(key).agg(F.max_by(F.struct(*target.columns), "_arrived").alias("row")).select("row.*")
-    return rows.drop("_arrived")
+    if not unique:
+        return rows.select(*target.columns)
+    # A replaced row shares every later change with the row that replaced it, so it can be dropped at the end.
+    latest_arrival = F.max_by(F.struct(*target.columns), F.coalesce("arrived", F.struct(*start_of_log())))
+    return rows.groupBy(key).agg(latest_arrival.alias("row")).select("row.*")
 
 
 def apply_key_updates(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
@@ -49,56 +50,70 @@ def apply_key_updates(target: DataFrame, changes: DataFrame, key: str = "id") ->
 def key_lineage(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """Follow each row of a keyed table on its own: its `final_id`, its number of `moves`, and `is_deleted`."""
     keys_only = changes.withColumns({image: F.struct(F.col(image)[key].alias(key)) for image in ("before", "after")})
-    fates = _initial_fates(_fates(extract_row_image(keys_only, key, [UPDATE, DELETE], rekey=True), key), key)
-    is_deleted = F.expr("fate IS NOT NULL AND fate.image IS NULL")
-    return table.join(fates, key, "left").select(
-        F.col(key).alias("origin_id"),
-        F.coalesce("fate.end.row_key", key).alias("final_id"),
-        (F.zeroifnull("fate.hops") - is_deleted.cast("long")).alias("moves"),
-        is_deleted.alias("is_deleted"),
+    fates, _ = _fates(extract_row_image(keys_only, key, [UPDATE, DELETE], rekey=True), key)
+    return table.join(fates, key, "left").selectExpr(
+        f"`{key}` AS origin_id",
+        f"coalesce(fate.row_key, `{key}`) AS final_id",
+        "coalesce(moves, 0) AS moves",
+        "fate IS NOT NULL AND fate.image IS NULL AS is_deleted",
     )
 
 
-def _initial_fates(fates: DataFrame, key: str) -> DataFrame:
-    return fates.where(F.col("event") == _INITIAL).select(F.col("node.row_key").alias(key), "fate")
+def _fates(edits: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """`(key, fate, moves)` for the rows that start at each edited key, and for each created row.
 
+    A row's fate is that of the last stay in its chain.
+    """
+    is_move = F.col("event") == _MOVED_IN
+    is_link = is_move & F.col("next").isNotNull()
+    stays, link_count = stage_counted(_stays(edits, key), is_link)
+    last_stays = stays.where(is_move & ~is_link)
+    ends = chain_ends(stays.where(is_link), link_count)
+    longer_chains = lookup(ends, last_stays.selectExpr("node AS end", "fate"), ["end"], "inner")
+    onward = longer_chains.selectExpr("node AS next", "fate AS last_fate", "hops + 1 AS moves")
+    onward = onward.union(last_stays.selectExpr("node", "fate", "1L"))
 
-def _fates(edits: DataFrame, key: str) -> DataFrame:
-    """The `fate` of each stay: the `end` of its chain, the `hops` to it, and the last `image` (null if deleted)."""
-    stays = stage(_stays(edits, key))
-    ends = chain_ends(stays.where("next IS NOT NULL"))
-    travelled = lookup(ends, stays.where("next IS NULL").selectExpr("node AS end", "image"), ["end"])
-    return stays.join(travelled.selectExpr("node", "struct(end, hops, image) AS fate"), "node", "left").selectExpr(
-        "event", "node", "coalesce(fate, named_struct('end', node, 'hops', 0L, 'image', image)) AS fate"
-    )
+    def starting_with(event: int) -> DataFrame:
+        chains = lookup(stays.where(F.col("event") == event), onward, ["next"])
+        return chains.selectExpr(f"fate.row_key AS `{key}`", "coalesce(last_fate, fate) AS fate", "moves")
+
+    return starting_with(_INITIAL), starting_with(_CREATED)
 
 
 def _stays(edits: DataFrame, key: str) -> DataFrame:
-    """Each stay as a `node`, with the `next` node that ends it and the `image` it keeps if nothing does.
+    """Each stay with the `event` that began it. `node` and `next` name the moves that began and ended it, if any.
 
-    A node is a position and a key. A move points at the stay that it begins; a delete points at a node of
-    its own, which is no stay.
+    Its `fate` holds for a row that never moves on: the `row_key`, when it `arrived` there, and its last `image`,
+    which is null if the row is deleted.
     """
+    events, traffic = _events(edits, key)
+    move = F.concat_ws(":", *POSITION)
+    departure = F.struct(F.when(F.col("image").isNotNull(), move).alias("next"))
+    measures = {
+        "departure": upcoming(F.when(F.col("event") == _LEFT, departure)),
+        "overwrite": upcoming(F.when(F.col("event") == _OVERWRITTEN, F.col("image"))),
+    }
+    stays = scan_timelines(events, ["row_key"], POSITION, measures, weigh=traffic).where(F.col("event") <= _MOVED_IN)
+    last_image = F.expr("if(departure IS NULL, coalesce(overwrite, image), NULL) AS image")
+    fate = F.struct("row_key", position().alias("arrived"), last_image).alias("fate")
+    return stays.select("event", F.when(F.col("event") == _MOVED_IN, move).alias("node"), "departure.next", fate)
+
+
+def _events(edits: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """What happens at each `row_key`; and, separately, the arrivals and departures, which alone can make it hot."""
     new_key = F.col("image")[key]
     addresses_row = F.col("op").isin(UPDATE, DELETE)
     in_place = (F.col("op") == UPDATE) & (new_key == F.col("row_key"))
 
-    departure = F.struct("row_key", F.lit(_LEFT).alias("event"))
-    arrival = F.struct(new_key.alias("row_key"), F.when(addresses_row, _MOVED_IN).otherwise(_CREATED).alias("event"))
-    sides = F.array(F.when(addresses_row, departure), F.when(F.col("op") != DELETE, arrival))
-    traffic = edits.where(~in_place).select(*POSITION, "image", F.inline(F.array_compact(sides)))
+    departure = F.struct("row_key", F.when(addresses_row, _LEFT).alias("event"))
+    arrival_event = F.when(F.col("op") == UPDATE, _MOVED_IN).when(~addresses_row, _CREATED)
+    arrival = F.struct(new_key.alias("row_key"), arrival_event.alias("event"))
+    sides = edits.where(~in_place).select(*POSITION, "image", F.inline(F.array(departure, arrival)))
+    traffic = sides.where("event IS NOT NULL")
 
     overwrite = F.struct(*POSITION, "image", F.lit(_OVERWRITTEN).alias("event"))
     no_image = F.lit(None).cast(edits.schema["image"].dataType).alias("image")
     initial = F.struct(*start_of_log(), no_image, F.lit(_INITIAL).alias("event"))
     per_key = edits.where(addresses_row).groupBy("row_key").agg(last_where(overwrite, in_place).alias("overwrite"))
-    per_key = per_key.select("row_key", F.inline(F.array_compact(F.array(initial, "overwrite"))))
-
-    destination = F.struct(*POSITION, F.coalesce(new_key, "row_key").alias("row_key"))
-    timeline = Timeline.of(traffic.unionByName(per_key), ["row_key"], POSITION, weigh=traffic).scan(
-        next=upcoming(F.when(F.col("event") == _LEFT, destination)),
-        overwrite=upcoming(F.when(F.col("event") == _OVERWRITTEN, F.col("image"))),
-    )
-    return timeline.rows.where(F.col("event") <= _MOVED_IN).select(
-        "event", F.struct(*POSITION, "row_key").alias("node"), "next", F.coalesce("overwrite", "image").alias("image")
-    )
+    per_key = per_key.select("row_key", F.inline(F.array(initial, "overwrite"))).where("event IS NOT NULL")
+    return traffic.unionByName(per_key), traffic

@@ -35,7 +35,8 @@ from rowrelay.operators.envelopes import (
     image_values,
 )
 from rowrelay.operators.moves import replay_with_moves
-from rowrelay.operators.skew import lookup, number_rows
+from rowrelay.operators.numbering import with_serial
+from rowrelay.operators.skew import lookup
 
 REPLACE, REMOVE, OVERWRITE = "replace", "delete", "update"
 
@@ -94,6 +95,8 @@ def merge_net_edits(target: DataFrame, net: DataFrame, key: str = "id", by: Sequ
     A left join and a union, unlike a full outer join, let Spark leave a large target unshuffled when the edits
     are few.
     """
+    # The join adds this filter to its own side. With it on both, the two sides share one shuffle of the edits.
+    net = net.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*by, "row_key")))
     pending = net.select(*by, F.col("row_key").alias(key), F.struct("action", "image").alias("_net"))
     kept = target.join(pending, [*by, key], "left").where(f"_net IS NULL OR _net.action = '{OVERWRITE}'")
     new_rows = net.where(F.col("action") == REPLACE).select(*by, "image.*")
@@ -140,8 +143,7 @@ def in_commit_order(changes: DataFrame, key: str = "id") -> DataFrame:
     placed = complete_changes(changes, key).where(has_log_place())
     first_delivery = F.min_by(F.struct("op", "before", "after"), position()).alias("change")
     once = placed.groupBy(*(F.col("source")[name].alias(name) for name in LOG_PLACE)).agg(first_delivery)
-    numbered, _ = number_rows(once, LOG_PLACE, "offset_no")
-    return numbered.select(F.lit(0).alias("partition_no"), "offset_no", "change.*")
+    return with_serial(once, LOG_PLACE, "offset_no").select(F.lit(0).alias("partition_no"), "offset_no", "change.*")
 
 
 def _replay_without_constraint(target: DataFrame, edits: DataFrame, key: str) -> DataFrame:
@@ -166,4 +168,5 @@ def _refuse_duplicates(target: DataFrame, changes: DataFrame, key: str, ops: Seq
     duplicates = replay_conflicts(target, changes, key, ops).where("conflict = 'duplicate_create'")
     first = duplicates.orderBy(*POSITION).first()
     if first:
-        raise ValueError(f"{key} {first[key]} already exists at partition {first.partition_no}, offset {first.offset_no}")
+        place = f"partition {first.partition_no}, offset {first.offset_no}"
+        raise ValueError(f"{key} {first[key]} already exists at {place}")

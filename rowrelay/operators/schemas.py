@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowrelay.functions.wire import frame_schema_id
-from rowrelay.model import RECORD
+from rowrelay.functions.bitmaps import pack, word_no
+from rowrelay.functions.evaluation import once
+from rowrelay.functions.wire import HEADER_BYTES, frame_schema_id
+from rowrelay.model import TOPIC_PARTITION
 from rowrelay.sources.registry import VALUE, latest_schemas, writer_schemas
 
 
@@ -18,10 +20,15 @@ def current_schemas(records: DataFrame, versions: DataFrame) -> DataFrame:
 
 def schema_usage(records: DataFrame, versions: DataFrame) -> DataFrame:
     """Per topic and schema id in its frames: the version, whether it is the latest, and when it was used."""
-    framed = records.select(*RECORD, "msg_ts", frame_schema_id("msg_value").alias("schema_id")).dropna().distinct()
-    usage = framed.groupBy("topic", "schema_id").agg(
-        F.count("*").alias("records"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts")
+    # Grouping by the header's bytes leaves only one header per word to be read as a number.
+    header = F.substring("msg_value", 1, HEADER_BYTES).alias("header")
+    words = records.groupBy(*TOPIC_PARTITION, header, word_no("offset_no")).agg(
+        pack("offset_no").alias("bits"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts")
     )
+    headers = words.groupBy("topic", "header").agg(
+        F.expr("sum(bit_count(bits)) AS records"), F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts")
+    )
+    usage = headers.withColumn("schema_id", once(frame_schema_id("header"))).where("schema_id IS NOT NULL").drop("header")
     is_latest = (F.col("version") == F.max("version").over(Window.partitionBy("topic"))).alias("is_latest")
     known = writer_schemas(versions).select("topic", "schema_id", "version", is_latest)
     return known.join(usage, ["topic", "schema_id"], "right").fillna({"is_latest": False})

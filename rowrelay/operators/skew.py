@@ -1,49 +1,30 @@
-"""Joins, running windows and numbering that stay balanced when one key holds much of the data.
+"""Finding hot keys, and a join that stays balanced when one key holds much of the data.
 
-`lookup` and `Timeline` first count rows per hash bucket of the key. That pass reads the key columns only,
-and its result has a fixed maximum size. Without a hot bucket they plan an ordinary join or window.
-Otherwise only the keys in hot buckets are split, and the results are the same. Where the rows are costly to
-compute, `weigh` names a cheaper DataFrame to count instead, in which each key is about as frequent or more so.
+Rows are counted per hash bucket of their key. That pass reads the key columns only, combines on the map side and
+returns at most one row per bucket. Only the keys in hot buckets are then split, so an input without any gets an
+ordinary plan. The results are the same either way.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from rowrelay.session import BLOCK_ROWS, size_setting
-from rowrelay.storage import stage
+from rowrelay.session import BLOCK_ROWS, HOT_ROWS, size_setting
+from rowrelay.sizes import fits_broadcast, is_small
 
 _BUCKETS = 65_536
-# `monotonically_increasing_id` keeps the row number in this many low bits and the partition above them.
-_ROW_BITS = 33
 
 
-def _bucket(keys: Sequence[Column | str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-
-
-def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The buckets that exceed both a block and twice the mean bucket, with the factor by which they do."""
-    block_rows = size_setting(rows.sparkSession, BLOCK_ROWS)
-    sizes = dict(rows.groupBy(_bucket(keys)).count().where(f"count > {block_rows}").collect())
-    fair_share = max(block_rows, 2 * sum(sizes.values()) / _BUCKETS)
-    return {bucket: size / fair_share for bucket, size in sizes.items() if size > fair_share}
-
-
-def _salt_count(bucket: Column, hot: dict[int, float]) -> Column:
-    """How many ways each bucket is split; powers of two keep the expression short."""
-    buckets_by_count = defaultdict(list)
-    for number, excess in hot.items():
-        buckets_by_count[2 ** math.ceil(math.log2(excess))].append(number)
-    return F.coalesce(*(F.when(bucket.isin(group), count) for count, group in buckets_by_count.items()), F.lit(1))
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition on `keys` that holds for every hot key of `rows` and for few others, or None if none is hot."""
+    pieces = _pieces_per_hot_bucket(rows, keys)
+    return _bucket(keys).isin(list(pieces)) if pieces else None
 
 
 def lookup(
@@ -51,133 +32,40 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, which may repeat a key without limit, to a `table` with few rows per key.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. The salt hashes a row together with its input
-    partition, so it spreads exact copies too and a retried task sends every row to the same place.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. A table within Spark's broadcast threshold needs no
+    shuffle. Beyond it, the rows of a hot key are salted and its table rows are repeated for every salt. If `rows`
+    are costly to compute, `weigh` names cheaper ones to count, in which each key is at least about as frequent.
     """
-    hot = _hot_buckets(rows if weigh is None else weigh, keys)
-    if not hot:
+    weigh = rows if weigh is None else weigh
+    pieces = {} if is_small(weigh) or fits_broadcast(table) else _pieces_per_hot_bucket(weigh, keys)
+    if not pieces:
         return rows.join(table, list(keys), how)
+    # Hashing the input partition along with the row spreads exact copies too, and gives a retry the same salts.
     scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *scalars), _salt_count(_bucket(keys), hot))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *scalars), _salt_count(_bucket(keys), pieces))
     table_bucket = _bucket([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    every_salt = F.explode(F.sequence(F.lit(0), _salt_count(table_bucket, hot) - 1))
+    every_salt = F.explode(F.sequence(F.lit(0), _salt_count(table_bucket, pieces) - 1))
     salted = rows.withColumn("_salt", salt)
     return salted.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
-@dataclass(frozen=True)
-class Measure:
-    """An aggregate over the rows of a key that come strictly before (or after) the current one."""
-
-    value: Column
-    fold: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
-    looks_ahead: bool = False
-
-    def over(self, value: Column, by: Sequence[str], order: Sequence[str]) -> Column:
-        """Fold `value` over one window. Looking ahead sorts backwards, as a shrinking frame is quadratic."""
-        window = Window.partitionBy(*by).orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
-        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    def of_block(self, order: Sequence[str]) -> Column:
-        """The measure of a whole block, as an aggregate that does not depend on row order."""
-        if self.fold is not _nearest:
-            return self.fold(self.value)
-        pick = F.min_by if self.looks_ahead else F.max_by
-        return pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
-
-
-def _nearest(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
-def previous(value: Column) -> Measure:
-    """The last non-null value before the row."""
-    return Measure(value, _nearest, F.coalesce)
-
-
-def upcoming(value: Column) -> Measure:
-    """The first non-null value after the row."""
-    return Measure(value, _nearest, F.coalesce, looks_ahead=True)
-
-
-def highest(value: Column) -> Measure:
-    """The greatest value before the row."""
-    return Measure(value, F.max, F.greatest)
-
-
-def tally(condition: Column) -> Measure:
-    """The number of rows before the row that meet `condition`."""
-    return Measure(condition.cast("long"), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+def _bucket(keys: Sequence[Column | str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
 
 
-@dataclass(frozen=True)
-class Timeline:
-    """Rows ordered within each key, for running aggregates that never put a hot key in one task.
+def _pieces_per_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The buckets above both `HOT_ROWS` and twice the mean bucket, each with the number of ways to split it."""
+    if is_small(rows):
+        return {}
+    hot_rows, block_rows = (size_setting(rows.sparkSession, name) for name in (HOT_ROWS, BLOCK_ROWS))
+    sizes = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") > hot_rows).collect())
+    piece_rows = max(block_rows, 2 * sum(sizes.values()) / _BUCKETS)
+    return {bucket: math.ceil(size / piece_rows) for bucket, size in sizes.items() if size > piece_rows}
 
-    A hot key is cut into blocks of consecutive order values. Each block is windowed on its own and then
-    receives the aggregate of the other blocks, which is computed from one summary row per block.
-    """
 
-    rows: DataFrame
-    by: Sequence[str]
-    order: Sequence[str]
-    block: Column | None
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        by: Sequence[str],
-        order: Sequence[str],
-        ties: Sequence[str] = (),
-        weigh: DataFrame | None = None,
-    ) -> Timeline:
-        """Order the distinct `rows` of each key by `order`, which ends in a counter such as an offset.
-
-        `order` and `ties` together must be non-null and unique within a key.
-        """
-        hot = _hot_buckets(rows if weigh is None else weigh, by)
-        if not hot:
-            return cls(rows.repartition(*by).distinct(), by, [*order, *ties], None)
-        stretch = F.expr(f"`{order[-1]}` div {size_setting(rows.sparkSession, BLOCK_ROWS)}").alias("stretch")
-        block = F.when(_bucket(by).isin(list(hot)), F.struct(*order[:-1], stretch))
-        return cls(rows.distinct(), by, [*order, *ties], block)
-
-    def scan(self, **measures: Measure) -> Timeline:
-        """Add one column per measure."""
-        if self.block is None:
-            rows, groups, carried = self.rows, self.by, dict.fromkeys(measures, F.lit(None))
-        else:
-            rows = self.rows.withColumn("_block", F.struct(*self.by, self.block.alias("_number")))
-            rows = rows.join(self._carried_into_blocks(rows, measures), "_block", "left")
-            groups, carried = ["_block"], {name: F.col(f"_carried.{name}") for name in measures}
-        columns = {
-            name: measure.merge(measure.over(measure.value, groups, self.order), carried[name])
-            for name, measure in measures.items()
-        }
-        return replace(self, rows=rows.withColumns(columns).drop("_block", "_carried"))
-
-    def _carried_into_blocks(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        summaries = (
-            rows.where(F.col("_block._number").isNotNull())
-            .groupBy(*self.by, "_block")
-            .agg(*(measure.of_block(self.order).alias(name) for name, measure in measures.items()))
-        )
-        carried = [measure.over(F.col(name), self.by, ["_block"]).alias(name) for name, measure in measures.items()]
-        return summaries.select("_block", F.struct(*carried).alias("_carried"))
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> tuple[DataFrame, int]:
-    """Number the rows consecutively by a unique `order`, and count them, without a single-task window.
-
-    The rows are range-sorted and staged, which fixes their numbers against retries. Only one size per
-    partition is collected.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = stage(ranged.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ranged.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
-    start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
-    return ranged.withColumn(name, start + F.col(name) % (1 << _ROW_BITS)), sum(sizes.values())
+def _salt_count(bucket: Column, pieces: dict[int, int]) -> Column:
+    """The number of salts of a bucket. Rounding up to powers of two keeps the expression short."""
+    buckets_by_count = defaultdict(list)
+    for number, count in pieces.items():
+        buckets_by_count[2 ** math.ceil(math.log2(count))].append(number)
+    return F.coalesce(*(F.when(bucket.isin(group), count) for count, group in buckets_by_count.items()), F.lit(1))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.changes import DELETE, KNOWN_OPS, is_complete
 from rowrelay.functions.wire import HEADER_BYTES, bytes_to_uint_string, has_magic, schema_id_bytes, strip_wire_header
-from rowrelay.model import LONG, POSITION, RECORD, TEXT, change_of, struct_of
-from rowrelay.operators.decode import decode_keys, decode_with_latest, decode_with_writer
+from rowrelay.model import LONG, POSITION, RECORD, TEXT, TOPIC_PARTITION, change_of, struct_of
+from rowrelay.operators.decode import decode_with_latest, decode_with_writer
 from rowrelay.operators.envelopes import flatten_envelope
-from rowrelay.operators.skew import Timeline, previous
+from rowrelay.operators.timelines import previous, scan_timelines
+from rowrelay.storage import stage_if_large
 
-_PARTITION = ("topic", "partition_no")
-_KEY_IN_PARTITION = (*_PARTITION, "msg_key")
+_KEY_IN_PARTITION = (*TOPIC_PARTITION, "msg_key")
 
 
 def preview(records: DataFrame, count: int = 20) -> DataFrame:
@@ -46,29 +46,27 @@ def compact(records: DataFrame) -> DataFrame:
 def check_keys(records: DataFrame, versions: DataFrame, key: str = "id") -> DataFrame:
     """Compare the id in each record's key with the id of the row that its value describes."""
     key_only = struct_of(**{key: LONG})
-    frames = records.select(*RECORD, "msg_key", "msg_value", F.col("msg_key").isNull().alias("no_key"))
-    decoded = decode_keys(decode_with_latest(frames, versions, change_of(key_only)), versions, key_only)
+    decoded = decode_with_latest(records, versions, struct_of(before=key_only, after=key_only), key_only)
     row_id = f"coalesce(envelope.after.`{key}`, envelope.before.`{key}`) AS row_id"
     status = """CASE WHEN no_key THEN 'no_key' WHEN key_id IS NULL THEN 'bad_key' WHEN row_id IS NULL THEN 'no_row'
                      WHEN key_id <> row_id THEN 'mismatch' ELSE 'ok' END AS status"""
-    ids = decoded.selectExpr(*RECORD, f"key.`{key}` AS key_id", row_id, "no_key").distinct()
+    ids = decoded.selectExpr(*RECORD, f"key.`{key}` AS key_id", row_id, "msg_key IS NULL AS no_key").distinct()
     return ids.selectExpr(*RECORD, "key_id", "row_id", status)
 
 
 def bad_records(records: DataFrame, versions: DataFrame, key: str = "id") -> DataFrame:
     """The raw records that a replication would drop or stumble over, each with the first `reason` that applies."""
-    values = records.where("msg_value IS NOT NULL").withColumn("frame", F.col("msg_value"))
+    values = records.where("msg_value IS NOT NULL")
     decoded = decode_with_writer(values, versions, change_of(struct_of(**{key: TEXT}))).select("*", "envelope.*")
     reason = (
-        F.when(F.length("frame") < HEADER_BYTES, "short_frame")
-        .when(~has_magic("frame"), "bad_magic")
+        F.when(F.length("msg_value") < HEADER_BYTES, "short_frame")
+        .when(~has_magic("msg_value"), "bad_magic")
         .when(F.col("writer_version").isNull(), "unknown_schema")
         .when(F.col("envelope").isNull(), "undecodable")
         .when(F.col("op").isNull() | ~F.col("op").isin(*KNOWN_OPS), "unknown_op")
         .when(~is_complete(key, KNOWN_OPS), "missing_image")
     )
-    judged = decoded.withColumn("reason", reason).withColumnRenamed("frame", "msg_value")
-    return judged.where("reason IS NOT NULL").select(*records.columns, "reason").distinct()
+    return decoded.select(*records.columns, reason.alias("reason")).where("reason IS NOT NULL").distinct()
 
 
 def unpaired_deletes(records: DataFrame, versions: DataFrame) -> DataFrame:
@@ -78,11 +76,12 @@ def unpaired_deletes(records: DataFrame, versions: DataFrame) -> DataFrame:
     just before it, if there is one. Offsets with two entries are the proper pairs.
     """
     keyed = records.where("msg_key IS NOT NULL")
-    frames = keyed.select(*RECORD, "msg_key", "msg_value", F.col("msg_value").isNull().alias("is_tombstone"))
-    kinds = decode_with_latest(frames, versions, struct_of(op=TEXT))
-    kinds = kinds.withColumn("is_delete", F.col("envelope.op").eqNullSafe(DELETE)).drop("envelope")
-    timeline = Timeline.of(kinds, _KEY_IN_PARTITION, ["offset_no"], weigh=keyed)
-    entries = timeline.scan(prior=previous(F.struct("offset_no", "is_delete"))).rows.where("is_delete OR is_tombstone")
+    kinds = decode_with_latest(keyed, versions, struct_of(op=TEXT)).selectExpr(
+        *RECORD, "msg_key", "msg_value IS NULL AS is_tombstone", f"envelope.op <=> '{DELETE}' AS is_delete"
+    )
+    measures = {"prior": previous(F.struct("offset_no", "is_delete"))}
+    scanned = scan_timelines(kinds, _KEY_IN_PARTITION, ["offset_no"], measures, weigh=keyed)
+    entries = scanned.where("is_delete OR is_tombstone")
     filed_under = F.expr("if(is_tombstone AND prior.is_delete, prior.offset_no, offset_no) AS offset_no")
     filed = entries.groupBy(*_KEY_IN_PARTITION, filed_under).agg(
         F.count("*").alias("entries"), F.max("is_delete").alias("is_delete")
@@ -105,16 +104,23 @@ def keys_across_partitions(records: DataFrame) -> DataFrame:
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """The runs of offsets that are absent between two retained records of a partition."""
-    timeline = Timeline.of(records.select(*RECORD, "msg_ts"), _PARTITION, ["offset_no"])
-    steps = timeline.scan(prior=previous(F.struct("offset_no", "msg_ts"))).rows
-    return steps.where("offset_no - prior.offset_no > 1").selectExpr(
-        *_PARTITION,
-        "prior.offset_no + 1 AS first_missing",
-        "offset_no - 1 AS last_missing",
-        "offset_no - prior.offset_no - 1 AS missing",
-        "prior.msg_ts AS ts_before",
-        "msg_ts AS ts_after",
+    """The runs of offsets that are absent between two retained records of a partition.
+
+    A record borders on the seam before it and the seam after it. An aggregation finds the few seams that have a
+    record on one side only, and just these are sorted.
+    """
+    sides = "stack(2, offset_no, NULL, msg_ts, try_add(offset_no, 1), msg_ts, NULL) AS (seam, ts_before, ts_after)"
+    seams = records.selectExpr(*TOPIC_PARTITION, sides).groupBy(*TOPIC_PARTITION, "seam")
+    seams = seams.agg(F.max("ts_before").alias("ts_before"), F.max("ts_after").alias("ts_after"))
+    edges = stage_if_large(seams.where("seam IS NOT NULL AND (ts_before IS NULL OR ts_after IS NULL)"))
+    scanned = scan_timelines(edges, TOPIC_PARTITION, ["seam"], {"opening": previous(F.struct("seam", "ts_before"))})
+    return scanned.where("opening.ts_before IS NOT NULL").selectExpr(
+        *TOPIC_PARTITION,
+        "opening.seam AS first_missing",
+        "seam - 1 AS last_missing",
+        "seam - opening.seam AS missing",
+        "opening.ts_before",
+        "ts_after",
     )
 
 
@@ -129,7 +135,7 @@ def partition_load(records: DataFrame) -> DataFrame:
         F.max("offset_no").alias("last_offset"),
     )
     busiest = F.min(F.when(F.col("msg_key").isNotNull(), F.struct(-F.col("records"), "msg_key", "records")))
-    return per_key.groupBy(*_PARTITION).agg(
+    return per_key.groupBy(*TOPIC_PARTITION).agg(
         *(F.sum(name).alias(name) for name in ("records", "tombstones", "value_bytes")),
         F.min("first_offset").alias("first_offset"),
         F.max("last_offset").alias("last_offset"),

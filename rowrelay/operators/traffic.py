@@ -10,8 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowrelay.functions.bitmaps import pack, word_no
 from rowrelay.functions.changes import WRITES
 from rowrelay.functions.clock import hour_number, hour_start, is_weekend, utc_date
+from rowrelay.model import TOPIC_PARTITION
 from rowrelay.operators.envelopes import distinct_records, filter_operation
 
 # 2 ** 14 registers give a distinct count a standard error of about 0.8 percent.
@@ -79,9 +81,10 @@ def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def hourly_volume(records: DataFrame) -> DataFrame:
-    """`(topic, hour, records)` for the hours that have records."""
-    hours = distinct_records(records, "topic", hour_number("msg_ts").alias("hour"))
-    return hours.groupBy("topic", "hour").agg(F.count("*").alias("records"))
+    """`(topic, hour, records)` for the hours that have records. Repeated records count once."""
+    words = records.groupBy(*TOPIC_PARTITION, hour_number("msg_ts").alias("hour"), word_no("offset_no"))
+    counts = words.agg(F.bit_count(pack("offset_no")).alias("records"))
+    return counts.groupBy("topic", "hour").agg(F.sum("records").alias("records"))
 
 
 def volume_anomalies(records: DataFrame, tolerance: float = 5.0) -> DataFrame:

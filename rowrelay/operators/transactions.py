@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowrelay.functions.bitmaps import pack, unpack, word_no
 from rowrelay.functions.changes import UPDATE, WRITES, touches
 from rowrelay.functions.clock import utc_date
 from rowrelay.operators.envelopes import complete_changes, distinct_records, filter_operation
@@ -62,8 +63,7 @@ def changed_key_bitmaps(changes: DataFrame, key: str = "id") -> DataFrame:
         utc_date("msg_ts").alias("batch_date"),
         F.explode(F.array(F.col("before")[key], F.col("after")[key])).alias("row_key"),
     )
-    words = touched.dropna().groupBy("batch_date", F.shiftright("row_key", 6).alias("word_no"))
-    return words.agg(F.expr("bit_or(shiftleft(1L, int(row_key & 63))) AS bits"))
+    return touched.dropna().groupBy("batch_date", word_no("row_key")).agg(pack("row_key").alias("bits"))
 
 
 def prefilter_rows(table: DataFrame, bitmaps: DataFrame, key: str = "id") -> DataFrame:
@@ -71,8 +71,6 @@ def prefilter_rows(table: DataFrame, bitmaps: DataFrame, key: str = "id") -> Dat
 
     The table's keys are packed the same way first, so the join intersects 64 keys at a time.
     """
-    words = table.groupBy(F.shiftright(key, 6).alias("word_no"))
-    stored = words.agg(F.expr(f"bit_or(shiftleft(1L, int(`{key}` & 63))) AS stored"))
-    set_bits = "explode(filter(sequence(0, 63), bit -> getbit(bits & stored, bit) = 1)) AS bit"
-    hits = bitmaps.join(stored, "word_no").selectExpr("batch_date", "word_no", set_bits)
-    return hits.selectExpr("batch_date", f"shiftleft(word_no, 6) + bit AS `{key}`")
+    stored = table.groupBy(word_no(key)).agg(pack(key).alias("stored"))
+    hits = bitmaps.join(stored, "word_no").withColumn("bits", F.expr("bits & stored"))
+    return hits.where("bits <> 0").select("batch_date", unpack("bits").alias(key))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import day_number
-from rowrelay.model import CHANGE_EVENT, DRAFT_ROW, ENVELOPE, ROW
+from rowrelay.model import DELIVERY, DRAFT_ROW, ENVELOPE, ROW, change_of
 from rowrelay.operators.decode import decode_changes
 from rowrelay.operators.documents import INSERTED_AT
 from rowrelay.operators.history import effects_by_batch
@@ -16,15 +16,16 @@ from rowrelay.plans.common import CATALOG, STOCK, output_folder, stored_topics
 from rowrelay.sinks.jdbc import Database
 from rowrelay.sinks.mongo import Collection
 from rowrelay.sinks.parquet import KeyedTable
+from rowrelay.sources.feed import LogFeed
 from rowrelay.sources.registry import latest_schema_text
-from rowrelay.sources.tables import read_table, stream_files, table_path
-from rowrelay.sources.topics import KafkaTopics, StoredTopics, consecutive_pieces
+from rowrelay.sources.tables import read_table, table_path
+from rowrelay.sources.topics import KafkaTopics, StoredTopics
 from rowrelay.storage import no_rows
 from rowrelay.streaming.deployment import Deployment, MongoTarget, ParquetTarget, Route, SqlTarget
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.landing import ChangeTable
 from rowrelay.streaming.mirror import Mirror
-from rowrelay.streaming.replication import DocumentReplica, Replication, RowReplica, fan_out, replicate_topic
+from rowrelay.streaming.replication import DocumentReplica, FanOut, Replication, RowReplica, replicate_topic
 
 
 def replicate_sql_keep_key(
@@ -78,26 +79,23 @@ def fan_out_replication(
 ) -> DataFrame:
     """Replicate one topic to a table and a collection, each at its own position, and list both by `sink`.
 
-    Both take the first half of the log together. The collection then pauses while the table goes on, and
-    catches up afterwards.
+    The table stops after the first half of the log. The collection goes on to the end meanwhile, and the table
+    then catches up from its own checkpoint.
     """
     output = output_folder(spark, output, "fan-out")
     replicas = {
         "sql": RowReplica.in_folder(f"{output}/sql", read_table(spark, data_dir, "replica_rows")),
         "documents": DocumentReplica.in_folder(f"{output}/documents", read_table(spark, data_dir, "replica_docs"), ROW),
     }
-    incoming, versions = StoredTopics(f"{output}/incoming"), read_table(spark, data_dir, "schema_versions")
-
-    def catch_up(*sinks: str) -> None:
-        chosen = {sink: replicas[sink] for sink in sinks}
-        await_all(fan_out(incoming, versions, topic, chosen, f"{output}/state").values())
-
-    first_half, second_half = consecutive_pieces(stored_topics(data_dir).scan(spark, topic), 2)
-    first_half.write.parquet(incoming.path)
-    catch_up("sql", "documents")
-    second_half.write.parquet(incoming.path, mode="append")
-    catch_up("sql")
-    catch_up("documents")
+    feed = LogFeed(stored_topics(data_dir).scan(spark, topic), f"{output}/feed", pieces=2)
+    versions = read_table(spark, data_dir, "schema_versions")
+    sinks = FanOut(StoredTopics(feed.path), versions, topic, replicas, f"{output}/state")
+
+    feed.release(0)
+    await_all(sinks.start("sql"))
+    feed.release(1)
+    await_all(sinks.start("documents"))
+    await_all(sinks.start("sql"))
     tables = (replica.table.read().select(F.lit(sink).alias("sink"), *ROW.names) for sink, replica in replicas.items())
     return reduce(DataFrame.union, tables)
 
@@ -105,14 +103,16 @@ def fan_out_replication(
 def resume_from_checkpoint(spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2) -> DataFrame:
     """Replay a stored log onto `replica_rows` in several runs, each resuming from the last one's checkpoint.
 
-    A run receives the next piece of the log, commits it and stops. Nothing but `output` links it to the next.
+    A run receives the next piece of the log, commits it and stops. Nothing but `output` links it to the next. One
+    more run at the end finds no new input and leaves the table as it is.
     """
     output = output_folder(spark, output, "resume")
     open_replica = partial(RowReplica.in_folder, f"{output}/table", read_table(spark, data_dir, "replica_rows"))
-    for piece in consecutive_pieces(read_table(spark, data_dir, "change_events"), runs):
-        piece.write.parquet(f"{output}/incoming", mode="append")
-        changes = stream_files(spark, f"{output}/incoming", CHANGE_EVENT)
-        Replication(spark, f"{output}/state", open_replica()).drain(changes)
+    changes = read_table(spark, data_dir, "change_events").select(*DELIVERY.names, *change_of(ROW).names)
+    feed = LogFeed(changes, f"{output}/feed", runs)
+    for piece in range(runs + 1):
+        feed.release(piece)
+        Replication(spark, f"{output}/state", open_replica()).drain(feed.stream())
     return open_replica().table.read()
 
 

@@ -12,12 +12,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowrelay.model import CHANGE_EVENT, ENVELOPE
+from rowrelay.model import ENVELOPE
 from rowrelay.operators.decode import decode_changes
 from rowrelay.plans.common import output_folder
+from rowrelay.sources.feed import LogFeed
 from rowrelay.sources.registry import latest_schemas
-from rowrelay.sources.tables import read_table, stream_files, stream_table
-from rowrelay.sources.topics import StoredTopics, consecutive_pieces
+from rowrelay.sources.tables import read_table, stream_table
+from rowrelay.sources.topics import StoredTopics
 from rowrelay.streaming.confirmations import Confirmations, write_events
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.landing import ChangeTable, DistinctChanges, TopicArchive
@@ -114,11 +115,11 @@ def stream_whole_transactions(
     the next piece. Those with lost changes are never applied; they stay in `decisions`, marked `is_held`.
     """
     output, initial = output_folder(spark, output, "whole-transactions"), read_table(spark, data_dir, "source_rows")
-    pieces = consecutive_pieces(read_table(spark, data_dir, "change_events"), runs, ["unix_micros(msg_ts)"])
-    for number, piece in enumerate(pieces, 1):
-        piece.write.parquet(f"{output}/incoming", mode="append")
-        job = WholeTransactions(output, initial, quiet=timedelta(minutes=quiet_minutes) if number < runs else None)
-        job.drain(stream_files(spark, f"{output}/incoming", CHANGE_EVENT))
+    feed = LogFeed(read_table(spark, data_dir, "change_events"), f"{output}/feed", runs, ["unix_micros(msg_ts)"])
+    for piece in range(runs):
+        feed.release(piece)
+        job = WholeTransactions(output, initial, quiet=timedelta(minutes=quiet_minutes) if piece < runs - 1 else None)
+        job.drain(feed.stream())
     return job.read()
 
 

@@ -61,8 +61,8 @@ def split_wire_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every topic with its latest schema into flat columns; `status` says why a row is all null."""
     records, versions = _records_and_versions(spark, data_dir)
-    values = records.select(*RECORD, "msg_value").distinct().withColumn("is_tombstone", F.col("msg_value").isNull())
-    status = "CASE WHEN is_tombstone THEN 'tombstone' WHEN envelope IS NULL THEN 'undecodable' ELSE 'decoded' END"
+    values = records.select(*RECORD, "msg_value").distinct()
+    status = "CASE WHEN msg_value IS NULL THEN 'tombstone' WHEN envelope IS NULL THEN 'undecodable' ELSE 'decoded' END"
     decoded = decode.decode_with_latest(values, versions).selectExpr(*RECORD, f"{status} AS status", "envelope")
     return flatten_structs(flatten_envelope(decoded))
 

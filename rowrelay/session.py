@@ -8,12 +8,14 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# A key with more rows than this is hot: windows cut it into blocks of this size and joins salt it.
+# A key with more rows than this is hot, and is split over several tasks.
+HOT_ROWS = "spark.rowrelay.hotRows"
+# The size of the pieces that a hot key is split into.
 BLOCK_ROWS = "spark.rowrelay.blockRows"
 # The most narrow rows (graph edges, queue moves) that one Python task holds in memory at a time.
 TASK_ROWS = "spark.rowrelay.taskRows"
 
-_SIZES = {BLOCK_ROWS: 16_384, TASK_ROWS: 500_000}
+_SIZES = {HOT_ROWS: 131_072, BLOCK_ROWS: 16_384, TASK_ROWS: 500_000}
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,7 +32,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def size_setting(spark: SparkSession, name: str) -> int:
-    """The session's value for `BLOCK_ROWS` or `TASK_ROWS`. Neither affects any result."""
+    """The session's value for `HOT_ROWS`, `BLOCK_ROWS` or `TASK_ROWS`. None of them affects any result."""
     return int(spark.conf.get(name, str(_SIZES[name])))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from rowrelay.functions.changes import DELETE, KNOWN_OPS, touches
 from rowrelay.model import LONG, TEXT, struct_of
 from rowrelay.operators.documents import INSERTED_AT, last_hits
-from rowrelay.operators.skew import number_rows
+from rowrelay.operators.numbering import number_rows
 from rowrelay.session import ship_with_tasks
 from rowrelay.sinks.parquet import AppendTable
 from rowrelay.storage import stage

@@ -1,0 +1,57 @@
+"""Feeding a stored log to a stream in order, a bounded piece at a time.
+
+A stream over stored files takes them in the order of their arrival, which need not be log order. So an
+order-dependent job could take a stored backlog only as one batch, however large, and could not stop within it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowrelay.model import POSITION
+from rowrelay.sources.tables import stream_files
+from rowrelay.storage import Folder
+
+_SAMPLE_PER_PIECE = 200
+
+
+class LogFeed:
+    """A copy of `records` in `folder`, cut into `pieces` of similar size that follow one another in `order`.
+
+    `order` holds integer SQL expressions. The copy is made once, so a new feed on the same folder continues the old.
+    """
+
+    def __init__(self, records: DataFrame, folder: str, pieces: int, order: Sequence[str] = POSITION):
+        self.spark, self.schema = records.sparkSession, records.schema
+        root = Folder(self.spark, folder)
+        self._waiting, self._released = Folder(self.spark, root / "waiting"), Folder(self.spark, root / "released")
+        if not root.holds("waiting"):
+            draft = root.new_draft()
+            records.withColumn("piece", piece_number(records, pieces, order)).write.parquet(draft, partitionBy="piece")
+            root.publish(draft, "waiting")
+
+    @property
+    def path(self) -> str:
+        """A pattern that matches the released pieces."""
+        return self._released / "*"
+
+    def release(self, piece: int) -> None:
+        """Show a piece to the streams, all at once. An empty or already released piece is no error."""
+        if self._waiting.holds(f"piece={piece}"):
+            self._released.publish(self._waiting / f"piece={piece}", str(piece))
+
+    def stream(self) -> DataFrame:
+        """The released records as a stream."""
+        return stream_files(self.spark, self.path, self.schema)
+
+
+def piece_number(records: DataFrame, pieces: int, order: Sequence[str] = POSITION) -> Column:
+    """Which of `pieces` consecutive pieces a record is in. The cuts come from a sample of a fixed size."""
+    place = F.expr(f"array({', '.join(f'CAST({part} AS LONG)' for part in order)})")
+    drawn = records.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(_SAMPLE_PER_PIECE * pieces)
+    sample = sorted(row.place for row in drawn.collect())
+    cuts = [sample[len(sample) * number // pieces] for number in range(1, pieces)] if sample else []
+    return sum(((place >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))

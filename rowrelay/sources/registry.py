@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.model import SCHEMA_VERSION
+from rowrelay.sizes import is_small
 
 # A topic's subjects are its name followed by one of these.
 KEY, VALUE = "-key", "-value"
@@ -42,6 +43,8 @@ def fetch_versions(
 
 def topic_versions(versions: DataFrame, part: str = VALUE) -> DataFrame:
     """The versions of all key or value subjects, with the topic in place of the subject."""
+    # A small registry is grouped without a shuffle.
+    versions = versions.coalesce(1) if is_small(versions) else versions
     topic = F.expr(f"left(subject, length(subject) - {len(part)})").alias("topic")
     return versions.where(F.col("subject").endswith(part)).select(topic, "version", "schema_id", "schema_text")
 

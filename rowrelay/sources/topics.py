@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.model import POSITION, TOPIC_RECORD
+from rowrelay.model import TOPIC_RECORD
 from rowrelay.sources.tables import stream_files
 
 # The columns of Spark's Kafka source, in the order of `TOPIC_RECORD`.
 KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
-_SAMPLE_PER_PIECE = 200
-
 Offsets = Mapping[int, int]
 
 
@@ -100,17 +98,3 @@ class KafkaTopics:
     @staticmethod
     def _rename(records: DataFrame) -> DataFrame:
         return records.select(*KAFKA_COLUMNS).toDF(*TOPIC_RECORD.names)
-
-
-def consecutive_pieces(records: DataFrame, count: int, order: Sequence[str] = POSITION) -> list[DataFrame]:
-    """Cut a stored log, whose files are in no order, into `count` similar pieces that follow one another.
-
-    `order` holds integer SQL expressions. The cuts come from a fixed-size sample and each piece is a plain
-    filter, so nothing is shuffled and every record is in exactly one piece.
-    """
-    place = F.expr(f"array({', '.join(f'CAST({part} AS LONG)' for part in order)})")
-    drawn = records.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(_SAMPLE_PER_PIECE * count)
-    sample = sorted(row.place for row in drawn.collect())
-    cuts = [sample[len(sample) * number // count] for number in range(1, count)] if sample else []
-    piece = sum(((place >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
-    return [records.where(piece == number) for number in range(count)]

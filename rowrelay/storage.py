@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowrelay.sizes import is_small
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
@@ -56,6 +58,8 @@ class Folder:
     def publish(self, draft: str, name: str) -> None:
         """Make a finished draft visible as `name` by one rename, as Spark commits its own checkpoints."""
         target = self._to_path(self / name)
+        if not self.holds():
+            self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._to_path(draft), target):
             raise OSError(f"cannot publish {self / name}; is a second job writing to this folder?")
 
@@ -110,6 +114,11 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, path, partition_by)
 
 
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """`stage` the summary of a large input, so that later steps are planned by the summary's own size."""
+    return rows if is_small(rows) else stage(rows)
+
+
 def stage_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`stage`, along with the number of rows (that meet `condition`), counted during the write."""
     counter = Observation()

@@ -10,7 +10,8 @@ from rowrelay.functions.clock import MINUTE_MS, floor_div
 from rowrelay.model import LONG, TEXT, struct_of
 from rowrelay.operators.crud import route_requests
 from rowrelay.operators.envelopes import filter_operation
-from rowrelay.operators.skew import Timeline, lookup, upcoming
+from rowrelay.operators.skew import lookup
+from rowrelay.operators.timelines import scan_timelines, upcoming
 from rowrelay.sinks.parquet import AppendTable, KeyedTable
 from rowrelay.storage import no_rows, stage
 from rowrelay.streaming.job import StreamJob
@@ -68,8 +69,8 @@ class Confirmations(StreamJob):
 
     def _delays(self, events: DataFrame) -> DataFrame:
         instants = events.select(*_WRITE, "at_ms", F.col("request_id").isNull().alias("is_change"))
-        timeline = Timeline.of(instants, _WRITE, ["at_ms"], ties=["is_change"])
-        ahead = timeline.scan(next_ms=upcoming(F.when(F.col("is_change"), F.col("at_ms")))).rows.where("NOT is_change")
+        measures = {"next_ms": upcoming(F.when(F.col("is_change"), F.col("at_ms")))}
+        ahead = scan_timelines(instants, _WRITE, ["at_ms"], measures, ties=["is_change"]).where("NOT is_change")
         in_time = ahead.where(F.col("next_ms") <= F.col("at_ms") + self.patience_ms)
         matched = lookup(events.where("request_id IS NOT NULL"), in_time, [*_WRITE, "at_ms"])
         return matched.selectExpr("request_id", "id", "next_ms - at_ms AS delay_ms")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,16 +162,17 @@ def replicate_topic(
     return Replication(spark, checkpoint, replica, load_snapshots, source.repeats_records).start(changes, interval)
 
 
-def fan_out(
-    source: TopicSource,
-    versions: DataFrame,
-    topic: str,
-    replicas: Mapping[str, Replica],
-    checkpoints: str,
-    interval: str | None = None,
-) -> dict[str, StreamingQuery]:
-    """Replicate a topic to several named replicas. Each has its own query and checkpoint, and so its own pace."""
-    return {
-        name: replicate_topic(source, versions, topic, replica, f"{checkpoints}/{name}", interval=interval)
-        for name, replica in replicas.items()
-    }
+@dataclass(frozen=True)
+class FanOut:
+    """One topic replicated to several named replicas. Each has its own query and checkpoint, and so its own pace."""
+
+    source: TopicSource
+    versions: DataFrame
+    topic: str
+    replicas: Mapping[str, Replica]
+    checkpoints: str
+
+    def start(self, *names: str, interval: str | None = None) -> list[StreamingQuery]:
+        """Start or resume the named replicas, by default all of them."""
+        replicate = partial(replicate_topic, self.source, self.versions, self.topic, interval=interval)
+        return [replicate(self.replicas[name], f"{self.checkpoints}/{name}") for name in names or self.replicas]

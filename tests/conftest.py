@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from rowrelay.session import BLOCK_ROWS, TASK_ROWS, build_session
+from rowrelay.session import BLOCK_ROWS, HOT_ROWS, TASK_ROWS, build_session
 from tests.support import awkward
 from tests.support.data import DataFolder
 
@@ -19,6 +19,7 @@ SETTINGS = {
 # Makes a few hundred rows take the paths of a huge input: hot keys, many tasks, no broadcasts. The time zone is
 # not a whole number of hours from UTC, so that any use of it shows.
 AS_IF_HUGE = {
+    HOT_ROWS: "8",
     BLOCK_ROWS: "8",
     TASK_ROWS: "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,4 +1,4 @@
-"""The batch decoder and the encoder expression, against known bytes and a value-at-a-time codec.
+"""The batch decoder and encoder, against known bytes and a value-at-a-time codec.
 
 The damaged payloads are made up for the tests.
 """
@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql.pandas.types import to_arrow_type
 
+from rowrelay.functions.avro import to_avro
 from rowrelay.functions.avro_reader import read_datums
 from rowrelay.functions.avro_schema import parse_schema
-from rowrelay.functions.avro_writer import encode_avro
+from rowrelay.functions.avro_writer import write_datums
 from rowrelay.functions.wire import bytes_to_uint_string, frame_schema_id, strip_wire_header
 from rowrelay.model import struct_of
 from rowrelay.operators import decode
@@ -37,7 +38,8 @@ INNER = record("Inner", required("small", "int"), required("text", ["string", "n
 WRITABLE = [optional("first", INNER), optional("second", "Inner"), required("big", "long"), optional("raw", "bytes")]
 MIXED = record("Mixed", *WRITABLE, required("flag", "boolean"), optional("ratio", "double"), required("gain", "float"))
 
-inner_values = st.none() | st.fixed_dictionaries({"small": st.integers(-(2**31), 2**31 - 1), "text": st.none() | st.text()})
+inner_fields = {"small": st.integers(-(2**31), 2**31 - 1), "text": st.none() | st.text()}
+inner_values = st.none() | st.fixed_dictionaries(inner_fields)
 mixed_values = st.fixed_dictionaries(
     {
         "first": inner_values,
@@ -63,6 +65,20 @@ def test_decoding_inverts_encoding(values):
     assert read(MIXED, [avro.encode(MIXED, value) for value in values]) == values
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(mixed_values, min_size=1))
+def test_a_batch_is_encoded_as_it_is_one_value_at_a_time(values):
+    layout = parse_schema(json.dumps(MIXED))
+    sliced = pa.array([None, *values], to_arrow_type(layout.spark_type()))[1:]
+    assert write_datums(sliced, layout).to_pylist() == [avro.encode(MIXED, value) for value in values]
+
+
+def test_a_number_too_large_for_its_type_is_not_encoded():
+    layout = parse_schema(json.dumps(record("Key", required("id", "int"))))
+    keys = pa.array([{"id": -(2**31)}, {"id": 2**31}, {"id": None}])
+    assert write_datums(keys, layout).to_pylist() == [avro.varint(-(2**31)), None, None]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.tuples(mixed_values, st.integers(0, 40), st.integers(0, 40), st.binary(max_size=12)), min_size=1))
 def test_damaged_payloads_decode_as_they_do_one_at_a_time(damages):
@@ -92,7 +108,8 @@ def test_damaged_payloads_decode_as_they_do_one_at_a_time(damages):
 )
 def test_a_fault_spoils_only_its_own_row_even_in_a_field_that_is_not_wanted(kind, payload):
     schema = record("One", required("value", kind))
-    assert read(schema, [b"\0", payload, None, b"\0"], pa.struct({"other": pa.int32()})) == [{"other": None}, None, None, {"other": None}]
+    datums = read(schema, [b"\0", payload, None, b"\0"], pa.struct({"other": pa.int32()}))
+    assert datums == [{"other": None}, None, None, {"other": None}]
 
 
 def test_a_batch_without_any_bytes():
@@ -126,7 +143,7 @@ def test_frames_from_the_java_library(spark):
 def test_fail_fast_stops_at_a_corrupt_value_but_not_at_a_tombstone(spark):
     def decoded(value):
         frames = spark.createDataFrame([(value,)], "msg_value BINARY")
-        return decode.decode_avro(frames, json.dumps(PLAIN), mode="FAILFAST").collect()
+        return decode.decode_avro(frames, json.dumps(PLAIN), mode="FAILFAST").select("envelope").collect()
 
     assert decoded(None) == [(None,)]
     with pytest.raises(PythonException, match="does not decode"):
@@ -138,19 +155,20 @@ def test_the_encoder_writes_the_shortest_form_and_refuses_misfits(spark):
     layout = parse_schema(json.dumps(schema))
     edges = [sign * 2**power + step for power in range(0, 63) for sign in (1, -1) for step in (-1, 0)]
     values = [
-        {"first": {"small": big % 2**32 - 2**31, "text": "é" * (big % 9000)}, "big": big, "raw": b"\xff", "flag": big > 0}
-        for big in [*edges, -(2**63), 2**63 - 1]
+        {"first": {"small": n % 2**32 - 2**31, "text": "é" * (n % 9000)}, "big": n, "raw": b"\xff", "flag": n > 0}
+        for n in [*edges, -(2**63), 2**63 - 1]
     ]
     misfits = [{"big": None, "flag": True}, {"first": {}, "big": 0, "flag": True}, None]
     frame = frame_of(spark, [{"value": value} for value in values + misfits], struct_of(value=layout.spark_type()))
-    encoded = [row[0] for row in frame.select(encode_avro("value", layout.spark_type(), layout)).collect()]
+    encoded = [row[0] for row in frame.select(to_avro("value", json.dumps(schema))).collect()]
     assert encoded == [avro.encode(schema, value) for value in values] + [None] * len(misfits)
 
 
 @pytest.mark.parametrize("limit", ["MAX_SHIPPED_SCHEMAS", "MAX_SHIPPED_SCHEMA_BYTES"])
-def test_a_registry_too_large_to_ship_is_joined(strained, dirty, monkeypatch, limit):
+@pytest.mark.parametrize("job", [topics.decode_by_writer_schema, topics.decode_message_keys])
+def test_a_registry_too_large_to_ship_is_joined(strained, dirty, monkeypatch, limit, job):
     monkeypatch.setattr(decode, limit, 2)
-    assert_same_rows(topics.decode_by_writer_schema(strained, dirty.path), expected_rows("decode_by_writer_schema", dirty))
+    assert_same_rows(job(strained, dirty.path), expected_rows(job.__name__, dirty))
 
 
 @pytest.mark.parametrize(
@@ -158,12 +176,10 @@ def test_a_registry_too_large_to_ship_is_joined(strained, dirty, monkeypatch, li
     [
         (strip_wire_header, {"000000000a02": b"\x02", "0001": b"", "": b"", None: None}),
         (frame_schema_id, {"00ffffffff": 2**32 - 1, "010000000a": None, "00000001": None, None: None}),
-        (
-            bytes_to_uint_string,
-            {"0000000b": "11", "ff" * 8: str(2**64 - 1), "00" * 9 + "01": "1", "01" + "ff" * 8: None, "": "0", None: None},
-        ),
+        (bytes_to_uint_string, {"0000000b": "11", "": "0", None: None}),
+        (bytes_to_uint_string, {"ff" * 8: str(2**64 - 1), "00" * 9 + "01": "1", "01" + "ff" * 8: None}),
     ],
 )
 def test_wire_functions(spark, function, results):
-    frames = spark.createDataFrame([(text,) for text in results], "text STRING").selectExpr("text", "unhex(text) AS data")
+    frames = spark.createDataFrame([(text,) for text in results], "text STRING").selectExpr("*", "unhex(text) AS data")
     assert dict(frames.select("text", function("data")).collect()) == results

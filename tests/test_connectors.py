@@ -20,7 +20,8 @@ from rowrelay.plans.common import CATALOG, STOCK, stored_topics
 from rowrelay.sinks.jdbc import Database, JdbcTable
 from rowrelay.sinks.mongo import Collection, MongoReplica
 from rowrelay.sources import registry
-from rowrelay.sources.topics import KAFKA_COLUMNS, KafkaTopics, consecutive_pieces
+from rowrelay.sources.feed import LogFeed
+from rowrelay.sources.topics import KAFKA_COLUMNS, KafkaTopics
 from rowrelay.storage import no_rows
 from rowrelay.streaming.deployment import Deployment, MongoTarget, SqlTarget
 from rowrelay.streaming.landing import ChangeTable
@@ -143,11 +144,16 @@ def test_a_stored_topic_is_read_from_given_offsets(spark, dirty):
     assert_same_rows(stored_topics(dirty.path).scan(spark, STOCK, start), wanted)
 
 
-def test_pieces_of_a_log_follow_one_another(spark, dirty):
-    changes = spark.read.parquet(f"{dirty.path}/change_events.parquet")
-    pieces = [sorted(map(position, rows_of(piece))) for piece in consecutive_pieces(changes, 4)]
-    assert all(pieces)
-    assert sum(pieces, []) == sorted(map(position, dirty.table("change_events")))
+def test_a_feed_releases_a_log_in_order_and_continues_after_a_restart(spark, dirty, tmp_path):
+    changes, sizes = spark.read.parquet(f"{dirty.path}/change_events.parquet"), []
+    log = sorted(map(position, dirty.table("change_events")))
+    for piece in [0, 1, 1, 2, 3]:
+        feed = LogFeed(changes, str(tmp_path), pieces=4)
+        feed.release(piece)
+        released = sorted(map(position, rows_of(spark.read.parquet(feed.path))))
+        assert released == log[: len(released)]
+        sizes.append(len(released))
+    assert 0 < sizes[0] < sizes[1] == sizes[2] < sizes[3] < sizes[4] == len(log)
 
 
 def test_versions_are_fetched_from_a_registry(spark, monkeypatch):

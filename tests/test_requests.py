@@ -16,13 +16,15 @@ FRAGMENTS = [*'{}[]",:\\ \n$0-1.e', "null", '"id"', '"name":', '"NAME":"', "\\u0
 
 def test_mutated_bodies_are_judged_as_by_a_strict_parser(spark):
     random = Random(11)
-    seeds = [body for body in awkward.BODIES if body] + ['{"id": 12, "name": "a\\"b", "kategory": null, "x": [1]}'] * 10
-    bodies = {*awkward.BODIES, '{"name": "' + "\\n" * 100_000 + '"}'}
-    for body in random.choices(seeds, k=20_000):
-        at = random.randrange(len(body) + 1)
-        bodies.add(body[:at] + "".join(random.choices(FRAGMENTS, k=random.randrange(3))) + body[at + random.randrange(3) :])
+    typical = ['{"id": 12, "name": "a\\"b", "kategory": null, "x": [1]}', '{"name":"a","id":-120,"name":"\\u00e9"}']
+    seeds = [body for body in awkward.BODIES if body] + typical * 10
+    bodies = {*awkward.BODIES, '{"name": "' + "\\n" * 100_000 + '"}', "{" + '"id": 1,' * 50_000 + '"id": null}'}
+    for body in random.choices(seeds, k=25_000):
+        at, patch = random.randrange(len(body) + 1), "".join(random.choices(FRAGMENTS, k=random.randrange(3)))
+        bodies.add(body[:at] + patch + body[at + random.randrange(3) :])
     frame = spark.createDataFrame([(body, body) for body in bodies], "text STRING, body STRING")
-    assert_same_rows(parse_json_records(frame, "body", ROW), [{"text": body, "record": parse_body(body)} for body in bodies])
+    expected = [{"text": body, "record": parse_body(body)} for body in bodies]
+    assert_same_rows(parse_json_records(frame, "body", ROW), expected)
 
 
 def request_folder(folder, table, *calls):

@@ -6,8 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowrelay.functions.bitmaps import bits_below, pack, unpack, word_no
 from rowrelay.operators.graph import chain_ends, named_groups
-from rowrelay.operators.skew import Timeline, highest, lookup, number_rows, previous, tally, upcoming
+from rowrelay.operators.numbering import number_rows, number_within
+from rowrelay.operators.ranges import covering_extremes, join_disjoint_ranges
+from rowrelay.operators.skew import is_hot, lookup
+from rowrelay.operators.timelines import highest, previous, scan_timelines, total, upcoming
+from rowrelay.session import TASK_ROWS
+from tests.conftest import configured
 from tests.support.data import assert_same_rows, rows_of
 from tests.support.sequential import groups_of
 
@@ -20,10 +26,16 @@ def skewed(strained):
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(F.hash("*"))).collect()]
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(F.hash("*")))
+    sizes = [row["count"] for row in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 
+def test_only_hot_keys_are_singled_out(skewed):
+    assert {row.key for row in skewed.where(is_hot(skewed, ["key"])).collect()} == {7, None}
+    assert is_hot(skewed, ["at"]) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_join(strained, skewed, how):
     table = strained.range(0, 100, 7).selectExpr("id AS key", "explode(array('x', 'y')) AS label")
@@ -36,7 +48,7 @@ def test_lookup_spreads_a_hot_key(strained, skewed):
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.35
 
 
-def test_timeline_equals_a_window_and_spreads_a_hot_key(skewed):
+def test_timelines_equal_a_window_and_spread_a_hot_key(skewed):
     value, window = F.col("value"), Window.partitionBy("key").orderBy("part", "at")
     before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
     plain = skewed.withColumns(
@@ -47,11 +59,11 @@ def test_timeline_equals_a_window_and_spreads_a_hot_key(skewed):
             "positives": F.count_if(value > 0).over(before),
         }
     )
-    timeline = Timeline.of(skewed.union(skewed), ["key"], ["part", "at"])
-    scanned = timeline.scan(last=previous(value), next=upcoming(value), top=highest(value), positives=tally(value > 0))
-    assert_same_rows(scanned.rows, rows_of(plain))
+    measures = {"last": previous(value), "next": upcoming(value), "top": highest(value), "positives": total(value > 0)}
+    scanned = scan_timelines(skewed.union(skewed), ["key"], ["part", "at"], measures)
+    assert_same_rows(scanned, rows_of(plain))
     assert largest_task_share(plain) > 0.5
-    assert largest_task_share(scanned.rows) < 0.35
+    assert largest_task_share(scanned) < 0.35
 
 
 def test_rows_are_numbered_consecutively_across_partitions(skewed):
@@ -60,10 +72,19 @@ def test_rows_are_numbered_consecutively_across_partitions(skewed):
     assert [row.number for row in numbered.orderBy("key", "at").collect()] == list(range(-5, 1195))
 
 
-def test_chain_ends_follows_long_and_merging_chains(strained):
+def test_numbering_within_keys_equals_a_window_and_spreads_a_hot_key(skewed):
+    plain = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("part", "at")) - 1)
+    numbered = number_within(skewed, "key", ["part", "at"], "place")
+    assert_same_rows(numbered, rows_of(plain))
+    assert largest_task_share(numbered) < 0.35
+
+
+@pytest.mark.parametrize("task_rows", [1, 30, 1000])
+def test_chain_ends_follows_long_and_merging_chains(strained, task_rows):
     links = {node: node + 1 for node in range(40)} | {node: 20 for node in range(100, 160)} | {200: 201}
     expected = [(node, 40, 40 - node) for node in range(40)] + [(node, 40, 21) for node in range(100, 160)]
-    ends = chain_ends(strained.createDataFrame(links.items(), "node LONG, next LONG"))
+    with configured(strained, {TASK_ROWS: str(task_rows)}):
+        ends = chain_ends(strained.createDataFrame(links.items(), "node LONG, next LONG"), len(links))
     assert sorted(ends.collect()) == [*expected, (200, 201, 1)]
 
 
@@ -74,3 +95,26 @@ def test_groups_of_a_path_a_star_and_random_edges(strained):
     expected = [(node, min(group), len(group)) for node, group in groups_of(edges).items()]
     frame = strained.createDataFrame([*edges, *edges, (9000, 9000), (9001, None)], "a LONG, b LONG")
     assert sorted(named_groups(frame).collect()) == sorted(expected)
+
+
+def test_bitmaps_hold_exactly_the_numbers_packed_into_them(spark):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 69, 70, 2**32, 2**63 - 1]
+    frame = spark.createDataFrame([(number,) for number in numbers * 2], "n LONG")
+    words = frame.groupBy(word_no("n")).agg(pack("n").alias("bits")).withColumn("limit", F.lit(70))
+    words = words.withColumn("low", bits_below("limit").bitwiseAND(F.col("bits")))
+    assert sorted(row[0] for row in words.select(unpack("bits")).collect()) == numbers
+    assert sorted(row[0] for row in words.select(unpack("low")).collect()) == [n for n in numbers if n < 70]
+
+
+def test_range_joins_equal_comparing_every_pair(strained):
+    random, points = Random(5), [*range(-40, 90), 2**40]
+    ends = [(low, low + random.choice([-1, 0, 1, 2, 7, 8, 33])) for low in random.choices(range(-30, 60), k=40)]
+    spans = [("a", number, *pair) for number, pair in enumerate([*ends, (80, 2**41), (-(2**50), -35)])]
+    ranges = strained.createDataFrame([*spans, ("b", -1, 0, 9)], "log STRING, number INT, low LONG, high LONG")
+    frame = strained.createDataFrame([("a", point) for point in points], "log STRING, point LONG")
+    holders = {point: [number for _, number, low, high in spans if low <= point < high] for point in points}
+
+    pairs = join_disjoint_ranges(frame, "point", ranges, ["log"]).select("point", "number")
+    assert sorted(pairs.collect()) == [(point, number) for point in points for number in holders[point]]
+    extremes = covering_extremes(frame, "point", ranges, ["log"], "number").drop("log")
+    assert sorted(extremes.collect()) == [(point, min(held), max(held)) for point, held in holders.items() if held]
