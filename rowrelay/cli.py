@@ -16,7 +16,7 @@ from rowrelay.operators.topic_logs import preview
 from rowrelay.plans.catalogue import JOBS
 from rowrelay.session import build_session
 from rowrelay.sources.registry import latest_schema_text
-from rowrelay.storage import write_table
+from rowrelay.storage import scratch_scope, write_table
 from rowrelay.streaming.deployment import Deployment
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.mirror import Mirror
@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (replicate, mirror, show):
         subparser.add_argument("config", type=Path, help="a JSON file that names the source and the registry")
     for subparser in (replicate, mirror):
-        subparser.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "10 seconds" or so')
+        subparser.add_argument("--every", metavar="INTERVAL", help='keep running, such as every "10 seconds"')
     show.add_argument("topic")
     return parser
 
@@ -67,8 +67,10 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a job on a data folder and show the first rows of its result."""
     parameters = {name: _json_or_text(value) for name, value in _pairs(options.parameters).items()}
-    result = JOBS[options.job](_session(options), options.data_dir, **parameters)
-    (write_table(result, options.result) if options.result else result).show()
+    spark = _session(options)
+    with scratch_scope(spark):
+        result = JOBS[options.job](spark, options.data_dir, **parameters)
+        (write_table(result, options.result) if options.result else result).show()
 
 
 def _replicate(options: argparse.Namespace) -> None:
@@ -79,8 +81,9 @@ def _replicate(options: argparse.Namespace) -> None:
 def _mirror(options: argparse.Namespace) -> None:
     """Mirror every topic of a configuration's source into the folder `mirror` of its state."""
     spark, deployment = _session(options), _deployment(options)
-    mirror = Mirror(spark, f"{deployment.state}/mirror", partial(deployment.versions, spark))
-    await_all([mirror.start(deployment.source.stream(spark), options.every)])
+    source, load_versions = deployment.source, partial(deployment.versions, spark)
+    mirror = Mirror(spark, f"{deployment.state}/mirror", load_versions, repeats_records=source.repeats_records)
+    await_all([mirror.start(source.stream(spark), options.every)])
 
 
 def _inspect(options: argparse.Namespace) -> None:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from rowrelay.functions.avro_reader import read_datums
 from rowrelay.functions.avro_schema import parse_schema, require_schema
@@ -37,7 +37,7 @@ def from_avro(
     """
     if mode not in ("PERMISSIVE", "FAILFAST"):
         raise ValueError(f"mode must be PERMISSIVE or FAILFAST, not {mode!r}")
-    as_type = as_type or require_schema(schema_text).spark_type()
+    as_type = _plain(as_type or require_schema(schema_text).spark_type())
     wanted = to_arrow_type(as_type)
 
     def decode_avro(payloads: pa.Array) -> pa.Array:
@@ -57,6 +57,7 @@ def from_avro_by_recipe(
     A recipe is a JSON object with the writer's `schema_text` and `version`, and perhaps a `reader_text` that gives
     defaults for the fields that the writer lacks. `recipe` holds it or, given `recipes`, its name among them.
     """
+    as_type = _plain(as_type)
     wanted = to_arrow_type(as_type)
 
     def decode_group(payloads: pa.Array, name: str | None) -> pa.Array:
@@ -91,6 +92,13 @@ def to_avro(value: Column | str, schema_text: str | None) -> Column:
     return F.arrow_udf(encode_avro, BYTES).asNondeterministic()(value)
 
 
+def _plain(data_type: DataType) -> DataType:
+    """The type with nullable fields and without their metadata, which is how it comes back from Arrow."""
+    if not isinstance(data_type, StructType):
+        return data_type
+    return struct_of(**{field.name: _plain(field.dataType) for field in data_type})
+
+
 def _read(payloads: pa.Array, wanted: pa.StructType, text: str | None, reader_text: str | None = None) -> pa.Array:
     writer = parse_schema(text)
     if writer is None:

@@ -50,7 +50,11 @@ class _Cursors:
         if layout.kind == "record":
             return self._record(layout, active, wanted, reader.main if reader else layout)
         values = self._primitives(layout.kind, active)
-        return None if wanted is None else _convert(values, wanted)
+        if wanted is None:
+            return None
+        if layout.logical is not None and not pa.types.is_integer(wanted):
+            values = _as_logical(values, layout.logical)
+        return _convert(values, wanted)
 
     def _union(self, layout: Layout, active: np.ndarray, wanted: pa.DataType | None, reader: Layout | None):
         choice = self._integers(active)
@@ -139,6 +143,15 @@ class _Cursors:
             return pc.if_else(valid, values, None).cast(pa.large_string())
 
 
+def _as_logical(values: pa.Array, logical: pa.DataType) -> pa.Array:
+    """Dates and timestamps are counts since 1970. A decimal is its unscaled value in big-endian bytes."""
+    if not pa.types.is_decimal(logical):
+        return values.cast(pa.int32() if pa.types.is_date(logical) else pa.int64()).view(logical)
+    unscaled = (None if data is None else int.from_bytes(data, "big", signed=True) for data in values.to_pylist())
+    fitting = [None if number is None or abs(number) >= 10**logical.precision else number for number in unscaled]
+    return pa.array(fitting, pa.decimal128(logical.precision)).view(logical)
+
+
 def _convert(values: pa.Array, wanted: pa.DataType) -> pa.Array:
     """Cast, with null for each value that does not fit. Halving finds the few bad values of a batch."""
     try:

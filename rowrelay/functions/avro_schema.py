@@ -1,12 +1,14 @@
-"""Avro schemas of table rows and their envelopes: records, unions and primitive types."""
+"""Avro schemas of table rows and their envelopes: records, unions, primitives and the common logical types."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rowrelay.session import ship_with_tasks
 
@@ -27,15 +29,23 @@ PRIMITIVES = {
 # How Avro stores its fixed-width primitives, as NumPy types.
 FIXED_WIDTH = {"boolean": "u1", "float": "<f4", "double": "<f8"}
 
+# What the calendar types stand for, by their Avro type and logical type.
+_CALENDAR_TYPES = {
+    ("int", "date"): pa.date32(),
+    ("long", "timestamp-millis"): pa.timestamp("ms", "UTC"),
+    ("long", "timestamp-micros"): pa.timestamp("us", "UTC"),
+}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """One Avro type with names resolved and annotations dropped, since neither reaches the wire."""
+    """One Avro type with its names resolved. `logical` is what a primitive stands for, if not for itself."""
 
     kind: str
     branches: tuple[Layout, ...] = ()
     fields: dict[str, Layout] = field(default_factory=dict)
     defaults: dict[str, Any] = field(default_factory=dict)
+    logical: pa.DataType | None = None
 
     @property
     def main(self) -> Layout:
@@ -44,6 +54,8 @@ class Layout:
 
     def spark_type(self) -> T.DataType:
         """The Spark type that holds every value of this type."""
+        if self.main.logical is not None:
+            return from_arrow_type(self.main.logical)
         if self.main.kind != "record":
             return PRIMITIVES[self.main.kind]
         return T.StructType([T.StructField(name, layout.spark_type()) for name, layout in self.main.fields.items()])
@@ -82,7 +94,8 @@ def _resolve(schema: Any, namespace: str, named: dict[str, Layout]) -> Layout:
     if isinstance(schema, str):
         return Layout(schema) if schema in PRIMITIVES else named.get(_full_name(schema, namespace)) or named[schema]
     if schema["type"] != "record":
-        return _resolve(schema["type"], namespace, named)
+        plain = _resolve(schema["type"], namespace, named)
+        return replace(plain, logical=_logical_type(plain.kind, schema))
     name = _full_name(schema["name"], schema.get("namespace", namespace))
     named[name] = Layout(
         "record",
@@ -92,5 +105,13 @@ def _resolve(schema: Any, namespace: str, named: dict[str, Layout]) -> Layout:
     return named[name]
 
 
+def _logical_type(kind: str, schema: dict[str, Any]) -> pa.DataType | None:
+    """Avro asks that an unknown logical type be read as its plain type; so is a decimal too wide for Spark."""
+    name = (kind, schema.get("logicalType"))
+    if name == ("bytes", "decimal") and 0 < schema.get("precision", 0) <= 38:
+        return pa.decimal128(schema["precision"], schema.get("scale", 0))
+    return _CALENDAR_TYPES.get(name)
+
+
 def _full_name(name: str, namespace: str | None) -> str:
     return f"{namespace}.{name}" if namespace and "." not in name else name

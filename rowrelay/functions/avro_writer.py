@@ -31,6 +31,8 @@ def write_datums(values: pa.Array, layout: Layout) -> pa.Array:
     if layout.kind == "union":
         numbers = _varints(pa.array(range(len(layout.branches))))
         return pc.coalesce(*(_join(n, write_datums(values, branch)) for n, branch in zip(numbers, layout.branches)))
+    if layout.logical is not None and values.type.id == layout.logical.id:
+        values = _as_plain(values.cast(layout.logical))
     if not _ACCEPTS[layout.kind](values.type):
         return pa.nulls(len(values), pa.large_binary())
     if layout.kind == "record":
@@ -47,6 +49,18 @@ def write_datums(values: pa.Array, layout: Layout) -> pa.Array:
     return _varints(values)
 
 
+def _as_plain(values: pa.Array) -> pa.Array:
+    """Dates and timestamps become counts since 1970, and a decimal its unscaled value in big-endian bytes."""
+    if not pa.types.is_decimal(values.type):
+        return values.view(pa.int32() if pa.types.is_date(values.type) else pa.int64())
+
+    def shortest_bytes(number: int) -> bytes:
+        return number.to_bytes(max(number, ~number).bit_length() // 8 + 1, "big", signed=True)
+
+    unscaled = values.view(pa.decimal128(values.type.precision)).to_pylist()
+    return pa.array([None if number is None else shortest_bytes(int(number)) for number in unscaled], pa.binary())
+
+
 def _nothing_where(fits: pa.Array) -> pa.Array:
     return pc.if_else(fits, pa.scalar(b"", pa.large_binary()), None)
 

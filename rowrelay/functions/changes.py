@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowrelay.model import POSITION
+from rowrelay.model import LOG_PLACE, POSITION
 
 CREATE, UPDATE, DELETE, SNAPSHOT = "c", "u", "d", "r"
 WRITES = (CREATE, UPDATE, DELETE)
@@ -52,6 +52,16 @@ def position() -> Column:
     return F.struct(*POSITION)
 
 
+def log_place() -> list[Column]:
+    """The columns that place a change in the source database's own log. Sorting by them gives commit order."""
+    return [F.col("source")[name].alias(name) for name in LOG_PLACE]
+
+
+def has_log_place() -> Column:
+    """Whether a change carries all of `log_place`."""
+    return F.expr(" AND ".join(f"source.{name} IS NOT NULL" for name in LOG_PLACE))
+
+
 def start_of_log() -> list[Column]:
     """Position columns that sort before every record, for rows that exist before the first change."""
     return [F.lit(BEFORE_FIRST_PARTITION).alias("partition_no"), F.lit(0).cast("long").alias("offset_no")]

@@ -24,7 +24,7 @@ READ = "get"
 UNROUTED, BAD_BODY = "unrouted", "bad_body"
 
 _COLLECTION_PATH = "/data"
-_ROW_PATH = r"\A/data/([0-9]{1,18})\z"
+_ROW_PATH = r"\A/data/[0-9]{1,18}\z"
 _ROW_METHODS = {"GET": READ, "PUT": UPDATE, "DELETE": DELETE}
 
 
@@ -35,7 +35,7 @@ def parse_json_records(rows: DataFrame, column: str, schema: StructType, name: s
 
 def route_requests(requests: DataFrame) -> DataFrame:
     """Replace method and path by the `op` that they ask for (null if unrouted) and the path's `row_key`."""
-    row_key = F.regexp_extract("url_path", _ROW_PATH, 1).try_cast("long")
+    row_key = F.when(F.col("url_path").rlike(_ROW_PATH), F.substring_index("url_path", "/", -1).cast("long"))
     op = F.when((F.col("http_method") == "POST") & (F.col("url_path") == _COLLECTION_PATH), CREATE)
     for method, row_op in _ROW_METHODS.items():
         op = op.when((F.col("http_method") == method) & row_key.isNotNull(), row_op)
@@ -99,6 +99,13 @@ def answer_requests(table: DataFrame, validated: DataFrame, edits: DataFrame, ke
     return served.unionByName(refused, allowMissingColumns=True)
 
 
+def request_changes(table: DataFrame, edits: DataFrame, key: str = "id") -> DataFrame:
+    """The change that each write among `request_edits` makes, with both images. A miss makes none."""
+    writes = with_held_row(table, edits.where(F.col("op") != READ), key).where("request_id IS NOT NULL")
+    effective = writes.where((F.col("op") == CREATE) | F.col("held").isNotNull())
+    return effective.selectExpr("request_id", "op", "held AS before", "image AS after")
+
+
 def insert_with_identity(
     table: DataFrame, requests: DataFrame, issued: int | None = None, key: str = "id"
 ) -> tuple[DataFrame, int]:

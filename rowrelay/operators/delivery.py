@@ -84,8 +84,8 @@ def batch_row_counts(records: DataFrame, versions: DataFrame, checkpoints: DataF
     words = scan_timelines(words, TOPIC_PARTITION, ["word_no"], earlier)
 
     placed = lookup(ends.select("*", word_no("offset_no")), words, [*TOPIC_PARTITION, "word_no"], "inner")
-    below = {name: F.col(f"earlier_{name}") + F.bit_count(bits_below("offset_no").bitwiseAND(F.col(name))) for name in _COUNTED}
-    return placed.groupBy("sink", "batch_id").agg(*(F.sum(F.col("sign") * below[name]).alias(name) for name in _COUNTED))
+    counts = (F.expr(f"sum(sign * (earlier_{name} + bit_count({name} & below))) AS {name}") for name in _COUNTED)
+    return placed.withColumn("below", bits_below("offset_no")).groupBy("sink", "batch_id").agg(*counts)
 
 
 def delivery_faults(records: DataFrame, checkpoints: DataFrame) -> DataFrame:

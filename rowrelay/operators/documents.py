@@ -61,7 +61,9 @@ def last_hits(
 ) -> DataFrame:
     """The stored and the newly created documents, each with the last change that `hit` it: `op` and `image`."""
     edits = extract_row_image(changes, key, ops, rekey=rekey)
-    requests = filter_operation(edits, UPDATE, DELETE).select(*POSITION, "row_key", F.struct("op", "image").alias("hit"))
+    requests = filter_operation(edits, UPDATE, DELETE).selectExpr(*POSITION, "row_key", "struct(op, image) AS hit")
+    new_fields = (field for field in edits.schema["image"].dataType if field.name not in documents.columns)
+    documents = documents.withColumns({field.name: F.lit(None).cast(field.dataType) for field in new_fields})
     queued = _queued(as_collection(documents), key, start_of_log())
     if creating_ops := set(ops) - {UPDATE, DELETE}:
         queued = queued.union(stage(_created(queued, filter_operation(edits, *creating_ops), key, batch_id)))

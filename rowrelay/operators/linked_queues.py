@@ -49,7 +49,8 @@ def _thin(hops: DataFrame) -> DataFrame:
     """
     in_place = F.coalesce(F.col("source") == F.col("target"), F.lit(False))
     block = F.expr(f"offset_no div {size_setting(hops.sparkSession, BLOCK_ROWS)}")
-    next_in_place = F.lead(in_place, 1, False).over(Window.partitionBy("target", "partition_no", block).orderBy("offset_no"))
+    into_key = Window.partitionBy("target", "partition_no", block).orderBy("offset_no")
+    next_in_place = F.lead(in_place, 1, False).over(into_key)
     return hops.withColumn("_is_needed", ~(in_place & next_in_place)).where("_is_needed").drop("_is_needed")
 
 

@@ -48,7 +48,8 @@ def range_summary(table: DataFrame, width: int, key: str = "id") -> DataFrame:
         floor_div(F.col(key), width).alias("range_no"), F.sha2(render_record(table.columns), 256).alias("digest")
     )
     sums = [F.expr(f"sum(CAST(conv(substr(digest, {start}, 15), 16, 10) AS DECIMAL(28)))") for start in (1, 16)]
-    return digests.groupBy("range_no").agg(F.count("*").alias("count"), F.md5(F.concat_ws(":", *sums)).alias("checksum"))
+    checksum = F.md5(F.concat_ws(":", *sums)).alias("checksum")
+    return digests.groupBy("range_no").agg(F.count("*").alias("count"), checksum)
 
 
 def range_checksums(source: DataFrame, replica: DataFrame, width: int, key: str = "id") -> DataFrame:

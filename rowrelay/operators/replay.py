@@ -18,9 +18,12 @@ from rowrelay.functions.changes import (
     KNOWN_OPS,
     UPDATE,
     WRITES,
+    has_log_place,
     last_where,
+    log_place,
     position,
     start_of_log,
+    touches,
     with_image,
 )
 from rowrelay.model import LOG_PLACE, POSITION
@@ -30,7 +33,6 @@ from rowrelay.operators.envelopes import (
     complete_changes,
     distinct_records,
     extract_row_image,
-    has_log_place,
     image_fields,
     image_values,
 )
@@ -116,6 +118,18 @@ def bootstrap(changes: DataFrame, key: str = "id") -> DataFrame:
     return net.select("image.*", from_snapshot)
 
 
+def last_images(changes: DataFrame, key: str = "id") -> DataFrame:
+    """For each key that complete changes or snapshot reads touch: the last `_image` written, or null if erased."""
+    touched = complete_changes(changes, key, KNOWN_OPS).select("*", touches(key))
+    last_image = F.max_by(F.when(F.col("writes"), F.col("after")), position()).alias("_image")
+    return touched.groupBy(F.col("row_key").alias(key)).agg(last_image)
+
+
+def upsert_images(target: DataFrame, images: DataFrame, key: str = "id") -> DataFrame:
+    """A keyed table after `last_images`. Unlike in `apply_changes`, an update of a missing row creates it."""
+    return append_rows(target.join(images, key, "left_anti"), images.where("_image IS NOT NULL").select("_image.*"))
+
+
 def apply_inserts(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """Append the row of every create, with no existence check."""
     return append_rows(target, distinct_records(complete_changes(changes, key, [CREATE]), "after").select("after.*"))
@@ -142,7 +156,7 @@ def in_commit_order(changes: DataFrame, key: str = "id") -> DataFrame:
     """
     placed = complete_changes(changes, key).where(has_log_place())
     first_delivery = F.min_by(F.struct("op", "before", "after"), position()).alias("change")
-    once = placed.groupBy(*(F.col("source")[name].alias(name) for name in LOG_PLACE)).agg(first_delivery)
+    once = placed.groupBy(*log_place()).agg(first_delivery)
     return with_serial(once, LOG_PLACE, "offset_no").select(F.lit(0).alias("partition_no"), "offset_no", "change.*")
 
 

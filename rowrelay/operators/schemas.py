@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowrelay.functions.bitmaps import pack, word_no
 from rowrelay.functions.evaluation import once
 from rowrelay.functions.wire import HEADER_BYTES, frame_schema_id
-from rowrelay.model import TOPIC_PARTITION
+from rowrelay.model import TOPIC_PARTITION, change_of
+from rowrelay.operators.decode import decode_with_latest, decode_with_writer
 from rowrelay.sources.registry import VALUE, latest_schemas, writer_schemas
 
 
@@ -26,14 +28,31 @@ def schema_usage(records: DataFrame, versions: DataFrame) -> DataFrame:
         pack("offset_no").alias("bits"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts")
     )
     headers = words.groupBy("topic", "header").agg(
-        F.expr("sum(bit_count(bits)) AS records"), F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts")
+        F.expr("sum(bit_count(bits)) AS records"),
+        F.expr("min(first_ts) AS first_ts"),
+        F.expr("max(last_ts) AS last_ts"),
     )
-    usage = headers.withColumn("schema_id", once(frame_schema_id("header"))).where("schema_id IS NOT NULL").drop("header")
+    usage = headers.withColumn("schema_id", once(frame_schema_id("header"))).drop("header").dropna(subset="schema_id")
     is_latest = (F.col("version") == F.max("version").over(Window.partitionBy("topic"))).alias("is_latest")
     known = writer_schemas(versions).select("topic", "schema_id", "version", is_latest)
     return known.join(usage, ["topic", "schema_id"], "right").fillna({"is_latest": False})
 
 
+def schema_misreads(records: DataFrame, versions: DataFrame, image: StructType) -> DataFrame:
+    """Per topic and `writer_version`, what becomes of the sound records if the latest schema decodes them.
+
+    They are `dropped` if it cannot decode them, and `misread` if it gives another operation or other images.
+    """
+    change = change_of(image)
+    by_writer = decode_with_writer(records.where("msg_value IS NOT NULL"), versions, change)
+    sound = by_writer.where("envelope IS NOT NULL").withColumnRenamed("envelope", "written")
+    both = decode_with_latest(sound, versions, change)
+    words = both.groupBy(*TOPIC_PARTITION, "writer_version", word_no("offset_no"))
+    outcomes = {"records": "true", "dropped": "envelope IS NULL", "misread": "envelope <> written"}
+    packed = words.agg(*(pack("offset_no", test).alias(name) for name, test in outcomes.items()))
+    return packed.groupBy("topic", "writer_version").agg(*(F.sum(F.bit_count(name)).alias(name) for name in outcomes))
+
+
 def schema_changes(versions: DataFrame) -> DataFrame:
     """The row fields that each value schema `added`, `removed` or `retyped` against the version before it.
 
@@ -50,7 +69,7 @@ def schema_changes(versions: DataFrame) -> DataFrame:
     )
     fields = fields.select("subject", "version", "older", "newer", F.inline("fields"))
     old = fields.where("newer IS NOT NULL").selectExpr("subject", "newer AS version", "field_name", "types AS old")
-    new = fields.where("older IS NOT NULL").selectExpr("subject", "version", "field_name", "types AS new", "has_default")
+    new = fields.where("older IS NOT NULL").withColumnRenamed("types", "new")
     differing = old.join(new, ["subject", "version", "field_name"], "full").where("NOT old <=> new")
     return differing.selectExpr(
         "subject",
@@ -79,8 +98,8 @@ def _row_fields(schema_text: Column) -> Column:
 
     def describe(field: Column) -> Column:
         types = F.transform(branches(field), lambda branch: F.coalesce(text(branch, "$.type"), text(branch, "$")))
-        has_default = F.try_variant_get(field, "$.default", "variant").isNotNull()
-        return F.struct(text(field, "$.name").alias("field_name"), types.alias("types"), has_default.alias("has_default"))
+        has_default = F.try_variant_get(field, "$.default", "variant").isNotNull().alias("has_default")
+        return F.struct(text(field, "$.name").alias("field_name"), types.alias("types"), has_default)
 
     envelope = items(F.try_parse_json(schema_text), "$.fields")
     before = F.get(F.filter(envelope, lambda field: text(field, "$.name") == "before"), 0)

@@ -124,6 +124,17 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def rewind_positions(records: DataFrame, since_ms: int) -> DataFrame:
+    """The `start_offset` from which each partition must be read again to get all records sent from `since_ms` on.
+
+    Send times need not rise with the offset, so this is the lowest offset of such a record, or else the `log_end`.
+    """
+    is_wanted = F.unix_millis("msg_ts") >= since_ms
+    log_end = F.max("offset_no") + 1
+    start = F.coalesce(F.min(F.when(is_wanted, F.col("offset_no"))), log_end)
+    return records.groupBy(*TOPIC_PARTITION).agg(start.alias("start_offset"), log_end.alias("log_end"))
+
+
 def partition_load(records: DataFrame) -> DataFrame:
     """Each partition's size, offset range, number of keys and busiest key."""
     sizes = records.select(*RECORD, "msg_key", F.length("msg_value").alias("size")).distinct()

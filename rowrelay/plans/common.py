@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from importlib.resources import files
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from rowrelay.sources.tables import table_path
@@ -32,6 +34,16 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return folder
 
 
+def retry(step: Callable[[], None], attempts: int) -> None:
+    """Run a step that is safe to repeat until it gets past failures of storage or tasks, `attempts` times at most."""
+    for attempt in range(1, attempts):
+        try:
+            return step()
+        except (OSError, Py4JJavaError) as error:
+            log.warning("attempt %d of %d failed: %s", attempt, attempts, error)
+    return step()
+
+
 def equivalent_sql(job: str) -> str:
     """A job's result in DuckDB SQL over views named like the tables, for checking it on a single machine."""
     return (files("rowrelay.plans") / "sql" / f"{job}.sql").read_text(encoding="utf-8")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowrelay.functions.json_records import render_record
 from rowrelay.model import ROW
 from rowrelay.operators import crud
+from rowrelay.operators.envelopes import flatten_structs
 from rowrelay.plans.common import output_folder
 from rowrelay.sources.tables import read_table
 from rowrelay.storage import stage, write_table
@@ -53,6 +54,14 @@ def answer_crud_requests(
     return write_table(answers, output_folder(spark, output, "responses")).drop("response")
 
 
+def changes_from_requests(spark: SparkSession, data_dir: str, previous: str | None = None) -> DataFrame:
+    """Derive the changes that the log's writes make, to stand in for the captured ones after a connector outage."""
+    table, requests = _table_and_requests(spark, data_dir)
+    validated = stage(crud.validate_requests(crud.route_requests(requests)))
+    edits, _ = crud.request_edits(table, validated, _load_highest_id(spark, previous))
+    return flatten_structs(crud.request_changes(table, edits))
+
+
 def insert_with_identity(
     spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
 ) -> DataFrame:

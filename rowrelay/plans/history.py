@@ -12,7 +12,7 @@ from rowrelay.model import POSITION
 from rowrelay.operators import conflicts, history, moves, transactions
 from rowrelay.operators.envelopes import audit_entries
 from rowrelay.plans.common import output_folder
-from rowrelay.sinks.parquet import AppendTable
+from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sources.tables import read_table
 from rowrelay.storage import write_table
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowrelay.functions.changes import DELETE, UPDATE
+from rowrelay.functions.changes import DELETE, UPDATE, has_log_place
 from rowrelay.operators import moves, replay
 from rowrelay.operators.documents import INSERTED_AT, replay_documents
-from rowrelay.operators.envelopes import complete_changes, has_log_place, incomplete_changes
+from rowrelay.operators.envelopes import complete_changes, incomplete_changes
 from rowrelay.plans.common import output_folder
 from rowrelay.sources.tables import read_table
 from rowrelay.storage import write_table

@@ -27,6 +27,11 @@ def read_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.pending_records(records, _checkpoints(spark, data_dir))
 
 
+def rewind_positions(spark: SparkSession, data_dir: str, day: str = "2024-03-25") -> DataFrame:
+    """Find the offsets from which to replay everything sent since a UTC day, as after restoring a backup."""
+    return topic_logs.rewind_positions(_records(spark, data_dir), midnight_ms(date.fromisoformat(day)))
+
+
 def sink_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each sink is behind its topic, per partition."""
     return delivery.sink_lag(_records(spark, data_dir), _checkpoints(spark, data_dir))

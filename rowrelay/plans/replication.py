@@ -12,10 +12,10 @@ from rowrelay.model import DELIVERY, DRAFT_ROW, ENVELOPE, ROW, change_of
 from rowrelay.operators.decode import decode_changes
 from rowrelay.operators.documents import INSERTED_AT
 from rowrelay.operators.history import effects_by_batch
-from rowrelay.plans.common import CATALOG, STOCK, output_folder, stored_topics
-from rowrelay.sinks.jdbc import Database
+from rowrelay.plans.common import CATALOG, STOCK, output_folder, retry, stored_topics
+from rowrelay.sinks.jdbc import Database, JdbcTable
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.mongo import Collection
-from rowrelay.sinks.parquet import KeyedTable
 from rowrelay.sources.feed import LogFeed
 from rowrelay.sources.registry import latest_schema_text
 from rowrelay.sources.tables import read_table, table_path
@@ -29,14 +29,23 @@ from rowrelay.streaming.replication import DocumentReplica, FanOut, Replication,
 
 
 def replicate_sql_keep_key(
-    spark: SparkSession, data_dir: str, output: str | None = None, topic: str = CATALOG, table: str = "catalog"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: str = CATALOG,
+    table: str = "catalog",
+    database: Database | None = None,
 ) -> DataFrame:
     """Stream a topic into a table without a key constraint, whose updates never change the key.
 
-    The table starts as `replica_rows`. The checkpoint and the journal of all changes lie beside it in `state`.
+    The table is in `database`, or else a Parquet table that starts as `replica_rows`. The checkpoint and the
+    journal of all changes are in the folder `state` of the output.
     """
     output = output_folder(spark, output, "keep-key")
-    replica = RowReplica.in_folder(f"{output}/tables/{table}", read_table(spark, data_dir, "replica_rows"))
+    if database:
+        replica = RowReplica(JdbcTable(spark, database, table), ROW)
+    else:
+        replica = RowReplica.in_folder(f"{output}/tables/{table}", read_table(spark, data_dir, "replica_rows"))
     return _replicate(spark, data_dir, topic, replica, output)
 
 
@@ -47,11 +56,15 @@ def replicate_sql_rekey(
     topic: str = STOCK,
     db_schema: str = "dbo",
     table: str = "stock",
+    database: Database | None = None,
 ) -> DataFrame:
     """Stream a topic into the table `db_schema`.`table`, whose updates also move rows to their new key."""
     output = output_folder(spark, output, "rekey")
-    initial = read_table(spark, data_dir, "replica_rows")
-    replica = RowReplica.in_folder(f"{output}/tables/{db_schema}/{table}", initial, rekey=True)
+    if database:
+        replica = RowReplica(JdbcTable(spark, database, table, db_schema=db_schema), ROW, rekey=True)
+    else:
+        initial = read_table(spark, data_dir, "replica_rows")
+        replica = RowReplica.in_folder(f"{output}/tables/{db_schema}/{table}", initial, rekey=True)
     return _replicate(spark, data_dir, topic, replica, output)
 
 
@@ -116,22 +129,28 @@ def resume_from_checkpoint(spark: SparkSession, data_dir: str, output: str | Non
     return open_replica().table.read()
 
 
-def atomic_batch_commit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def atomic_batch_commit(spark: SparkSession, data_dir: str, output: str | None = None, attempts: int = 3) -> DataFrame:
     """Commit each UTC day of changes as one version of a copy of `source_rows`, and list the versions.
 
-    Run again on the same `output`, it skips the committed days and retries from the first one that is not.
+    A failure leaves the last committed version readable. The next attempt, like a later run on the same `output`,
+    skips the committed days and goes on from the first one that is not.
     """
     changes, day = read_table(spark, data_dir, "change_events"), day_number("msg_ts")
     table = KeyedTable(output_folder(spark, output, "daily"), read_table(spark, data_dir, "source_rows"), ["id"])
     days = [row[0] for row in changes.select(day).distinct().collect()]
-    table.catch_up(days, lambda rows, first_day: effects_by_batch(rows, changes.where(day >= first_day), day))
+
+    def effects(rows: DataFrame, first_day: int) -> DataFrame:
+        return effects_by_batch(rows, changes.where(day >= first_day), day)
+
+    retry(partial(table.catch_up, days, effects), attempts)
     batch_date = F.date_from_unix_date(F.col("batch_id").cast("int")).alias("batch_date")
     return table.history().select(batch_date, "row_count", "added", "removed", "changed")
 
 
 def mirror_all_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mirror every topic into a table of its own, following schema changes, and list all rows by `topic`."""
-    mirror = Mirror(spark, output_folder(spark, output, "mirror"), partial(read_table, spark, data_dir, "schema_versions"))
+    load_versions = partial(read_table, spark, data_dir, "schema_versions")
+    mirror = Mirror(spark, output_folder(spark, output, "mirror"), load_versions)
     mirror.drain(stored_topics(data_dir).stream(spark))
 
     def listed(topic: str, table: DataFrame) -> DataFrame:
@@ -144,11 +163,20 @@ def mirror_all_topics(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def append_changes_to_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, topic: str = CATALOG
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: str = CATALOG,
+    table: str = "changes",
+    database: Database | None = None,
 ) -> DataFrame:
-    """Stream a topic's decoded changes, of any operation, into an append-only table with one flat row each."""
+    """Stream a topic's decoded changes, of any operation, into an append-only table with one flat row each.
+
+    Given a `database`, each batch is appended to its `table` as well.
+    """
     schema_text = latest_schema_text(read_table(spark, data_dir, "schema_versions"), topic)
-    job = ChangeTable(spark, output_folder(spark, output, "change-table"))
+    copy_to = JdbcTable(spark, database, table, keys=()) if database else None
+    job = ChangeTable(spark, output_folder(spark, output, "change-table"), copy_to=copy_to)
     job.drain(decode_changes(stored_topics(data_dir).stream(spark, topic), schema_text, ENVELOPE))
     return job.read().drop("msg_ts")
 
@@ -176,6 +204,10 @@ def replicate_live_systems(
         source=kafka or stored_topics(data_dir),
         registry=registry_url or table_path(data_dir, "schema_versions"),
         state=output_folder(spark, output, "deployment"),
-        routes=[Route("sql_keep", CATALOG, keep_key), Route("sql_rekey", STOCK, rekey), Route("documents", CATALOG, collection)],
+        routes=[
+            Route("sql_keep", CATALOG, keep_key),
+            Route("sql_rekey", STOCK, rekey),
+            Route("documents", CATALOG, collection),
+        ],
     )
     return deployment.run(spark)

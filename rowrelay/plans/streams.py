@@ -9,8 +9,9 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rowrelay.model import ENVELOPE
 from rowrelay.operators.decode import decode_changes
@@ -19,6 +20,7 @@ from rowrelay.sources.feed import LogFeed
 from rowrelay.sources.registry import latest_schemas
 from rowrelay.sources.tables import read_table, stream_table
 from rowrelay.sources.topics import StoredTopics
+from rowrelay.storage import stage
 from rowrelay.streaming.confirmations import Confirmations, write_events
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.landing import ChangeTable, DistinctChanges, TopicArchive
@@ -82,7 +84,8 @@ def stream_kategory_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Maintain the number of rows per `kategory` from the images alone, without scanning the table again."""
-    job = GroupSizes(output_folder(spark, output, "kategory-counts"), read_table(spark, data_dir, "source_rows"), "kategory")
+    initial = read_table(spark, data_dir, "source_rows")
+    job = GroupSizes(output_folder(spark, output, "kategory-counts"), initial, "kategory")
     job.drain(stream_table(spark, data_dir, "change_events", batch_files))
     return job.read()
 
@@ -131,23 +134,23 @@ def stream_progress_metrics(
     No batch exceeds `batch_rows`, by default a third of the largest topic. A file source can only limit files, so
     the records are first filed by topic in files of a known size.
     """
-    output, records = output_folder(spark, output, "progress"), read_table(spark, data_dir, "topic_records")
-    records = records.withColumn("stream", F.md5("topic"))
-    sizes = records.groupBy("topic", "stream").count()
+    output = output_folder(spark, output, "progress")
+    records = read_table(spark, data_dir, "topic_records").withColumn("stream", F.md5("topic"))
+    sizes = stage(records.groupBy("topic").count().withColumn("stream", F.md5("topic")))
     topics = sizes.join(latest_schemas(read_table(spark, data_dir, "schema_versions")), "topic", "left").collect()
     batch_rows = batch_rows or math.ceil(max((topic["count"] for topic in topics), default=1) / 3)
     batch_files = min(batch_rows, spark.sparkContext.defaultParallelism)
-    records.write.option("maxRecordsPerFile", batch_rows // batch_files).parquet(f"{output}/incoming", partitionBy="stream")
+    writer = records.write.option("maxRecordsPerFile", batch_rows // batch_files)
+    writer.parquet(f"{output}/incoming", partitionBy="stream")
 
-    def changes(stream: str, schema_text: str | None) -> DataFrame:
-        incoming = StoredTopics(f"{output}/incoming/stream={stream}", batch_files)
-        return decode_changes(incoming.stream(spark), schema_text, ENVELOPE)
+    def start(topic: Row) -> StreamingQuery:
+        incoming = StoredTopics(f"{output}/incoming/stream={topic.stream}", batch_files)
+        changes = decode_changes(incoming.stream(spark), topic.schema_text, ENVELOPE)
+        return ChangeTable(spark, f"{output}/{topic.stream}").start(changes)
 
     with record_progress(spark, output):
-        await_all(
-            ChangeTable(spark, f"{output}/{topic.stream}").start(changes(topic.stream, topic.schema_text))
-            for topic in topics
-        )
+        await_all(map(start, topics))
     consumed = F.sum("input_rows").over(Window.partitionBy("stream").orderBy("batch_id"))
-    progress = read_progress(spark, output).join(sizes, "stream").withColumn("backlog_rows", F.col("count") - consumed)
-    return progress.select("topic", "batch_id", "started_at", "input_rows", "duration_ms", "rows_per_second", "backlog_rows")
+    backlog = (F.col("count") - consumed).alias("backlog_rows")
+    progress = read_progress(spark, output).join(sizes, "stream")
+    return progress.select("topic", "batch_id", "started_at", "input_rows", "duration_ms", "rows_per_second", backlog)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowrelay.functions.changes import WRITES
@@ -130,6 +129,11 @@ def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.schema_usage(*_records_and_versions(spark, data_dir))
 
 
+def schema_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sound records that a replication would lose or garble by decoding them with the latest schema."""
+    return schemas.schema_misreads(*_records_and_versions(spark, data_dir), ROW)
+
+
 def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List how each captured table's columns changed, and which changes make older records unreadable."""
     return schemas.schema_changes(read_table(spark, data_dir, "schema_versions"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowrelay.sinks.parquet import Rewrite
+from rowrelay.sinks.keyed_table import Rewrite
 from rowrelay.storage import stage
 
 COMMITS_TABLE = "rowrelay_commits"
@@ -80,9 +80,10 @@ class JdbcTable:
         slot = F.pmod(F.hash(*self.keys), F.lit(self.database.connections)).alias("rowrelay_slot")
         with self._staged(keys.select(*self.keys).distinct().select("*", slot)) as staged_keys:
             same_key = " AND ".join(f"k.{quote_name(key)} = {self.name}.{quote_name(key)}" for key in self.keys)
+            query = f'SELECT {self.name}.*, k."rowrelay_slot" FROM {self.name} JOIN {staged_keys} k ON {same_key}'
             touched = self.spark.read.jdbc(
                 self.database.url,
-                f'(SELECT {self.name}.*, k."rowrelay_slot" FROM {self.name} JOIN {staged_keys} k ON {same_key}) touched',
+                f"({query}) touched",
                 predicates=[f'"rowrelay_slot" = {number}' for number in range(self.database.connections)],
                 properties={"fetchsize": "10000", **self.database.properties},
             )

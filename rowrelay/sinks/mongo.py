@@ -24,7 +24,7 @@ from rowrelay.model import LONG, TEXT, struct_of
 from rowrelay.operators.documents import INSERTED_AT, last_hits
 from rowrelay.operators.numbering import number_rows
 from rowrelay.session import ship_with_tasks
-from rowrelay.sinks.parquet import AppendTable
+from rowrelay.sinks.append_table import AppendTable
 from rowrelay.storage import stage
 
 ship_with_tasks(__name__)
@@ -76,9 +76,8 @@ class MongoReplica:
             F.when(is_deleted, "delete").otherwise("set"), "doc_id", F.lit(0), "hit.image"
         )
         new, _ = number_rows(hit.where(F.col("doc_id").isNull() & ~is_deleted), [INSERTED_AT], "increment")
-        inserted = new.select(
-            F.lit("insert"), F.lit(self._next_free_id()), "increment", F.coalesce("hit.image", F.struct(*self.image.names))
-        )
+        last_image = F.coalesce("hit.image", F.struct(*self.image.names))
+        inserted = new.select(F.lit("insert"), F.lit(self._next_free_id()), "increment", last_image)
         return self.plans.append(batch_id, edited.union(inserted).toDF(*self.plans.schema.names))
 
     def _next_free_id(self) -> str:

@@ -29,9 +29,10 @@ class LogFeed:
         root = Folder(self.spark, folder)
         self._waiting, self._released = Folder(self.spark, root / "waiting"), Folder(self.spark, root / "released")
         if not root.holds("waiting"):
-            draft = root.new_draft()
-            records.withColumn("piece", piece_number(records, pieces, order)).write.parquet(draft, partitionBy="piece")
-            root.publish(draft, "waiting")
+            numbered = records.withColumn("piece", _piece_number(records, pieces, order))
+            with root.draft() as draft:
+                numbered.write.parquet(draft, partitionBy="piece")
+                root.publish(draft, "waiting")
 
     @property
     def path(self) -> str:
@@ -48,7 +49,7 @@ class LogFeed:
         return stream_files(self.spark, self.path, self.schema)
 
 
-def piece_number(records: DataFrame, pieces: int, order: Sequence[str] = POSITION) -> Column:
+def _piece_number(records: DataFrame, pieces: int, order: Sequence[str]) -> Column:
     """Which of `pieces` consecutive pieces a record is in. The cuts come from a sample of a fixed size."""
     place = F.expr(f"array({', '.join(f'CAST({part} AS LONG)' for part in order)})")
     drawn = records.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(_SAMPLE_PER_PIECE * pieces)

@@ -1,7 +1,7 @@
 """Folders and written tables on the storage that the whole cluster shares.
 
-Intermediate results are written as Parquet below `spark.checkpoint.dir`. Unlike cached blocks they survive
-the loss of any executor, and they give the optimizer true sizes and column pruning.
+Intermediate results are *staged*: written as Parquet below `spark.checkpoint.dir`. Unlike cached blocks they
+survive the loss of any executor, and they give the optimizer true sizes and column pruning.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,16 +20,17 @@ from rowrelay.sizes import is_small
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 class Folder:
-    """A folder on any Hadoop file system."""
+    """A folder on any Hadoop file system. It can remove only the entries that it has made itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._removable: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -46,34 +47,41 @@ class Folder:
         """Whether `names` is empty, without fetching them all."""
         return next(self._visible_names(), None) is None
 
-    def _visible_names(self) -> Iterator[str]:
-        entries = self._files.listStatus(self._to_path(self.path)) if self.holds() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, and its parents, on this folder's file system."""
+        with closing(self._files.create(self._to_path(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
 
-    def new_draft(self) -> str:
-        """An unused path inside the folder that readers of the folder do not see."""
-        return self / f"_drafts/{uuid.uuid4().hex}"
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """An unused path that readers of the folder do not see. Whatever is not published from it is removed."""
+        name = f"_drafts/{uuid.uuid4().hex}"
+        self._removable.add(name)
+        try:
+            yield self / name
+        finally:
+            self.remove(name)
 
-    def publish(self, draft: str, name: str) -> None:
+    def publish(self, draft: str, name: str, removable: bool = False) -> None:
         """Make a finished draft visible as `name` by one rename, as Spark commits its own checkpoints."""
-        target = self._to_path(self / name)
         if not self.holds():
-            self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._to_path(draft), target):
+            self._files.mkdirs(self._to_path(self.path))
+        if self.holds(name) or not self._files.rename(self._to_path(draft), self._to_path(self / name)):
             raise OSError(f"cannot publish {self / name}; is a second job writing to this folder?")
+        if removable:
+            self._removable.add(name)
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file, and its parents, on this folder's file system."""
-        stream = self._files.create(self._to_path(path), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+    def remove(self, name: str) -> None:
+        """Remove an entry that this very object published as `removable`."""
+        if name not in self._removable:
+            raise ValueError(f"{self / name} was not made by this job, so it is not removed")
+        self._removable.remove(name)
+        self._files.delete(self._to_path(self / name), True)
 
-    def discard(self, path: str) -> None:
-        """Remove a folder that the caller itself made during this run."""
-        self._files.delete(self._to_path(path), True)
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._files.listStatus(self._to_path(self.path)) if self.holds() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -98,6 +106,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, in its order and with its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema.toNullable()))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error, never replaced."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
@@ -107,10 +120,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts their lineage."""
-    path = new_folder(rows.sparkSession, "stage")
-    staged = _staged_in_scope.get()
-    if staged is not None:
-        staged.append(path)
+    scratch = _scratch_folder.get()
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(rows.sparkSession, "stage")
     return write_table(rows, path, partition_by)
 
 
@@ -128,12 +139,10 @@ def stage_counted(rows: DataFrame, condition: Column | None = None) -> tuple[Dat
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `stage` wrote inside the block, so that a long-running stream leaves none."""
-    staged: list[str] = []
-    token = _staged_in_scope.set(staged)
-    try:
-        yield
-    finally:
-        _staged_in_scope.reset(token)
-        for path in staged:
-            Folder(spark, path).discard(path)
+    """Remove the tables that `stage` writes inside the block at its end. Results must be consumed within it."""
+    with Folder(spark, f"{shared_folder(spark)}/rowrelay").draft() as scratch:
+        token = _scratch_folder.set(scratch)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)

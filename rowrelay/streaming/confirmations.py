@@ -12,7 +12,8 @@ from rowrelay.operators.crud import route_requests
 from rowrelay.operators.envelopes import filter_operation
 from rowrelay.operators.skew import lookup
 from rowrelay.operators.timelines import scan_timelines, upcoming
-from rowrelay.sinks.parquet import AppendTable, KeyedTable
+from rowrelay.sinks.append_table import AppendTable
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.storage import no_rows, stage
 from rowrelay.streaming.job import StreamJob
 

@@ -12,15 +12,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from rowrelay.functions.avro_schema import row_layout
 from rowrelay.model import SCHEMA_VERSION, TEXT
 from rowrelay.sinks.jdbc import Database, JdbcTable
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.mongo import Collection, MongoReplica
-from rowrelay.sinks.parquet import KeyedTable
 from rowrelay.sources.registry import fetch_versions, latest_schema_text
-from rowrelay.sources.topics import KafkaTopics, StoredTopics, TopicSource
+from rowrelay.sources.topics import KafkaTopics, Offsets, StoredTopics, TopicSource
 from rowrelay.storage import no_rows
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.progress import record_progress
@@ -86,13 +87,15 @@ def _shared_columns(image: StructType, table: StructType) -> StructType:
 
 @dataclass(frozen=True)
 class Route:
-    """One topic replicated to one target. `name` is its folder within the deployment's state."""
+    """One topic replicated to one target, with the options of `replicate_topic`. `name` is its state's folder."""
 
     name: str
     topic: str
     target: SqlTarget | MongoTarget | ParquetTarget
     key: str = "id"
     load_snapshots: bool = False
+    by_writer_schema: bool = False
+    start: Offsets | None = None
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,7 @@ class Deployment:
         """Parse a configuration as in the README. `${NAME}` in a value stands for an environment variable."""
         config = json.loads(text, object_hook=_expand_variables)
         source = KafkaTopics(**config.pop("kafka")) if "kafka" in config else StoredTopics(**config.pop("stored"))
-        return cls(source, routes=[_route(**route) for route in config.pop("routes")], **config)
+        return cls(source, routes=[_route(**route) for route in config.pop("routes", [])], **config)
 
     def versions(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """The registry's versions, at least those of `topics`."""
@@ -124,28 +127,39 @@ class Deployment:
         Returns, for each route, how many batches and changes of each status its journal holds.
         """
         versions = self.versions(spark, [route.topic for route in self.routes])
-        opened = [(route, f"{self.state}/{route.name}", self._open(route, versions)) for route in self.routes]
+        replicas = [self._open(route, versions) for route in self.routes]
         with record_progress(spark, self.state):
-            await_all(
-                replicate_topic(
-                    self.source, versions, route.topic, replica, folder, load_snapshots=route.load_snapshots, interval=interval
-                )
-                for route, folder, replica in opened
-            )
-        counts = [F.count_if(F.col("status") == status).alias(status) for status in (APPLIED, INCOMPLETE, SKIPPED)]
-        summaries = (
-            read_journal(spark, folder, replica.image)
-            .agg(F.count_distinct("batch_id").alias("batches"), *counts)
-            .select(F.lit(route.name).alias("route"), F.lit(route.topic).alias("topic"), "*")
-            for route, folder, replica in opened
-        )
+            await_all(self._start(route, replica, versions, interval) for route, replica in zip(self.routes, replicas))
+        summaries = (self._summary(spark, route, replica) for route, replica in zip(self.routes, replicas))
         return reduce(DataFrame.union, summaries)
 
+    def _folder(self, route: Route) -> str:
+        return f"{self.state}/{route.name}"
+
+    def _start(self, route: Route, replica: Replica, versions: DataFrame, interval: str | None) -> StreamingQuery:
+        return replicate_topic(
+            self.source,
+            versions,
+            route.topic,
+            replica,
+            self._folder(route),
+            load_snapshots=route.load_snapshots,
+            by_writer_schema=route.by_writer_schema,
+            start=route.start,
+            interval=interval,
+        )
+
+    def _summary(self, spark: SparkSession, route: Route, replica: Replica) -> DataFrame:
+        counts = (F.count_if(F.col("status") == status).alias(status) for status in (APPLIED, INCOMPLETE, SKIPPED))
+        journal = read_journal(spark, self._folder(route), replica.image)
+        totals = journal.agg(F.count_distinct("batch_id").alias("batches"), *counts)
+        return totals.select(F.lit(route.name).alias("route"), F.lit(route.topic).alias("topic"), "*")
+
     def _open(self, route: Route, versions: DataFrame) -> Replica:
         layout = row_layout(latest_schema_text(versions, route.topic))
         if layout is None or route.key not in layout.fields:
             raise ValueError(f"{route.topic} has no usable value schema whose rows hold {route.key}")
-        return route.target.open(versions.sparkSession, f"{self.state}/{route.name}", layout.spark_type(), route.key)
+        return route.target.open(versions.sparkSession, self._folder(route), layout.spark_type(), route.key)
 
 
 def _route(
@@ -156,6 +170,8 @@ def _route(
 ) -> Route:
     if sum(target is not None for target in (sql, mongodb, parquet)) != 1:
         raise ValueError(f"route {settings.get('name')} needs exactly one of sql, mongodb and parquet")
+    if "start" in settings:
+        settings["start"] = {int(partition): offset for partition, offset in settings["start"].items()}
     if sql is not None:
         return Route(target=SqlTarget(Database(**sql.pop("database")), **sql), **settings)
     return Route(target=MongoTarget(Collection(**mongodb)) if mongodb else ParquetTarget(**parquet), **settings)

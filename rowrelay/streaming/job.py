@@ -50,9 +50,10 @@ class StreamJob(ABC):
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all queries have stopped. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    """Wait until all queries have stopped. If one fails, even to start, stop the others and raise its error."""
+    running: list[StreamingQuery] = []
     try:
+        running.extend(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from rowrelay.functions.changes import WRITES
+from rowrelay.functions.changes import WRITES, has_log_place, log_place
 from rowrelay.functions.clock import utc_date
-from rowrelay.model import CHANGE_EVENT, LOG_PLACE, POSITION, RECORD, TOPIC_RECORD, struct_of
-from rowrelay.operators.envelopes import drop_empty_changes, filter_operation, flatten_structs, has_log_place
+from rowrelay.model import CHANGE_EVENT, POSITION, RECORD, TOPIC_RECORD, struct_of
+from rowrelay.operators.envelopes import drop_empty_changes, filter_operation, flatten_structs
+from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.jdbc import JdbcTable
-from rowrelay.sinks.parquet import AppendTable
 from rowrelay.storage import no_rows
 from rowrelay.streaming.job import StreamJob
 
@@ -51,9 +51,9 @@ class DistinctChanges(StreamJob):
         self.table = AppendTable(spark, self.folder / "changes", self.prepare(no_rows(spark, schema)).schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        place = [F.col("source")[name].alias(name) for name in LOG_PLACE]
         fallback = [F.when(~has_log_place(), F.col(name)).alias(name) for name in POSITION]
-        return flatten_structs(filter_operation(stream, *WRITES).select(*place, "op", "before", "after", *fallback))
+        writes = filter_operation(stream, *WRITES)
+        return flatten_structs(writes.select(*log_place(), "op", "before", "after", *fallback))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append_new(batch_id, batch, batch.columns, "commit_lsn")

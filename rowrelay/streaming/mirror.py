@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from rowrelay.functions.avro_schema import Layout, row_layout
-from rowrelay.functions.changes import KNOWN_OPS, position, touches
-from rowrelay.model import LONG, RECORD, TOPIC_RECORD, change_of
+from rowrelay.model import RECORD, TOPIC_RECORD, change_of
 from rowrelay.operators.decode import decode_with_writer
-from rowrelay.operators.envelopes import complete_changes, flatten_envelope
-from rowrelay.sinks.parquet import AppendTable, KeyedTable
+from rowrelay.operators.envelopes import flatten_envelope
+from rowrelay.operators.replay import last_images, upsert_images
+from rowrelay.sinks.append_table import AppendTable
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sources.registry import topic_versions
 from rowrelay.storage import Folder, no_rows, scratch_scope, stage
 from rowrelay.streaming.job import StreamJob
 
 _PARALLEL_TOPICS = 8
+_SEEN_RECORD = StructType([TOPIC_RECORD[name] for name in (*RECORD, "msg_ts")])
 
 
 class Mirror(StreamJob):
@@ -29,14 +31,22 @@ class Mirror(StreamJob):
 
     Each record is decoded with the version that wrote it. `load_versions` is called for every batch, so new
     topics and new columns need no restart. A change erases the key of its before image and writes its after
-    image whether or not the row existed, which lets a mirror start from a snapshot or from mid-log.
+    image whether or not the row existed, which lets a mirror start from a snapshot or from mid-log. If the source
+    `repeats_records`, their positions are kept, so that an old record cannot undo a newer one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, load_versions: Callable[[], DataFrame], key: str = "id"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        load_versions: Callable[[], DataFrame],
+        key: str = "id",
+        repeats_records: bool = True,
+    ):
         super().__init__(spark, folder)
-        self.load_versions, self.key = load_versions, key
+        self.load_versions, self.key, self.repeats_records = load_versions, key, repeats_records
         self._tables = Folder(spark, self.folder / "tables")
-        self._seen = AppendTable(spark, self.folder / "seen", StructType([TOPIC_RECORD[n] for n in (*RECORD, "msg_ts")]))
+        self._seen = AppendTable(spark, self.folder / "seen", _SEEN_RECORD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("msg_value IS NOT NULL").select(*RECORD, "msg_ts", "msg_value")
@@ -44,9 +54,10 @@ class Mirror(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._seen.has(batch_id):
             return
-        records = self._seen.unseen(stage(batch, partition_by=["topic"]), RECORD, "msg_ts")
+        # Filed by topic, the batch is read once more in all, and not once for every topic.
+        records = stage(self._seen.unseen(batch, RECORD, "msg_ts"), partition_by=["topic"])
         versions = self.load_versions()
-        tables = self._open(topic_versions(versions).join(records.select("topic").distinct(), "topic", "left_semi"))
+        tables = self._open(versions, [row.topic for row in records.select("topic").distinct().collect()])
 
         @inheritable_thread_target(self.spark)
         def merge(topic: str) -> None:
@@ -55,26 +66,26 @@ class Mirror(StreamJob):
 
         with ThreadPoolExecutor(_PARALLEL_TOPICS) as pool:
             list(pool.map(merge, tables))
-        self._seen.append(batch_id, records)
+        if self.repeats_records:
+            self._seen.append(batch_id, records)
 
     def read(self) -> dict[str, DataFrame]:
         """The table of each topic that has had records."""
         topics = [unquote(name.removeprefix("topic=")) for name in self._tables.names()]
-        tables = self._open(topic_versions(self.load_versions()).where(F.col("topic").isin(topics)))
-        return {topic: table.read() for topic, table in tables.items()}
+        return {topic: table.read() for topic, table in self._open(self.load_versions(), topics).items()}
 
     def _merge(self, table: KeyedTable, records: DataFrame, versions: DataFrame, batch_id: int) -> None:
         changes = flatten_envelope(decode_with_writer(records, versions, change_of(table.schema)))
-        touched = complete_changes(changes, self.key, KNOWN_OPS).select("*", touches(self.key))
-        last_image = F.max_by(F.when(F.col("writes"), F.col("after")), position()).alias("_image")
-        last = stage(touched.groupBy(F.col("row_key").alias(self.key)).agg(last_image))
-        written = last.where("_image IS NOT NULL").select("_image.*")
-        table.update(batch_id, last, lambda rows: rows.join(last, self.key, "left_anti").unionByName(written))
-
-    def _open(self, versions: DataFrame) -> dict[str, KeyedTable]:
-        """A table for each topic among `versions`, shaped by its highest version that describes a keyed row."""
+        images = last_images(changes, self.key)
+        if table.last_batch() is not None:
+            images = stage(images)
+        table.update(batch_id, images, lambda rows: upsert_images(rows, images, self.key))
+
+    def _open(self, versions: DataFrame, topics: Sequence[str]) -> dict[str, KeyedTable]:
+        """A table for each of the topics, shaped by its highest version that describes a keyed row, if any does."""
+        registered = topic_versions(versions).where(F.col("topic").isin(topics)).collect()
         layouts = {}
-        for version in sorted(versions.collect(), key=lambda row: row.version):
+        for version in sorted(registered, key=lambda row: row.version):
             layout = row_layout(version.schema_text)
             if layout and self.key in layout.fields:
                 layouts[version.topic] = layout
@@ -85,13 +96,11 @@ class Mirror(StreamJob):
 
     def _empty_table(self, layout: Layout) -> DataFrame:
         """Integer keys are stored as longs from the start. Files that predate a column read it as its default."""
-        fields = [
-            StructField(field.name, LONG) if field.name == self.key and isinstance(field.dataType, IntegralType) else field
-            for field in layout.spark_type()
-        ]
-        table = no_rows(self.spark, StructType(fields))
+        table = no_rows(self.spark, layout.spark_type())
+        if isinstance(table.schema[self.key].dataType, IntegralType):
+            table = table.withColumn(self.key, F.col(self.key).cast("long"))
         for name, default in layout.defaults.items():
-            if isinstance(default, (bool, int, float, str)):
+            if isinstance(default, (bool, int, float, str)) and layout.fields[name].main.logical is None:
                 literal = f"CAST(decode(X'{str(default).encode().hex()}', 'UTF-8') AS {dict(table.dtypes)[name]})"
                 table = table.withMetadata(name, {"EXISTS_DEFAULT": literal})
         return table

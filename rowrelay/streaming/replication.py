@@ -15,14 +15,15 @@ from pyspark.sql.types import StructType
 
 from rowrelay.functions.changes import KNOWN_OPS, WRITES, is_complete, touches
 from rowrelay.model import DELIVERY, POSITION, TEXT, change_of, struct_of
-from rowrelay.operators.decode import decode_changes
+from rowrelay.operators.decode import decode_changes, decode_with_writer
 from rowrelay.operators.documents import as_collection, replay_documents
-from rowrelay.operators.envelopes import drop_empty_changes
+from rowrelay.operators.envelopes import drop_empty_changes, flatten_envelope
 from rowrelay.operators.replay import apply_changes
+from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.jdbc import JdbcTable
-from rowrelay.sinks.parquet import AppendTable, KeyedTable
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sources.registry import latest_schema_text
-from rowrelay.sources.topics import TopicSource
+from rowrelay.sources.topics import Offsets, TopicSource
 from rowrelay.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -154,11 +155,21 @@ def replicate_topic(
     checkpoint: str,
     *,
     load_snapshots: bool = False,
+    by_writer_schema: bool = False,
+    start: Offsets | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume replicating a topic, decoded with the latest value schema that is registered right now."""
-    spark = versions.sparkSession
-    changes = decode_changes(source.stream(spark, topic), latest_schema_text(versions, topic), change_of(replica.image))
+    """Start or resume replicating a topic, with the schemas that are registered right now.
+
+    Records are decoded with the latest value schema or, with `by_writer_schema`, with the version that wrote them.
+    A new checkpoint begins at the offsets `start`, by default at the earliest ones that the topic retains.
+    """
+    spark, envelope = versions.sparkSession, change_of(replica.image)
+    records = source.stream(spark, topic, start)
+    if by_writer_schema:
+        changes = flatten_envelope(decode_with_writer(records, versions, envelope))
+    else:
+        changes = decode_changes(records, latest_schema_text(versions, topic), envelope)
     return Replication(spark, checkpoint, replica, load_snapshots, source.repeats_records).start(changes, interval)
 
 

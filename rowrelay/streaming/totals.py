@@ -12,7 +12,8 @@ from rowrelay.functions.changes import CREATE, DELETE, WRITES
 from rowrelay.functions.clock import HOUR_MS, floor_div, hour_start
 from rowrelay.model import CHANGE_EVENT, POSITION
 from rowrelay.operators.envelopes import complete_changes, drop_empty_changes, filter_operation
-from rowrelay.sinks.parquet import AppendTable, KeyedTable
+from rowrelay.sinks.append_table import AppendTable
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.storage import no_rows
 from rowrelay.streaming.job import StreamJob
 
@@ -55,7 +56,8 @@ class HourlyCounts(RunningSummary):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window_start = hour_start(floor_div(F.col("source.ts_ms"), HOUR_MS)).alias("window_start")
-        return drop_empty_changes(stream).where("source.ts_ms IS NOT NULL").select(*POSITION, "msg_ts", window_start, "op")
+        timed = drop_empty_changes(stream).where("source.ts_ms IS NOT NULL")
+        return timed.select(*POSITION, "msg_ts", window_start, "op")
 
     def summarize(self, records: DataFrame) -> DataFrame:
         return records.groupBy(*self.keys).agg(F.count("*").alias("changes"))
@@ -109,7 +111,11 @@ class DeleteAlerts(RunningSummary):
         super().process(batch, batch_id)
         windows = self.summarize(self._counted.batch(batch_id))
         standing = self.table.read().join(windows, self.keys, "left_semi").where(self._is_alert)
-        self.alerts.update(batch_id, windows, lambda old: old.join(windows, self.keys, "left_anti").unionByName(standing))
+
+        def renew(alerts: DataFrame) -> DataFrame:
+            return alerts.join(windows, self.keys, "left_anti").unionByName(standing)
+
+        self.alerts.update(batch_id, windows, renew)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowrelay.functions.changes import touches
-from rowrelay.model import FLAG, INSTANT, INT, LOG_PLACE, LONG, POSITION, TEXT, change_of, struct_of
+from rowrelay.functions.changes import log_place, touches
+from rowrelay.model import FLAG, INSTANT, INT, LONG, POSITION, TEXT, change_of, struct_of
 from rowrelay.operators.envelopes import complete_changes
 from rowrelay.operators.skew import lookup
-from rowrelay.sinks.parquet import AppendTable, KeyedTable
+from rowrelay.sinks.append_table import AppendTable
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.storage import no_rows, stage
 from rowrelay.streaming.job import StreamJob
 
@@ -52,7 +53,7 @@ class LatestRows(StreamJob):
 
     @staticmethod
     def _stamped(changes: DataFrame) -> DataFrame:
-        return changes.withColumn("stamp", F.struct(*(F.col("source")[name].alias(name) for name in LOG_PLACE), *POSITION))
+        return changes.withColumn("stamp", F.struct(*log_place(), *POSITION))
 
 
 class WholeTransactions(LatestRows):
@@ -68,7 +69,8 @@ class WholeTransactions(LatestRows):
         super().__init__(folder, initial, key)
         self.quiet = quiet
         decision = struct_of(msg_ts=INSTANT, transaction_id=TEXT, rank=LONG, stamp=_STAMP, is_held=FLAG)
-        self.decisions = AppendTable(self.spark, self.folder / "decisions", StructType([*decision, *change_of(initial.schema)]))
+        decided_change = StructType([*decision, *change_of(initial.schema)])
+        self.decisions = AppendTable(self.spark, self.folder / "decisions", decided_change)
         nothing_released = no_rows(self.spark, struct_of(transaction_id=TEXT, released=LONG))
         self._released = KeyedTable(self.folder / "released", nothing_released, ["transaction_id"])
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -42,6 +43,16 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+def side_by_side(request, run):
+    """Call `run` with the `name` of each selected test that uses the requesting fixture; returns finished futures.
+
+    A job on tiny input mostly waits for planning, so several at a time take a fraction as long.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", SETTINGS)
@@ -60,6 +71,11 @@ def sample():
     return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_sample():
+    return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def large_sample():
     return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

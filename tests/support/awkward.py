@@ -15,6 +15,7 @@ from tests.support.data import millis
 
 TEXTS = [None, None, "", "None", "a", "A", "a ", "é", "é", "O'x \"y\" \\", "1\n2\t\x01\x1f\x7f", "\U0001f600", "$1"]
 KEYS = [-130, -1, *range(32), *[7] * 8, 63, 64, 100, 250, 2**31 - 1]
+LOG_NUMBERS = ["0a", "0b", "1", "Z", "é"]
 START = datetime(2024, 3, 24, 21, tzinfo=timezone.utc)
 
 # Request bodies that are deliberately malformed or unusual.
@@ -138,9 +139,12 @@ class Inventor:
     def row(self, key):
         return {"id": key, "name": self.one_of(*TEXTS), "kategory": self.one_of(*TEXTS[:7])}
 
+    def perhaps_moved(self, key, keys):
+        return self.one_of(key, key, *self.random.choices(keys))
+
     def change(self, keys=KEYS):
         op, key = self.one_of(*"cccuuuuuudddr"), self.one_of(*keys)
-        place = {name: self.mostly(self.one_of("0a", "0b", "1", "Z", "é"), None) for name in ("commit_lsn", "change_lsn")}
+        place = {name: self.mostly(self.one_of(*LOG_NUMBERS), None) for name in ("commit_lsn", "change_lsn")}
         source = dict.fromkeys(["version", "connector", "name", "db", "schema", "table"], "x") | place
         commit_ms = millis(self.instant()) + self.one_of(0, 0, -1, 500, 60_000, 60_001)
         rank = self.one_of(1, 1, 1, 2, 2, 3)
@@ -148,7 +152,7 @@ class Inventor:
         return {
             "op": self.mostly(op, "", "U", "d ", "t"),
             "before": self.mostly(self.row(key) if op in "ud" else None, None, self.row(5)),
-            "after": self.mostly(None if op == "d" else self.row(self.one_of(key, key, *self.random.choices(keys))), None),
+            "after": self.mostly(None if op == "d" else self.row(self.perhaps_moved(key, keys)), None),
             "source": source | {"ts_ms": commit_ms, "event_serial_no": self.mostly(self.random.randrange(12), None)},
             "ts_ms": self.mostly(commit_ms + self.one_of(-3, 0, 40), None),
             "transaction": self.one_of(transaction, transaction, None),
@@ -169,7 +173,8 @@ class Inventor:
         return self.mostly(change, dict.fromkeys(change), change | {"source": None}, change | {"op": None})
 
     def raw_record(self, topic):
-        schema_id, schema = self.one_of((3, PLAIN), (300, WIDE)) if topic == DRAFTS else self.mostly((3, PLAIN), (2, NARROW))
+        plain = 3, PLAIN
+        schema_id, schema = self.one_of(plain, (300, WIDE)) if topic == DRAFTS else self.mostly(plain, (2, NARROW))
         change = self.change()
         for image in filter(None, (change["before"], change["after"])):
             image |= {"slug": self.one_of(*TEXTS), "description": self.one_of(*TEXTS), "revision": self.one_of(0, 2)}
@@ -178,7 +183,8 @@ class Inventor:
         cut = self.random.randrange(len(value))
         value = self.mostly(value, b"", value[:3], value[:cut], value + b"!", b"\1" + value[1:], b'{"id": 1}')
         value = self.mostly(self.mostly(value, value[:cut] + b"\xff" + value[cut + 1 :]), None)
-        return {"topic": topic, "msg_key": self.mostly(key, None, b"", key[:2], key[:5]), "msg_value": value, "ts_type": 0}
+        key = self.mostly(key, None, b"", key[:2], key[:5])
+        return {"topic": topic, "msg_key": key, "msg_value": value, "ts_type": 0}
 
     def request(self, number):
         key = self.one_of(*KEYS[2:], *range(251, 270))
@@ -233,10 +239,8 @@ class Inventor:
 
 
 def schema_versions():
-    return [
-        {"subject": subject, "version": version, "schema_id": schema_id, "schema_text": json.dumps(schema) if schema else "{"}
-        for subject, version, schema_id, schema in VERSIONS
-    ]
+    names = "subject", "version", "schema_id", "schema_text"
+    return [dict(zip(names, (*entry, json.dumps(schema) if schema else "{"))) for *entry, schema in VERSIONS]
 
 
 def write_rows(path, rows, schema):

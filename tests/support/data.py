@@ -91,7 +91,9 @@ def comparable(value):
     return float(f"{value:.12g}") if isinstance(value, float) else value
 
 
-def assert_same_rows(frame, expected):
-    actual, expected = Counter(map(comparable, rows_of(frame))), Counter(map(comparable, expected))
+def assert_same_rows(actual, expected):
+    """Compare a DataFrame, or its rows, with the expected rows in any order."""
+    actual = actual if isinstance(actual, list) else rows_of(actual)
+    actual, expected = Counter(map(comparable, actual)), Counter(map(comparable, expected))
     surplus, missing = list((actual - expected).elements()), list((expected - actual).elements())
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"

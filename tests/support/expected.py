@@ -22,6 +22,7 @@ from tests.support.sequential import (
 )
 
 EXPECTED = {}
+IMAGES = ("before", "after")
 
 
 def expects(function):
@@ -64,7 +65,7 @@ def by_writer(data):
         if envelope:
             latest = row_fields(data.latest(record["topic"] + "-value")["schema_text"])
             defaults = {name: field.get("default") for name, field in latest.items()}
-            images = {side: envelope[side] and pick(defaults | envelope[side], DRAFT_ROW.names) for side in ("before", "after")}
+            images = {side: envelope[side] and pick(defaults | envelope[side], DRAFT_ROW.names) for side in IMAGES}
             yield record | envelope | images | {"writer_version": version["version"]}
 
 
@@ -135,7 +136,7 @@ def split_topic_by_operation(data):
     branches = {"c": "creates", "u": "updates", "d": "deletes"}
     for change in data.topic_changes(DRAFTS):
         if change["op"] in branches:
-            yield {"branch": branches[change["op"]]} | pick(change, POSITION) | flat(change, ["before", "after", "ts_ms"])
+            yield {"branch": branches[change["op"]]} | pick(change, POSITION) | flat(change, [*IMAGES, "ts_ms"])
 
 
 @expects
@@ -149,13 +150,15 @@ def decode_envelopes(data):
 @expects
 def decode_by_writer_schema(data):
     for change in by_writer(data):
-        yield pick(change, [*RECORD, "writer_version", "op"]) | pick(change["after"] or change["before"], DRAFT_ROW.names)
+        row = pick(change["after"] or change["before"], DRAFT_ROW.names)
+        yield pick(change, [*RECORD, "writer_version", "op"]) | row
 
 
 @expects
 def decode_message_keys(data):
     for record in data.records:
-        key_id = key_of(avro.decode(data.latest(record["topic"] + "-key")["schema_text"], (record["msg_key"] or b"")[5:]))
+        key_schema = data.latest(record["topic"] + "-key")["schema_text"]
+        key_id = key_of(avro.decode(key_schema, (record["msg_key"] or b"")[5:]))
         envelope = data.decoded(record)
         row_id = key_of(envelope and (envelope["after"] or envelope["before"]))
         tests = {"no_key": record["msg_key"] is None, "bad_key": key_id is None, "no_row": row_id is None}
@@ -238,11 +241,27 @@ def schema_changes(data):
                     }
 
 
+@expects
+def schema_misreads(data):
+    def content(change):
+        return change["op"], *(change[side] and pick(change[side], ROW) for side in ("before", "after"))
+
+    outcomes = defaultdict(list)
+    for change in by_writer(data):
+        latest = data.decoded(change)
+        outcome = "dropped" if not latest else "misread" if content(latest) != content(change) else "same"
+        outcomes[change["topic"], change["writer_version"]].append(outcome)
+    for (topic, version), seen in outcomes.items():
+        counts = {"records": len(seen), "dropped": seen.count("dropped"), "misread": seen.count("misread")}
+        yield {"topic": topic, "writer_version": version, **counts}
+
+
 @expects
 def batch_row_counts(data):
     ops = defaultdict(list)
     for record in data.records:
-        ops[record["topic"], record["partition_no"]].append((record["offset_no"], (data.decoded(record) or {}).get("op")))
+        op = (data.decoded(record) or {}).get("op")
+        ops[record["topic"], record["partition_no"]].append((record["offset_no"], op))
     batches = defaultdict(list)
     for row in data.table("sink_checkpoints"):
         log = ops[row["topic"], row["partition_no"]]
@@ -303,7 +322,8 @@ def replay_conflicts(data):
 
 @expects
 def key_lineage(data):
-    rows = [{"origin_id": row["id"], "final_id": row["id"], "moves": 0, "is_deleted": False} for row in data.table("source_rows")]
+    keys = [row["id"] for row in data.table("source_rows")]
+    rows = [{"origin_id": key, "final_id": key, "moves": 0, "is_deleted": False} for key in keys]
     at = {row["origin_id"]: [row] for row in rows}
     for change in complete(data.changes, "ud"):
         for row in at.pop(addressed(change), []):
@@ -319,13 +339,15 @@ def key_lineage(data):
 @expects
 def independent_transaction_groups(data):
     changes = [change for change in complete(data.changes) if key_of(change["transaction"]) is not None]
-    for day, batch in groupby(sorted(changes, key=lambda change: change["msg_ts"]), lambda change: change["msg_ts"].date()):
+    changes.sort(key=lambda change: change["msg_ts"])
+    for day, batch in groupby(changes, lambda change: change["msg_ts"].date()):
         sides = {"c": ["after"], "u": ["before", "after"], "d": ["before"]}
         edges = [(change["transaction"]["id"], change[side]["id"]) for change in batch for side in sides[change["op"]]]
         groups = groups_of(edges)
         for transaction in {transaction for transaction, _ in edges}:
             members = [node for node in groups[transaction] if isinstance(node, str)]
-            yield {"batch_date": day, "transaction_id": transaction, "group_id": min(members), "group_size": len(members)}
+            group = {"group_id": min(members), "group_size": len(members)}
+            yield {"batch_date": day, "transaction_id": transaction, **group}
 
 
 @expects
@@ -338,6 +360,17 @@ def answer_crud_requests(data):
     return serve(data.table("source_rows"), data.requests)[1]
 
 
+@expects
+def changes_from_requests(data):
+    table = {row["id"]: row for row in data.table("source_rows")}
+    for answer in answer_crud_requests(data):
+        op, before = {"created": "c", "updated": "u", "deleted": "d"}.get(answer["outcome"]), table.get(answer["id"])
+        if op == "c" or (op and before):
+            after = table[answer["id"]] = None if op == "d" else pick(answer, ROW)
+            images = flat({"before": before, "after": after}, ["before", "after"])
+            yield {"request_id": answer["request_id"], "op": op, **images}
+
+
 @expects
 def insert_with_identity(data):
     created = [answer for answer in answer_crud_requests(data) if answer["outcome"] == "created"]

@@ -25,7 +25,8 @@ def rows(text):
 def log(text, first_offset=0):
     changes = []
     for offset, (op, old, new) in enumerate(re.findall(r"(\w) (?:(\d+)>)?([^,]+)", text), first_offset):
-        images = {"before": row(new), "after": None} if op == "d" else {"before": old and row(old) or None, "after": row(new)}
+        old, new = (new, None) if op == "d" else (old, new)
+        images = {"before": row(old) if old else None, "after": row(new) if new else None}
         changes.append({"partition_no": 0, "offset_no": offset, "msg_ts": START, "op": op, **images})
     return changes
 

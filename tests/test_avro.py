@@ -4,6 +4,8 @@ The damaged payloads are made up for the tests.
 """
 
 import json
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rowrelay.functions.avro import to_avro
+from rowrelay.functions.avro import from_avro, to_avro
 from rowrelay.functions.avro_reader import read_datums
 from rowrelay.functions.avro_schema import parse_schema
 from rowrelay.functions.avro_writer import write_datums
@@ -22,7 +24,7 @@ from rowrelay.operators import decode
 from rowrelay.plans import topics
 from tests.support import avro
 from tests.support.awkward import PLAIN, optional, record, required
-from tests.support.data import assert_same_rows
+from tests.support.data import EPOCH, assert_same_rows, rows_of
 from tests.support.expected import expected_rows
 from tests.support.logs import frame_of
 
@@ -125,12 +127,30 @@ def test_values_are_converted_to_the_wanted_type_or_to_null():
 
 @pytest.mark.parametrize(
     "schema",
-    ["string", record("Loop", optional("next", "Loop")), record("Odd", required("a", "Unknown")), {"type": "record"}, 5],
+    ["string", record("Loop", optional("next", "Loop")), record("Odd", required("a", "Other")), {"type": "record"}, 5],
 )
 def test_unusable_schemas(schema):
     assert parse_schema(json.dumps(schema)) is None
 
 
+def test_decimals_dates_and_timestamps_survive_both_ways(spark):
+    schema = record(
+        "Sale",
+        optional("price", {"type": "bytes", "logicalType": "decimal", "precision": 38, "scale": 2}),
+        required("day", {"type": "int", "logicalType": "date"}),
+        required("paid", {"type": "long", "logicalType": "timestamp-millis"}),
+        required("other", {"type": "long", "logicalType": "unheard-of"}),
+    )
+    prices = {b"\x00": "0", b"\x80": "-1.28", b"\x00\x80": "1.28", (10**38 - 1).to_bytes(16, "big"): "9" * 36 + ".99"}
+    payloads = [avro.encode(schema, {"price": data, "day": -1, "paid": 1500, "other": 5}) for data in [*prices, None]]
+    sales = spark.createDataFrame(zip(payloads), "payload BINARY").select(from_avro("payload", json.dumps(schema)))
+    sales = sales.toDF("sale")
+
+    rest = {"day": date(1969, 12, 31), "paid": EPOCH + timedelta(seconds=1.5), "other": 5}
+    assert rows_of(sales.select("sale.*")) == [{"price": p, **rest} for p in [*map(Decimal, prices.values()), None]]
+    assert [row[0] for row in sales.select(to_avro("sale", json.dumps(schema))).collect()] == payloads
+
+
 def test_frames_from_the_java_library(spark):
     frames = spark.createDataFrame([(bytes.fromhex(frame),) for frame in JAVA_FRAMES], "msg_value BINARY")
     created, updated, deleted = (row.envelope for row in decode.decode_avro(frames, json.dumps(PLAIN)).collect())

@@ -140,7 +140,8 @@ def test_kafka_is_asked_for_the_right_records(spark, monkeypatch, reader, method
 
 def test_a_stored_topic_is_read_from_given_offsets(spark, dirty):
     start = {0: 30, 10: 2**32}
-    wanted = [r for r in dirty.table("topic_records") if r["topic"] == STOCK and r["offset_no"] >= start.get(r["partition_no"], 0)]
+    stock = (record for record in dirty.table("topic_records") if record["topic"] == STOCK)
+    wanted = [record for record in stock if record["offset_no"] >= start.get(record["partition_no"], 0)]
     assert_same_rows(stored_topics(dirty.path).scan(spark, STOCK, start), wanted)
 
 
@@ -172,12 +173,14 @@ def test_versions_are_fetched_from_a_registry(spark, monkeypatch):
 def test_a_configuration_takes_secrets_from_the_environment(monkeypatch):
     monkeypatch.setenv("SHOP_PASSWORD", 'made "up"')
     database = {"url": "jdbc:sqlserver://db.invalid", "properties": {"password": "${SHOP_PASSWORD}"}}
+    stock = {"database": database, "db_schema": "dbo", "table": "t", "rekey": True}
     routes = [
-        {"name": "stock", "topic": STOCK, "sql": {"database": database, "db_schema": "dbo", "table": "t", "rekey": True}},
+        {"name": "stock", "topic": STOCK, "start": {"0": 7}, "sql": stock},
         {"name": "docs", "topic": CATALOG, "mongodb": {"uri": "mongodb://db.invalid", "database": "d", "name": "c"}},
     ]
-    config = {"kafka": {"bootstrap_servers": "broker.invalid"}, "registry": "http://r.invalid", "state": "s", "routes": routes}
-    deployment = Deployment.from_json(json.dumps(config))
+    config = {"kafka": {"bootstrap_servers": "broker.invalid"}, "registry": "http://r.invalid", "state": "s"}
+    deployment = Deployment.from_json(json.dumps(config | {"routes": routes}))
+    assert [route.start for route in deployment.routes] == [{0: 7}, None]
     assert deployment.source == KafkaTopics("broker.invalid")
     assert [route.target for route in deployment.routes] == [
         SqlTarget(Database(database["url"], {"password": 'made "up"'}), "t", "dbo", rekey=True),

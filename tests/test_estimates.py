@@ -22,6 +22,11 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["medium_sample", "large_sample"])
+def realistic(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_changed_key_estimates_are_within_five_percent(spark, data):
     keys = defaultdict(set)
     for record in data.records:
@@ -39,7 +44,7 @@ def test_hot_keys_misses_none_and_invents_none(spark, data):
     keyed = [record for record in data.table("topic_records") if record["msg_key"] is not None]
     counts = Counter((record["topic"], record["msg_key"].hex().upper()) for record in keyed)
     totals = Counter(record["topic"] for record in keyed)
-    reported = {(row.topic, row.key_hex): row.est_records for row in monitoring.approx_hot_keys(spark, data.path).collect()}
+    reported = {(topic, key): size for topic, key, size in monitoring.approx_hot_keys(spark, data.path).collect()}
     assert {key for key, count in counts.items() if 100 * count >= totals[key[0]]} <= reported.keys()
     for key, estimate in reported.items():
         assert 200 * counts[key] >= totals[key[0]] >= 200 * abs(estimate - counts[key])
@@ -88,10 +93,10 @@ def test_checksums_see_doubled_rows_and_shifted_nulls(spark):
     assert {row.range_no: row.in_sync for row in summary.collect()} == {0: False, 1: False, 2: False, 3: True}
 
 
-def test_forecast_beats_the_hourly_mean(spark, large_sample):
-    hours = Counter((r["topic"], r["msg_ts"].replace(minute=0, second=0, microsecond=0)) for r in large_sample.records)
-    trained = Counter(r["topic"] for r in large_sample.records if r["msg_ts"] < FORECAST_START)
-    forecasts = rows_of(monitoring.forecast_topic_volume(spark, large_sample.path))
+def test_forecast_beats_the_hourly_mean(spark, realistic):
+    hours = Counter((r["topic"], r["msg_ts"].replace(minute=0, second=0, microsecond=0)) for r in realistic.records)
+    trained = Counter(r["topic"] for r in realistic.records if r["msg_ts"] < FORECAST_START)
+    forecasts = rows_of(monitoring.forecast_topic_volume(spark, realistic.path))
     assert len(forecasts) == 168 * len(trained)
     assert all(row["actual"] == hours[row["topic"], row["hour_start"]] for row in forecasts)
     error = sum(abs(row["forecast"] - row["actual"]) for row in forecasts)
@@ -101,13 +106,14 @@ def test_forecast_beats_the_hourly_mean(spark, large_sample):
 def test_forecast_does_not_see_the_week_that_it_predicts(strained, dirty, tmp_path):
     past = [record for record in dirty.records if record["msg_ts"] < FORECAST_START]
     blind = monitoring.forecast_topic_volume(strained, str(awkward.write_folder(tmp_path, {"topic_records": past})))
-    assert_same_rows(blind.drop("actual"), rows_of(monitoring.forecast_topic_volume(strained, dirty.path).drop("actual")))
+    seeing = monitoring.forecast_topic_volume(strained, dirty.path)
+    assert_same_rows(blind.drop("actual"), rows_of(seeing.drop("actual")))
 
 
-def test_suggested_kategory_beats_the_commonest_on_held_out_rows(spark, large_sample):
-    rows = large_sample.table("source_rows")
+def test_suggested_kategory_beats_the_commonest_on_held_out_rows(spark, realistic):
+    rows = realistic.table("source_rows")
     trained = Counter(row["kategory"] for row in rows if row["kategory"] and row["id"] % 5)
-    suggestions = rows_of(repairs.fill_missing_kategory(spark, large_sample.path))
+    suggestions = rows_of(repairs.fill_missing_kategory(spark, realistic.path))
     assert len(suggestions) == len(rows) - trained.total()
     assert {row["predicted"] for row in suggestions} <= trained.keys()
     held_out = [row for row in suggestions if row["held_out"]]
@@ -117,12 +123,13 @@ def test_suggested_kategory_beats_the_commonest_on_held_out_rows(spark, large_sa
 
 
 def test_unknown_words_fall_back_to_the_commonest_label(strained):
-    examples = [(1, "Red apple", "fruit"), (2, "green APPLE", "fruit"), *((n, f"nail {n}", "tool") for n in range(3, 6))]
-    examples = strained.createDataFrame(examples, ROW)
+    tools = [(number, f"nail {number}", "tool") for number in range(3, 6)]
+    examples = strained.createDataFrame([(1, "Red apple", "fruit"), (2, "green APPLE", "fruit"), *tools], ROW)
     rows = strained.createDataFrame([(1, "apple pie", None), (2, "unheard of", None), (3, None, None)], ROW)
 
     def predictions(training):
-        return dict(predict_labels(rows, train_rules(training, "name", "kategory"), "name").select("id", "predicted").collect())
+        rules = train_rules(training, "name", "kategory")
+        return dict(predict_labels(rows, rules, "name").select("id", "predicted").collect())
 
     assert predictions(examples) == {1: "fruit", 2: "tool", 3: "tool"}
     assert predictions(examples.limit(0)) == {1: None, 2: None, 3: None}

@@ -3,6 +3,7 @@
 import pytest
 
 from rowrelay.plans.catalogue import JOBS
+from tests.conftest import AS_IF_HUGE, configured, side_by_side
 from tests.support.data import assert_same_rows, rows_of
 from tests.support.expected import expected_rows
 
@@ -21,21 +22,41 @@ OPEN_ENDED = {
 EXACT = [name for name in JOBS if name not in OPEN_ENDED]
 
 
+def results_on(data, spark, request):
+    return side_by_side(request, lambda name: rows_of(JOBS[name](spark, data.path)))
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample, request):
+    return results_on(sample, spark, request)
+
+
+@pytest.fixture(scope="module")
+def on_dirty(spark, dirty, request):
+    with configured(spark, AS_IF_HUGE):
+        return results_on(dirty, spark, request)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty, request):
+    return results_on(empty, spark, request)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, sample, name):
-    assert_same_rows(JOBS[name](spark, sample.path), expected_rows(name, sample))
+def test_on_sample_data(on_sample, sample, name):
+    assert_same_rows(on_sample[name].result(), expected_rows(name, sample))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_dirty_data_with_hot_keys(strained, dirty, name):
-    assert_same_rows(JOBS[name](strained, dirty.path), expected_rows(name, dirty))
+def test_on_dirty_data_with_hot_keys(on_dirty, dirty, name):
+    assert_same_rows(on_dirty[name].result(), expected_rows(name, dirty))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty, name):
-    assert_same_rows(JOBS[name](spark, empty.path), expected_rows(name, empty))
+def test_on_empty_tables(on_empty, empty, name):
+    assert_same_rows(on_empty[name].result(), expected_rows(name, empty))
 
 
 @pytest.mark.parametrize("name", sorted(OPEN_ENDED))
-def test_open_ended_jobs_give_nothing_for_nothing(spark, empty, name):
-    assert rows_of(JOBS[name](spark, empty.path)) == []
+def test_open_ended_jobs_give_nothing_for_nothing(on_empty, name):
+    assert on_empty[name].result() == []

@@ -4,6 +4,7 @@ import pytest
 
 from rowrelay.model import CHANGE_EVENT, DOCUMENT, ROW
 from rowrelay.operators.documents import INSERTED_AT, replay_documents
+from rowrelay.operators.envelopes import split_by_operation
 from rowrelay.operators.reconcile import apply_repairs, document_repairs
 from rowrelay.operators.replay import apply_changes
 from rowrelay.session import TASK_ROWS
@@ -43,6 +44,12 @@ def test_worked_case(spark, table, log, options, result):
     assert_same_rows(apply_changes(logs.table(spark, table), logs.changes(spark, log), **options), logs.rows(result))
 
 
+def test_a_log_splits_into_its_three_operations(spark):
+    branches = split_by_operation(logs.changes(spark, "c 1:a, r 2:b, u 1>1:c, d 1, c 3:d"))
+    offsets = {name: [row.offset_no for row in changes.collect()] for name, changes in branches.items()}
+    assert offsets == {"creates": [0, 4], "updates": [2], "deletes": [3]}
+
+
 def test_duplicate_create_can_be_an_error(spark):
     table = logs.table(spark, "1:a")
     assert_same_rows(apply_changes(table, logs.changes(spark, "d 1, c 1:b"), on_duplicate="error"), logs.rows("1:b"))
@@ -104,6 +111,11 @@ def test_worked_document_case(spark, collection, log, result):
     assert replayed.select("doc_id", "id", "name").collect() == result
 
 
+def test_documents_gain_the_fields_of_the_images(spark):
+    replayed = replay_documents(documents(spark, "1:a, 2:b").drop("name"), logs.changes(spark, "u 1>1:c, c 3:d"))
+    assert sorted(replayed.select("id", "name").collect()) == [(1, "c"), (2, None), (3, "d")]
+
+
 def test_a_huge_group_of_linked_keys_is_served_in_waves(spark):
     tables = Inventor(seed=5).tables()
     stored, log = tables["replica_docs"], in_log_order(tables["change_events"])[:150]

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,15 +11,17 @@ from pyspark.errors import StreamingQueryException
 from rowrelay.model import CHANGE_EVENT, ROW, SCHEMA_VERSION
 from rowrelay.plans import replication, streams
 from rowrelay.plans.catalogue import JOBS
-from rowrelay.plans.common import CATALOG, DRAFTS
-from rowrelay.sources.tables import SCHEMAS
-from rowrelay.storage import Folder, shared_folder
-from rowrelay.streaming.job import StreamJob
-from rowrelay.streaming.replication import Replication, RowReplica, read_journal
+from rowrelay.plans.common import CATALOG, DRAFTS, stored_topics
+from rowrelay.sources.tables import SCHEMAS, read_table
+from rowrelay.storage import shared_folder
+from rowrelay.streaming.job import StreamJob, await_all
+from rowrelay.streaming.replication import Replication, RowReplica, read_journal, replicate_topic
 from rowrelay.streaming.upserts import WholeTransactions
+from tests.conftest import side_by_side
 from tests.support import awkward, logs
 from tests.support.data import DataFolder, assert_same_rows, rows_of
-from tests.support.expected import expected_rows
+from tests.support.expected import by_writer, expected_rows, pick
+from tests.support.sequential import complete, replay_unkeyed
 
 STREAMED = ("topic_records", "change_events", "api_requests")
 
@@ -56,55 +59,63 @@ class Arrivals:
         self.parts += 1
 
 
-@pytest.fixture
-def crash_after_each_batch(monkeypatch):
-    """Arms a failure between a batch's last write and Spark's own commit, so that the batch is delivered again."""
-    start = StreamJob.start
+@pytest.fixture(scope="module")
+def after_restarts(spark, dirty, tmp_path_factory, request):
+    """Each job's rows after three runs, of which the second crashes between its last write and Spark's own commit."""
+    start, doomed_outputs = StreamJob.start, set()
 
-    def start_doomed(job, *arguments):
+    def start_unless_doomed(job, *arguments):
         process = job.process
 
         def process_then_crash(batch, batch_id):
             process(batch, batch_id)
             raise RuntimeError("simulated crash")
 
-        job.process = process_then_crash
-        monkeypatch.setattr(StreamJob, "start", start)
+        if job.folder.path.startswith(tuple(doomed_outputs)):
+            job.process = process_then_crash
         return start(job, *arguments)
 
-    return lambda: monkeypatch.setattr(StreamJob, "start", start_doomed)
+    def run_three_times(name):
+        folder = tmp_path_factory.mktemp(name)
+        arrivals, output = Arrivals(dirty, folder / "data", ordered=name in IN_LOG_ORDER), str(folder / "out")
 
+        def deliver_and_run():
+            arrivals.deliver()
+            return JOBS[name](spark, arrivals.path, output=output)
 
-@pytest.mark.parametrize("name", IN_LOG_ORDER + IN_ANY_ORDER)
-def test_restarts_and_a_redelivered_batch_leave_no_trace(spark, dirty, tmp_path, crash_after_each_batch, name):
-    arrivals = Arrivals(dirty, tmp_path / "data", ordered=name in IN_LOG_ORDER)
+        deliver_and_run()
+        doomed_outputs.add(output)
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            deliver_and_run()
+        doomed_outputs.remove(output)
+        return rows_of(deliver_and_run())
 
-    def deliver_and_run():
-        arrivals.deliver()
-        return JOBS[name](spark, arrivals.path, output=str(tmp_path / "out"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "start", start_unless_doomed)
+        return side_by_side(request, run_three_times)
 
-    deliver_and_run()
-    crash_after_each_batch()
-    with pytest.raises(StreamingQueryException, match="simulated crash"):
-        deliver_and_run()
-    assert_same_rows(deliver_and_run(), expected_rows(name, dirty))
+
+@pytest.mark.parametrize("name", IN_LOG_ORDER + IN_ANY_ORDER)
+def test_restarts_and_a_redelivered_batch_leave_no_trace(after_restarts, dirty, name):
+    assert_same_rows(after_restarts[name].result(), expected_rows(name, dirty))
 
 
 def test_a_restart_reads_only_new_input_and_leaves_no_scratch_behind(spark, dirty, tmp_path):
     arrivals, output = Arrivals(dirty, tmp_path / "data", ordered=True), str(tmp_path / "out")
-    scratch = Folder(spark, f"{shared_folder(spark)}/rowrelay")
-    scratch_before = scratch.names()
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    files_before = set(shared.rglob("*.parquet"))
     for _ in range(3):
         arrivals.deliver()
         replication.replicate_sql_keep_key(spark, arrivals.path, output)
     replica = replication.replicate_sql_keep_key(spark, arrivals.path, output)
 
     assert_same_rows(replica, expected_rows("replicate_sql_keep_key", dirty))
-    assert scratch.names() == scratch_before
+    assert set(shared.rglob("*.parquet")) == files_before
     journal = rows_of(read_journal(spark, f"{output}/state", ROW))
     assert {entry["batch_id"] for entry in journal} == {0, 1, 2}
     summary = expected_rows("replicate_live_systems", dirty)[0]
-    assert Counter(entry["status"] for entry in journal) == {s: summary[s] for s in ("applied", "incomplete", "skipped")}
+    statuses = Counter(entry["status"] for entry in journal)
+    assert statuses == {status: summary[status] for status in ("applied", "incomplete", "skipped")}
 
 
 def test_a_new_checkpoint_cannot_silently_skip_batches_of_an_old_replica(spark, tmp_path):
@@ -119,6 +130,18 @@ def test_a_new_checkpoint_cannot_silently_skip_batches_of_an_old_replica(spark,
         first_batch("new")
 
 
+def test_a_replication_can_start_at_given_offsets_and_decode_by_writer_schema(spark, dirty, tmp_path):
+    start, replica = {0: 12, 1: 30}, RowReplica.in_folder(str(tmp_path / "table"), logs.table(spark, ""))
+    source, versions = stored_topics(dirty.path), read_table(spark, dirty.path, "schema_versions")
+    checkpoint = str(tmp_path / "state")
+    await_all([replicate_topic(source, versions, DRAFTS, replica, checkpoint, by_writer_schema=True, start=start)])
+
+    drafts = (change for change in by_writer(dirty) if change["topic"] == DRAFTS)
+    read = complete(change for change in drafts if change["offset_no"] >= start.get(change["partition_no"], 0))
+    assert len({change["writer_version"] for change in read}) > 1
+    assert_same_rows(replica.table.read(), [pick(row, ROW.names) for row in replay_unkeyed([], read)])
+
+
 def test_a_mirror_gains_the_columns_of_a_new_schema_version(spark, dirty, tmp_path):
     drafts = [record for record in dirty.records if record["topic"] == DRAFTS]
     early = [record for record in drafts[:90] if (dirty.writer(record) or {}).get("version") == 2]
@@ -136,9 +159,9 @@ def test_a_transaction_becomes_visible_only_as_a_whole(spark, tmp_path):
     job = WholeTransactions(str(tmp_path), logs.table(spark, ""), quiet=timedelta(minutes=10))
 
     def visible_after(batch_id, minute, *members):
+        sent = {"msg_ts": awkward.START + timedelta(minutes=minute)}
         changes = [
-            logs.log(f"c {key}:x", key)[0]
-            | {"msg_ts": awkward.START + timedelta(minutes=minute), "transaction": {"id": name, "data_collection_order": rank}}
+            logs.log(f"c {key}:x", key)[0] | sent | {"transaction": {"id": name, "data_collection_order": rank}}
             for key, name, rank in members
         ]
         for _ in range(2):

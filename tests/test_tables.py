@@ -1,12 +1,14 @@
 """Atomic, repeatable commits to the Parquet tables, and the rules for shared storage."""
 
+from itertools import count
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from rowrelay import storage
 from rowrelay.model import ROW
 from rowrelay.plans import history, merges, replication
-from rowrelay.sinks.parquet import KeyedTable
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.storage import Folder
 from tests.conftest import configured
 from tests.support import logs
@@ -19,7 +21,8 @@ ALLOW_CORE_SETTINGS = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "fals
 
 def put(table, batch_id, text):
     rows = logs.table(table.spark, text)
-    table.update(batch_id, rows, lambda stored: stored.join(rows, "id", "left_anti").union(rows.where("name IS NOT NULL")))
+    written = rows.where("name IS NOT NULL")
+    table.update(batch_id, rows, lambda stored: stored.join(rows, "id", "left_anti").union(written))
 
 
 def test_deltas_snapshots_and_expiry_keep_the_rows_right(spark, tmp_path):
@@ -53,10 +56,10 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
 def test_daily_commits_survive_a_failure_and_a_redelivery(spark, sample, tmp_path, monkeypatch):
     expected, output, publish = expected_rows("atomic_batch_commit", sample), str(tmp_path), Folder.publish
 
-    def fail_on_the_sixth_day(folder, draft, name):
+    def fail_on_the_sixth_day(folder, *arguments, **options):
         if len(folder.names()) > 5:
             raise OSError("simulated failure")
-        publish(folder, draft, name)
+        publish(folder, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated failure"):
         patch.setattr(Folder, "publish", fail_on_the_sixth_day)
@@ -70,9 +73,33 @@ def test_daily_commits_survive_a_failure_and_a_redelivery(spark, sample, tmp_pat
         assert table.read().count() == expected[-1]["row_count"]
 
 
+def test_a_passing_failure_is_retried_within_the_run(spark, sample, monkeypatch):
+    publish, calls = Folder.publish, count()
+
+    def fail_once(folder, *arguments, **options):
+        if next(calls) == 9:
+            raise OSError("simulated failure")
+        publish(folder, *arguments, **options)
+
+    monkeypatch.setattr(Folder, "publish", fail_once)
+    assert_same_rows(replication.atomic_batch_commit(spark, sample.path), expected_rows("atomic_batch_commit", sample))
+
+
+def test_a_folder_removes_nothing_that_it_did_not_make(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    folder = Folder(spark, str(tmp_path))
+    with pytest.raises(OSError, match="cannot publish"), folder.draft() as draft:
+        folder.write_text(f"{draft}/note", "text")
+        folder.publish(draft, "theirs", removable=True)
+    with pytest.raises(ValueError, match="not made by this job"):
+        folder.remove("theirs")
+    assert folder.names() == ["theirs"] and not list(tmp_path.rglob("note"))
+
+
 def test_a_second_audit_run_adds_nothing(spark, dirty, tmp_path):
-    history.change_audit_log(spark, dirty.path, str(tmp_path))
-    assert_same_rows(history.change_audit_log(spark, dirty.path, str(tmp_path)), expected_rows("change_audit_log", dirty))
+    for _ in range(2):
+        entries = history.change_audit_log(spark, dirty.path, str(tmp_path))
+        assert_same_rows(entries, expected_rows("change_audit_log", dirty))
 
 
 def test_a_merge_reports_incomplete_changes_and_never_overwrites(spark, dirty, tmp_path):
