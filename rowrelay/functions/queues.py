@@ -1,8 +1,10 @@
 """The sequential step of `operators.linked_queues`: documents that hop between the queues of linked keys."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 
@@ -10,24 +12,28 @@ from rowrelay.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_RESULT_BATCH_ROWS = 10_000
 
-def serve_queues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run hops, sorted by `leader` and position, and fill in the `doc` that each one finds; null for a miss.
 
-    A hop takes the lowest document of `source`, or brings its own if it has no source. It queues the document at
-    `target`, or drops it if it has no target.
+def serve_queues(result: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run sorted hops `(leader, partition_no, offset_no, source, target, doc)`, one leader's group at a time.
+
+    The result is `(doc, partition_no, offset_no, target)` of the last hop that found or brought each document.
     """
-    queues, group = defaultdict(list), None
-    for batch in batches:
-        found = []
-        columns = (batch[name].to_pylist() for name in ("leader", "source", "target", "doc"))
-        for leader, source, target, doc in zip(*columns):
-            if leader != group:
-                queues.clear()
-                group = leader
-            if source is not None and queues[source]:
-                doc = heappop(queues[source])
-            if target is not None and doc is not None:
-                heappush(queues[target], doc)
-            found.append(doc)
-        yield batch.set_column(batch.schema.get_field_index("doc"), "doc", pa.array(found, batch["doc"].type))
+    hops = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    last_hops = chain.from_iterable(_serve_group(group) for _, group in groupby(hops, itemgetter(0)))
+    while rows := list(islice(last_hops, _RESULT_BATCH_ROWS)):
+        yield pa.record_batch(list(zip(*rows)), schema=result)
+
+
+def _serve_group(hops: Iterable[tuple]) -> Iterable[tuple]:
+    queues, last_hops = defaultdict(list), {}
+    for _, partition_no, offset_no, source, target, doc in hops:
+        if source is not None:
+            if not queues[source]:
+                continue
+            doc = heappop(queues[source])
+        if target is not None:
+            heappush(queues[target], doc)
+        last_hops[doc] = doc, partition_no, offset_no, target
+    return last_hops.values()

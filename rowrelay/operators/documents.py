@@ -18,11 +18,11 @@ from rowrelay.functions.changes import DELETE, UPDATE, WRITES, position, start_o
 from rowrelay.model import INT, LONG, POSITION, struct_of
 from rowrelay.operators.envelopes import distinct_records, extract_row_image, filter_operation, image_fields, stacked
 from rowrelay.operators.graph import connected_groups
-from rowrelay.operators.linked_queues import match_hops
+from rowrelay.operators.linked_queues import last_hops
 from rowrelay.operators.numbering import number_within
 from rowrelay.operators.skew import lookup
 from rowrelay.operators.timelines import scan_timelines, total
-from rowrelay.storage import stage
+from rowrelay.storage import stage, stage_counted
 
 # Ranks the documents that a replay inserted after those that have a `doc_id`, for which it is null.
 INSERTED_AT = "inserted_at"
@@ -125,10 +125,8 @@ def _hits_in_plain_queues(queued: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _hits_in_linked_queues(queued: DataFrame, requests: DataFrame, key: str) -> DataFrame:
-    hops = stacked(
-        queued.withColumnRenamed("row_key", "target"),
-        requests.distinct().withColumnRenamed("row_key", "source").withColumn("target", F.col("hit.image")[key]),
-    )
-    lives = match_hops(hops).groupBy("doc")
-    ends = lives.agg(F.min_by("document", position()).alias("document"), F.max_by("hit", position()).alias("hit"))
-    return ends.select("document.*", "hit")
+    moving = requests.distinct().withColumnRenamed("row_key", "source").withColumn("target", F.col("hit.image")[key])
+    hops, count = stage_counted(stacked(queued.withColumnRenamed("row_key", "target"), moving))
+    hits = last_hops(hops, count).join(hops.where("source IS NOT NULL").select(*POSITION, "hit"), list(POSITION))
+    documents = hops.where("source IS NULL").select("doc", "document")
+    return documents.join(hits, "doc", "left").select("document.*", "hit")

@@ -1,21 +1,22 @@
-"""Which document each change finds, among keys that moves link.
+"""Which change is the last to find each document, among keys that moves link.
 
 A document that moves takes its rank into the queue of its new key, so what a later change finds there depends on
-every earlier move of the group. Groups are independent, and each is stepped through in log order by one task. A
-group with more than `TASK_ROWS` changes is first thinned, and then served in waves of that size.
+every earlier move of the group. Groups are independent, and each is stepped through in log order by one task, which
+sees keys and positions only. A group with more than `TASK_ROWS` steps is thinned, then served in waves of that size.
 
-A *hop* is one step: its group's `leader`, its position, the key `source` that it takes a document from, the key
-`target` that it leaves it at, and the `doc` that it brings if it has no source.
+A *hop* is one step of the group `leader`, at a position in the log. It takes the lowest document from the key
+`source`, or brings its own `doc` if it has no source. It leaves that at the key `target`, or drops it if it has none.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowrelay.functions.changes import BEFORE_FIRST_PARTITION, position, start_of_log
+from rowrelay.functions.changes import position, start_of_log
 from rowrelay.functions.queues import serve_queues
 from rowrelay.model import POSITION
 from rowrelay.operators.numbering import number_within
@@ -23,11 +24,13 @@ from rowrelay.operators.skew import lookup
 from rowrelay.session import BLOCK_ROWS, TASK_ROWS, size_setting
 from rowrelay.storage import stage, stage_counted
 
+_HOP = ("leader", *POSITION, "source", "target", "doc")
+_LAST_HOP = ("doc", *POSITION, "target")
 
-def match_hops(hops: DataFrame) -> DataFrame:
-    """The distinct `hops` that find or bring a document, with that `doc`. Overwritten updates may be left out."""
-    limit = size_setting(hops.sparkSession, TASK_ROWS)
-    hops, count = stage_counted(hops)
+
+def last_hops(hops: DataFrame, count: int) -> DataFrame:
+    """For each `doc`, the position and `target` of the last among `count` stored, distinct hops that touch it."""
+    hops, limit = hops.select(*_HOP), size_setting(hops.sparkSession, TASK_ROWS)
     if count <= limit:
         return _serve(hops)
     large, large_count = stage_counted(hops.groupBy("leader").count().where(F.col("count") > limit).select("leader"))
@@ -38,36 +41,38 @@ def match_hops(hops: DataFrame) -> DataFrame:
 
 
 def _serve(hops: DataFrame) -> DataFrame:
-    ordered = hops.repartition("leader").sortWithinPartitions("leader", *POSITION)
-    return ordered.mapInArrow(serve_queues, ordered.schema.toNullable()).where("doc IS NOT NULL")
+    result = hops.select(*_LAST_HOP).schema.toNullable()
+    ordered = hops.select(*_HOP).repartition("leader").sortWithinPartitions("leader", *POSITION)
+    return ordered.mapInArrow(partial(serve_queues, to_arrow_schema(result)), result)
+
+
+def _serve_in_waves(hops: DataFrame, wave_size: int) -> DataFrame:
+    """Serve each group's next `wave_size` hops at a time. In between, the queues rest in the table of last hops."""
+    turns = number_within(stage(_thin(hops.where(_is_logged()))), "leader", POSITION, "turn")
+    turns = stage(turns.withColumn("wave", F.expr(f"turn div {wave_size}")), partition_by=["wave"])
+    resting = hops.where(~_is_logged()).select(*_LAST_HOP)
+    for number in range(turns.agg(F.max("wave") + 1).first()[0] or 0):
+        wave = turns.where(F.col("wave") == number)
+        loaded = wave.unionByName(_within_reach(resting, wave), allowMissingColumns=True)
+        served = stage(_serve(loaded).where(_is_logged()))
+        resting = stage(resting.join(served, "doc", "left_anti").unionByName(served))
+    return resting
+
+
+def _is_logged() -> Column:
+    return position() != F.struct(*start_of_log())
 
 
 def _thin(hops: DataFrame) -> DataFrame:
-    """Drop each update in place that the next hop into its key, within a block of offsets, makes pointless.
+    """Drop each update in place after which the next hop into its key, within a block of offsets, is another.
 
-    If that hop is another update in place, it overwrites the same document, unless a hop between them has.
+    Its document is overwritten anyway: by that update, or else by the hop that took it away in between.
     """
     in_place = F.coalesce(F.col("source") == F.col("target"), F.lit(False))
     block = F.expr(f"offset_no div {size_setting(hops.sparkSession, BLOCK_ROWS)}")
     into_key = Window.partitionBy("target", "partition_no", block).orderBy("offset_no")
-    next_in_place = F.lead(in_place, 1, False).over(into_key)
-    return hops.withColumn("_is_needed", ~(in_place & next_in_place)).where("_is_needed").drop("_is_needed")
-
-
-def _serve_in_waves(hops: DataFrame, wave_size: int) -> DataFrame:
-    """Serve each group's next `wave_size` hops at a time, keeping the queues in a table in between."""
-    is_stored = F.col("partition_no") == BEFORE_FIRST_PARTITION
-    served = [hops.where(is_stored)]
-    resting = served[0].select("target", "doc")
-    turns = number_within(stage(_thin(hops.where(~is_stored))), "leader", POSITION, "turn")
-    turns = stage(turns.withColumn("wave", F.expr(f"turn div {wave_size}")), partition_by=["wave"])
-    for number in range(turns.agg(F.max("wave") + 1).first()[0] or 0):
-        wave = turns.where(F.col("wave") == number).select(*hops.columns)
-        loaded = wave.unionByName(_within_reach(resting, wave), allowMissingColumns=True)
-        served.append(stage(_serve(loaded).where(~is_stored)))
-        moved = served[-1].groupBy("doc").agg(F.max_by("target", position()).alias("target"))
-        resting = stage(resting.join(moved, "doc", "left_anti").unionByName(moved.dropna()))
-    return reduce(DataFrame.unionByName, served)
+    is_overwritten = in_place & F.lead(in_place, 1, False).over(into_key)
+    return hops.withColumn("is_overwritten", is_overwritten).where("NOT is_overwritten").select(*_HOP)
 
 
 def _within_reach(resting: DataFrame, wave: DataFrame) -> DataFrame:
