@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.functions.bitmaps import pack, unpack, word_no
-from rowrelay.functions.changes import UPDATE, WRITES, touches
+from rowrelay.functions.changes import UPDATE, touches
 from rowrelay.functions.clock import utc_date
 from rowrelay.operators.envelopes import complete_changes, distinct_records, filter_operation
 from rowrelay.operators.graph import named_groups
@@ -55,22 +54,3 @@ def independent_transaction_groups(changes: DataFrame, key: str = "id") -> DataF
         F.expr("substr(coalesce(group_id, node), instr(node, '/') + 1) AS group_id"),
         F.expr("coalesce(group_size, 1) AS group_size"),
     )
-
-
-def changed_key_bitmaps(changes: DataFrame, key: str = "id") -> DataFrame:
-    """The integer keys that each UTC day touches, as a sparse bitmap: 64 neighbouring keys to a `word_no`."""
-    touched = filter_operation(changes, *WRITES).select(
-        utc_date("msg_ts").alias("batch_date"),
-        F.explode(F.array(F.col("before")[key], F.col("after")[key])).alias("row_key"),
-    )
-    return touched.dropna().groupBy("batch_date", word_no("row_key")).agg(pack("row_key").alias("bits"))
-
-
-def prefilter_rows(table: DataFrame, bitmaps: DataFrame, key: str = "id") -> DataFrame:
-    """`(batch_date, key)` for the rows of a keyed table that are in `changed_key_bitmaps`; there are no false hits.
-
-    The table's keys are packed the same way first, so the join intersects 64 keys at a time.
-    """
-    stored = table.groupBy(word_no(key)).agg(pack(key).alias("stored"))
-    hits = bitmaps.join(stored, "word_no").withColumn("bits", F.expr("bits & stored"))
-    return hits.where("bits <> 0").select("batch_date", unpack("bits").alias(key))

@@ -21,6 +21,8 @@ STOCK = "cdc.shop.dbo.stock"
 DRAFTS = "cdc.lab..shop.dbo.drafts"
 PRODUCTS = "cdc.shop.dbo.products"
 
+_SQL_FOLDER = files("rowrelay.plans") / "sql"
+
 
 def stored_topics(data_dir: str) -> StoredTopics:
     """The raw topics of a data folder."""
@@ -44,6 +46,11 @@ def retry(step: Callable[[], None], attempts: int) -> None:
     return step()
 
 
+def has_equivalent_sql(job: str) -> bool:
+    """Whether SQL states the job's result; it cannot decode Avro, for one."""
+    return (_SQL_FOLDER / f"{job}.sql").is_file()
+
+
 def equivalent_sql(job: str) -> str:
     """A job's result in DuckDB SQL over views named like the tables, for checking it on a single machine."""
-    return (files("rowrelay.plans") / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+    return (_SQL_FOLDER / f"{job}.sql").read_text(encoding="utf-8")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.model import POSITION
-from rowrelay.operators import conflicts, history, moves, transactions
+from rowrelay.operators import conflicts, history, moves, prefilter, transactions
 from rowrelay.operators.envelopes import audit_entries
 from rowrelay.plans.common import output_folder
 from rowrelay.sinks.append_table import AppendTable
@@ -91,8 +91,8 @@ def independent_transaction_groups(spark: SparkSession, data_dir: str) -> DataFr
 
 def changed_row_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow `source_rows` to the ids that each day's changes touch, by a bitmap of the changed keys."""
-    bitmaps = transactions.changed_key_bitmaps(_changes(spark, data_dir))
-    return transactions.prefilter_rows(read_table(spark, data_dir, "source_rows"), bitmaps)
+    bitmaps = prefilter.changed_key_bitmaps(_changes(spark, data_dir))
+    return prefilter.prefilter_rows(read_table(spark, data_dir, "source_rows"), bitmaps)
 
 
 def sample_key_histories(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -92,8 +92,8 @@ def fan_out_replication(
 ) -> DataFrame:
     """Replicate one topic to a table and a collection, each at its own position, and list both by `sink`.
 
-    The table stops after the first half of the log. The collection goes on to the end meanwhile, and the table
-    then catches up from its own checkpoint.
+    The table stops after the first half of the log. The collection goes on to the end meanwhile. Then both run
+    together, and the table catches up from its own checkpoint.
     """
     output = output_folder(spark, output, "fan-out")
     replicas = {
@@ -108,7 +108,7 @@ def fan_out_replication(
     await_all(sinks.start("sql"))
     feed.release(1)
     await_all(sinks.start("documents"))
-    await_all(sinks.start("sql"))
+    await_all(sinks.start())
     tables = (replica.table.read().select(F.lit(sink).alias("sink"), *ROW.names) for sink, replica in replicas.items())
     return reduce(DataFrame.union, tables)
 

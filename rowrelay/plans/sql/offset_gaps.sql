@@ -1,5 +1,5 @@
 -- Runs of absent offsets between retained records.
-WITH records AS (SELECT DISTINCT * FROM topic_records)
+WITH records AS (SELECT DISTINCT * REPLACE (timezone('UTC', msg_ts) AS msg_ts) FROM topic_records)
 SELECT topic, partition_no,
        lag(offset_no) OVER log + 1 AS first_missing,
        offset_no - 1 AS last_missing,

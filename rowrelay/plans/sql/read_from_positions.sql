@@ -5,7 +5,8 @@ WITH positions AS (
     WHERE committed_at IS NOT NULL
     GROUP BY ALL
 )
-SELECT DISTINCT sink, topic, partition_no, offset_no, msg_ts, CAST(octet_length(msg_value) AS INT) AS value_bytes
+SELECT DISTINCT sink, topic, partition_no, offset_no, timezone('UTC', msg_ts) AS msg_ts,
+       CAST(octet_length(msg_value) AS INT) AS value_bytes
 FROM (SELECT DISTINCT sink, topic FROM sink_checkpoints)
 JOIN topic_records USING (topic)
 LEFT JOIN positions USING (sink, topic, partition_no)

@@ -1,6 +1,6 @@
 -- Records per topic and schema id of their frames.
 WITH framed AS (
-    SELECT DISTINCT topic, partition_no, offset_no, msg_ts,
+    SELECT DISTINCT topic, partition_no, offset_no, timezone('UTC', msg_ts) AS msg_ts,
            CAST('0x0' || substr(hex(msg_value), 3, 8) AS BIGINT) AS schema_id
     FROM topic_records
     WHERE octet_length(msg_value) >= 5 AND starts_with(hex(msg_value), '00')

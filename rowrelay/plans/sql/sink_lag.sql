@@ -1,5 +1,5 @@
 -- How many records each sink has yet to read, per partition.
-WITH records AS (SELECT DISTINCT * FROM topic_records), positions AS (
+WITH records AS (SELECT DISTINCT * REPLACE (timezone('UTC', msg_ts) AS msg_ts) FROM topic_records), positions AS (
     SELECT sink, topic, partition_no, arg_max(end_offset, batch_id) AS committed_offset
     FROM sink_checkpoints
     WHERE committed_at IS NOT NULL

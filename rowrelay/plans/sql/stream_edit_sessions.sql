@@ -3,7 +3,7 @@ WITH changes AS (
     SELECT *,
            CASE WHEN op IN ('u', 'd') THEN before.id ELSE after.id END AS row_id,
            row_number() OVER (ORDER BY partition_no, offset_no) AS seq
-    FROM (SELECT DISTINCT * FROM change_events)
+    FROM (SELECT DISTINCT * REPLACE (timezone('UTC', msg_ts) AS msg_ts) FROM change_events)
     WHERE (op = 'c' AND after.id IS NOT NULL)
        OR (op = 'd' AND before.id IS NOT NULL)
        OR (op = 'u' AND before.id IS NOT NULL AND after.id IS NOT NULL)

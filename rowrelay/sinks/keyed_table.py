@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowrelay.model import FLAG, LONG, struct_of
+from rowrelay.operators.prefilter import rows_that_may_match
 from rowrelay.operators.skew import lookup
-from rowrelay.storage import Folder, conform, no_rows, stage, write_table
+from rowrelay.sizes import fits_broadcast
+from rowrelay.storage import Folder, conform, no_rows, stage, stage_if_large, write_table
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -58,13 +60,7 @@ class KeyedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after the last committed batch, or after batch `as_of`."""
         chain = self._chain(as_of)
-        if not chain:
-            return self.initial
-        rows = self._scan(chain).where("NOT _is_marker")
-        if len(chain) > 1:
-            newest = self._scan(chain[1:]).groupBy(self._key()).agg(F.max("_batch_id").alias("_newest"))
-            rows = self._join(rows, newest, "left").where("_newest IS NULL OR _newest = _batch_id")
-        return rows.select(*self.schema.names)
+        return self._current_rows(chain) if chain else self.initial
 
     def update(self, batch_id: int, keys: DataFrame, rewrite: Rewrite) -> None:
         """Commit a batch that replaces the rows of `keys` by `rewrite` of them, unless it is committed already.
@@ -77,8 +73,8 @@ class KeyedTable:
         if not chain or len(chain) > self.max_deltas:
             self._commit(_Version(batch_id, _SNAPSHOT), _as_rows(rewrite(self.read())))
         else:
-            markers = keys.select(*self.keys).distinct().withColumn("_is_marker", F.lit(True))
-            touched = stage(self._join(self.read(), markers.select(self._key()), "left_semi"))
+            keys = stage_if_large(keys.select(*self.keys).distinct())
+            touched, markers = stage(self._current_rows(chain, keys)), keys.withColumn("_is_marker", F.lit(True))
             delta = _as_rows(rewrite(touched)).unionByName(markers, allowMissingColumns=True)
             self._commit(_Version(batch_id, _DELTA), delta)
         self._expire()
@@ -125,9 +121,22 @@ class KeyedTable:
         start = max((number for number, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0)
         return versions[start:]
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+    def _current_rows(self, chain: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+        """The rows, of all keys or just of `keys`, that no later version in the chain supersedes."""
+        rows = self._scan(chain, keys).where("NOT _is_marker")
+        if len(chain) > 1:
+            newest = self._scan(chain[1:], keys).groupBy(self._key()).agg(F.max("_batch_id").alias("_newest"))
+            rows = self._join(rows, newest, "left").where("_newest IS NULL OR _newest = _batch_id")
+        return rows.select(*self.schema.names)
+
+    def _scan(self, versions: Sequence[_Version], keys: DataFrame | None) -> DataFrame:
         paths = (self.folder / str(version) for version in versions)
-        return self.spark.read.schema(self._stored_schema).parquet(*paths, pathGlobFilter="*.parquet")
+        stored = self.spark.read.schema(self._stored_schema).parquet(*paths, pathGlobFilter="*.parquet")
+        if keys is None:
+            return stored
+        if not fits_broadcast(keys):
+            stored = rows_that_may_match(stored, keys)
+        return self._join(stored, keys.select(self._key()), "left_semi")
 
     def _key(self) -> Column:
         return F.struct(*self.keys).alias("_key")

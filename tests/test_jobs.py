@@ -1,11 +1,12 @@
-"""Every job with an exact result, against its SQL or its brute-force version."""
+"""Every job with an exact result, against its SQL, its brute-force version or both."""
 
 import pytest
 
 from rowrelay.plans.catalogue import JOBS
+from rowrelay.plans.common import equivalent_sql, has_equivalent_sql
 from tests.conftest import AS_IF_HUGE, configured, side_by_side
 from tests.support.data import assert_same_rows, rows_of
-from tests.support.expected import expected_rows
+from tests.support.expected import EXPECTED, expected_rows
 
 # These have no single right answer, and are tested by their properties in other modules.
 OPEN_ENDED = {
@@ -22,6 +23,12 @@ OPEN_ENDED = {
 EXACT = [name for name in JOBS if name not in OPEN_ENDED]
 
 
+def assert_right(name, data, rows):
+    assert_same_rows(rows, expected_rows(name, data))
+    if name in EXPECTED and has_equivalent_sql(name):
+        assert_same_rows(rows, data.sql(equivalent_sql(name)))
+
+
 def results_on(data, spark, request):
     return side_by_side(request, lambda name: rows_of(JOBS[name](spark, data.path)))
 
@@ -44,17 +51,17 @@ def on_empty(spark, empty, request):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_sample_data(on_sample, sample, name):
-    assert_same_rows(on_sample[name].result(), expected_rows(name, sample))
+    assert_right(name, sample, on_sample[name].result())
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_dirty_data_with_hot_keys(on_dirty, dirty, name):
-    assert_same_rows(on_dirty[name].result(), expected_rows(name, dirty))
+    assert_right(name, dirty, on_dirty[name].result())
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_empty_tables(on_empty, empty, name):
-    assert_same_rows(on_empty[name].result(), expected_rows(name, empty))
+    assert_right(name, empty, on_empty[name].result())
 
 
 @pytest.mark.parametrize("name", sorted(OPEN_ENDED))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowrelay.functions.bitmaps import bits_below, pack, unpack, word_no
 from rowrelay.operators.graph import chain_ends, named_groups
 from rowrelay.operators.numbering import number_rows, number_within
+from rowrelay.operators.prefilter import rows_that_may_match
 from rowrelay.operators.ranges import covering_extremes, join_disjoint_ranges
 from rowrelay.operators.skew import is_hot, lookup
 from rowrelay.operators.timelines import highest, previous, scan_timelines, total, upcoming
@@ -106,6 +107,13 @@ def test_bitmaps_hold_exactly_the_numbers_packed_into_them(spark):
     assert sorted(row[0] for row in words.select(unpack("low")).collect()) == [n for n in numbers if n < 70]
 
 
+def test_a_hashed_bitmap_keeps_every_match_and_hardly_anything_else(spark):
+    rows = spark.range(20_000).selectExpr("id", "nullif(string(id % 3), '0') AS tag")
+    keys = rows.where("id % 50 = 0").selectExpr("int(id) AS id", "tag")
+    kept = {row.id for row in rows_that_may_match(rows, keys).collect()}
+    assert kept >= set(range(0, 20_000, 50)) and len(kept) < 405
+
+
 def test_range_joins_equal_comparing_every_pair(strained):
     random, points = Random(5), [*range(-40, 90), 2**40]
     ends = [(low, low + random.choice([-1, 0, 1, 2, 7, 8, 33])) for low in random.choices(range(-30, 60), k=40)]

@@ -25,7 +25,9 @@ def put(table, batch_id, text):
     table.update(batch_id, rows, lambda stored: stored.join(rows, "id", "left_anti").union(written))
 
 
-def test_deltas_snapshots_and_expiry_keep_the_rows_right(spark, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_deltas_snapshots_and_expiry_keep_the_rows_right(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
     table = KeyedTable(str(tmp_path), logs.table(spark, "1:a, 1:a, 2:b, 9:z"), ["id"], repeated_keys=True, max_deltas=2)
     steps = {
         "3:c": "1:a, 1:a, 2:b, 3:c",
