@@ -42,7 +42,7 @@ def parse_record(text: Column, schema: StructType) -> Column:
     return F.when(text.rlike(_plain_object(schema)), _parse_plain(text, schema)).otherwise(_parse_any(text, schema))
 
 
-def render_record(columns: Sequence[str]) -> Column:
+def render_record(columns: Sequence[Column | str]) -> Column:
     """The columns as one compact JSON object, with nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 

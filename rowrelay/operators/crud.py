@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowrelay.functions.changes import CREATE, DELETE, UPDATE, with_image
+from rowrelay.functions.changes import CREATE, DELETE, UPDATE, WRITES, with_image
 from rowrelay.functions.evaluation import once
 from rowrelay.functions.json_records import parse_record, render_record
 from rowrelay.model import ROW
 from rowrelay.operators.conflicts import with_held_row
-from rowrelay.operators.envelopes import filter_operation
+from rowrelay.operators.envelopes import filter_operation, label_operation, stacked
 from rowrelay.operators.numbering import number_rows
 from rowrelay.operators.replay import merge_net_edits, net_edits
 from rowrelay.operators.skew import lookup
+from rowrelay.sizes import on_all_cores
+from rowrelay.storage import stage
 
 READ = "get"
 UNROUTED, BAD_BODY = "unrouted", "bad_body"
@@ -26,11 +28,12 @@ UNROUTED, BAD_BODY = "unrouted", "bad_body"
 _COLLECTION_PATH = "/data"
 _ROW_PATH = r"\A/data/[0-9]{1,18}\z"
 _ROW_METHODS = {"GET": READ, "PUT": UPDATE, "DELETE": DELETE}
+_WRITE_OUTCOMES = {CREATE: "created", UPDATE: "updated", DELETE: "deleted"}
 
 
 def parse_json_records(rows: DataFrame, column: str, schema: StructType, name: str = "record") -> DataFrame:
     """Replace the JSON text in `column` by the struct `name`, which is null where `parse_record` rejects it."""
-    return rows.withColumn(name, once(parse_record(F.col(column), schema))).drop(column)
+    return on_all_cores(rows).withColumn(name, once(parse_record(F.col(column), schema))).drop(column)
 
 
 def route_requests(requests: DataFrame) -> DataFrame:
@@ -54,65 +57,68 @@ def accepted_requests(requests: DataFrame, op: str, schema: StructType = ROW) ->
     return validate_requests(filter_operation(route_requests(requests), op), schema).where("rejected IS NULL")
 
 
-def highest_id(table: DataFrame, issued: int | None = None, key: str = "id") -> int:
-    """Where new ids count on from. `issued` is an earlier run's result, so that deleted ids are never reused."""
-    stored = table.agg(F.max(key)).first()[0]
-    return max((value for value in (stored, issued) if value is not None), default=0)
-
+def issue_ids(table: DataFrame, creates: DataFrame, issued: int | None, key: str) -> tuple[DataFrame, int]:
+    """The `creates` with consecutive new `row_key`s in request order, and the highest id issued.
 
-def issue_ids(validated: DataFrame, last_id: int) -> tuple[DataFrame, int]:
-    """The accepted creates with consecutive new `row_key`s in request order, and the highest id issued."""
-    creates = filter_operation(validated, CREATE).where("rejected IS NULL")
+    Ids count on from the table's highest, or from an earlier run's `issued`, so that deleted ids are never reused.
+    """
+    stored = table.agg(F.max(key)).first()[0]
+    last_id = max((value for value in (stored, issued) if value is not None), default=0)
     numbered, count = number_rows(creates, ["request_id"], "row_key", first=last_id + 1)
     return numbered, last_id + count
 
 
-def request_edits(
-    table: DataFrame, validated: DataFrame, issued: int | None = None, key: str = "id"
-) -> tuple[DataFrame, int]:
-    """The accepted requests as edits in request order, reads included, and the highest id issued."""
-    creates, last_id = issue_ids(validated, highest_id(table, issued, key))
-    accepted = creates.unionByName(validated.where(f"rejected IS NULL AND op <> '{CREATE}'"))
-    image = F.when(F.col("op").isin(CREATE, UPDATE), F.col("record").withField(key, F.col("row_key"))).alias("image")
-    position = [F.lit(0).alias("partition_no"), F.col("request_id").alias("offset_no")]
-    return accepted.select("request_id", *position, "op", "row_key", image), last_id
-
-
-def replay_requests(table: DataFrame, edits: DataFrame, key: str = "id") -> DataFrame:
-    """The table after the writes among `request_edits`."""
-    return merge_net_edits(table, net_edits(edits.where(F.col("op") != READ)), key)
-
-
-def answer_requests(table: DataFrame, validated: DataFrame, edits: DataFrame, key: str = "id") -> DataFrame:
-    """Every request's `outcome`, the row that it reports, and that row as the JSON `response`, if it has one.
-
-    A read sees the row as all earlier writes left it.
-    """
-    served = with_held_row(table, edits, key).where("request_id IS NOT NULL")
-    outcome = f"""CASE op WHEN '{CREATE}' THEN 'created' WHEN '{UPDATE}' THEN 'updated' WHEN '{DELETE}' THEN 'deleted'
-                          ELSE if(held IS NULL, 'missing', 'found') END AS outcome"""
-    served = served.selectExpr("request_id", outcome, "row_key", f"if(op = '{READ}', held, image) AS row")
-    columns = [(F.col("row_key") if name == key else F.col("row")[name]).alias(name) for name in table.columns]
-    served = served.select("request_id", "outcome", *columns, F.col("row").isNotNull().alias("response"))
-    served = served.withColumn("response", F.when(F.col("response"), render_record(table.columns)))
-    refused = validated.where("rejected IS NOT NULL").selectExpr("request_id", "rejected AS outcome")
-    return served.unionByName(refused, allowMissingColumns=True)
-
-
-def request_changes(table: DataFrame, edits: DataFrame, key: str = "id") -> DataFrame:
-    """The change that each write among `request_edits` makes, with both images. A miss makes none."""
-    writes = with_held_row(table, edits.where(F.col("op") != READ), key).where("request_id IS NOT NULL")
-    effective = writes.where((F.col("op") == CREATE) | F.col("held").isNotNull())
-    return effective.selectExpr("request_id", "op", "held AS before", "image AS after")
+class RequestLog:
+    """A log of `requests` served on `table`. Bodies are parsed and ids issued once, for all its results."""
+
+    def __init__(self, table: DataFrame, requests: DataFrame, issued: int | None = None, key: str = "id"):
+        self.table, self.key = table, key
+        self._validated = stage(validate_requests(route_requests(requests), table.schema))
+        accepted = self._validated.where("rejected IS NULL")
+        creates, self.highest_id = issue_ids(table, filter_operation(accepted, CREATE), issued, key)
+        image = F.when(F.col("op").isin(CREATE, UPDATE), F.col("record").withField(key, F.col("row_key")))
+        # As edits of one partition, with the request id as their offset, requests replay like any change log.
+        self._edits = (
+            creates.unionByName(accepted.where(F.col("op") != CREATE))
+            .withColumn("image", image)
+            .selectExpr("request_id", "0 AS partition_no", "request_id AS offset_no", "op", "row_key", "image")
+        )
+
+    def rejected(self) -> DataFrame:
+        """The requests that change nothing because they are `rejected` as unrouted or for their body."""
+        return self._validated.where("rejected IS NOT NULL").select("request_id", "rejected")
+
+    def final_table(self) -> DataFrame:
+        """The table after all writes."""
+        return merge_net_edits(self.table, net_edits(filter_operation(self._edits, *WRITES)), self.key)
+
+    def changes(self) -> DataFrame:
+        """The change that each write makes, with both images. A write to a missing row makes none."""
+        writes = self._with_held_row(filter_operation(self._edits, *WRITES))
+        effective = writes.where((F.col("op") == CREATE) | F.col("held").isNotNull())
+        return effective.selectExpr("request_id", "op", "held AS before", "image AS after")
+
+    def answers(self) -> DataFrame:
+        """Every request's `outcome`, the row that it reports, and that row as the JSON `response`, if it has one."""
+        found = F.when(F.col("held").isNull(), "missing").otherwise("found")
+        outcome = F.coalesce(label_operation(_WRITE_OUTCOMES), found).alias("outcome")
+        row = F.when(F.col("op") == READ, F.col("held")).otherwise(F.col("image"))
+        values = [(F.col("row_key") if name == self.key else row[name]).alias(name) for name in self.table.columns]
+        response = F.when(row.isNotNull(), render_record(values)).alias("response")
+        served = self._with_held_row(self._edits).select("request_id", outcome, *values, response)
+        return stacked(served, self.rejected().withColumnRenamed("rejected", "outcome"))
+
+    def _with_held_row(self, edits: DataFrame) -> DataFrame:
+        return with_held_row(self.table, edits, self.key).where("request_id IS NOT NULL")
 
 
 def insert_with_identity(
     table: DataFrame, requests: DataFrame, issued: int | None = None, key: str = "id"
 ) -> tuple[DataFrame, int]:
     """The table plus one row, with its `request_id`, per valid create; and the highest id issued."""
-    creates, last_id = issue_ids(accepted_requests(requests, CREATE, table.schema), highest_id(table, issued, key))
+    creates, highest_id = issue_ids(table, stage(accepted_requests(requests, CREATE, table.schema)), issued, key)
     rows = creates.select("record.*", "request_id", "row_key").withColumn(key, F.col("row_key")).drop("row_key")
-    return table.unionByName(rows, allowMissingColumns=True), last_id
+    return stacked(table, rows), highest_id
 
 
 def lookup_by_key(table: DataFrame, requests: DataFrame, key: str = "id") -> DataFrame:

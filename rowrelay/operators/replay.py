@@ -152,10 +152,11 @@ def in_commit_order(changes: DataFrame, key: str = "id") -> DataFrame:
     """The complete changes, renumbered so that log order is the source database's commit order.
 
     A change that was sent again keeps only its first delivery, and a change without a place in the database's
-    log is left out.
+    log is left out. Of the before image only the key is kept, which is all that a replay needs.
     """
     placed = complete_changes(changes, key).where(has_log_place())
-    first_delivery = F.min_by(F.struct("op", "before", "after"), position()).alias("change")
+    before = F.struct(F.col("before")[key].alias(key)).alias("before")
+    first_delivery = F.min_by(F.struct("op", before, "after"), position()).alias("change")
     once = placed.groupBy(*log_place()).agg(first_delivery)
     return with_serial(once, LOG_PLACE, "offset_no").select(F.lit(0).alias("partition_no"), "offset_no", "change.*")
 

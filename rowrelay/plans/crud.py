@@ -15,7 +15,7 @@ from rowrelay.operators import crud
 from rowrelay.operators.envelopes import flatten_structs
 from rowrelay.plans.common import output_folder
 from rowrelay.sources.tables import read_table
-from rowrelay.storage import stage, write_table
+from rowrelay.storage import write_table
 
 
 def _table_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,36 +30,31 @@ def _save_highest_id(spark: SparkSession, output: str, highest: int) -> None:
     spark.range(highest, highest + 1, numPartitions=1).write.parquet(f"{output}/highest_id")
 
 
+def _serve(spark: SparkSession, data_dir: str, previous: str | None) -> crud.RequestLog:
+    return crud.RequestLog(*_table_and_requests(spark, data_dir), _load_highest_id(spark, previous))
+
+
 def replay_crud_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
 ) -> DataFrame:
     """Run the log's writes in order. Writes the resulting `table` and the `rejected` requests with the reason."""
-    table, requests = _table_and_requests(spark, data_dir)
-    output = output_folder(spark, output, "requests")
-    validated = stage(crud.validate_requests(crud.route_requests(requests)))
-    validated.where("rejected IS NOT NULL").select("request_id", "rejected").write.parquet(f"{output}/rejected")
-    edits, highest = crud.request_edits(table, validated, _load_highest_id(spark, previous))
-    _save_highest_id(spark, output, highest)
-    return write_table(crud.replay_requests(table, edits), f"{output}/table")
+    served, output = _serve(spark, data_dir, previous), output_folder(spark, output, "requests")
+    served.rejected().write.parquet(f"{output}/rejected")
+    _save_highest_id(spark, output, served.highest_id)
+    return write_table(served.final_table(), f"{output}/table")
 
 
 def answer_crud_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
 ) -> DataFrame:
     """Answer every request, with reads seeing all earlier writes. Writes the answers with their JSON `response`."""
-    table, requests = _table_and_requests(spark, data_dir)
-    validated = stage(crud.validate_requests(crud.route_requests(requests)))
-    edits, _ = crud.request_edits(table, validated, _load_highest_id(spark, previous))
-    answers = crud.answer_requests(table, validated, edits)
+    answers = _serve(spark, data_dir, previous).answers()
     return write_table(answers, output_folder(spark, output, "responses")).drop("response")
 
 
 def changes_from_requests(spark: SparkSession, data_dir: str, previous: str | None = None) -> DataFrame:
     """Derive the changes that the log's writes make, to stand in for the captured ones after a connector outage."""
-    table, requests = _table_and_requests(spark, data_dir)
-    validated = stage(crud.validate_requests(crud.route_requests(requests)))
-    edits, _ = crud.request_edits(table, validated, _load_highest_id(spark, previous))
-    return flatten_structs(crud.request_changes(table, edits))
+    return flatten_structs(_serve(spark, data_dir, previous).changes())
 
 
 def insert_with_identity(

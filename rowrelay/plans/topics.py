@@ -69,10 +69,10 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_by_writer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each record with the schema version that wrote it, and bring its row to the latest shape."""
     records, versions = _records_and_versions(spark, data_dir)
-    values = records.where("msg_value IS NOT NULL").select(*RECORD, "msg_value").distinct()
+    values = records.where("msg_value IS NOT NULL")
     decoded = decode.decode_with_writer(values, versions, change_of(DRAFT_ROW)).where("envelope IS NOT NULL")
     row = "coalesce(envelope.after, envelope.before) AS row"
-    return flatten_envelope(decoded.selectExpr(*RECORD, "writer_version", "envelope.op", row), "row")
+    return flatten_envelope(decoded.selectExpr(*RECORD, "writer_version", "envelope.op", row), "row").distinct()
 
 
 def decode_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:

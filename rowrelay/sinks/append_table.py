@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowrelay.model import INSTANT, LONG, struct_of
-from rowrelay.storage import Folder, conform, no_rows, write_table
+from rowrelay.storage import Folder, no_rows, write_table
 
 
 class AppendTable:
     """A table with one folder `batch_id=N` per batch, which any Parquet reader can open."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.folder, self.schema = spark, Folder(spark, path), schema
+        self.spark, self.folder, self.schema = spark, Folder(spark, path), schema.toNullable()
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is committed."""
@@ -46,7 +46,7 @@ class AppendTable:
         """Commit the rows, unless the batch is committed already. Returns the batch as it is stored."""
         if not self.has(batch_id):
             with self.folder.draft() as draft:
-                conform(rows, self.schema).write.parquet(draft)
+                rows.to(self.schema).write.parquet(draft)
                 self.folder.publish(draft, f"batch_id={batch_id}")
         return self.batch(batch_id)
 
@@ -55,7 +55,7 @@ class AppendTable:
         if self.has(batch_id) or self.folder.is_empty():
             return self.append(batch_id, rows.distinct())
         with self.folder.draft() as draft:
-            drafted = write_table(conform(rows, self.schema).distinct(), draft)
+            drafted = write_table(rows.to(self.schema).distinct(), draft)
             seen = self._seen(drafted, identity, clustered_by)
             if _match(drafted, seen, identity, "left_semi").isEmpty():
                 self.folder.publish(draft, f"batch_id={batch_id}")

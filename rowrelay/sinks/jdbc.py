@@ -12,6 +12,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -139,12 +140,20 @@ class JdbcTable:
                 raise
 
     def _ensure_commits_table(self, connection) -> None:
+        """Routes into one schema share the table, so another may create it at the same moment."""
+        if self._has_commits_table(connection):
+            return
+        columns = "target VARCHAR(400) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (target, batch_id)"
+        try:
+            connection.createStatement().executeUpdate(f"CREATE TABLE {self._commits} ({columns})")
+        except Py4JJavaError:
+            if not self._has_commits_table(connection):
+                raise
+
+    def _has_commits_table(self, connection) -> bool:
         schema = self.db_schema or connection.getSchema()
         with closing(connection.getMetaData().getTables(None, schema, COMMITS_TABLE, None)) as found:
-            if found.next():
-                return
-        columns = "target VARCHAR(400) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (target, batch_id)"
-        connection.createStatement().executeUpdate(f"CREATE TABLE {self._commits} ({columns})")
+            return found.next()
 
     def _connection(self):
         """A connection from Spark's JVM. Resolving `schema` first makes Spark register the JDBC classes there."""

@@ -20,7 +20,7 @@ from rowrelay.model import FLAG, LONG, struct_of
 from rowrelay.operators.prefilter import rows_that_may_match
 from rowrelay.operators.skew import lookup
 from rowrelay.sizes import fits_broadcast
-from rowrelay.storage import Folder, conform, no_rows, stage, stage_if_large, write_table
+from rowrelay.storage import Folder, no_rows, stage, stage_if_large, write_table
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -50,7 +50,7 @@ class KeyedTable:
         self.initial, self.schema, self.keys = initial, initial.schema, keys
         self.repeated_keys, self.max_deltas = repeated_keys, max_deltas
         # Every row of a delta supersedes the older rows of its key. A marker does only that, and is no row itself.
-        self._stored_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _is_marker=FLAG)])
+        self._stored_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _is_marker=FLAG)]).toNullable()
         self._published: list[_Version] = []
 
     def last_batch(self) -> int | None:
@@ -147,7 +147,7 @@ class KeyedTable:
 
     def _commit(self, version: _Version, rows: DataFrame) -> None:
         with self.folder.draft() as draft:
-            conform(rows.withColumn("_batch_id", F.lit(version.batch_id)), self._stored_schema).write.parquet(draft)
+            rows.withColumn("_batch_id", F.lit(version.batch_id)).to(self._stored_schema).write.parquet(draft)
             self.folder.publish(draft, str(version), removable=True)
         self._published.append(version)
 

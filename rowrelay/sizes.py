@@ -4,18 +4,29 @@ from pyspark.sql import DataFrame
 
 from rowrelay.session import HOT_ROWS, size_setting
 
-# About what a change record takes up in a Parquet file, rounded up.
+# Somewhat more than a change record takes up in a Parquet file.
 _STORED_ROW_BYTES = 100
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind `rows` hold no more than one hot key would. An unknown size counts as large."""
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind `rows`. A source of unknown size, such as Kafka, counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
-    return size <= size_setting(rows.sparkSession, HOT_ROWS) * _STORED_ROW_BYTES
+    return sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind `rows` hold no more than one hot key would."""
+    return source_bytes(rows) <= size_setting(rows.sparkSession, HOT_ROWS) * _STORED_ROW_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, so that Spark will broadcast them."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work on each row, spread `rows` out if their files are too small for the scan to do so."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scan_tasks = source_bytes(rows) / rows.sparkSession._jconf.filesOpenCostInBytes()
+    return rows.repartition(cores) if scan_tasks < cores / 2 else rows

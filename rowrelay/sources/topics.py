@@ -66,7 +66,11 @@ class StoredTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on a Kafka cluster. It needs the `spark-sql-kafka` package; `options` go to that connector."""
+    """Topics on a Kafka cluster, through the `spark-sql-kafka` package.
+
+    `options` go to that connector; its `minPartitions` spreads a large partition over several tasks. Starting offsets
+    must name every partition of the topic.
+    """
 
     bootstrap_servers: str
     topic_pattern: str = ".*"

@@ -103,12 +103,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of `schema`, in its order and with its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema.toNullable()))
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -88,4 +88,6 @@ class TopicArchive(StreamJob):
         """The archived records, with their `msg_date`."""
         if not self.folder.holds("archive"):
             return no_rows(self.spark, self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(self.folder / "archive").select(*self.SCHEMA.names)
+        stored = self.spark.read.schema(self.SCHEMA).parquet(self.folder / "archive")
+        # A folder name cannot tell empty text from null, and a topic is never null.
+        return stored.fillna({"topic": ""}).select(*self.SCHEMA.names)
