@@ -32,10 +32,15 @@ def struct_of(**fields: DataType) -> StructType:
 
 
 def change_of(image: StructType) -> StructType:
-    """The part of an envelope that a replay needs, for rows of type `image`."""
+    """An envelope's operation and both its images, for rows of type `image`."""
     return struct_of(before=image, after=image, op=TEXT)
 
 
+def replayed_part(image: StructType, key: str = "id") -> StructType:
+    """The least of an envelope that a replay needs: of the before image, that is only the key."""
+    return struct_of(before=StructType([image[key]]), after=image, op=TEXT)
+
+
 ROW = struct_of(id=LONG, name=TEXT, kategory=TEXT)
 
 # The widest row of any captured table.

@@ -27,7 +27,7 @@ from rowrelay.functions.changes import (
     with_image,
 )
 from rowrelay.model import LOG_PLACE, POSITION
-from rowrelay.operators.conflicts import replay_conflicts
+from rowrelay.operators.conflicts import with_held_row
 from rowrelay.operators.envelopes import (
     append_rows,
     complete_changes,
@@ -62,12 +62,11 @@ def apply_changes(
     """
     if on_duplicate not in ("replace", "append", "error"):
         raise ValueError(f"on_duplicate must be replace, append or error, not {on_duplicate!r}")
-    ops = KNOWN_OPS if load_snapshots else WRITES
+    if on_duplicate == "error" and rekey:
+        raise ValueError("on_duplicate='error' cannot be combined with rekey")
+    edits = extract_row_image(changes, key, KNOWN_OPS if load_snapshots else WRITES, rekey=rekey)
     if on_duplicate == "error":
-        if rekey:
-            raise ValueError("on_duplicate='error' cannot be combined with rekey")
-        _refuse_duplicates(target, changes, key, ops)
-    edits = extract_row_image(changes, key, ops, rekey=rekey)
+        _refuse_duplicates(target, edits, key)
     if rekey:
         return replay_with_moves(target, edits, key, unique=on_duplicate != "append")
     if on_duplicate == "append":
@@ -179,9 +178,9 @@ def _replay_without_constraint(target: DataFrame, edits: DataFrame, key: str) ->
     return survivors.select(with_image(target.columns, "_image", image_fields(edits)))
 
 
-def _refuse_duplicates(target: DataFrame, changes: DataFrame, key: str, ops: Sequence[str]) -> None:
-    duplicates = replay_conflicts(target, changes, key, ops).where("conflict = 'duplicate_create'")
+def _refuse_duplicates(target: DataFrame, edits: DataFrame, key: str) -> None:
+    duplicates = with_held_row(target, edits, key).where(f"held IS NOT NULL AND op NOT IN ('{UPDATE}', '{DELETE}')")
     first = duplicates.orderBy(*POSITION).first()
     if first:
         place = f"partition {first.partition_no}, offset {first.offset_no}"
-        raise ValueError(f"{key} {first[key]} already exists at {place}")
+        raise ValueError(f"{key} {first.row_key} already exists at {place}")

@@ -6,9 +6,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowrelay.functions.clock import day_number
-from rowrelay.model import DELIVERY, DRAFT_ROW, ENVELOPE, ROW, change_of
+from rowrelay.model import DELIVERY, DRAFT_ROW, ENVELOPE, ROW, replayed_part
 from rowrelay.operators.decode import decode_changes
 from rowrelay.operators.documents import INSERTED_AT
 from rowrelay.operators.history import effects_by_batch
@@ -121,7 +122,7 @@ def resume_from_checkpoint(spark: SparkSession, data_dir: str, output: str | Non
     """
     output = output_folder(spark, output, "resume")
     open_replica = partial(RowReplica.in_folder, f"{output}/table", read_table(spark, data_dir, "replica_rows"))
-    changes = read_table(spark, data_dir, "change_events").select(*DELIVERY.names, *change_of(ROW).names)
+    changes = read_table(spark, data_dir, "change_events").to(StructType([*DELIVERY, *replayed_part(ROW)]))
     feed = LogFeed(changes, f"{output}/feed", runs)
     for piece in range(runs + 1):
         feed.release(piece)

@@ -27,7 +27,8 @@ from rowrelay.streaming.landing import ChangeTable, DistinctChanges, TopicArchiv
 from rowrelay.streaming.progress import read_progress, record_progress
 from rowrelay.streaming.sessions import EditSessions
 from rowrelay.streaming.totals import DeleteAlerts, GroupSizes, HourlyCounts
-from rowrelay.streaming.upserts import LatestRows, WholeTransactions
+from rowrelay.streaming.transactions import WholeTransactions
+from rowrelay.streaming.upserts import LatestRows
 
 
 def archive_topics(
@@ -115,7 +116,7 @@ def stream_whole_transactions(
     """Replay the stored log onto a copy of `source_rows`, committing only whole source transactions.
 
     The log arrives in `runs` pieces in the order in which it was sent. A transaction that a cut divides waits for
-    the next piece. Those with lost changes are never applied; they stay in `decisions`, marked `is_held`.
+    the next piece. Those with lost changes are never applied; they stay in the output's table `held`.
     """
     output, initial = output_folder(spark, output, "whole-transactions"), read_table(spark, data_dir, "source_rows")
     feed = LogFeed(read_table(spark, data_dir, "change_events"), f"{output}/feed", runs, ["unix_micros(msg_ts)"])

@@ -32,7 +32,7 @@ from rowrelay.streaming.replication import (
     DocumentReplica,
     Replica,
     RowReplica,
-    read_journal,
+    open_journal,
     replicate_topic,
 )
 
@@ -151,7 +151,7 @@ class Deployment:
 
     def _summary(self, spark: SparkSession, route: Route, replica: Replica) -> DataFrame:
         counts = (F.count_if(F.col("status") == status).alias(status) for status in (APPLIED, INCOMPLETE, SKIPPED))
-        journal = read_journal(spark, self._folder(route), replica.image)
+        journal = open_journal(spark, self._folder(route), replica.image, route.key).read()
         totals = journal.agg(F.count_distinct("batch_id").alias("batches"), *counts)
         return totals.select(F.lit(route.name).alias("route"), F.lit(route.topic).alias("topic"), "*")
 

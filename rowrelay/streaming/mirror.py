@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from rowrelay.functions.avro_schema import Layout, row_layout
-from rowrelay.model import RECORD, TOPIC_RECORD, change_of
+from rowrelay.model import RECORD, TOPIC_RECORD, replayed_part
 from rowrelay.operators.decode import decode_with_writer
 from rowrelay.operators.envelopes import flatten_envelope
 from rowrelay.operators.replay import last_images, upsert_images
@@ -75,7 +75,7 @@ class Mirror(StreamJob):
         return {topic: table.read() for topic, table in self._open(self.load_versions(), topics).items()}
 
     def _merge(self, table: KeyedTable, records: DataFrame, versions: DataFrame, batch_id: int) -> None:
-        changes = flatten_envelope(decode_with_writer(records, versions, change_of(table.schema)))
+        changes = flatten_envelope(decode_with_writer(records, versions, replayed_part(table.schema, self.key)))
         images = last_images(changes, self.key)
         if table.last_batch() is not None:
             images = stage(images)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowrelay.functions.changes import KNOWN_OPS, WRITES, is_complete, touches
-from rowrelay.model import DELIVERY, POSITION, TEXT, change_of, struct_of
+from rowrelay.model import DELIVERY, POSITION, TEXT, replayed_part, struct_of
 from rowrelay.operators.decode import decode_changes, decode_with_writer
 from rowrelay.operators.documents import as_collection, replay_documents
 from rowrelay.operators.envelopes import drop_empty_changes, flatten_envelope
@@ -115,12 +115,12 @@ class Replication(StreamJob):
         super().__init__(spark, folder)
         self.replica, self.repeats_records = replica, repeats_records
         self.ops = KNOWN_OPS if load_snapshots else WRITES
-        self.journal = _journal(spark, folder, replica.image)
+        self.journal = open_journal(spark, folder, replica.image, replica.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         status = F.when(is_complete(self.replica.key, self.ops), APPLIED).when(F.col("op").isin(*self.ops), INCOMPLETE)
         entries = drop_empty_changes(stream).withColumn("status", status.otherwise(SKIPPED))
-        return entries.select(*self.journal.schema.names)
+        return entries.to(self.journal.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last = self.replica.last_batch()
@@ -138,13 +138,10 @@ class Replication(StreamJob):
             self.replica.apply(batch_id, entries.where(F.col("status") == APPLIED))
 
 
-def _journal(spark: SparkSession, folder: str, image: StructType) -> AppendTable:
-    return AppendTable(spark, f"{folder}/journal", StructType([*DELIVERY, *change_of(image), *struct_of(status=TEXT)]))
-
-
-def read_journal(spark: SparkSession, folder: str, image: StructType) -> DataFrame:
-    """Every change that the replication in `folder` has received, with its `status` and `batch_id`."""
-    return _journal(spark, folder, image).read()
+def open_journal(spark: SparkSession, folder: str, image: StructType, key: str = "id") -> AppendTable:
+    """The table of every change that the replication in `folder` has received, each with its `status`."""
+    entry = StructType([*DELIVERY, *replayed_part(image, key), *struct_of(status=TEXT)])
+    return AppendTable(spark, f"{folder}/journal", entry)
 
 
 def replicate_topic(
@@ -164,7 +161,7 @@ def replicate_topic(
     Records are decoded with the latest value schema or, with `by_writer_schema`, with the version that wrote them.
     A new checkpoint begins at the offsets `start`, by default at the earliest ones that the topic retains.
     """
-    spark, envelope = versions.sparkSession, change_of(replica.image)
+    spark, envelope = versions.sparkSession, replayed_part(replica.image, replica.key)
     records = source.stream(spark, topic, start)
     if by_writer_schema:
         changes = flatten_envelope(decode_with_writer(records, versions, envelope))

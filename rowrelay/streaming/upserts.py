@@ -1,23 +1,22 @@
-"""Keyed tables that converge whatever the order in which changes arrive."""
+"""A keyed table that converges whatever the order in which changes arrive."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowrelay.functions.changes import log_place, touches
-from rowrelay.model import FLAG, INSTANT, INT, LONG, POSITION, TEXT, change_of, struct_of
+from rowrelay.model import INT, LONG, POSITION, TEXT, struct_of
 from rowrelay.operators.envelopes import complete_changes
-from rowrelay.operators.skew import lookup
-from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.keyed_table import KeyedTable
-from rowrelay.storage import no_rows, stage
 from rowrelay.streaming.job import StreamJob
 
-_STAMP = struct_of(commit_lsn=TEXT, change_lsn=TEXT, event_serial_no=LONG, partition_no=INT, offset_no=LONG)
+STAMP = struct_of(commit_lsn=TEXT, change_lsn=TEXT, event_serial_no=LONG, partition_no=INT, offset_no=LONG)
+
+
+def stamp() -> Column:
+    """A `STAMP` that sorts changes by their place in the source database's log, and then by log order."""
+    return F.struct(*log_place(), *POSITION).alias("stamp")
 
 
 class LatestRows(StreamJob):
@@ -31,12 +30,12 @@ class LatestRows(StreamJob):
     def __init__(self, folder: str, initial: DataFrame, key: str = "id"):
         super().__init__(initial.sparkSession, folder)
         self.key = key
-        unstamped = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _STAMP))
+        unstamped = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in STAMP))
         stored = initial.select(F.col(key).alias("row_key"), F.struct("*").alias("row"), unstamped.alias("stamp"))
         self.table = KeyedTable(self.folder / "rows", stored, ["row_key"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._stamped(complete_changes(stream, self.key)).select("op", "before", "after", "stamp")
+        return complete_changes(stream, self.key).select("op", "before", "after", stamp())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         offers = batch.select("*", touches(self.key)).selectExpr("row_key", "if(writes, after, NULL) AS row", "stamp")
@@ -50,60 +49,3 @@ class LatestRows(StreamJob):
     def read(self) -> DataFrame:
         """The live rows, each with the `commit_lsn` that wrote it."""
         return self.table.read().where("row IS NOT NULL").select("row.*", "stamp.commit_lsn")
-
-    @staticmethod
-    def _stamped(changes: DataFrame) -> DataFrame:
-        return changes.withColumn("stamp", F.struct(*log_place(), *POSITION))
-
-
-class WholeTransactions(LatestRows):
-    """`LatestRows` that holds each source transaction back until it has arrived whole, then commits it at once.
-
-    The log has no end-of-transaction marker. A transaction counts as whole when the ranks of its changes have no
-    gap and the stream has moved `quiet` past its last record. With `quiet=None` the log is known to be finished,
-    and only gaps hold a transaction back. A change that turns up even later follows on its own. Changes outside
-    any transaction pass straight through.
-    """
-
-    def __init__(self, folder: str, initial: DataFrame, quiet: timedelta | None, key: str = "id"):
-        super().__init__(folder, initial, key)
-        self.quiet = quiet
-        decision = struct_of(msg_ts=INSTANT, transaction_id=TEXT, rank=LONG, stamp=_STAMP, is_held=FLAG)
-        decided_change = StructType([*decision, *change_of(initial.schema)])
-        self.decisions = AppendTable(self.spark, self.folder / "decisions", decided_change)
-        nothing_released = no_rows(self.spark, struct_of(transaction_id=TEXT, released=LONG))
-        self._released = KeyedTable(self.folder / "released", nothing_released, ["transaction_id"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        membership = ["transaction.id AS transaction_id", "transaction.data_collection_order AS rank"]
-        stamped = self._stamped(stream.where("op IS NOT NULL OR transaction IS NOT NULL"))
-        return stamped.selectExpr("msg_ts", *membership, "stamp", "before", "after", "op")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.decisions.has(batch_id):
-            self.decisions.append(batch_id, self._decide(stage(batch.unionByName(self.held()))))
-        released = self.decisions.batch(batch_id).where("NOT is_held")
-        super().process(complete_changes(released, self.key), batch_id)
-        ranks = released.selectExpr("transaction_id", "rank AS released").dropna()
-
-        def keep_highest(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(ranks).groupBy("transaction_id").agg(F.max("released").alias("released"))
-
-        self._released.update(batch_id, ranks, keep_highest)
-
-    def held(self) -> DataFrame:
-        """The changes that are still waiting for the rest of their transaction."""
-        last = self.decisions.last_batch()
-        decisions = no_rows(self.spark, self.decisions.schema) if last is None else self.decisions.batch(last)
-        return decisions.where("is_held").drop("is_held")
-
-    def _decide(self, changes: DataFrame) -> DataFrame:
-        ranks = changes.where("transaction_id IS NOT NULL").select("transaction_id", "rank", "msg_ts")
-        ranks = lookup(ranks, self._released.read(), ["transaction_id"])
-        new_rank = F.expr("if(rank > coalesce(released, 0), rank - coalesce(released, 0), NULL)")
-        is_open = F.zeroifnull(F.max(new_rank)) > F.count_distinct(new_rank)
-        if self.quiet is not None:
-            now = changes.agg(F.unix_micros(F.max("msg_ts"))).first()[0]
-            is_open |= F.unix_micros(F.max("msg_ts")) + self.quiet // timedelta(microseconds=1) > now
-        verdicts = ranks.groupBy("transaction_id").agg(is_open.alias("is_held")).where("is_held")
-        return lookup(changes, verdicts, ["transaction_id"]).fillna({"is_held": False})

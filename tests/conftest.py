@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.codegen.wholeStage": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.stage.maxConsecutiveAttempts": "100",
     "spark.driver.memory": "4g",
 }
 
@@ -48,7 +49,8 @@ def side_by_side(request, run):
 
     A job on tiny input mostly waits for planning, so several at a time take a fraction as long.
     """
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in names}
 

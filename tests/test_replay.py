@@ -1,5 +1,7 @@
 """Set-based replays against hand-worked cases and against stores that take one change at a time."""
 
+from random import Random
+
 import pytest
 
 from rowrelay.model import CHANGE_EVENT, DOCUMENT, ROW
@@ -12,6 +14,7 @@ from tests.conftest import configured
 from tests.support import logs
 from tests.support.awkward import Inventor
 from tests.support.data import assert_same_rows, in_log_order, rows_of
+from tests.support.expected import pick
 from tests.support.sequential import complete, replay_collection, replay_keyed, replay_unkeyed
 
 APPEND, REKEY = {"on_duplicate": "append"}, {"rekey": True}
@@ -88,6 +91,37 @@ def test_a_log_in_pieces_gives_the_same_table(strained, options):
     assert_same_rows(result, expected)
 
 
+@pytest.fixture(scope="module")
+def short_stories():
+    """Documents and a log in which hundreds of small sets of keys each live through a few random changes."""
+    random, stored, changes = Random(7), [], []
+    for story in range(600):
+        keys = range(10 * story, 10 * story + random.choice([1, 1, 2, 3]))
+        stored += [f"{random.choice(keys)}:stored{number}" for number in range(random.randrange(4))]
+        for step in range(random.randrange(12)):
+            old, new = random.choices(keys, k=2)
+            changes.append(random.choice([f"c {new}:{step}", f"u {old}>{new}:{step}", f"d {old}"]))
+    documents = [row | {"doc_id": f"{random.getrandbits(60):x}"} for row in logs.rows(", ".join(stored))]
+    return documents, logs.log(", ".join(changes), first_offset=-1000)
+
+
+@pytest.mark.parametrize("options", [{}, APPEND, REKEY, REKEY | APPEND])
+def test_short_random_histories_of_rows(spark, short_stories, options):
+    documents, log = short_stories
+    table, sequential = [pick(document, ROW.names) for document in documents], replay_unkeyed
+    if "on_duplicate" not in options:
+        table, sequential = list({row["id"]: row for row in table}.values()), replay_keyed
+    result = apply_changes(logs.frame_of(spark, table, ROW), logs.frame_of(spark, log, CHANGE_EVENT), **options)
+    assert_same_rows(result, sequential(table, log, "rekey" in options))
+
+
+@pytest.mark.parametrize("rekey", [False, True])
+def test_short_random_histories_of_documents(strained, short_stories, rekey):
+    documents, log = short_stories
+    frames = logs.frame_of(strained, documents, DOCUMENT), logs.frame_of(strained, log, CHANGE_EVENT)
+    assert_same_rows(replay_documents(*frames, rekey=rekey).drop(INSERTED_AT), replay_collection(documents, log, rekey))
+
+
 def test_a_chain_of_moves_has_no_length_limit(spark):
     log = ", ".join(f"u {key}>{key + 1}:{key}" for key in range(1, 1500))
     assert_same_rows(apply_changes(logs.table(spark, "1:a"), logs.changes(spark, log), **REKEY), logs.rows("1500:1499"))

@@ -15,8 +15,8 @@ from rowrelay.plans.common import CATALOG, DRAFTS, stored_topics
 from rowrelay.sources.tables import SCHEMAS, read_table
 from rowrelay.storage import shared_folder
 from rowrelay.streaming.job import StreamJob, await_all
-from rowrelay.streaming.replication import Replication, RowReplica, read_journal, replicate_topic
-from rowrelay.streaming.upserts import WholeTransactions
+from rowrelay.streaming.replication import Replication, RowReplica, open_journal, replicate_topic
+from rowrelay.streaming.transactions import WholeTransactions
 from tests.conftest import side_by_side
 from tests.support import awkward, logs
 from tests.support.data import DataFolder, assert_same_rows, rows_of
@@ -111,7 +111,7 @@ def test_a_restart_reads_only_new_input_and_leaves_no_scratch_behind(spark, dirt
 
     assert_same_rows(replica, expected_rows("replicate_sql_keep_key", dirty))
     assert set(shared.rglob("*.parquet")) == files_before
-    journal = rows_of(read_journal(spark, f"{output}/state", ROW))
+    journal = rows_of(open_journal(spark, f"{output}/state", ROW).read())
     assert {entry["batch_id"] for entry in journal} == {0, 1, 2}
     summary = expected_rows("replicate_live_systems", dirty)[0]
     statuses = Counter(entry["status"] for entry in journal)
