@@ -15,12 +15,24 @@ from pyspark.sql import SparkSession
 from rowrelay.operators.topic_logs import preview
 from rowrelay.plans.catalogue import JOBS
 from rowrelay.session import build_session
+from rowrelay.sinks.jdbc import Database
+from rowrelay.sinks.mongo import Collection
 from rowrelay.sources.registry import latest_schema_text
+from rowrelay.sources.topics import KafkaTopics
 from rowrelay.storage import scratch_scope, write_table
 from rowrelay.streaming.deployment import Deployment
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.mirror import Mirror
 
+# The jobs' parameters that describe a live system. Each is given as a JSON object of the type's fields.
+_CONNECTIONS = {
+    "kafka": KafkaTopics,
+    "database": Database,
+    "postgres": Database,
+    "sql_server": Database,
+    "mongodb": Collection,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, by default those of the process, name."""
@@ -66,7 +78,7 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job on a data folder and show the first rows of its result."""
-    parameters = {name: _json_or_text(value) for name, value in _pairs(options.parameters).items()}
+    parameters = {name: _parameter(name, value) for name, value in _pairs(options.parameters).items()}
     spark = _session(options)
     with scratch_scope(spark):
         result = JOBS[options.job](spark, options.data_dir, **parameters)
@@ -108,8 +120,11 @@ def _pairs(assignments: Sequence[str]) -> dict[str, str]:
     return dict(assignment.split("=", 1) for assignment in assignments)
 
 
-def _json_or_text(value: str) -> object:
+def _parameter(name: str, text: str) -> object:
+    """A job's parameter from the command line: JSON where it parses as such, else the text itself."""
+    if name in _CONNECTIONS:
+        return _CONNECTIONS[name](**json.loads(text))
     try:
-        return json.loads(value)
+        return json.loads(text)
     except ValueError:
-        return value
+        return text

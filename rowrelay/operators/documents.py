@@ -90,11 +90,8 @@ def _created(stored: DataFrame, creates: DataFrame, key: str, batch_id: int) ->
     """The documents that `creates` insert, queued like the `stored` ones and with the same fields."""
     inserted_at = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), *POSITION).alias(INSERTED_AT)
     images = distinct_records(creates, "image").select("image.*", inserted_at)
-    fields = (
-        (F.col(field.name) if field.name in images.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in stored.schema["document"].dataType
-    )
-    return _queued(images.select(*fields), key, [F.col(INSERTED_AT)[name].alias(name) for name in POSITION])
+    documents = images.to(stored.schema["document"].dataType.toNullable())
+    return _queued(documents, key, [F.col(INSERTED_AT)[name].alias(name) for name in POSITION])
 
 
 def _hits_in_plain_queues(queued: DataFrame, requests: DataFrame) -> DataFrame:

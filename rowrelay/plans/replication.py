@@ -12,11 +12,13 @@ from rowrelay.functions.clock import day_number
 from rowrelay.model import DELIVERY, DRAFT_ROW, ENVELOPE, ROW, replayed_part
 from rowrelay.operators.decode import decode_changes
 from rowrelay.operators.documents import INSERTED_AT
+from rowrelay.operators.envelopes import drop_empty_changes
 from rowrelay.operators.history import effects_by_batch
 from rowrelay.plans.common import CATALOG, STOCK, output_folder, retry, stored_topics
 from rowrelay.sinks.jdbc import Database, JdbcTable
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.mongo import Collection
+from rowrelay.sinks.replicas import DocumentReplica, RowReplica
 from rowrelay.sources.feed import LogFeed
 from rowrelay.sources.registry import latest_schema_text
 from rowrelay.sources.tables import read_table, table_path
@@ -26,7 +28,7 @@ from rowrelay.streaming.deployment import Deployment, MongoTarget, ParquetTarget
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.landing import ChangeTable
 from rowrelay.streaming.mirror import Mirror
-from rowrelay.streaming.replication import DocumentReplica, FanOut, Replication, RowReplica, replicate_topic
+from rowrelay.streaming.replication import FanOut, Replication, replicate_topic
 
 
 def replicate_sql_keep_key(
@@ -122,8 +124,8 @@ def resume_from_checkpoint(spark: SparkSession, data_dir: str, output: str | Non
     """
     output = output_folder(spark, output, "resume")
     open_replica = partial(RowReplica.in_folder, f"{output}/table", read_table(spark, data_dir, "replica_rows"))
-    changes = read_table(spark, data_dir, "change_events").to(StructType([*DELIVERY, *replayed_part(ROW)]))
-    feed = LogFeed(changes, f"{output}/feed", runs)
+    changes = drop_empty_changes(read_table(spark, data_dir, "change_events"))
+    feed = LogFeed(changes.to(StructType([*DELIVERY, *replayed_part(ROW)])), f"{output}/feed", runs)
     for piece in range(runs + 1):
         feed.release(piece)
         Replication(spark, f"{output}/state", open_replica()).drain(feed.stream())

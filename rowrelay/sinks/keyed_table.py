@@ -60,6 +60,8 @@ class KeyedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after the last committed batch, or after batch `as_of`."""
         chain = self._chain(as_of)
+        if not chain and not self.folder.is_empty():
+            raise ValueError(f"{self.folder.path} holds no version as old as batch {as_of}")
         return self._current_rows(chain) if chain else self.initial
 
     def update(self, batch_id: int, keys: DataFrame, rewrite: Rewrite) -> None:

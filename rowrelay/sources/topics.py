@@ -25,9 +25,11 @@ class TopicSource(Protocol):
     repeats_records: ClassVar[bool]
     """Whether a record that a stream has delivered may turn up again in a later batch."""
 
-    def scan(self, spark: SparkSession, topic: str | None = None, start: Offsets | None = None) -> DataFrame: ...
+    def scan(self, spark: SparkSession, topic: str | None = None, start: Offsets | None = None) -> DataFrame:
+        """The records that are there now, as a batch."""
 
-    def stream(self, spark: SparkSession, topic: str | None = None, start: Offsets | None = None) -> DataFrame: ...
+    def stream(self, spark: SparkSession, topic: str | None = None, start: Offsets | None = None) -> DataFrame:
+        """The records as a stream that goes on with those that arrive later."""
 
 
 @dataclass(frozen=True)

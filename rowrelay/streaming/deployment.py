@@ -20,21 +20,13 @@ from rowrelay.model import SCHEMA_VERSION, TEXT
 from rowrelay.sinks.jdbc import Database, JdbcTable
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.mongo import Collection, MongoReplica
+from rowrelay.sinks.replicas import DocumentReplica, Replica, RowReplica
 from rowrelay.sources.registry import fetch_versions, latest_schema_text
 from rowrelay.sources.topics import KafkaTopics, Offsets, StoredTopics, TopicSource
 from rowrelay.storage import no_rows
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.progress import record_progress
-from rowrelay.streaming.replication import (
-    APPLIED,
-    INCOMPLETE,
-    SKIPPED,
-    DocumentReplica,
-    Replica,
-    RowReplica,
-    open_journal,
-    replicate_topic,
-)
+from rowrelay.streaming.replication import STATUSES, open_journal, replicate_topic
 
 
 @dataclass(frozen=True)
@@ -150,7 +142,7 @@ class Deployment:
         )
 
     def _summary(self, spark: SparkSession, route: Route, replica: Replica) -> DataFrame:
-        counts = (F.count_if(F.col("status") == status).alias(status) for status in (APPLIED, INCOMPLETE, SKIPPED))
+        counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
         journal = open_journal(spark, self._folder(route), replica.image, route.key).read()
         totals = journal.agg(F.count_distinct("batch_id").alias("batches"), *counts)
         return totals.select(F.lit(route.name).alias("route"), F.lit(route.topic).alias("topic"), "*")

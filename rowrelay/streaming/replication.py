@@ -3,105 +3,37 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rowrelay.functions.changes import KNOWN_OPS, WRITES, is_complete, touches
+from rowrelay.functions.changes import KNOWN_OPS, WRITES, is_complete
 from rowrelay.model import DELIVERY, POSITION, TEXT, replayed_part, struct_of
-from rowrelay.operators.decode import decode_changes, decode_with_writer
-from rowrelay.operators.documents import as_collection, replay_documents
-from rowrelay.operators.envelopes import drop_empty_changes, flatten_envelope
-from rowrelay.operators.replay import apply_changes
+from rowrelay.operators.decode import decode_avro, decode_with_writer
+from rowrelay.operators.envelopes import flatten_envelope
 from rowrelay.sinks.append_table import AppendTable
-from rowrelay.sinks.jdbc import JdbcTable
-from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.replicas import Replica
 from rowrelay.sources.registry import latest_schema_text
 from rowrelay.sources.topics import Offsets, TopicSource
 from rowrelay.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-APPLIED, INCOMPLETE, SKIPPED = "applied", "incomplete", "skipped"
-
-
-class Replica(Protocol):
-    """A store that takes batches of complete changes, whose images have the type `image`, once each."""
-
-    key: str
-    image: StructType
-
-    def last_batch(self) -> int | None: ...
-
-    def apply(self, batch_id: int, changes: DataFrame) -> None: ...
-
-
-@dataclass(frozen=True)
-class RowReplica:
-    """A table in which a change hits every row with its key; the options are those of `apply_changes`."""
-
-    table: KeyedTable | JdbcTable
-    image: StructType
-    key: str = "id"
-    rekey: bool = False
-    on_duplicate: str = "append"
-
-    @classmethod
-    def in_folder(cls, path: str, initial: DataFrame, key: str = "id", rekey: bool = False) -> RowReplica:
-        """A Parquet replica without a key constraint that starts out as `initial`."""
-        return cls(KeyedTable(path, initial, [key], repeated_keys=True), initial.schema, key, rekey)
-
-    def last_batch(self) -> int | None:
-        return self.table.last_batch()
-
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        def rewrite(rows: DataFrame) -> DataFrame:
-            return apply_changes(
-                rows, changes, self.key, rekey=self.rekey, load_snapshots=True, on_duplicate=self.on_duplicate
-            )
-
-        self.table.update(batch_id, _touched_keys(changes, self.key), rewrite)
-
-
-@dataclass(frozen=True)
-class DocumentReplica:
-    """A Parquet collection in which a change hits only the first document with its key."""
-
-    table: KeyedTable
-    image: StructType
-    key: str = "id"
-
-    @classmethod
-    def in_folder(cls, path: str, initial: DataFrame, image: StructType, key: str = "id") -> DocumentReplica:
-        """A collection that starts out as `initial`."""
-        return cls(KeyedTable(path, as_collection(initial), [key], repeated_keys=True), image, key)
-
-    def last_batch(self) -> int | None:
-        return self.table.last_batch()
-
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        def rewrite(documents: DataFrame) -> DataFrame:
-            return replay_documents(documents, changes, self.key, ops=KNOWN_OPS, batch_id=batch_id)
-
-        self.table.update(batch_id, _touched_keys(changes, self.key), rewrite)
-
-
-def _touched_keys(changes: DataFrame, key: str) -> DataFrame:
-    return changes.select(touches(key)).select(F.col("row_key").alias(key))
+STATUSES = APPLIED, INCOMPLETE, SKIPPED, UNDECODABLE = "applied", "incomplete", "skipped", "undecodable"
 
 
 class Replication(StreamJob):
     """Replays a stream of changes into one replica: batch after batch, and each batch in log order.
 
-    Every change received is first written to the `journal` with its status: `applied`, `incomplete` (it lacks an
-    image) or `skipped` (its operation is not replayed). The journal is the audit trail, spares the replay from
-    decoding twice, and, if the source `repeats_records`, tells which records have been here before.
+    Every record is first written to the `journal` with its status: `applied`, `incomplete` (it lacks an image),
+    `skipped` (its operation is not replayed) or `undecodable` (its `op` is null). The journal is the audit trail,
+    spares the replay from decoding twice, and, if the source `repeats_records`, tells which have been here before.
     """
 
     def __init__(
@@ -116,27 +48,37 @@ class Replication(StreamJob):
         self.replica, self.repeats_records = replica, repeats_records
         self.ops = KNOWN_OPS if load_snapshots else WRITES
         self.journal = open_journal(spark, folder, replica.image, replica.key)
+        last = replica.last_batch()
+        if last is not None and not self.journal.has(last):
+            # Batch ids start again with a new checkpoint, so the replica would take new batches for old ones.
+            raise RuntimeError(f"the replica is at batch {last} of another checkpoint than {self.folder.path}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        status = F.when(is_complete(self.replica.key, self.ops), APPLIED).when(F.col("op").isin(*self.ops), INCOMPLETE)
-        entries = drop_empty_changes(stream).withColumn("status", status.otherwise(SKIPPED))
-        return entries.to(self.journal.schema)
+        status = (
+            F.when(F.col("op").isNull(), UNDECODABLE)
+            .when(is_complete(self.replica.key, self.ops), APPLIED)
+            .when(F.col("op").isin(*self.ops), INCOMPLETE)
+            .otherwise(SKIPPED)
+        )
+        return stream.where("op IS NULL OR op <> ''").withColumn("status", status).to(self.journal.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.replica.last_batch()
-        if last is not None and last >= batch_id and not self.journal.has(batch_id):
-            raise RuntimeError(f"the replica is at batch {last} of another checkpoint than {self.folder.path}")
         if self.repeats_records:
             entries = self.journal.append_new(batch_id, batch, POSITION, "msg_ts")
         else:
             entries = self.journal.append(batch_id, batch)
-        counts = dict(entries.groupBy("status").count().collect())
-        log.info("%s: batch %d received %d changes %s", self.folder.path, batch_id, sum(counts.values()), counts)
-        if INCOMPLETE in counts:
-            log.warning("%d changes lack a needed image; see %s", counts[INCOMPLETE], self.journal.folder.path)
-        if APPLIED in counts:
+        counts = Counter(dict(entries.groupBy("status").count().collect()))
+        self._report(batch_id, counts)
+        if counts[APPLIED]:
             self.replica.apply(batch_id, entries.where(F.col("status") == APPLIED))
 
+    def _report(self, batch_id: int, counts: Counter[str]) -> None:
+        journal, received = self.journal.folder.path, counts.total() - counts[UNDECODABLE]
+        log.info("batch %d received %d changes and applies %d; see %s", batch_id, received, counts[APPLIED], journal)
+        for status in (INCOMPLETE, UNDECODABLE):
+            if counts[status]:
+                log.warning("batch %d passes over %d %s records; see %s", batch_id, counts[status], status, journal)
+
 
 def open_journal(spark: SparkSession, folder: str, image: StructType, key: str = "id") -> AppendTable:
     """The table of every change that the replication in `folder` has received, each with its `status`."""
@@ -162,12 +104,13 @@ def replicate_topic(
     A new checkpoint begins at the offsets `start`, by default at the earliest ones that the topic retains.
     """
     spark, envelope = versions.sparkSession, replayed_part(replica.image, replica.key)
-    records = source.stream(spark, topic, start)
+    records = source.stream(spark, topic, start).where("msg_value IS NOT NULL")
     if by_writer_schema:
-        changes = flatten_envelope(decode_with_writer(records, versions, envelope))
+        decoded = decode_with_writer(records, versions, envelope)
     else:
-        changes = decode_changes(records, latest_schema_text(versions, topic), envelope)
-    return Replication(spark, checkpoint, replica, load_snapshots, source.repeats_records).start(changes, interval)
+        decoded = decode_avro(records, latest_schema_text(versions, topic), envelope)
+    replication = Replication(spark, checkpoint, replica, load_snapshots, source.repeats_records)
+    return replication.start(flatten_envelope(decoded), interval)
 
 
 @dataclass(frozen=True)

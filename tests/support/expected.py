@@ -97,7 +97,9 @@ def replicate_live_systems(data):
         changes = [change for change in data.topic_changes(topic) if change["op"]]
         applied, writes = len(complete(changes)), sum(change["op"] in ("c", "u", "d") for change in changes)
         counts = {"applied": applied, "incomplete": writes - applied, "skipped": len(changes) - writes}
-        yield {"route": route, "topic": topic, "batches": min(len(changes), 1), **counts}
+        values = [record for record in data.records if record["topic"] == topic and record["msg_value"] is not None]
+        counts["undecodable"] = sum(data.decoded(record) is None for record in values)
+        yield {"route": route, "topic": topic, "batches": min(sum(counts.values()), 1), **counts}
 
 
 @expects

@@ -19,13 +19,13 @@ from rowrelay.plans import replication
 from rowrelay.plans.common import CATALOG, STOCK, stored_topics
 from rowrelay.sinks.jdbc import Database, JdbcTable
 from rowrelay.sinks.mongo import Collection, MongoReplica
+from rowrelay.sinks.replicas import RowReplica
 from rowrelay.sources import registry
 from rowrelay.sources.feed import LogFeed
 from rowrelay.sources.topics import KAFKA_COLUMNS, KafkaTopics
 from rowrelay.storage import no_rows
 from rowrelay.streaming.deployment import Deployment, MongoTarget, SqlTarget
 from rowrelay.streaming.landing import ChangeTable
-from rowrelay.streaming.replication import RowReplica
 from tests.support import logs
 from tests.support.data import assert_same_rows, position, rows_of
 from tests.support.expected import expected_rows
@@ -207,3 +207,18 @@ def test_the_command_line(spark, dirty, tmp_path, capsys):
         main(arguments)
         assert printed in capsys.readouterr().out
     assert (tmp_path / "result" / "_SUCCESS").exists()
+
+
+def test_the_command_line_mirrors_all_topics(spark, dirty, tmp_path):
+    config = {"stored": {"path": f"{dirty.path}/topic_records.parquet"}, "state": str(tmp_path)}
+    (tmp_path / "config.json").write_text(json.dumps(config | {"registry": f"{dirty.path}/schema_versions.parquet"}))
+    main(["mirror", str(tmp_path / "config.json")])
+    assert (tmp_path / "mirror" / "tables" / f"topic={STOCK}" / "0.snapshot").is_dir()
+
+
+def test_a_job_takes_its_database_from_the_command_line(spark, dirty, derby):
+    derby.create('"shop"."stock"', rows=dirty.table("replica_rows"))
+    database = json.dumps({"url": derby.database.url, "connections": 2})
+    main(["run", "replicate_sql_rekey", dirty.path, "db_schema=shop", f"database={database}"])
+    stock = JdbcTable(spark, derby.database, "stock", db_schema="shop")
+    assert_same_rows(stock.read(), expected_rows("replicate_sql_rekey", dirty))

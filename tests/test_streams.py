@@ -12,10 +12,11 @@ from rowrelay.model import CHANGE_EVENT, ROW, SCHEMA_VERSION
 from rowrelay.plans import replication, streams
 from rowrelay.plans.catalogue import JOBS
 from rowrelay.plans.common import CATALOG, DRAFTS, stored_topics
+from rowrelay.sinks.replicas import RowReplica
 from rowrelay.sources.tables import SCHEMAS, read_table
 from rowrelay.storage import shared_folder
 from rowrelay.streaming.job import StreamJob, await_all
-from rowrelay.streaming.replication import Replication, RowReplica, open_journal, replicate_topic
+from rowrelay.streaming.replication import STATUSES, Replication, open_journal, replicate_topic
 from rowrelay.streaming.transactions import WholeTransactions
 from tests.conftest import side_by_side
 from tests.support import awkward, logs
@@ -115,7 +116,7 @@ def test_a_restart_reads_only_new_input_and_leaves_no_scratch_behind(spark, dirt
     assert {entry["batch_id"] for entry in journal} == {0, 1, 2}
     summary = expected_rows("replicate_live_systems", dirty)[0]
     statuses = Counter(entry["status"] for entry in journal)
-    assert statuses == {status: summary[status] for status in ("applied", "incomplete", "skipped")}
+    assert statuses == {status: summary[status] for status in STATUSES}
 
 
 def test_a_new_checkpoint_cannot_silently_skip_batches_of_an_old_replica(spark, tmp_path):

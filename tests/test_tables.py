@@ -44,6 +44,8 @@ def test_deltas_snapshots_and_expiry_keep_the_rows_right(request, tmp_path, sess
         assert_same_rows(table.read(), logs.rows(f"{result}, 9:z"))
     assert table.folder.names() == ["3.snapshot", "4.delta", "5.delta", "6.snapshot"]
     assert_same_rows(table.read(as_of=3), logs.rows("1:d, 3:e, 3:e, 9:z"))
+    with pytest.raises(ValueError, match="no version as old"):
+        table.read(as_of=2)
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
