@@ -67,6 +67,9 @@ def from_avro_by_recipe(
         return pa.StructArray.from_arrays([version, datums], ["version", "datum"])
 
     def decode_avro(payloads: pa.Array, names: pa.Array) -> pa.Array:
+        if recipes is not None:
+            # Damaged headers can name any number of unknown schemas, which are best handled as one group.
+            names = pc.if_else(pc.is_in(names, pa.array(recipes.keys(), names.type)), names, None)
         names = pc.dictionary_encode(names, null_encoding="encode")
         numbers = names.indices.to_numpy()
         groups = (

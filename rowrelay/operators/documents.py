@@ -52,16 +52,16 @@ def replay_documents(
     from the result, pass it back with a higher `batch_id`.
     """
     hit = last_hits(documents, changes, key, rekey=rekey, ops=ops, batch_id=batch_id)
-    survivors = hit.where(f"hit IS NULL OR hit.op <> '{DELETE}'")
-    return survivors.select(with_image(hit.drop("hit").columns, "hit.image", image_fields(changes, "after")))
+    survivors = hit.where(f"_hit IS NULL OR _hit.op <> '{DELETE}'")
+    return survivors.select(with_image(hit.drop("_hit").columns, "_hit.image", image_fields(changes, "after")))
 
 
 def last_hits(
     documents: DataFrame, changes: DataFrame, key: str, *, rekey: bool, ops: Sequence[str], batch_id: int
 ) -> DataFrame:
-    """The stored and the newly created documents, each with the last change that `hit` it: `op` and `image`."""
+    """The stored and the newly created documents, each with `op` and `image` of its last change in `_hit`."""
     edits = extract_row_image(changes, key, ops, rekey=rekey)
-    requests = filter_operation(edits, UPDATE, DELETE).selectExpr(*POSITION, "row_key", "struct(op, image) AS hit")
+    requests = filter_operation(edits, UPDATE, DELETE).selectExpr(*POSITION, "row_key", "struct(op, image) AS _hit")
     new_fields = (field for field in edits.schema["image"].dataType if field.name not in documents.columns)
     documents = documents.withColumns({field.name: F.lit(None).cast(field.dataType) for field in new_fields})
     queued = _queued(as_collection(documents), key, start_of_log())
@@ -70,7 +70,7 @@ def last_hits(
     if not rekey:
         return _hits_in_plain_queues(queued, requests)
 
-    moves = requests.select(F.col("row_key").alias("a"), F.col("hit.image")[key].alias("b"))
+    moves = requests.select(F.col("row_key").alias("a"), F.col("_hit.image")[key].alias("b"))
     groups = connected_groups(moves).toDF("row_key", "leader")
     queued, requests = (lookup(rows, groups, ["row_key"]) for rows in (queued, requests))
     plain = _hits_in_plain_queues(queued.where("leader IS NULL"), requests.where("leader IS NULL"))
@@ -102,12 +102,12 @@ def _hits_in_plain_queues(queued: DataFrame, requests: DataFrame) -> DataFrame:
     """
     is_stored = position() == F.struct(*start_of_log())
     arrivals = queued.where(~is_stored).select("row_key", *POSITION, F.lit(-1).alias("takes"))
-    deletes = requests.where(F.col("hit.op") == DELETE).select("row_key", *POSITION, F.lit(1).alias("takes"))
+    deletes = requests.where(F.col("_hit.op") == DELETE).select("row_key", *POSITION, F.lit(1).alias("takes"))
     traffic = scan_timelines(arrivals.union(deletes), ["row_key"], POSITION, {"lead": total(F.col("takes"))})
     facts = stacked(
         traffic.where("takes = 1").selectExpr("row_key", "lead + 1 AS lead"),
         queued.where(is_stored).selectExpr("row_key", "true AS stored"),
-        requests.select("row_key", F.struct(position().alias("at"), "hit").alias("request")),
+        requests.select("row_key", F.struct(position().alias("at"), "_hit").alias("request")),
     )
     outcomes = facts.groupBy("row_key").agg(
         F.expr("count(lead) - greatest(max(lead) - count(stored), 0) AS removed"),
@@ -115,15 +115,15 @@ def _hits_in_plain_queues(queued: DataFrame, requests: DataFrame) -> DataFrame:
     )
     placed = lookup(number_within(queued, "row_key", ["doc"], "place"), outcomes, ["row_key"], weigh=queued)
     deletion = F.struct(F.lit(DELETE).alias("op"), F.lit(None).alias("image"))
-    is_updated = (F.col("last.hit.op") == UPDATE) & (F.col("last.at") > position())
+    is_updated = (F.col("last._hit.op") == UPDATE) & (F.col("last.at") > position())
     place, removed = F.col("place"), F.col("removed")
-    hit = F.when(place < removed, deletion).when((place == removed) & is_updated, F.col("last.hit"))
-    return placed.select("document.*", hit.alias("hit"))
+    hit = F.when(place < removed, deletion).when((place == removed) & is_updated, F.col("last._hit"))
+    return placed.select("document.*", hit.alias("_hit"))
 
 
 def _hits_in_linked_queues(queued: DataFrame, requests: DataFrame, key: str) -> DataFrame:
-    moving = requests.distinct().withColumnRenamed("row_key", "source").withColumn("target", F.col("hit.image")[key])
+    moving = requests.distinct().withColumnRenamed("row_key", "source").withColumn("target", F.col("_hit.image")[key])
     hops, count = stage_counted(stacked(queued.withColumnRenamed("row_key", "target"), moving))
-    hits = last_hops(hops, count).join(hops.where("source IS NOT NULL").select(*POSITION, "hit"), list(POSITION))
+    hits = last_hops(hops, count).join(hops.where("source IS NOT NULL").select(*POSITION, "_hit"), list(POSITION))
     documents = hops.where("source IS NULL").select("doc", "document")
-    return documents.join(hits, "doc", "left").select("document.*", "hit")
+    return documents.join(hits, "doc", "left").select("document.*", "_hit")

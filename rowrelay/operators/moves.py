@@ -29,16 +29,17 @@ def replay_with_moves(target: DataFrame, edits: DataFrame, key: str, unique: boo
     if unique and not set(target.columns) <= set(fields):
         raise ValueError("moving rows of a table with a unique key needs images that hold all its columns")
     of_stored, of_created = _fates(edits, key)
-    stored = lookup(target, of_stored, [key]).where("fate IS NULL OR fate.image IS NOT NULL")
+    stored = lookup(target, of_stored, [key]).where("_fate IS NULL OR _fate.image IS NOT NULL")
+    arrived = F.col("_fate.arrived").alias("_arrived")
     rows = append_rows(
-        stored.select(*with_image(target.columns, "fate.image", fields), "fate.arrived"),
-        of_created.where("fate.image IS NOT NULL").select("fate.image.*", "fate.arrived"),
+        stored.select(*with_image(target.columns, "_fate.image", fields), arrived),
+        of_created.where("_fate.image IS NOT NULL").select("_fate.image.*", arrived),
     )
     if not unique:
         return rows.select(*target.columns)
     # A replaced row shares every later change with the row that replaced it, so it can be dropped at the end.
-    latest_arrival = F.max_by(F.struct(*target.columns), F.coalesce("arrived", F.struct(*start_of_log())))
-    return rows.groupBy(key).agg(latest_arrival.alias("row")).select("row.*")
+    latest_arrival = F.max_by(F.struct(*target.columns), F.coalesce("_arrived", F.struct(*start_of_log())))
+    return rows.groupBy(key).agg(latest_arrival.alias("_row")).select("_row.*")
 
 
 def apply_key_updates(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
@@ -53,14 +54,14 @@ def key_lineage(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFr
     fates, _ = _fates(extract_row_image(keys_only, key, [UPDATE, DELETE], rekey=True), key)
     return table.join(fates, key, "left").selectExpr(
         f"`{key}` AS origin_id",
-        f"coalesce(fate.row_key, `{key}`) AS final_id",
-        "coalesce(moves, 0) AS moves",
-        "fate IS NOT NULL AND fate.image IS NULL AS is_deleted",
+        f"coalesce(_fate.row_key, `{key}`) AS final_id",
+        "coalesce(_moves, 0) AS moves",
+        "_fate IS NOT NULL AND _fate.image IS NULL AS is_deleted",
     )
 
 
 def _fates(edits: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """`(key, fate, moves)` for the rows that start at each edited key, and for each created row.
+    """`(key, _fate, _moves)` for the rows that start at each edited key, and for each created row.
 
     A row's fate is that of the last stay in its chain.
     """
@@ -70,12 +71,12 @@ def _fates(edits: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     last_stays = stays.where(is_move & ~is_link)
     ends = chain_ends(stays.where(is_link), link_count)
     longer_chains = lookup(ends, last_stays.selectExpr("node AS end", "fate"), ["end"], "inner")
-    onward = longer_chains.selectExpr("node AS next", "fate AS last_fate", "hops + 1 AS moves")
+    onward = longer_chains.selectExpr("node AS next", "fate AS last_fate", "hops + 1 AS _moves")
     onward = onward.union(last_stays.selectExpr("node", "fate", "1L"))
 
     def starting_with(event: int) -> DataFrame:
         chains = lookup(stays.where(F.col("event") == event), onward, ["next"])
-        return chains.selectExpr(f"fate.row_key AS `{key}`", "coalesce(last_fate, fate) AS fate", "moves")
+        return chains.selectExpr(f"fate.row_key AS `{key}`", "coalesce(last_fate, fate) AS _fate", "_moves")
 
     return starting_with(_INITIAL), starting_with(_CREATED)
 

@@ -58,7 +58,8 @@ def apply_changes(
     `load_snapshots` treats snapshot reads as creates; otherwise they do nothing.
     `on_duplicate` says what happens when a row arrives at a key that is in use: `replace` the old row (the
     key is unique), `append` beside it (there is no constraint, and later changes hit all such rows), or raise
-    an `error`, as a primary key would.
+    an `error`, as a primary key would. With `rekey`, `error` is not available, and `replace` needs images that
+    hold all of the target's columns.
     """
     if on_duplicate not in ("replace", "append", "error"):
         raise ValueError(f"on_duplicate must be replace, append or error, not {on_duplicate!r}")

@@ -108,6 +108,7 @@ class JdbcTable:
         A task that is retried after its own commit loads its rows twice. The count catches that.
         """
         name, counter = quote_name(self.db_schema, f"rowrelay_stage_{uuid.uuid4().hex}"), Observation()
+        # New metadata drops the `VARCHAR(n)` that a JDBC read attaches, so staging gets the database's default types.
         plain = rows.select(*(F.col(column).alias(column, metadata={"staged": True}) for column in rows.columns))
         properties = dict(self.database.properties)
         plain.limit(0).write.jdbc(self.database.url, name, properties=properties)

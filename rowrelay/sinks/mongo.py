@@ -70,14 +70,14 @@ class MongoReplica:
         fetch = partial(_fetch, self.collection, self.key)
         stored = stage(keys.repartition(self.collection.connections).mapInArrow(fetch, found))
         hit = stage(last_hits(stored, changes, self.key, rekey=True, ops=KNOWN_OPS, batch_id=batch_id))
-        is_deleted = F.col("hit.op").eqNullSafe(DELETE)
+        is_deleted = F.col("_hit.op").eqNullSafe(DELETE)
 
-        edited = hit.where("doc_id IS NOT NULL AND hit IS NOT NULL").select(
-            F.when(is_deleted, "delete").otherwise("set"), "doc_id", F.lit(0), "hit.image"
+        edited = hit.where("doc_id IS NOT NULL AND _hit IS NOT NULL").select(
+            F.when(is_deleted, "delete").otherwise("set"), "doc_id", F.lit(0), "_hit.image"
         )
-        new, _ = number_rows(hit.where(F.col("doc_id").isNull() & ~is_deleted), [INSERTED_AT], "increment")
-        last_image = F.coalesce("hit.image", F.struct(*self.image.names))
-        inserted = new.select(F.lit("insert"), F.lit(self._next_free_id()), "increment", last_image)
+        new, _ = number_rows(hit.where(F.col("doc_id").isNull() & ~is_deleted), [INSERTED_AT], "_increment")
+        last_image = F.coalesce("_hit.image", F.struct(*self.image.names))
+        inserted = new.select(F.lit("insert"), F.lit(self._next_free_id()), "_increment", last_image)
         return self.plans.append(batch_id, edited.union(inserted).toDF(*self.plans.schema.names))
 
     def _next_free_id(self) -> str:

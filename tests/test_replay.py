@@ -3,8 +3,9 @@
 from random import Random
 
 import pytest
+from pyspark.sql.types import StructType
 
-from rowrelay.model import CHANGE_EVENT, DOCUMENT, ROW
+from rowrelay.model import CHANGE_EVENT, DOCUMENT, INT, LONG, ROW, change_of, struct_of
 from rowrelay.operators.documents import INSERTED_AT, replay_documents
 from rowrelay.operators.envelopes import split_by_operation
 from rowrelay.operators.reconcile import apply_repairs, document_repairs
@@ -78,6 +79,21 @@ def test_the_key_may_have_any_name_and_type(strained, options):
     assert sorted(result.collect()) == [(2, "b" if "rekey" in options else "a"), (3, "c")]
 
 
+@pytest.mark.parametrize("options", [{}, APPEND, REKEY, REKEY | APPEND, None])
+def test_columns_may_be_named_like_those_that_a_replay_works_with(spark, options):
+    names = ["id", "op", "image", "row_key", "offset_no", "action", "fate", "moves", "arrived", "hit", "doc", "leader"]
+    image = struct_of(**dict.fromkeys(names, LONG))
+    old, new, other = ((key, *[value] * (len(names) - 1)) for key, value in [(1, 5), (1, 6), (2, 7)])
+    log = StructType([*struct_of(partition_no=INT, offset_no=LONG), *change_of(image)])
+    changes = spark.createDataFrame([(0, 0, old, new, "u"), (0, 1, None, other, "c")], log)
+    table = spark.createDataFrame([old], image)
+    if options is None:
+        result = replay_documents(table.selectExpr("*", "'first' AS doc_id"), changes).select(*names)
+    else:
+        result = apply_changes(table, changes, **options)
+    assert sorted(result.collect()) == [new, other]
+
+
 @pytest.mark.parametrize("options", [{}, APPEND, REKEY, REKEY | APPEND])
 def test_a_log_in_pieces_gives_the_same_table(strained, options):
     tables = Inventor(seed=len(str(options))).tables()
