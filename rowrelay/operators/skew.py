@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -58,8 +58,12 @@ def _pieces_per_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> dict[int, in
     if is_small(rows):
         return {}
     hot_rows, block_rows = (size_setting(rows.sparkSession, name) for name in (HOT_ROWS, BLOCK_ROWS))
-    sizes = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") > hot_rows).collect())
-    piece_rows = max(block_rows, 2 * sum(sizes.values()) / _BUCKETS)
+    totals = Observation()
+    counts = rows.groupBy(_bucket(keys)).count().observe(totals, F.sum("count").alias("rows"))
+    sizes = dict(counts.where(F.col("count") > hot_rows).collect())
+    if not sizes:
+        return {}
+    piece_rows = max(block_rows, 2 * totals.get["rows"] / _BUCKETS)
     return {bucket: math.ceil(size / piece_rows) for bucket, size in sizes.items() if size > piece_rows}
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowrelay.functions.bitmaps import word_no
 from rowrelay.functions.changes import DELETE, KNOWN_OPS, is_complete
 from rowrelay.functions.wire import HEADER_BYTES, bytes_to_uint_string, has_magic, schema_id_bytes, strip_wire_header
 from rowrelay.model import LONG, POSITION, RECORD, TEXT, TOPIC_PARTITION, change_of, struct_of
@@ -20,10 +21,17 @@ _KEY_IN_PARTITION = (*TOPIC_PARTITION, "msg_key")
 
 
 def preview(records: DataFrame, count: int = 20) -> DataFrame:
-    """The first `count` records of one topic in log order. Only positions are shuffled to find them."""
-    first = records.select(*POSITION).distinct().orderBy(*POSITION).limit(count)
-    chosen = records.join(F.broadcast(first), list(POSITION), "left_semi")
-    return chosen.select(*records.columns).distinct().orderBy(*POSITION)
+    """The first `count` records of one topic in log order.
+
+    They lie within the first `count` words of the offsets' bitmap. Knowing where those end, the scan that reads
+    keys and values can skip the rest of the topic.
+    """
+    words = records.groupBy("partition_no", word_no("offset_no")).agg(F.max("offset_no").alias("offset_no"))
+    first_words = words.orderBy(*POSITION).take(count)
+    if first_words:
+        partition, _, offset = first_words[-1]
+        records = records.where(f"partition_no < {partition} OR partition_no = {partition} AND offset_no <= {offset}")
+    return records.distinct().orderBy(*POSITION).limit(count)
 
 
 def split_frames(records: DataFrame) -> DataFrame:

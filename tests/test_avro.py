@@ -22,6 +22,8 @@ from rowrelay.functions.wire import bytes_to_uint_string, frame_schema_id, strip
 from rowrelay.model import struct_of
 from rowrelay.operators import decode
 from rowrelay.plans import topics
+from rowrelay.plans.common import CATALOG, DRAFTS, STOCK
+from rowrelay.sources.tables import read_table
 from tests.support import avro
 from tests.support.awkward import PLAIN, optional, record, required
 from tests.support.data import EPOCH, assert_same_rows, rows_of
@@ -160,6 +162,13 @@ def test_frames_from_the_java_library(spark):
     assert deleted == ((1, "O'é", None), None, origin, "d", 2000, None)
 
 
+def test_a_topic_of_only_tombstones_beside_other_topics(spark, dirty):
+    values = [(CATALOG, None), (STOCK, bytes.fromhex(JAVA_FRAMES[0])), ("unknown", b"x"), (DRAFTS, b"")]
+    records = spark.createDataFrame(values, "topic STRING, msg_value BINARY").coalesce(1)
+    decoded = decode.decode_with_latest(records, read_table(spark, dirty.path, "schema_versions"))
+    assert [row.op for row in decoded.select("envelope.op").collect()] == [None, "c", None, None]
+
+
 def test_fail_fast_stops_at_a_corrupt_value_but_not_at_a_tombstone(spark):
     def decoded(value):
         frames = spark.createDataFrame([(value,)], "msg_value BINARY")

@@ -13,7 +13,7 @@ from rowrelay.operators.prefilter import rows_that_may_match
 from rowrelay.operators.ranges import covering_extremes, join_disjoint_ranges
 from rowrelay.operators.skew import is_hot, lookup
 from rowrelay.operators.timelines import highest, previous, scan_timelines, total, upcoming
-from rowrelay.session import TASK_ROWS
+from rowrelay.session import HOT_ROWS, TASK_ROWS
 from tests.conftest import configured
 from tests.support.data import assert_same_rows, rows_of
 from tests.support.sequential import groups_of
@@ -37,6 +37,11 @@ def test_only_hot_keys_are_singled_out(skewed):
     assert is_hot(skewed, ["at"]) is None
 
 
+def test_evenly_spread_keys_are_not_hot_however_many_rows_there_are(strained):
+    with configured(strained, {HOT_ROWS: "70"}):
+        assert is_hot(strained.range(4_000_000), ["id"]) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_join(strained, skewed, how):
     table = strained.range(0, 100, 7).selectExpr("id AS key", "explode(array('x', 'y')) AS label")

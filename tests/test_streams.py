@@ -18,7 +18,7 @@ from rowrelay.storage import shared_folder
 from rowrelay.streaming.job import StreamJob, await_all
 from rowrelay.streaming.replication import STATUSES, Replication, open_journal, replicate_topic
 from rowrelay.streaming.transactions import WholeTransactions
-from tests.conftest import side_by_side
+from tests.conftest import configured, side_by_side
 from tests.support import awkward, logs
 from tests.support.data import DataFolder, assert_same_rows, rows_of
 from tests.support.expected import by_writer, expected_rows, pick
@@ -143,6 +143,13 @@ def test_a_replication_can_start_at_given_offsets_and_decode_by_writer_schema(sp
     assert_same_rows(replica.table.read(), [pick(row, ROW.names) for row in replay_unkeyed([], read)])
 
 
+def test_a_busy_day_is_archived_by_several_tasks(strained, dirty, tmp_path):
+    with configured(strained, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
+        streams.archive_topics(strained, dirty.path, str(tmp_path))
+    busiest = tmp_path / "archive" / f"topic={CATALOG}" / f"msg_date={awkward.START.date()}"
+    assert len(list(busiest.glob("*.parquet"))) > 1
+
+
 def test_a_mirror_gains_the_columns_of_a_new_schema_version(spark, dirty, tmp_path):
     drafts = [record for record in dirty.records if record["topic"] == DRAFTS]
     early = [record for record in drafts[:90] if (dirty.writer(record) or {}).get("version") == 2]
