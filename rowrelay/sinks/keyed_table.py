@@ -26,6 +26,8 @@ Rewrite = Callable[[DataFrame], DataFrame]
 
 _SNAPSHOT, _DELTA = "snapshot", "delta"
 _EFFECTS = ("added", "removed", "changed")
+# A snapshot is due when the deltas reach this share of the last one's size, or this number whatever their size.
+_DELTA_SHARE, _MOST_DELTAS = 0.1, 1_000
 
 
 class _Version(NamedTuple):
@@ -39,16 +41,17 @@ class _Version(NamedTuple):
 class KeyedTable:
     """The table in `path`. Until its first batch it reads as `initial`, which also gives the schema.
 
-    A batch's write is as large as the batch and not as the table, except that a snapshot follows every `max_deltas`
-    deltas. Null is a key like any other. Set `repeated_keys` if a key may have very many rows.
+    A batch's write is as large as the batch and not as the table. A new snapshot waits for at least `min_deltas`
+    deltas that add up to a tenth of the last one, so a large table is rarely rewritten. Null is a key like any other.
+    Set `repeated_keys` if a key may have very many rows.
     """
 
     def __init__(
-        self, path: str, initial: DataFrame, keys: Sequence[str], repeated_keys: bool = False, max_deltas: int = 16
+        self, path: str, initial: DataFrame, keys: Sequence[str], repeated_keys: bool = False, min_deltas: int = 16
     ):
         self.spark, self.folder = initial.sparkSession, Folder(initial.sparkSession, path)
         self.initial, self.schema, self.keys = initial, initial.schema, keys
-        self.repeated_keys, self.max_deltas = repeated_keys, max_deltas
+        self.repeated_keys, self.min_deltas = repeated_keys, min_deltas
         # Every row of a delta supersedes the older rows of its key. A marker does only that, and is no row itself.
         self._stored_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _is_marker=FLAG)]).toNullable()
         self._published: list[_Version] = []
@@ -72,7 +75,7 @@ class KeyedTable:
         chain = self._chain()
         if chain and chain[-1].batch_id >= batch_id:
             return
-        if not chain or len(chain) > self.max_deltas:
+        if not chain or self._is_snapshot_due(chain):
             self._commit(_Version(batch_id, _SNAPSHOT), _as_rows(rewrite(self.read())))
         else:
             keys = stage_if_large(keys.select(*self.keys).distinct())
@@ -123,6 +126,13 @@ class KeyedTable:
         start = max((number for number, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0)
         return versions[start:]
 
+    def _is_snapshot_due(self, chain: Sequence[_Version]) -> bool:
+        snapshot, *deltas = map(str, chain)
+        if len(deltas) < self.min_deltas:
+            return False
+        outgrown = sum(map(self.folder.size_of, deltas)) >= _DELTA_SHARE * self.folder.size_of(snapshot)
+        return outgrown or len(deltas) >= _MOST_DELTAS
+
     def _current_rows(self, chain: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
         """The rows, of all keys or just of `keys`, that no later version in the chain supersedes."""
         rows = self._scan(chain, keys).where("NOT _is_marker")

@@ -67,9 +67,14 @@ def _highest_version(versions: DataFrame, *by: str) -> DataFrame:
     return versions.groupBy(*by).agg(*(F.max_by(name, "version").alias(name) for name in others))
 
 
+def subject_versions(versions: DataFrame, topic: str, part: str = VALUE) -> DataFrame:
+    """The versions of one topic's key or value subject."""
+    return versions.where(F.col("subject") == topic + part)
+
+
 def latest_version(versions: DataFrame, topic: str, part: str = VALUE) -> Row | None:
     """The highest version of one subject, if there is any."""
-    return versions.where(F.col("subject") == topic + part).orderBy(F.desc("version")).first()
+    return subject_versions(versions, topic, part).orderBy(F.desc("version")).first()
 
 
 def latest_schema_text(versions: DataFrame, topic: str) -> str | None:

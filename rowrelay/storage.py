@@ -47,6 +47,10 @@ class Folder:
         """Whether `names` is empty, without fetching them all."""
         return next(self._visible_names(), None) is None
 
+    def size_of(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._files.getContentSummary(self._to_path(self / name)).getLength()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, and its parents, on this folder's file system."""
         with closing(self._files.create(self._to_path(path), False)) as stream:

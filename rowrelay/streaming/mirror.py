@@ -18,7 +18,7 @@ from rowrelay.operators.envelopes import flatten_envelope
 from rowrelay.operators.replay import last_images, upsert_images
 from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.keyed_table import KeyedTable
-from rowrelay.sources.registry import topic_versions
+from rowrelay.sources.registry import subject_versions, topic_versions
 from rowrelay.storage import Folder, no_rows, scratch_scope, stage
 from rowrelay.streaming.job import StreamJob
 
@@ -61,8 +61,9 @@ class Mirror(StreamJob):
 
         @inheritable_thread_target(self.spark)
         def merge(topic: str) -> None:
+            own_records, own_versions = records.where(F.col("topic") == topic), subject_versions(versions, topic)
             with scratch_scope(self.spark):
-                self._merge(tables[topic], records.where(F.col("topic") == topic), versions, batch_id)
+                self._merge(tables[topic], own_records, own_versions, batch_id)
 
         with ThreadPoolExecutor(_PARALLEL_TOPICS) as pool:
             list(pool.map(merge, tables))

@@ -19,7 +19,7 @@ from rowrelay.operators.decode import decode_avro, decode_with_writer
 from rowrelay.operators.envelopes import flatten_envelope
 from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.replicas import Replica
-from rowrelay.sources.registry import latest_schema_text
+from rowrelay.sources.registry import latest_schema_text, subject_versions
 from rowrelay.sources.topics import Offsets, TopicSource
 from rowrelay.streaming.job import StreamJob
 
@@ -106,7 +106,7 @@ def replicate_topic(
     spark, envelope = versions.sparkSession, replayed_part(replica.image, replica.key)
     records = source.stream(spark, topic, start).where("msg_value IS NOT NULL")
     if by_writer_schema:
-        decoded = decode_with_writer(records, versions, envelope)
+        decoded = decode_with_writer(records, subject_versions(versions, topic), envelope)
     else:
         decoded = decode_avro(records, latest_schema_text(versions, topic), envelope)
     replication = Replication(spark, checkpoint, replica, load_snapshots, source.repeats_records)

@@ -28,7 +28,7 @@ def put(table, batch_id, text):
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_deltas_snapshots_and_expiry_keep_the_rows_right(request, tmp_path, session):
     spark = request.getfixturevalue(session)
-    table = KeyedTable(str(tmp_path), logs.table(spark, "1:a, 1:a, 2:b, 9:z"), ["id"], repeated_keys=True, max_deltas=2)
+    table = KeyedTable(str(tmp_path), logs.table(spark, "1:a, 1:a, 2:b, 9:z"), ["id"], repeated_keys=True, min_deltas=2)
     steps = {
         "3:c": "1:a, 1:a, 2:b, 3:c",
         "1:": "2:b, 3:c",
@@ -48,6 +48,15 @@ def test_deltas_snapshots_and_expiry_keep_the_rows_right(request, tmp_path, sess
         table.read(as_of=2)
 
 
+def test_a_few_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    initial = spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS name", "string(NULL) AS kategory")
+    table = KeyedTable(str(tmp_path), initial, ["id"], min_deltas=1)
+    for batch_id, change in enumerate(["1:a", "2:b", "1:c, 0:"]):
+        put(table, batch_id, change)
+    assert table.folder.names() == ["0.snapshot", "1.delta", "2.delta"]
+    assert_same_rows(table.read().where("id < 3"), logs.rows("1:c, 2:b"))
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = KeyedTable(str(tmp_path), logs.table(spark, "1:a"), ["id"])
     put(table, 0, "2:b")
