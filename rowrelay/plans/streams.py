@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowrelay.model import ENVELOPE
+from rowrelay.functions.changes import log_place
+from rowrelay.model import ROW, change_of
 from rowrelay.operators.decode import decode_changes
 from rowrelay.plans.common import output_folder
 from rowrelay.sources.feed import LogFeed
 from rowrelay.sources.registry import latest_schemas
 from rowrelay.sources.tables import read_table, stream_table
 from rowrelay.sources.topics import StoredTopics
-from rowrelay.storage import stage
+from rowrelay.storage import Folder, stage
 from rowrelay.streaming.confirmations import Confirmations, write_events
 from rowrelay.streaming.job import await_all
 from rowrelay.streaming.landing import ChangeTable, DistinctChanges, TopicArchive
@@ -119,7 +120,8 @@ def stream_whole_transactions(
     the next piece. Those with lost changes are never applied; they stay in the output's table `held`.
     """
     output, initial = output_folder(spark, output, "whole-transactions"), read_table(spark, data_dir, "source_rows")
-    feed = LogFeed(read_table(spark, data_dir, "change_events"), f"{output}/feed", runs, ["unix_micros(msg_ts)"])
+    changes = read_table(spark, data_dir, "change_events").withColumn("source", F.struct(*log_place()))
+    feed = LogFeed(changes, f"{output}/feed", runs, ["unix_micros(msg_ts)"])
     for piece in range(runs):
         feed.release(piece)
         job = WholeTransactions(output, initial, quiet=timedelta(minutes=quiet_minutes) if piece < runs - 1 else None)
@@ -141,13 +143,13 @@ def stream_progress_metrics(
     topics = sizes.join(latest_schemas(read_table(spark, data_dir, "schema_versions")), "topic", "left").collect()
     batch_rows = batch_rows or math.ceil(max((topic["count"] for topic in topics), default=1) / 3)
     batch_files = min(batch_rows, spark.sparkContext.defaultParallelism)
-    writer = records.write.option("maxRecordsPerFile", batch_rows // batch_files)
-    writer.parquet(f"{output}/incoming", partitionBy="stream")
+    writer = records.write.option("maxRecordsPerFile", batch_rows // batch_files).partitionBy("stream")
+    Folder(spark, output).write_once("incoming", writer.parquet)
 
     def start(topic: Row) -> StreamingQuery:
         incoming = StoredTopics(f"{output}/incoming/stream={topic.stream}", batch_files)
-        changes = decode_changes(incoming.stream(spark), topic.schema_text, ENVELOPE)
-        return ChangeTable(spark, f"{output}/{topic.stream}").start(changes)
+        changes = decode_changes(incoming.stream(spark), topic.schema_text, change_of(ROW))
+        return ChangeTable(spark, f"{output}/{topic.stream}", changes.schema).start(changes)
 
     with record_progress(spark, output):
         await_all(map(start, topics))

@@ -44,10 +44,7 @@ class AppendTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Commit the rows, unless the batch is committed already. Returns the batch as it is stored."""
-        if not self.has(batch_id):
-            with self.folder.draft() as draft:
-                rows.to(self.schema).write.parquet(draft)
-                self.folder.publish(draft, f"batch_id={batch_id}")
+        self.folder.write_once(f"batch_id={batch_id}", rows.to(self.schema).write.parquet)
         return self.batch(batch_id)
 
     def append_new(self, batch_id: int, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:

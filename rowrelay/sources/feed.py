@@ -28,11 +28,11 @@ class LogFeed:
         self.spark, self.schema = records.sparkSession, records.schema
         root = Folder(self.spark, folder)
         self._waiting, self._released = Folder(self.spark, root / "waiting"), Folder(self.spark, root / "released")
-        if not root.holds("waiting"):
-            numbered = records.withColumn("piece", _piece_number(records, pieces, order))
-            with root.draft() as draft:
-                numbered.write.parquet(draft, partitionBy="piece")
-                root.publish(draft, "waiting")
+
+        def write_pieces(path: str) -> None:
+            records.withColumn("piece", _piece_number(records, pieces, order)).write.parquet(path, partitionBy="piece")
+
+        root.write_once("waiting", write_pieces)
 
     @property
     def path(self) -> str:

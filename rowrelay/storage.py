@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from rowrelay.sizes import is_small
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -75,6 +76,13 @@ class Folder:
         if removable:
             self._removable.add(name)
 
+    def write_once(self, name: str, write: Callable[[str], None]) -> None:
+        """Have `write` fill a draft and publish it as `name`, unless that entry exists already."""
+        if not self.holds(name):
+            with self.draft() as draft:
+                write(draft)
+                self.publish(draft, name)
+
     def remove(self, name: str) -> None:
         """Remove an entry that this very object published as `removable`."""
         if name not in self._removable:
@@ -94,7 +102,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if context.master.partition("[")[0] not in _SINGLE_MACHINE_MASTERS:
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rowrelay-"))
     return context.getCheckpointDir()

@@ -38,6 +38,7 @@ IN_ANY_ORDER = [
     "stream_upsert_latest",
     "stream_window_counts",
 ]
+SELF_FEEDING = ["fan_out_replication", "resume_from_checkpoint", "stream_progress_metrics", "stream_whole_transactions"]
 
 
 class Arrivals:
@@ -119,6 +120,20 @@ def test_a_restart_reads_only_new_input_and_leaves_no_scratch_behind(spark, dirt
     assert statuses == {status: summary[status] for status in STATUSES}
 
 
+@pytest.fixture(scope="module")
+def run_twice(spark, sample, tmp_path_factory, request):
+    def results(name):
+        output = str(tmp_path_factory.mktemp(name))
+        return [rows_of(JOBS[name](spark, sample.path, output)) for _ in range(2)]
+
+    return side_by_side(request, results)
+
+
+@pytest.mark.parametrize("name", SELF_FEEDING)
+def test_a_job_that_feeds_itself_finds_nothing_new_when_run_again(run_twice, name):
+    assert_same_rows(*run_twice[name].result())
+
+
 def test_a_new_checkpoint_cannot_silently_skip_batches_of_an_old_replica(spark, tmp_path):
     replica = RowReplica.in_folder(str(tmp_path / "table"), logs.table(spark, ""))
 
