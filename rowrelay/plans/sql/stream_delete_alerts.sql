@@ -1,6 +1,8 @@
 -- Sliding hours with at least three deletes that are most of their changes.
 WITH windows AS (
-    SELECT op, make_timestamp((epoch_us(msg_ts) // 900000000 - unnest(range(4))) * 900000000) AS window_start
+    SELECT op,
+           time_bucket(INTERVAL 15 MINUTE, timezone('UTC', msg_ts)) - to_minutes(unnest(range(0, 60, 15)))
+               AS window_start
     FROM (SELECT DISTINCT * FROM change_events)
     WHERE op IN ('c', 'u', 'd')
 )

@@ -8,6 +8,7 @@ import pytest
 from rowrelay.session import BLOCK_ROWS, HOT_ROWS, TASK_ROWS, build_session
 from tests.support import awkward
 from tests.support.data import DataFolder
+from tests.support.extremes import at_the_extremes
 
 # Tiny inputs spend their time compiling, so the tests leave whole-stage code generation off.
 SETTINGS = {
@@ -88,6 +89,12 @@ def dirty(tmp_path_factory):
     return DataFolder(awkward.write_folder(tmp_path_factory.mktemp("dirty"), awkward.Inventor(seed=2).tables()))
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory):
+    tables = at_the_extremes(awkward.Inventor(seed=12).tables())
+    return DataFolder(awkward.write_folder(tmp_path_factory.mktemp("extreme"), tables))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     tables = {"schema_versions": awkward.schema_versions()}

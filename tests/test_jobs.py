@@ -44,6 +44,11 @@ def on_dirty(spark, dirty, request):
         return results_on(dirty, spark, request)
 
 
+@pytest.fixture(scope="module")
+def on_extreme(spark, extreme, request):
+    return results_on(extreme, spark, request)
+
+
 @pytest.fixture(scope="module")
 def on_empty(spark, empty, request):
     return results_on(empty, spark, request)
@@ -59,6 +64,11 @@ def test_on_dirty_data_with_hot_keys(on_dirty, dirty, name):
     assert_right(name, dirty, on_dirty[name].result())
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_on_extreme_values(on_extreme, extreme, name):
+    assert_right(name, extreme, on_extreme[name].result())
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_on_empty_tables(on_empty, empty, name):
     assert_right(name, empty, on_empty[name].result())
