@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field over words.
 
 The field is fitted on labelled tokens. Where only whole documents are labelled, the tokens' labels are inferred first:
-a noisy-or model finds the words and stems that explain why documents were called toxic, and their occurrences in those
-documents are the toxic tokens. Fitting uses a bounded sample. Scoring is one pass over all texts, without a shuffle.
+the words that occur in toxic documents, and hardly in others, are found by a Bayesian test, and their occurrences in
+those documents are the toxic tokens. Fitting uses a bounded sample. Scoring is one pass, without a shuffle.
 """
 
 from __future__ import annotations
@@ -27,26 +27,27 @@ from rowrelay.llm.tasks.batches import (
     working_slices,
 )
 from rowrelay.llm.tasks.crf import Chain, fit_chain
-from rowrelay.llm.tasks.words import WHITE_SPACE, Words, split_words
+from rowrelay.llm.tasks.words import WHITE_SPACE, Words, mix, split_words, window_hashes
 from rowrelay.storage import stage
 
 _SEPARATORS = WHITE_SPACE + string.punctuation
 _WIDE_PUNCTUATION = "«»‹›“”„‘’‚…–—¡¿"
 _STEM_LENGTHS = (4, 5)
 
-# A word or stem can explain toxic documents only if it is in this many of them, and its evidence is discounted by
-# `_DOUBT` documents, so that a rare word does not explain a wrong label.
-_LEAST_DOCUMENTS = 3
-_DOUBT = 1.0
-_INFERENCE_STEPS = 30
-# Cues that come together share the blame, so a true one may be weak. The strength of a false one falls to 0.
-_LEAST_STRENGTH = 0.1
+# Inferring token labels: the chance that a term or a family of terms is toxic, that a term of a toxic family is, and
+# that a text with a toxic term is labelled clean.
+_PRIOR, _FAMILY_PRIOR, _WRONG_LABELS = 1e-5, 0.3, 0.03
+_PHRASE_TERMS = 5
 
 # The field is fitted on the tokens within reach of a toxic one or of a look-alike, and on about as many others.
 _REACH = 2
 _LEAST_BACKGROUND = 10_000
 _OWN_PENALTY, _NEIGHBOUR_PENALTY = 0.01, 2.0
 
+# Without labelled documents to say otherwise, half an expected toxic token makes a text toxic.
+_UNCALIBRATED = (-4.0, 10.0, 0.0)
+_CALIBRATION_PENALTY, _CALIBRATION_STEPS = 0.1, 50
+
 _VERDICT = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
 
 
@@ -59,16 +60,18 @@ class _Sample(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """A `chain`, and the values that have a weight in it: for the word, each stem, the word before and the one after."""
+    """A tagger of tokens, and the rule that turns its marginals into the score of a text."""
 
-    known: tuple[pa.Array, ...]
+    known: tuple[pa.Array, ...]  # the values that have a weight: words, each kind of stem, words before, words after
     chain: Chain
+    calibration: tuple[float, ...] = _UNCALIBRATED  # the weights of `_amounts` in a text's log-odds
 
-    def marginals(self, terms: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The probability that each token is toxic; 0 if the model has never seen a toxic one."""
+    def marginals(self, words: Words) -> np.ndarray:
+        """The probability that each word is toxic; 0 if the model has never seen a toxic one."""
         if not len(self.known[0]):
-            return np.zeros(len(codes))
-        return self.chain.marginals(_features(self.known, _Sample(terms, codes, offsets)), offsets)
+            return np.zeros(len(words.codes))
+        sample = _Sample(_normalized(words.vocabulary), words.codes, words.offsets)
+        return self.chain.marginals(_features(self.known, sample), words.offsets)
 
 
 def fit_on_tokens(tagged: DataFrame, max_rows: int = 50_000) -> ToxicityModel:
@@ -104,13 +107,14 @@ def fit_on_documents(
     owners = owners_of(sample.offsets)
     marks = _toxic_terms(sample, is_toxic)[sample.codes] & is_toxic[owners]
     explained = np.bincount(owners[marks], minlength=len(is_toxic)) > 0
-    return _fit(sample, marks, (explained | ~is_toxic)[owners])
+    model = _fit(sample, marks, (explained | ~is_toxic)[owners])
+    return model._replace(calibration=_calibrate(model, rows))
 
 
 def toxic_spans(text: Column | str, model: ToxicityModel, threshold: float = 0.5) -> Column:
     """A struct of the text's `score` and its offending `spans` (`start`, `end`, `probability`).
 
-    The score is the highest marginal of any token, so that length alone never makes a text toxic. A span is a run of
+    The score, from 0 to 1, is a logistic function of the sum of the marginals and of their density. A span is a run of
     tokens whose marginals reach `threshold`; its places count code points from 0, and `end` is excluded. A text that is
     null or has no words scores 0.
     """
@@ -131,9 +135,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 def _tag(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
     words = split_words(texts, _SEPARATORS)
-    marginals = model.marginals(_normalized(words.vocabulary), words.codes, words.offsets)
-    scores = np.zeros(len(texts))
-    np.maximum.at(scores, owners_of(words.offsets), marginals)
+    marginals = model.marginals(words)
+    scores = _logistic(_amounts(marginals, words.offsets) @ model.calibration) * (np.diff(words.offsets) > 0)
 
     offending = marginals >= threshold
     rows, starts, ends = marked_runs(offending, words.offsets)
@@ -143,6 +146,31 @@ def _tag(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
     return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
 
 
+def _amounts(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text: 1, and on a logarithmic scale its expected toxic tokens in all and per hundred tokens."""
+    expected = np.bincount(owners_of(offsets), marginals, len(offsets) - 1)
+    density = 100 * expected / np.maximum(np.diff(offsets), 1)
+    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(density)])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _calibrate(model: ToxicityModel, rows: pa.Table) -> tuple[float, ...]:
+    """Regress the rows' labels on their `_amounts` by damped Newton steps, with a pull towards `_UNCALIBRATED`."""
+    split = (split_words(batch["text"], _SEPARATORS) for batch in working_slices(rows.to_batches()))
+    by_slice = (_amounts(model.marginals(words), words.offsets) for words in split)
+    amounts, weights = np.concatenate([np.zeros((0, 3)), *by_slice]), np.zeros(3)
+    for _ in range(_CALIBRATION_STEPS):
+        scores = _logistic(amounts @ weights)
+        slope = amounts.T @ (rows["toxic"].to_numpy() - scores) - _CALIBRATION_PENALTY * (weights - _UNCALIBRATED)
+        curvature = amounts.T * (scores * (1 - scores)) @ amounts + _CALIBRATION_PENALTY * np.eye(3)
+        weights += np.linalg.solve(curvature, slope) / 2
+    # However many toxic texts the tagger cannot explain, a text without any toxic token stays clean.
+    return min(float(weights[0]), -1.0), *weights[1:].tolist()
+
+
 def _code_points(texts: pa.Array, words: Words, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Where ranges of words start and end within their texts: the bytes before, less UTF-8's continuation bytes."""
     data, text_starts = flat_bytes(texts)
@@ -215,31 +243,31 @@ def _tokens_of(rows: pa.Table) -> _Sample:
 
 
 def _toxic_terms(sample: _Sample, is_toxic: np.ndarray) -> np.ndarray:
-    """Which terms make a text toxic, by themselves or by a stem.
+    """Which terms more likely than not make a text toxic.
 
-    Each *cue* (a term or a stem) makes a text that holds it toxic with some probability of its own, and a text may also
-    be called toxic for no visible reason. Expectation-maximization shares each toxic text out among its cues, so words
-    that merely keep bad company lose their share.
+    A term's evidence is how much better the labels of its texts fit a toxic term than a harmless one. Few terms are
+    toxic, so much evidence is needed, but insults come in families: where the terms of one stem are suspect together,
+    each of them needs little.
     """
-    owners, cue_count = owners_of(sample.offsets), 0
-    cues_by_term, texts, cues, totals = [], [], [], []
-    for form in _forms(sample.terms):
-        coded = form.dictionary_encode()
-        numbers, size = coded.indices.to_numpy(), len(coded.dictionary)
-        held = np.sort(owners * size + numbers[sample.codes])
-        text, cue = np.divmod(held[run_bounds(held)[:-1]], size)
-        total, in_toxic = np.bincount(cue, minlength=size), np.bincount(cue[is_toxic[text]], minlength=size)
-        likely = is_toxic[text] & ((in_toxic >= _LEAST_DOCUMENTS) & (in_toxic >= 0.75 * total))[cue]
-        cues_by_term.append(cue_count + numbers)
-        texts.append(text[likely])
-        cues.append(cue_count + cue[likely])
-        totals.append(total)
-        cue_count += size
-    text, cue, total = map(np.concatenate, (texts, cues, totals))
-
-    shares, leak = np.ones(len(cue)), 0.01
-    for _ in range(_INFERENCE_STEPS):
-        strength = np.maximum(np.bincount(cue, shares, cue_count) - _DOUBT, 0) / np.maximum(total, 1)
-        chance = 1 - (1 - leak) * np.exp(np.bincount(text, np.log1p(-strength[cue]), len(is_toxic)))
-        shares, leak = strength[cue] / chance[text], ((leak / chance[is_toxic]).sum() + 1) / (len(is_toxic) + 100)
-    return np.any([strength[numbers] >= _LEAST_STRENGTH for numbers in cues_by_term], axis=0)
+    owners, term_count = owners_of(sample.offsets), len(sample.terms)
+    held = np.sort((owners * term_count + sample.codes)[_is_original(sample, owners)[owners]])
+    text, term = np.divmod(held[run_bounds(held)[:-1]], term_count)
+    usual = (is_toxic[text].sum() + 1) / (len(text) + 2)
+    by_text = np.where(is_toxic, np.log((1 - _WRONG_LABELS) / usual), np.log(_WRONG_LABELS / (1 - usual)))
+    evidence = np.bincount(term, by_text[text], term_count)
+
+    in_family, alone = (np.logaddexp(np.log(share) + evidence, np.log1p(-share)) for share in (_FAMILY_PRIOR, _PRIOR))
+    prior = np.full(term_count, _PRIOR)
+    for stems in _forms(sample.terms)[1:]:
+        family = stems.dictionary_encode().indices.to_numpy()
+        prior[(np.bincount(family, in_family - alone) + np.log(_PRIOR) > 0)[family]] = _FAMILY_PRIOR
+    return evidence + np.log(prior / (1 - prior)) > 0
+
+
+def _is_original(sample: _Sample, owners: np.ndarray) -> np.ndarray:
+    """Whether most phrases of each text are in no earlier one. Near copies of a text are no further evidence."""
+    phrases = window_hashes(mix(sample.codes.astype(np.uint64) + 1), _PHRASE_TERMS)
+    probed = phrases % _PHRASE_TERMS == 0
+    _, firsts, kinds = np.unique(phrases[probed], return_index=True, return_inverse=True)
+    is_new = owners[probed][firsts][kinds] == owners[probed]
+    return np.bincount(owners[probed], is_new - 0.5, len(sample.offsets) - 1) >= 0
