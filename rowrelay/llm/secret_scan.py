@@ -9,6 +9,7 @@ random key adds nearly its own length. Texts are scanned where they lie, without
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 from typing import Iterator
 
@@ -36,9 +37,11 @@ _CANDIDATE = r"[A-Za-z0-9+/_~-]{16,}={0,2}"
 _SENSITIVE_REACH = 48
 _SURROUNDINGS = 1024
 
-# A random string costs a byte per character up to about this length. Then entropy coding pays off, and a character
-# costs half a byte if it is a hexadecimal digit.
+# A random character costs a byte up to about this length, and at least half a byte beyond it, where entropy coding pays
+# off. Hexadecimal digits may be coded that well from the start.
 _UNCODED_LENGTH = 40
+# Makes even the shortest surroundings worth compressing, so that both measurements have the same overhead.
+_FILLER = " " * 64
 
 # Words and placeholders that names and harmless values near credentials are commonly made of.
 COMMON_IDENTIFIERS = tuple(
@@ -66,7 +69,7 @@ def frequent_identifiers(docs: DataFrame, count: int = 2048, least_documents: in
     return [name for name, _ in counted.orderBy(F.desc("count"), "name").limit(count).collect()]
 
 
-def secret_spans(text: Column | str, identifiers: Sequence[str] = (), least_novelty: float = 0.88) -> Column:
+def secret_spans(text: Column | str, identifiers: Sequence[str] = (), least_novelty: float = 0.8) -> Column:
     """The secrets in a text, as structs of `kind`, `start`, `end` and `novelty`, ordered by start and then by kind.
 
     Places count code points from 0, and `end` is excluded. `novelty` is the compressed bytes that the span adds to
@@ -86,7 +89,7 @@ def secret_spans(text: Column | str, identifiers: Sequence[str] = (), least_nove
     return scan(text)
 
 
-def scan_secrets(docs: DataFrame, identifiers: Sequence[str] = (), least_novelty: float = 0.88) -> DataFrame:
+def scan_secrets(docs: DataFrame, identifiers: Sequence[str] = (), least_novelty: float = 0.8) -> DataFrame:
     """`doc_id` and the `secret_spans` as `spans` for every row, also a repeated one or one without an id."""
     return texts_of(docs).select("doc_id", secret_spans("text", identifiers, least_novelty).alias("spans"))
 
@@ -142,9 +145,10 @@ class _Scanner:
         """Repeats of the match are taken out of the surroundings, as a key used twice is still a key."""
         text, (start, end) = match.string, match.span()
         around = text[max(0, start - _SURROUNDINGS) : start] + text[end : end + _SURROUNDINGS]
-        context = around.replace(match[0], "").encode()
+        context = (_FILLER + around.replace(match[0], "")).encode()
         added = len(self._compress(context + match[0].encode())) - len(self._compress(context))
-        return added / min(end - start, (end - start + _UNCODED_LENGTH) / 2)
+        uncoded = min(end - start, _UNCODED_LENGTH) if match[0].strip(string.hexdigits + "-") else 0
+        return 2 * added / (end - start + uncoded)
 
 
 def _matches(pattern: str, text: str) -> Iterator[re.Match]:

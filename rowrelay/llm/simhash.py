@@ -72,7 +72,7 @@ def count_neighbours(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     classes = named.dropna(subset="fingerprint").groupBy("fingerprint")
     distinct = stage(classes.agg(F.count("*").alias("rows"), F.min("doc_id").alias("first_id")))
     near_rows = F.aggregate("near.rows", F.lit(0).cast("long"), lambda total, rows: total + rows)
-    around = _near_lists(distinct, radius, blocks).select("fingerprint", near_rows, F.array_max("near.first_id"))
+    around = _near_lists(distinct, radius, blocks).select("fingerprint", near_rows, F.array_min("near.first_id"))
     totals = [(F.sum("rows") - 1).alias("n_near"), F.min("first_id").alias("first_near_id")]
     counted = named.join(summary_by(distinct.union(around), ["fingerprint"], *totals), "fingerprint", "left")
     alone = {"n_near": F.coalesce("n_near", F.lit(0)), "first_near_id": F.coalesce("first_near_id", "doc_id")}

@@ -18,7 +18,17 @@ AS_IF_CROWDED = AS_IF_HUGE | {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "a b\x1cc d", "é é É \U0001f600", "\0", "<|endoftext|> x"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n",
+    "one",
+    "ONE",
+    "a\N{NO-BREAK SPACE}b\x1cc d",
+    "é e\N{COMBINING ACUTE ACCENT} É \N{GRINNING FACE}",
+    "\0",
+    "<|endoftext|> x",
+]
 
 # Extra columns under names that the operators use for their own.
 CLASHING = ["group", "node", "key", "size", "spans", "score", "count", "row", "hash", "start", "ids", "kept", "a.b"]

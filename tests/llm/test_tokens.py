@@ -19,11 +19,12 @@ from tests.llm.support import ODD_TEXTS, Writer, documents
 from tests.support.data import assert_same_rows, rows_of
 
 END = 49407
+TRICKY = " \t\n\v\f\r\x1c\x85\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}'sΣİ"
 TEXTS = [*ODD_TEXTS, *(Writer(seed).prose(seed % 17) for seed in range(60)), Writer(0).prose(3000)]
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text(st.sampled_from(" \t\n\v\f\r\x1c\x85 ́'sΣİ") | st.characters(codec="utf-8"))))
+@given(st.lists(st.text(st.sampled_from(TRICKY) | st.characters(codec="utf-8"))))
 def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, encode, texts):
     ids, offsets = tokenizer.encode(pa.array(texts, pa.string()), END)
     assert [ids[first:last].tolist() for first, last in pairwise(offsets)] == [[*encode(text), END] for text in texts]
