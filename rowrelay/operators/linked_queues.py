@@ -2,7 +2,8 @@
 
 A document that moves takes its rank into the queue of its new key, so what a later change finds there depends on
 every earlier move of the group. Groups are independent, and each is stepped through in log order by one task, which
-sees keys and positions only. A group with more than `TASK_ROWS` steps is thinned, then served in waves of that size.
+sees keys and positions only. A group with more than `TASK_ROWS` steps is first shrunk, in parallel, to a size that
+depends on its moves alone (`queue_runs`). If it is still too large, it is served in waves of that size.
 
 A *hop* is one step of the group `leader`, at a position in the log. It takes the lowest document from the key
 `source`, or brings its own `doc` if it has no source. It leaves that at the key `target`, or drops it if it has none.
@@ -10,9 +11,9 @@ A *hop* is one step of the group `leader`, at a position in the log. It takes th
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,8 +21,9 @@ from rowrelay.functions.changes import position, start_of_log
 from rowrelay.functions.queues import serve_queues
 from rowrelay.model import POSITION
 from rowrelay.operators.numbering import number_within
+from rowrelay.operators.queue_runs import shrink_hops
 from rowrelay.operators.skew import lookup
-from rowrelay.session import BLOCK_ROWS, TASK_ROWS, size_setting
+from rowrelay.session import TASK_ROWS, size_setting
 from rowrelay.storage import stage, stage_counted
 
 _HOP = ("leader", *POSITION, "source", "target", "doc")
@@ -29,15 +31,28 @@ _LAST_HOP = ("doc", *POSITION, "target")
 
 
 def last_hops(hops: DataFrame, count: int) -> DataFrame:
-    """For each `doc`, the position and `target` of the last among `count` stored, distinct hops that touch it."""
-    hops, limit = hops.select(*_HOP), size_setting(hops.sparkSession, TASK_ROWS)
+    """For each `doc`, the position and `target` of the last among `count` stored, distinct hops that touch it.
+
+    A document that no hop takes may be left out, and one that is dropped may be given another delete of its key.
+    """
+    ordinary, oversized = _by_size(hops.select(*_HOP), count)
+    if oversized is None:
+        return _serve(ordinary)
+    shrunk, deleted = shrink_hops(stage(oversized))
+    now_ordinary, still_oversized = _by_size(*stage_counted(shrunk))
+    served = _serve(ordinary.unionByName(now_ordinary)).unionByName(deleted, allowMissingColumns=True)
+    return served if still_oversized is None else served.unionByName(_serve_in_waves(still_oversized))
+
+
+def _by_size(hops: DataFrame, count: int) -> tuple[DataFrame, DataFrame | None]:
+    """The groups that fit into a task, and the others, if there are any."""
+    limit = size_setting(hops.sparkSession, TASK_ROWS)
     if count <= limit:
-        return _serve(hops)
+        return hops, None
     large, large_count = stage_counted(hops.groupBy("leader").count().where(F.col("count") > limit).select("leader"))
     if not large_count:
-        return _serve(hops)
-    ordinary, oversized = (lookup(hops, large, ["leader"], how) for how in ("left_anti", "left_semi"))
-    return _serve(ordinary).unionByName(_serve_in_waves(oversized, limit))
+        return hops, None
+    return lookup(hops, large, ["leader"], "left_anti"), lookup(hops, large, ["leader"], "left_semi")
 
 
 def _serve(hops: DataFrame) -> DataFrame:
@@ -46,33 +61,33 @@ def _serve(hops: DataFrame) -> DataFrame:
     return ordered.mapInArrow(partial(serve_queues, to_arrow_schema(result)), result)
 
 
-def _serve_in_waves(hops: DataFrame, wave_size: int) -> DataFrame:
-    """Serve each group's next `wave_size` hops at a time. In between, the queues rest in the table of last hops."""
-    turns = number_within(stage(_thin(hops.where(_is_logged()))), "leader", POSITION, "turn")
-    turns = stage(turns.withColumn("wave", F.expr(f"turn div {wave_size}")), partition_by=["wave"])
-    resting = hops.where(~_is_logged()).select(*_LAST_HOP)
+def _serve_in_waves(hops: DataFrame) -> DataFrame:
+    """Serve each group's next `TASK_ROWS` hops at a time. In between, the queues rest in tables of last hops.
+
+    A wave writes only the documents that it touched, as a new layer. Layers of similar size are merged, so there are
+    few of them, and a document is rewritten a logarithmic number of times.
+    """
+    turns = number_within(stage(hops.where(_is_logged())), "leader", POSITION, "turn")
+    wave_number = F.expr(f"turn div {size_setting(hops.sparkSession, TASK_ROWS)}")
+    turns = stage(turns.withColumn("wave", wave_number), partition_by=["wave"])
+    layers = [stage_counted(hops.where(~_is_logged()).select(*_LAST_HOP))]
     for number in range(turns.agg(F.max("wave") + 1).first()[0] or 0):
         wave = turns.where(F.col("wave") == number)
-        loaded = wave.unionByName(_within_reach(resting, wave), allowMissingColumns=True)
-        served = stage(_serve(loaded).where(_is_logged()))
-        resting = stage(resting.join(served, "doc", "left_anti").unionByName(served))
-    return resting
-
+        loaded = wave.unionByName(_within_reach(_topmost(layers), wave), allowMissingColumns=True)
+        layers.append(stage_counted(_serve(loaded).where(_is_logged())))
+        while len(layers) > 1 and layers[-2][1] <= 2 * layers[-1][1]:
+            layers[-2:] = [stage_counted(_topmost(layers[-2:]))]
+    return _topmost(layers)
 
-def _is_logged() -> Column:
-    return position() != F.struct(*start_of_log())
 
+def _topmost(layers: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Each document's row from the last layer that has one."""
+    tables = (rows for rows, _ in layers)
+    return reduce(lambda below, above: below.join(above, "doc", "left_anti").unionByName(above), tables)
 
-def _thin(hops: DataFrame) -> DataFrame:
-    """Drop each update in place after which the next hop into its key, within a block of offsets, is another.
 
-    Its document is overwritten anyway: by that update, or else by the hop that took it away in between.
-    """
-    in_place = F.coalesce(F.col("source") == F.col("target"), F.lit(False))
-    block = F.expr(f"offset_no div {size_setting(hops.sparkSession, BLOCK_ROWS)}")
-    into_key = Window.partitionBy("target", "partition_no", block).orderBy("offset_no")
-    is_overwritten = in_place & F.lead(in_place, 1, False).over(into_key)
-    return hops.withColumn("is_overwritten", is_overwritten).where("NOT is_overwritten").select(*_HOP)
+def _is_logged() -> Column:
+    return position() != F.struct(*start_of_log())
 
 
 def _within_reach(resting: DataFrame, wave: DataFrame) -> DataFrame:
