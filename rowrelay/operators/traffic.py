@@ -20,8 +20,9 @@ from rowrelay.operators.envelopes import distinct_records, filter_operation
 _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
-# A frequent-items sketch of this size overcounts a key by less than 0.1 percent of all records.
-_TRACKED_KEYS = 4_096
+# A frequent-items sketch of n keys overcounts a key by less than this many n-ths of all records.
+_SKETCH_ERROR = 3
+_TRACKED_KEYS = range(4_096, 1_000_001)
 
 
 def capture_latency(changes: DataFrame) -> DataFrame:
@@ -68,13 +69,17 @@ def changed_key_estimates(records: DataFrame) -> DataFrame:
 def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     """The keys that hold at least `share` of a topic's keyed rows, from one pass with a frequent-items sketch.
 
-    The sketch never undercounts, so no such key is missed. Keys just below the share may be reported too.
+    The sketch never undercounts, so no such key is missed. Keys just below the share may be reported too, but none
+    below half of it. The sketch grows as the share shrinks, and a share too small for Spark's largest one is refused.
     """
-    candidates = min(_TRACKED_KEYS, int(2 / share))
+    least_share = 2 * _SKETCH_ERROR / _TRACKED_KEYS[-1]
+    if not least_share <= share <= 1:
+        raise ValueError(f"the share must be from {least_share} to 1; count the keys exactly for a smaller one")
+    candidates, tracked = int(2 / share), max(_TRACKED_KEYS[0], int(2 * _SKETCH_ERROR / share))
     sketched = (
         records.where("msg_key IS NOT NULL")
         .groupBy("topic")
-        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k(hex(msg_key), {candidates}, {_TRACKED_KEYS}) AS top"))
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k(hex(msg_key), {candidates}, {tracked}) AS top"))
     )
     estimates = sketched.selectExpr("topic", "total", "inline(top) AS (key_hex, est_records)")
     return estimates.where(F.col("est_records") / F.col("total") >= share).drop("total")

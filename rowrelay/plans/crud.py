@@ -30,31 +30,35 @@ def _save_highest_id(spark: SparkSession, output: str, highest: int) -> None:
     spark.range(highest, highest + 1, numPartitions=1).write.parquet(f"{output}/highest_id")
 
 
-def _serve(spark: SparkSession, data_dir: str, previous: str | None) -> crud.RequestLog:
-    return crud.RequestLog(*_table_and_requests(spark, data_dir), _load_highest_id(spark, previous))
+def _serve(spark: SparkSession, data_dir: str, output: str, previous: str | None) -> crud.RequestLog:
+    served = crud.RequestLog(*_table_and_requests(spark, data_dir), _load_highest_id(spark, previous))
+    _save_highest_id(spark, output, served.highest_id)
+    return served
 
 
 def replay_crud_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
 ) -> DataFrame:
     """Run the log's writes in order. Writes the resulting `table` and the `rejected` requests with the reason."""
-    served, output = _serve(spark, data_dir, previous), output_folder(spark, output, "requests")
+    output = output_folder(spark, output, "requests")
+    served = _serve(spark, data_dir, output, previous)
     served.rejected().write.parquet(f"{output}/rejected")
-    _save_highest_id(spark, output, served.highest_id)
     return write_table(served.final_table(), f"{output}/table")
 
 
 def answer_crud_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
 ) -> DataFrame:
-    """Answer every request, with reads seeing all earlier writes. Writes the answers with their JSON `response`."""
-    answers = _serve(spark, data_dir, previous).answers()
-    return write_table(answers, output_folder(spark, output, "responses")).drop("response")
+    """Answer every request, with reads seeing all earlier writes. Writes the `answers` with their JSON `response`."""
+    output = output_folder(spark, output, "responses")
+    return write_table(_serve(spark, data_dir, output, previous).answers(), f"{output}/answers").drop("response")
 
 
-def changes_from_requests(spark: SparkSession, data_dir: str, previous: str | None = None) -> DataFrame:
+def changes_from_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
+) -> DataFrame:
     """Derive the changes that the log's writes make, to stand in for the captured ones after a connector outage."""
-    return flatten_structs(_serve(spark, data_dir, previous).changes())
+    return flatten_structs(_serve(spark, data_dir, output_folder(spark, output, "changes"), previous).changes())
 
 
 def insert_with_identity(

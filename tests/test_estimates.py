@@ -50,6 +50,17 @@ def test_hot_keys_misses_none_and_invents_none(spark, data):
         assert 200 * counts[key] >= totals[key[0]] >= 200 * abs(estimate - counts[key])
 
 
+def test_a_tiny_share_is_served_by_a_larger_sketch_or_refused(spark, large_sample):
+    reported = monitoring.approx_hot_keys(spark, large_sample.path, share=0.0001).select("topic", "key_hex").collect()
+    due = large_sample.sql(
+        """SELECT topic, hex(msg_key) FROM topic_records WHERE msg_key IS NOT NULL GROUP BY 1, 2
+           QUALIFY 10000 * count(*) >= sum(count(*)) OVER (PARTITION BY topic)"""
+    )
+    assert len(due) > 4096 and {tuple(row.values()) for row in due} <= set(reported)
+    with pytest.raises(ValueError, match="count the keys exactly"):
+        monitoring.approx_hot_keys(spark, large_sample.path, share=1e-7)
+
+
 def test_latency_quantiles_have_nearly_the_right_rank(spark, data):
     delays = defaultdict(list)
     for change in data.table("change_events"):
