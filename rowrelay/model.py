@@ -92,3 +92,13 @@ SINK_CHECKPOINT = struct_of(
     started_at=INSTANT,
     committed_at=INSTANT,
 )
+
+TRANSACTION_MARKER = struct_of(
+    offset_no=LONG,
+    msg_ts=INSTANT,
+    status=TEXT,
+    transaction_id=TEXT,
+    ts_ms=LONG,
+    event_count=LONG,
+    data_collections=ArrayType(struct_of(data_collection=TEXT, event_count=LONG)),
+)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.model import POSITION
-from rowrelay.operators import conflicts, history, moves, prefilter, transactions
-from rowrelay.operators.envelopes import audit_entries
+from rowrelay.operators import conflicts, erasure, history, moves, prefilter, transactions
+from rowrelay.operators.envelopes import audit_entries, flatten_structs
 from rowrelay.plans.common import output_folder
 from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sources.tables import read_table
@@ -59,6 +59,13 @@ def undo_changes(spark: SparkSession, data_dir: str, day: str = "2024-03-25") ->
     return history.undo_actions(_changes(spark, data_dir), midnight_ms(date.fromisoformat(day)))
 
 
+def erase_deleted_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the log without the text of deleted rows, back through their key changes. Every position is kept."""
+    erased = erasure.erase_deleted_history(_changes(spark, data_dir))
+    written = write_table(erased, output_folder(spark, output, "erased-log"))
+    return flatten_structs(written.select(*POSITION, "op", "erased", "before", "after"))
+
+
 def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the changes that do not fit the table when they arrive, with the row that they meet."""
     return conflicts.replay_conflicts(read_table(spark, data_dir, "source_rows"), _changes(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import HOUR_MS, midnight_ms
 from rowrelay.model import RECORD
-from rowrelay.operators import delivery, topic_logs, traffic
+from rowrelay.operators import delivery, staleness, topic_logs, traffic
 from rowrelay.sources.tables import read_table
 
 
@@ -37,6 +37,11 @@ def sink_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.sink_lag(_records(spark, data_dir), _checkpoints(spark, data_dir))
 
 
+def stale_replica_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every read request whether a replica fed by the topic would have been out of date."""
+    return staleness.stale_reads(*(read_table(spark, data_dir, name) for name in ("api_requests", "change_events")))
+
+
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records and changes that each sink received in each of its batches."""
     versions = read_table(spark, data_dir, "schema_versions")

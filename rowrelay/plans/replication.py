@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from rowrelay.functions.bitmaps import pack, word_no
 from rowrelay.functions.clock import day_number
-from rowrelay.model import DELIVERY, DRAFT_ROW, ENVELOPE, ROW, replayed_part
+from rowrelay.model import DRAFT_ROW, ENVELOPE, ROW
 from rowrelay.operators.decode import decode_changes
 from rowrelay.operators.documents import INSERTED_AT
 from rowrelay.operators.envelopes import drop_empty_changes
 from rowrelay.operators.history import effects_by_batch
 from rowrelay.plans.common import CATALOG, STOCK, output_folder, retry, stored_topics
 from rowrelay.sinks.jdbc import Database, JdbcTable
-from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.keyed_table import KeyedTable, TableWithDefaults
 from rowrelay.sinks.mongo import Collection
 from rowrelay.sinks.replicas import DocumentReplica, RowReplica
-from rowrelay.sources.feed import LogFeed
-from rowrelay.sources.registry import latest_schema_text
-from rowrelay.sources.tables import read_table, table_path
-from rowrelay.sources.topics import KafkaTopics, StoredTopics
+from rowrelay.sources.registry import is_blocked, latest_schema_text
+from rowrelay.sources.tables import read_table, stream_table, table_path
+from rowrelay.sources.topics import KafkaTopics
 from rowrelay.storage import no_rows
 from rowrelay.streaming.deployment import Deployment, MongoTarget, ParquetTarget, Route, SqlTarget
 from rowrelay.streaming.job import await_all
@@ -30,6 +30,8 @@ from rowrelay.streaming.landing import ChangeTable
 from rowrelay.streaming.mirror import Mirror
 from rowrelay.streaming.replication import FanOut, Replication, replicate_topic
 
+log = logging.getLogger(__name__)
+
 
 def replicate_sql_keep_key(
     spark: SparkSession,
@@ -71,6 +73,35 @@ def replicate_sql_rekey(
     return _replicate(spark, data_dir, topic, replica, output)
 
 
+def replicate_sql_in_place(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: str = STOCK,
+    table: str = "stock",
+    database: Database | None = None,
+    child_table: str = "stock_tags",
+) -> DataFrame:
+    """Stream a topic into a table with columns and child rows of its own, which updates leave alone.
+
+    In `database`, the rows of `child_table` name their parent by `origin_doc_id`. Without one, the table is Parquet and
+    starts as `replica_docs`, with its tags as nested child rows and a default `view_count` of 0.
+    """
+    output = output_folder(spark, output, "in-place")
+    if database:
+        target = JdbcTable(spark, database, table)
+    else:
+        initial = read_table(spark, data_dir, "replica_docs").withColumnRenamed("doc_id", "origin_doc_id")
+        target = TableWithDefaults(f"{output}/tables/{table}", initial, "id", {"view_count": 0})
+    rows = _replicate(spark, data_dir, topic, RowReplica(target, ROW, rekey=True), output)
+    if database:
+        children = JdbcTable(spark, database, child_table, ["origin_doc_id"]).read()
+        rows = rows.join(children.groupBy("origin_doc_id").count(), "origin_doc_id", "left")
+    else:
+        rows = rows.withColumn("count", F.array_size("tags").cast("long"))
+    return rows.select("origin_doc_id", *ROW.names, "view_count", F.zeroifnull("count").alias("child_rows"))
+
+
 def replicate_documents(
     spark: SparkSession, data_dir: str, output: str | None = None, topic: str = CATALOG, collection: str = "catalog"
 ) -> DataFrame:
@@ -95,7 +126,7 @@ def fan_out_replication(
 ) -> DataFrame:
     """Replicate one topic to a table and a collection, each at its own position, and list both by `sink`.
 
-    The table stops after the first half of the log. The collection goes on to the end meanwhile. Then both run
+    The table stops halfway through the backlog. The collection goes on to the end meanwhile. Then both run
     together, and the table catches up from its own checkpoint.
     """
     output = output_folder(spark, output, "fan-out")
@@ -103,32 +134,26 @@ def fan_out_replication(
         "sql": RowReplica.in_folder(f"{output}/sql", read_table(spark, data_dir, "replica_rows")),
         "documents": DocumentReplica.in_folder(f"{output}/documents", read_table(spark, data_dir, "replica_docs"), ROW),
     }
-    feed = LogFeed(stored_topics(data_dir).scan(spark, topic), f"{output}/feed", pieces=2)
     versions = read_table(spark, data_dir, "schema_versions")
-    sinks = FanOut(StoredTopics(feed.path), versions, topic, replicas, f"{output}/state")
+    sinks = FanOut(stored_topics(data_dir), versions, topic, replicas, f"{output}/state")
 
-    feed.release(0)
-    await_all(sinks.start("sql"))
-    feed.release(1)
-    await_all(sinks.start("documents"))
+    await_all([*sinks.start("sql", least_commits=2, max_commits=1), *sinks.start("documents")])
     await_all(sinks.start())
     tables = (replica.table.read().select(F.lit(sink).alias("sink"), *ROW.names) for sink, replica in replicas.items())
     return reduce(DataFrame.union, tables)
 
 
 def resume_from_checkpoint(spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2) -> DataFrame:
-    """Replay a stored log onto `replica_rows` in several runs, each resuming from the last one's checkpoint.
+    """Stream a stored log onto `replica_rows` in several runs, each resuming from the last one's checkpoint.
 
-    A run receives the next piece of the log, commits it and stops. Nothing but `output` links it to the next. One
-    more run at the end finds no new input and leaves the table as it is.
+    The backlog is cut into `runs` ranges of log position. A run commits the next one and stops, and nothing but
+    `output` links it to the next. A last run without that limit takes whatever is left or has arrived since.
     """
     output = output_folder(spark, output, "resume")
     open_replica = partial(RowReplica.in_folder, f"{output}/table", read_table(spark, data_dir, "replica_rows"))
-    changes = drop_empty_changes(read_table(spark, data_dir, "change_events"))
-    feed = LogFeed(changes.to(StructType([*DELIVERY, *replayed_part(ROW)])), f"{output}/feed", runs)
-    for piece in range(runs + 1):
-        feed.release(piece)
-        Replication(spark, f"{output}/state", open_replica()).drain(feed.stream())
+    for max_commits in [1] * runs + [None]:
+        job = Replication(spark, f"{output}/state", open_replica(), least_commits=runs, max_commits=max_commits)
+        job.drain(drop_empty_changes(stream_table(spark, data_dir, "change_events")))
     return open_replica().table.read()
 
 
@@ -136,11 +161,13 @@ def atomic_batch_commit(spark: SparkSession, data_dir: str, output: str | None =
     """Commit each UTC day of changes as one version of a copy of `source_rows`, and list the versions.
 
     A failure leaves the last committed version readable. The next attempt, like a later run on the same `output`,
-    skips the committed days and goes on from the first one that is not.
+    skips the committed days and goes on from the first one that is not. Records that arrive late for a day up to the
+    last committed one are refused with an error, since every version from that day on would have to change.
     """
     changes, day = read_table(spark, data_dir, "change_events"), day_number("msg_ts")
     table = KeyedTable(output_folder(spark, output, "daily"), read_table(spark, data_dir, "source_rows"), ["id"])
-    days = [row[0] for row in changes.select(day).distinct().collect()]
+    words = changes.groupBy(day.alias("day"), "partition_no", word_no("offset_no")).agg(pack("offset_no").alias("bits"))
+    days = dict(words.groupBy("day").agg(F.sum(F.bit_count("bits"))).collect())
 
     def effects(rows: DataFrame, first_day: int) -> DataFrame:
         return effects_by_batch(rows, changes.where(day >= first_day), day)
@@ -175,12 +202,13 @@ def append_changes_to_table(
 ) -> DataFrame:
     """Stream a topic's decoded changes, of any operation, into an append-only table with one flat row each.
 
-    Given a `database`, each batch is appended to its `table` as well.
+    Given a `database`, each batch is appended to its `table` as well. Without a usable schema, nothing is consumed.
     """
     schema_text = latest_schema_text(read_table(spark, data_dir, "schema_versions"), topic)
     copy_to = JdbcTable(spark, database, table, keys=()) if database else None
     job = ChangeTable(spark, output_folder(spark, output, "change-table"), copy_to=copy_to)
-    job.drain(decode_changes(stored_topics(data_dir).stream(spark, topic), schema_text, ENVELOPE))
+    if not is_blocked(topic, schema_text):
+        job.drain(decode_changes(stored_topics(data_dir).stream(spark, topic), schema_text, ENVELOPE))
     return job.read().drop("msg_ts")
 
 
@@ -197,8 +225,18 @@ def replicate_live_systems(
     """Run three replications side by side until they have caught up, and count what each one received.
 
     The catalog goes to PostgreSQL and MongoDB, and the stock to SQL Server. For each system without connection
-    details, the data folder's Parquet table stands in. For other routes, use `Deployment` itself.
+    details, the data folder's Parquet table stands in, as a warning and the result's `target` say. For other routes,
+    use `Deployment` itself.
     """
+    systems = {
+        "kafka": kafka,
+        "registry_url": registry_url,
+        "postgres": postgres,
+        "sql_server": sql_server,
+        "mongodb": mongodb,
+    }
+    if missing := [name for name, details in systems.items() if not details]:
+        log.warning("Parquet tables stand in for what is not given: %s", ", ".join(missing))
     rows, documents = table_path(data_dir, "replica_rows"), table_path(data_dir, "replica_docs")
     keep_key = SqlTarget(postgres, "catalog") if postgres else ParquetTarget(rows)
     rekey = SqlTarget(sql_server, "stock", "dbo", rekey=True) if sql_server else ParquetTarget(rows, rekey=True)

@@ -6,29 +6,27 @@ Each runs until it has caught up. Run again on the same `output`, it reads only
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rowrelay.functions.changes import log_place
-from rowrelay.model import ROW, change_of
+from rowrelay.model import ENVELOPE, LOG_PLACE, ROW, replayed_part
 from rowrelay.operators.decode import decode_changes
-from rowrelay.plans.common import output_folder
-from rowrelay.sources.feed import LogFeed
-from rowrelay.sources.registry import latest_schemas
-from rowrelay.sources.tables import read_table, stream_table
+from rowrelay.plans.common import CATALOG, STOCK, output_folder, stored_topics
+from rowrelay.sources.registry import is_blocked, latest_schema_text
+from rowrelay.sources.tables import read_table, stream_table, table_path
 from rowrelay.sources.topics import StoredTopics
-from rowrelay.storage import Folder, stage
+from rowrelay.storage import Folder
 from rowrelay.streaming.confirmations import Confirmations, write_events
-from rowrelay.streaming.job import await_all
-from rowrelay.streaming.landing import ChangeTable, DistinctChanges, TopicArchive
+from rowrelay.streaming.joined_view import JoinedView
+from rowrelay.streaming.landing import DistinctChanges, TopicArchive
 from rowrelay.streaming.progress import read_progress, record_progress
 from rowrelay.streaming.sessions import EditSessions
+from rowrelay.streaming.topic_tables import TopicTables
 from rowrelay.streaming.totals import DeleteAlerts, GroupSizes, HourlyCounts
-from rowrelay.streaming.transactions import WholeTransactions
+from rowrelay.streaming.transactions import WholeTransactions, with_end_markers
 from rowrelay.streaming.upserts import LatestRows
 
 
@@ -112,48 +110,89 @@ def stream_request_confirmations(
 
 
 def stream_whole_transactions(
-    spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2, quiet_minutes: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_files: int | None = None,
+    source_table: str = "shop.dbo.products",
+    quiet_minutes: int | None = None,
 ) -> DataFrame:
-    """Replay the stored log onto a copy of `source_rows`, committing only whole source transactions.
+    """Stream changes onto a copy of `source_rows`, committing only whole source transactions.
 
-    The log arrives in `runs` pieces in the order in which it was sent. A transaction that a cut divides waits for
-    the next piece. Those with lost changes are never applied; they stay in the output's table `held`.
+    `transaction_markers` says how many changes of `source_table` each transaction has. One with lost changes is never
+    applied; it is counted in the log and stays in the output's table `held`. So does one whose marker is lost, unless
+    it has no gap and `quiet_minutes` have passed. In a data folder without markers, only gaps hold a transaction back.
     """
+    changes = stream_table(spark, data_dir, "change_events", batch_files)
+    if Folder(spark, table_path(data_dir, "transaction_markers")).holds():
+        markers = stream_table(spark, data_dir, "transaction_markers", batch_files)
+        changes = with_end_markers(changes, markers, source_table)
+    else:
+        quiet_minutes = quiet_minutes or 0
     output, initial = output_folder(spark, output, "whole-transactions"), read_table(spark, data_dir, "source_rows")
-    changes = read_table(spark, data_dir, "change_events").withColumn("source", F.struct(*log_place()))
-    feed = LogFeed(changes, f"{output}/feed", runs, ["unix_micros(msg_ts)"])
-    for piece in range(runs):
-        feed.release(piece)
-        job = WholeTransactions(output, initial, quiet=timedelta(minutes=quiet_minutes) if piece < runs - 1 else None)
-        job.drain(feed.stream())
+    job = WholeTransactions(output, initial, None if quiet_minutes is None else timedelta(minutes=quiet_minutes))
+    job.drain(changes)
     return job.read()
 
 
+def stream_joined_view(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    catalog_topic: str = CATALOG,
+    stock_topic: str = STOCK,
+    view: str = "catalog_with_stock",
+) -> DataFrame:
+    """Keep the catalog joined with the stock from both topics; a change on either side updates or retracts its row.
+
+    Both tables start as `source_rows`. While either topic has no usable schema, neither is consumed.
+    """
+    output, initial = output_folder(spark, output, "joined-view"), read_table(spark, data_dir, "source_rows")
+    job = JoinedView(f"{output}/state", f"{output}/views/{view}", initial, initial)
+    versions, records = read_table(spark, data_dir, "schema_versions"), stored_topics(data_dir).stream(spark)
+    schemas = {topic: latest_schema_text(versions, topic) for topic in (catalog_topic, stock_topic)}
+    envelope = replayed_part(ROW).add("source", StructType([ENVELOPE["source"].dataType[name] for name in LOG_PLACE]))
+
+    def changes(topic: str, is_left: bool) -> DataFrame:
+        decoded = decode_changes(records.where(F.col("topic") == topic), schemas[topic], envelope)
+        return decoded.withColumn("is_left", F.lit(is_left))
+
+    if not any(is_blocked(topic, schema_text) for topic, schema_text in schemas.items()):
+        job.drain(changes(catalog_topic, True).union(changes(stock_topic, False)))
+    stock = (F.col("right")[name].alias(f"stock_{name}") for name in ("name", "kategory"))
+    return job.read().select("left.*", F.col("right").isNotNull().alias("has_stock"), *stock)
+
+
+def land_all_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream each topic into a change table, and list how far each partition is; one without a schema is `blocked`."""
+    tables = TopicTables(spark, output_folder(spark, output, "topic-tables"), stored_topics(data_dir))
+    return tables.totals(tables.drain(read_table(spark, data_dir, "schema_versions")))
+
+
 def stream_progress_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = 1 << 30
 ) -> DataFrame:
     """Replicate each topic into a change table, and list every batch's rows, duration, throughput and backlog.
 
-    No batch exceeds `batch_rows`, by default a third of the largest topic. A file source can only limit files, so
-    the records are first filed by topic in files of a known size.
+    A batch reads files of at most `batch_bytes` together; a larger file is a batch of its own. The backlog is what is
+    left after the batch of the rows that the topic has now. A topic without a usable schema waits, and has no batch.
     """
     output = output_folder(spark, output, "progress")
-    records = read_table(spark, data_dir, "topic_records").withColumn("stream", F.md5("topic"))
-    sizes = stage(records.groupBy("topic").count().withColumn("stream", F.md5("topic")))
-    topics = sizes.join(latest_schemas(read_table(spark, data_dir, "schema_versions")), "topic", "left").collect()
-    batch_rows = batch_rows or math.ceil(max((topic["count"] for topic in topics), default=1) / 3)
-    batch_files = min(batch_rows, spark.sparkContext.defaultParallelism)
-    writer = records.write.option("maxRecordsPerFile", batch_rows // batch_files).partitionBy("stream")
-    Folder(spark, output).write_once("incoming", writer.parquet)
-
-    def start(topic: Row) -> StreamingQuery:
-        incoming = StoredTopics(f"{output}/incoming/stream={topic.stream}", batch_files)
-        changes = decode_changes(incoming.stream(spark), topic.schema_text, change_of(ROW))
-        return ChangeTable(spark, f"{output}/{topic.stream}", changes.schema).start(changes)
-
+    source = StoredTopics(table_path(data_dir, "topic_records"), max_bytes_per_batch=batch_bytes)
+    tables = TopicTables(spark, output, source)
     with record_progress(spark, output):
-        await_all(map(start, topics))
+        tables.drain(read_table(spark, data_dir, "schema_versions"))
+
+    sizes = tables.partitions.groupBy("stream", "topic").agg(F.sum("rows").alias("rows"))
+    batches = tables.consumed().groupBy("stream", "batch_id").agg(F.sum("input_rows").alias("input_rows"))
+    times = read_progress(spark, output).select("stream", "batch_id", "started_at", "duration_ms")
     consumed = F.sum("input_rows").over(Window.partitionBy("stream").orderBy("batch_id"))
-    backlog = (F.col("count") - consumed).alias("backlog_rows")
-    progress = read_progress(spark, output).join(sizes, "stream")
-    return progress.select("topic", "batch_id", "started_at", "input_rows", "duration_ms", "rows_per_second", backlog)
+    return batches.join(times, ["stream", "batch_id"], "left").join(sizes, "stream").select(
+        "topic",
+        "batch_id",
+        "started_at",
+        "input_rows",
+        "duration_ms",
+        F.expr("try_divide(input_rows * 1000, duration_ms) AS rows_per_second"),
+        F.greatest(F.col("rows") - consumed, F.lit(0)).alias("backlog_rows"),
+    )

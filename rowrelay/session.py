@@ -14,8 +14,12 @@ HOT_ROWS = "spark.rowrelay.hotRows"
 BLOCK_ROWS = "spark.rowrelay.blockRows"
 # The most narrow rows (graph edges, queue moves) that one Python task holds in memory at a time.
 TASK_ROWS = "spark.rowrelay.taskRows"
+# The size of the parts of a keyed table, of which a batch reads only those that its keys fall in.
+BUCKET_BYTES = "spark.rowrelay.bucketBytes"
+# A larger batch of changes reaches a replica in several commits of about this size.
+COMMIT_ROWS = "spark.rowrelay.commitRows"
 
-_SIZES = {HOT_ROWS: 131_072, BLOCK_ROWS: 16_384, TASK_ROWS: 500_000}
+_SIZES = {HOT_ROWS: 131_072, BLOCK_ROWS: 16_384, TASK_ROWS: 500_000, BUCKET_BYTES: 32 << 20, COMMIT_ROWS: 1 << 30}
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,7 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def size_setting(spark: SparkSession, name: str) -> int:
-    """The session's value for `HOT_ROWS`, `BLOCK_ROWS` or `TASK_ROWS`. None of them affects any result."""
+    """The session's value for one of the sizes above. None of them affects any result."""
     return int(spark.conf.get(name, str(_SIZES[name])))
 
 

@@ -3,17 +3,21 @@
 A batch is written to a hidden draft folder and published under its batch id by one rename. A failure before the
 rename leaves nothing that a reader can see, and a batch whose id is already published is skipped. A table has one
 writer at a time.
+
+To find stored rows near those of a new batch, the table keeps each batch's *extent*: the few ranges that it occupies
+in a column that mostly rises with time. Only the batches that overlap are opened, however long the history is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowrelay.model import INSTANT, LONG, struct_of
+from rowrelay.model import LONG, struct_of
+from rowrelay.sinks.extents import Extent
 from rowrelay.storage import Folder, no_rows, write_table
 
 
@@ -22,6 +26,8 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.folder, self.schema = spark, Folder(spark, path), schema.toNullable()
+        # By column and batch id. The folder is listed once, and an extent is None until it is first needed.
+        self._extents: dict[str, dict[int, Extent | None]] = {}
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is committed."""
@@ -29,7 +35,7 @@ class AppendTable:
 
     def last_batch(self) -> int | None:
         """The id of the last committed batch."""
-        return max((int(name.removeprefix("batch_id=")) for name in self.folder.names()), default=None)
+        return max(self._batch_ids(), default=None)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one committed batch."""
@@ -45,45 +51,71 @@ class AppendTable:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Commit the rows, unless the batch is committed already. Returns the batch as it is stored."""
         self.folder.write_once(f"batch_id={batch_id}", rows.to(self.schema).write.parquet)
+        for extents in self._extents.values():
+            extents.setdefault(batch_id, None)
         return self.batch(batch_id)
 
     def append_new(self, batch_id: int, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:
         """`append` the distinct `unseen` rows. They are computed once, and written once unless some were seen."""
-        if self.has(batch_id) or self.folder.is_empty():
-            return self.append(batch_id, rows.distinct())
+        distinct = rows.to(self.schema).distinct().sortWithinPartitions(clustered_by)
+        if self.has(batch_id) or not self._known_extents(clustered_by):
+            return self.append(batch_id, distinct)
         with self.folder.draft() as draft:
-            drafted = write_table(rows.to(self.schema).distinct(), draft)
-            seen = self._seen(drafted, identity, clustered_by)
+            drafted = write_table(distinct, draft)
+            extent = Extent.of(drafted, clustered_by)
+            seen = self._within(extent, clustered_by)
             if _match(drafted, seen, identity, "left_semi").isEmpty():
                 self.folder.publish(draft, f"batch_id={batch_id}")
-                return self.batch(batch_id)
-            return self.append(batch_id, _match(drafted, seen, identity, "left_anti"))
+            else:
+                self.append(batch_id, _match(drafted, seen, identity, "left_anti").sortWithinPartitions(clustered_by))
+        self._note_extent(batch_id, clustered_by, extent)
+        return self.batch(batch_id)
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:
         """The `rows` whose `identity` the table does not hold yet. Copies among them may be dropped.
 
         The table is its own memory of what it has seen, so a repeat is caught however late it comes and no state
-        store grows. `clustered_by` is a column in which repeats agree and which mostly rises with time. Its
-        range in `rows` is pushed down to Parquet, so the older part of the table is skipped.
+        store grows. `clustered_by` is a column in which repeats agree and which mostly rises with time.
         """
-        if self.folder.is_empty():
+        if not self._known_extents(clustered_by):
             return rows
-        return _match(rows.distinct(), self._seen(rows, identity, clustered_by), identity, "left_anti")
+        return _match(rows.distinct(), self._within(Extent.of(rows, clustered_by), clustered_by), identity, "left_anti")
 
-    def _seen(self, rows: DataFrame, identity: Sequence[str], clustered_by: str) -> DataFrame:
-        column = F.col(clustered_by)
-        in_range = self.read().where(column.between(*_bounds(rows, clustered_by)) | column.isNull())
-        return in_range.select(F.struct(*identity).alias("_seen"))
+    def around(self, batch_id: int, column: str, margin: int) -> DataFrame:
+        """At least all rows that lie within `margin` of a committed batch's rows in a numeric `column`."""
+        return self._within(self._extent(batch_id, column).widened(margin), column)
 
+    def _batch_ids(self) -> list[int]:
+        return [int(name.removeprefix("batch_id=")) for name in self.folder.names()]
 
-def _match(rows: DataFrame, seen: DataFrame, identity: Sequence[str], how: str) -> DataFrame:
-    """Joining on a struct makes null equal null."""
-    return rows.join(seen, F.struct(*identity) == F.col("_seen"), how)
+    def _within(self, extent: Extent, column: str) -> DataFrame:
+        near = (number for number in self._known_extents(column) if self._extent(number, column).overlaps(extent))
+        paths = [self.folder / f"batch_id={number}" for number in near]
+        stored = self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        return stored.where(extent.covers(self.schema[column]))
+
+    def _known_extents(self, column: str) -> dict[int, Extent | None]:
+        if column not in self._extents:
+            self._extents[column] = dict.fromkeys(self._batch_ids())
+        return self._extents[column]
+
+    def _extent(self, batch_id: int, column: str) -> Extent:
+        if self._known_extents(column)[batch_id] is None:
+            if self.folder.holds(name := _extent_file(batch_id, column)):
+                self._extents[column][batch_id] = Extent(*self.folder.load_json(name))
+            else:
+                self._note_extent(batch_id, column, Extent.of(self.batch(batch_id), column))
+        return self._extents[column][batch_id]
 
+    def _note_extent(self, batch_id: int, column: str, extent: Extent) -> None:
+        self.folder.save_json(_extent_file(batch_id, column), extent)
+        self._extents[column][batch_id] = extent
 
-def _bounds(rows: DataFrame, name: str) -> list[Column]:
-    """A column's least and greatest value as literals. Timestamps travel as numbers, which have no time zone."""
-    is_instant = rows.schema[name].dataType == INSTANT
-    value = F.unix_micros(name) if is_instant else F.col(name)
-    ends = map(F.lit, rows.agg(F.min(value), F.max(value)).first())
-    return [F.timestamp_micros(end) if is_instant else end for end in ends]
+
+def _extent_file(batch_id: int, column: str) -> str:
+    return f"batch_id={batch_id}/_extent.{column}.json"
+
+
+def _match(rows: DataFrame, seen: DataFrame, identity: Sequence[str], how: str) -> DataFrame:
+    """Joining on a struct makes null equal null."""
+    return rows.join(seen.select(F.struct(*identity).alias("_seen")), F.struct(*identity) == F.col("_seen"), how)

@@ -1,7 +1,11 @@
 """SQL tables as replicas, over JDBC. The SQL is standard, so PostgreSQL and SQL Server share this code.
 
-Executors load a batch into staging tables in parallel. One transaction then moves it into the target and records
+Executors load a batch into staging tables in parallel. One transaction then applies it to the target and records
 the batch id, so a batch takes effect wholly or not at all, and only once. Values only ever travel as data.
+
+Surviving rows are updated in place and new rows get only the image's columns, so child rows, defaults and generated
+columns behave as they would under single statements. All moves of a batch are one `UPDATE`; where keys are swapped
+under a unique constraint, PostgreSQL needs that constraint to be `DEFERRABLE`.
 """
 
 from __future__ import annotations
@@ -15,13 +19,18 @@ from functools import cached_property
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from rowrelay.functions.changes import CREATE, DELETE, UPDATE
+from rowrelay.operators.actions import ACTION, ORIGIN
 from rowrelay.sinks.keyed_table import Rewrite
 from rowrelay.storage import stage
 
 COMMITS_TABLE = "rowrelay_commits"
 
+# The statement that takes a staged action. It is a number, since not every database can compare its default text type.
+_DELETE, _UPDATE, _MOVE, _INSERT = range(4)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -38,7 +47,7 @@ def quote_name(*parts: str | None) -> str:
 
 
 class JdbcTable:
-    """An existing SQL table, with the same `update` and `append` as the Parquet tables."""
+    """An existing SQL table, with the same `edit` and `append` as the Parquet tables."""
 
     def __init__(
         self,
@@ -54,11 +63,16 @@ class JdbcTable:
     @cached_property
     def schema(self) -> StructType:
         """The table's columns."""
-        return self.read().schema
+        return self._query(self.name).schema
 
     def read(self) -> DataFrame:
-        """The whole table over one connection, for checks and small tables."""
-        return self.spark.read.jdbc(self.database.url, self.name, properties=dict(self.database.properties))
+        """The whole table. If its first key is an integer, ranges of that are read over parallel connections."""
+        if not self.keys or not isinstance(self.schema[self.keys[0]].dataType, IntegralType):
+            return self._query(self.name)
+        key = quote_name(self.keys[0])
+        low, high = self._query(f'(SELECT MIN({key}) AS "low", MAX({key}) AS "high" FROM {self.name}) bounds').first()
+        bounds = {"lowerBound": low or 0, "upperBound": high or 0, "numPartitions": self.database.connections}
+        return self._query(self.name, column=key, **bounds)
 
     def last_batch(self) -> int | None:
         """The id of the last committed batch."""
@@ -74,24 +88,50 @@ class JdbcTable:
             with self._staged(rows) as staged:
                 self._commit(batch_id, [self._insert(rows.columns, staged)])
 
-    def update(self, batch_id: int, keys: DataFrame, rewrite: Rewrite) -> None:
-        """Commit a batch that replaces the rows of `keys` by `rewrite` of them. No other row leaves the database."""
+    def edit(self, batch_id: int, keys: DataFrame, plan: Rewrite) -> None:
+        """Commit the `row_actions` that `plan` makes of those `keys` that the table holds. Only keys are read."""
         if self._has(batch_id):
             return
+        (key,), actions = self.keys, plan(self._held(keys))
+        statement = (
+            F.when(F.col(ACTION) == DELETE, _DELETE)
+            .when(F.col(ACTION) == CREATE, _INSERT)
+            .when((F.col(ACTION) == UPDATE) & (F.col(key) == F.col(ORIGIN)), _UPDATE)
+            .otherwise(_MOVE)
+        )
+        with self._staged(actions.withColumn(ACTION, statement), indexed=ORIGIN) as staged:
+            self._commit(batch_id, self._statements(actions.drop(ACTION, ORIGIN).columns, staged))
+
+    def _query(self, source: str, **partitioning: object) -> DataFrame:
+        properties = {"fetchsize": "10000", **self.database.properties}
+        return self.spark.read.jdbc(self.database.url, source, properties=properties, **partitioning)
+
+    def _held(self, keys: DataFrame) -> DataFrame:
         slot = F.pmod(F.hash(*self.keys), F.lit(self.database.connections)).alias("rowrelay_slot")
-        with self._staged(keys.select(*self.keys).distinct().select("*", slot)) as staged_keys:
-            same_key = " AND ".join(f"k.{quote_name(key)} = {self.name}.{quote_name(key)}" for key in self.keys)
-            query = f'SELECT {self.name}.*, k."rowrelay_slot" FROM {self.name} JOIN {staged_keys} k ON {same_key}'
-            touched = self.spark.read.jdbc(
-                self.database.url,
-                f"({query}) touched",
-                predicates=[f'"rowrelay_slot" = {number}' for number in range(self.database.connections)],
-                properties={"fetchsize": "10000", **self.database.properties},
-            )
-            rows = rewrite(stage(touched.drop("rowrelay_slot"))).select(*self.schema.names)
-            with self._staged(rows) as staged_rows:
-                delete = f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staged_keys} k WHERE {same_key})"
-                self._commit(batch_id, [delete, self._insert(rows.columns, staged_rows)])
+        with self._staged(keys.select(*self.keys).distinct().select("*", slot)) as staged:
+            same_key = " AND ".join(f"k.{quote_name(key)} = t.{quote_name(key)}" for key in self.keys)
+            query = f"(SELECT k.* FROM {staged} k WHERE EXISTS (SELECT 1 FROM {self.name} t WHERE {same_key})) held"
+            slots = [f'"rowrelay_slot" = {number}' for number in range(self.database.connections)]
+            return stage(self._query(query, predicates=slots).select(*self.keys))
+
+    def _statements(self, columns: Sequence[str], staged: str) -> list[str]:
+        """Rows are found by the keys that they had before the batch, so moves and inserts come last."""
+        key, action, origin = f"{self.name}.{quote_name(self.keys[0])}", quote_name(ACTION), quote_name(ORIGIN)
+
+        def where(statement: int) -> str:
+            return f"WHERE {key} IN (SELECT s.{origin} FROM {staged} s WHERE s.{action} = {statement})"
+
+        def update(names: Sequence[str], statement: int) -> list[str]:
+            own_action = f"FROM {staged} s WHERE s.{origin} = {key}"
+            values = (f"{name} = (SELECT s.{name} {own_action})" for name in map(quote_name, names))
+            return [f"UPDATE {self.name} SET {', '.join(values)} {where(statement)}"] if names else []
+
+        return [
+            f"DELETE FROM {self.name} {where(_DELETE)}",
+            *update([name for name in columns if name not in self.keys], _UPDATE),
+            *update(columns, _MOVE),
+            f"{self._insert(columns, staged)} WHERE {action} = {_INSERT}",
+        ]
 
     def _has(self, batch_id: int) -> bool:
         last = self.last_batch()
@@ -102,7 +142,7 @@ class JdbcTable:
         return f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staged}"
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, indexed: str | None = None) -> Iterator[str]:
         """Load rows into a new table of a unique name, which is dropped after the block.
 
         A task that is retried after its own commit loads its rows twice. The count catches that.
@@ -117,6 +157,9 @@ class JdbcTable:
             spread.write.jdbc(self.database.url, name, "append", properties)
             with self._connection() as connection:
                 loaded = _only_value(connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}"))
+                if indexed:
+                    index = f"rowrelay_index_{uuid.uuid4().hex} ON {name} ({quote_name(indexed)})"
+                    connection.createStatement().executeUpdate(f"CREATE INDEX {index}")
             if loaded != counter.get["rows"]:
                 raise RuntimeError(f"staged {loaded} rows in place of {counter.get['rows']}; run the batch again")
             yield name

@@ -3,23 +3,27 @@
 Plain Parquet has no `MERGE`. So a batch writes a *delta* with the new rows of the keys that it touches, and now and
 then a whole *snapshot*. Either is written to a hidden draft folder and published under the batch id by one rename.
 A table has one writer at a time.
+
+A large snapshot is split into folders by a hash of the key, and a batch opens only those that its keys fall in.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rowrelay.model import FLAG, LONG, struct_of
+from rowrelay.operators.actions import apply_actions
 from rowrelay.operators.prefilter import rows_that_may_match
 from rowrelay.operators.skew import lookup
-from rowrelay.sizes import fits_broadcast
+from rowrelay.session import BUCKET_BYTES, size_setting
+from rowrelay.sizes import fits_broadcast, source_bytes
 from rowrelay.storage import Folder, no_rows, stage, stage_if_large, write_table
 
 Rewrite = Callable[[DataFrame], DataFrame]
@@ -28,6 +32,9 @@ _SNAPSHOT, _DELTA = "snapshot", "delta"
 _EFFECTS = ("added", "removed", "changed")
 # A snapshot is due when the deltas reach this share of the last one's size, or this number whatever their size.
 _DELTA_SHARE, _MOST_DELTAS = 0.1, 1_000
+# One is also due when the last one's buckets are this many times their size, unless there are this many.
+_OVERFULL, _MOST_BUCKETS = 4, 65_536
+_LAYOUT_FILE = "_layout.json"
 
 
 class _Version(NamedTuple):
@@ -38,12 +45,22 @@ class _Version(NamedTuple):
         return f"{self.batch_id}.{self.kind}"
 
 
+class _Layout(NamedTuple):
+    """How a snapshot and the deltas on top of it are stored."""
+
+    buckets: int
+    columns: StructType
+
+
 class KeyedTable:
     """The table in `path`. Until its first batch it reads as `initial`, which also gives the schema.
 
     A batch's write is as large as the batch and not as the table. A new snapshot waits for at least `min_deltas`
     deltas that add up to a tenth of the last one, so a large table is rarely rewritten. Null is a key like any other.
     Set `repeated_keys` if a key may have very many rows.
+
+    The schema may differ from run to run. Stored values are converted to a column's new type, or to null if they do
+    not fit it, and the next batch writes a snapshot in that type.
     """
 
     def __init__(
@@ -55,6 +72,7 @@ class KeyedTable:
         # Every row of a delta supersedes the older rows of its key. A marker does only that, and is no row itself.
         self._stored_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _is_marker=FLAG)]).toNullable()
         self._published: list[_Version] = []
+        self._snapshot_sizes: dict[str, int] = {}
 
     def last_batch(self) -> int | None:
         """The id of the last committed batch."""
@@ -67,6 +85,11 @@ class KeyedTable:
             raise ValueError(f"{self.folder.path} holds no version as old as batch {as_of}")
         return self._current_rows(chain) if chain else self.initial
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some distinct `keys`."""
+        chain = self._chain()
+        return self._current_rows(chain, keys) if chain else self._having(self.initial, keys)
+
     def update(self, batch_id: int, keys: DataFrame, rewrite: Rewrite) -> None:
         """Commit a batch that replaces the rows of `keys` by `rewrite` of them, unless it is committed already.
 
@@ -76,27 +99,35 @@ class KeyedTable:
         if chain and chain[-1].batch_id >= batch_id:
             return
         if not chain or self._is_snapshot_due(chain):
-            self._commit(_Version(batch_id, _SNAPSHOT), _as_rows(rewrite(self.read())))
+            self._commit(_Version(batch_id, _SNAPSHOT), _as_rows(rewrite(self.read())), chain)
         else:
             keys = stage_if_large(keys.select(*self.keys).distinct())
             touched, markers = stage(self._current_rows(chain, keys)), keys.withColumn("_is_marker", F.lit(True))
             delta = _as_rows(rewrite(touched)).unionByName(markers, allowMissingColumns=True)
-            self._commit(_Version(batch_id, _DELTA), delta)
+            self._commit(_Version(batch_id, _DELTA), delta, chain)
         self._expire()
 
-    def catch_up(self, batch_ids: Iterable[int], effects: Callable[[DataFrame, int], DataFrame]) -> None:
+    def catch_up(self, batches: Mapping[int, int], effects: Callable[[DataFrame, int], DataFrame]) -> None:
         """Commit a backlog of batches one after another, after writing all their deltas in a single job.
 
-        Batches that are committed already are skipped, so after a failure simply call this again. `effects` is
-        given the table and the first outstanding batch id. For that batch and the later ones, it returns one row
-        per key that differs: `batch_id`, `effect` (`added`, `removed` or `changed`) and the table's columns.
+        `batches` has the number of records for each batch id. Those that are committed already are skipped, so after
+        a failure simply call this again. Versions are never rewritten, so a batch that has grown since its commit, or
+        that turns up after a later one was committed, is refused.
+
+        `effects` is given the table and the first outstanding batch id. For that batch and the later ones, it returns
+        one row per key that differs: `batch_id`, `effect` (`added`, `removed` or `changed`) and the table's columns.
         """
         last = self.last_batch()
-        pending = sorted(batch_id for batch_id in batch_ids if last is None or batch_id > last)
+        if last is not None:
+            taken = dict(self.history().select("batch_id", "records").fillna(0).collect())
+            grown = (number for number, records in batches.items() if records > taken.get(number, 0))
+            if late := sorted(number for number in grown if number <= last):
+                raise ValueError(f"batches {late} have records that {self.folder.path} was built without; rebuild it")
+        pending = sorted(batch_id for batch_id in batches if last is None or batch_id > last)
         if not pending:
             return
         if last is None:
-            self._commit(_Version(pending[0] - 1, _SNAPSHOT), _as_rows(self.initial))
+            self._commit(_Version(pending[0] - 1, _SNAPSHOT), _as_rows(self.initial), [])
         table = self.read()
         deltas = effects(table, pending[0]).hint("rebalance", "batch_id")
         deltas = deltas.selectExpr("*", "batch_id AS _batch_id", "effect = 'removed' AS _is_marker")
@@ -105,13 +136,14 @@ class KeyedTable:
             counts, row_count = Counter({(batch_id, effect): size for batch_id, effect, size in sizes}), table.count()
             for batch_id in pending:
                 row_count += counts[batch_id, "added"] - counts[batch_id, "removed"]
-                summary = {"batch_id": batch_id, "row_count": row_count} | {e: counts[batch_id, e] for e in _EFFECTS}
+                summary = {"batch_id": batch_id, "records": batches[batch_id], "row_count": row_count}
+                summary |= {effect: counts[batch_id, effect] for effect in _EFFECTS}
                 self.folder.write_text(f"{draft}/batch_id={batch_id}/summary.json", json.dumps(summary))
                 self.folder.publish(f"{draft}/batch_id={batch_id}", str(_Version(batch_id, _DELTA)))
 
     def history(self) -> DataFrame:
         """The table's `row_count` after each batch that `catch_up` committed, and the batch's effects."""
-        schema = struct_of(batch_id=LONG, row_count=LONG, **dict.fromkeys(_EFFECTS, LONG))
+        schema = struct_of(batch_id=LONG, records=LONG, row_count=LONG, **dict.fromkeys(_EFFECTS, LONG))
         if self.folder.is_empty():
             return no_rows(self.spark, schema)
         return self.spark.read.json(self.folder.path, schema, pathGlobFilter="summary.json", recursiveFileLookup=True)
@@ -126,29 +158,72 @@ class KeyedTable:
         start = max((number for number, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0)
         return versions[start:]
 
+    def _layout(self, chain: Sequence[_Version]) -> _Layout:
+        """The layout that the chain's last version to describe one has left."""
+        for name in (f"{version}/{_LAYOUT_FILE}" for version in reversed(chain)):
+            if self.folder.holds(name):
+                buckets, columns = self.folder.load_json(name)
+                return _Layout(buckets, StructType.fromJson(columns))
+        return _Layout(1, self._stored_schema)
+
+    def _retyped(self, layout: _Layout) -> dict[str, StructField]:
+        """The stored form of each column that has another type by now."""
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        stored = (field for field in layout.columns if field.name in types)
+        return {field.name: field for field in stored if field.dataType.simpleString() != types[field.name]}
+
+    def _buckets_for(self, size: int) -> int:
+        return min(_MOST_BUCKETS, size // size_setting(self.spark, BUCKET_BYTES) + 1)
+
     def _is_snapshot_due(self, chain: Sequence[_Version]) -> bool:
-        snapshot, *deltas = map(str, chain)
+        (snapshot, *deltas), layout = map(str, chain), self._layout(chain)
+        if self._retyped(layout):
+            return True
+        if snapshot not in self._snapshot_sizes:
+            self._snapshot_sizes = {snapshot: self.folder.size_of(snapshot)}
+        size = self._snapshot_sizes[snapshot]
+        if self._buckets_for(size) > _OVERFULL * layout.buckets:
+            return True
         if len(deltas) < self.min_deltas:
             return False
-        outgrown = sum(map(self.folder.size_of, deltas)) >= _DELTA_SHARE * self.folder.size_of(snapshot)
-        return outgrown or len(deltas) >= _MOST_DELTAS
+        return len(deltas) >= _MOST_DELTAS or sum(map(self.folder.size_of, deltas)) >= _DELTA_SHARE * size
 
     def _current_rows(self, chain: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
         """The rows, of all keys or just of `keys`, that no later version in the chain supersedes."""
-        rows = self._scan(chain, keys).where("NOT _is_marker")
-        if len(chain) > 1:
-            newest = self._scan(chain[1:], keys).groupBy(self._key()).agg(F.max("_batch_id").alias("_newest"))
+        layout, deltas = self._layout(chain), list(map(str, chain[1:]))
+        rows = self._scan(self._parts(chain[0], layout, keys) + deltas, layout, keys).where("NOT _is_marker")
+        if deltas:
+            newest = self._scan(deltas, layout, keys).groupBy(self._key()).agg(F.max("_batch_id").alias("_newest"))
             rows = self._join(rows, newest, "left").where("_newest IS NULL OR _newest = _batch_id")
         return rows.select(*self.schema.names)
 
-    def _scan(self, versions: Sequence[_Version], keys: DataFrame | None) -> DataFrame:
-        paths = (self.folder / str(version) for version in versions)
-        stored = self.spark.read.schema(self._stored_schema).parquet(*paths, pathGlobFilter="*.parquet")
-        if keys is None:
-            return stored
-        if not fits_broadcast(keys):
-            stored = rows_that_may_match(stored, keys)
-        return self._join(stored, keys.select(self._key()), "left_semi")
+    def _parts(self, snapshot: _Version, layout: _Layout, keys: DataFrame | None) -> list[str]:
+        """The folders of a snapshot that can hold any of `keys`."""
+        if keys is None or layout.buckets == 1 or self._retyped(layout):
+            return [str(snapshot)]
+        buckets = keys.select(self._bucket(layout.buckets)).distinct().collect()
+        if 2 * len(buckets) > layout.buckets:
+            return [str(snapshot)]
+        return list(filter(self.folder.holds, (f"{snapshot}/_bucket={bucket}" for (bucket,) in buckets)))
+
+    def _scan(self, names: Sequence[str], layout: _Layout, keys: DataFrame | None) -> DataFrame:
+        if not names:
+            return no_rows(self.spark, self._stored_schema)
+        retyped = self._retyped(layout)
+        reader = self.spark.read.schema(StructType([retyped.get(field.name, field) for field in self._stored_schema]))
+        stored = reader.parquet(
+            *(self.folder / name for name in names), pathGlobFilter="*.parquet", recursiveFileLookup=True
+        )
+        if retyped:
+            stored = stored.withColumns({name: F.col(name).try_cast(self.schema[name].dataType) for name in retyped})
+        return stored if keys is None else self._having(stored, keys)
+
+    def _having(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        candidates = rows if fits_broadcast(keys) else rows_that_may_match(rows, keys)
+        return self._join(candidates, keys.select(self._key()), "left_semi")
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).try_cast(self.schema[key].dataType) for key in self.keys)), count)
 
     def _key(self) -> Column:
         return F.struct(*self.keys).alias("_key")
@@ -157,9 +232,22 @@ class KeyedTable:
         join = lookup if self.repeated_keys else DataFrame.join
         return join(rows.select("*", self._key()), by_key, ["_key"], how).drop("_key")
 
-    def _commit(self, version: _Version, rows: DataFrame) -> None:
+    def _commit(self, version: _Version, rows: DataFrame, chain: Sequence[_Version]) -> None:
+        """Write the version that follows `chain`, along with the layout from then on."""
+        stored = rows.withColumn("_batch_id", F.lit(version.batch_id)).to(self._stored_schema)
+        writer, columns = stored.write, self._stored_schema
+        if version.kind == _DELTA:
+            buckets, earlier = self._layout(chain)
+            columns = StructType([*columns, *(field for field in earlier if field.name not in columns.names)])
+        else:
+            size = sum(self.folder.size_of(str(part)) for part in chain) if chain else source_bytes(self.initial)
+            if (buckets := self._buckets_for(size)) > 1:
+                # Rebalancing gathers a bucket into one task, unless a hot key makes it large.
+                bucketed = stored.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+                writer = bucketed.write.partitionBy("_bucket")
         with self.folder.draft() as draft:
-            rows.withColumn("_batch_id", F.lit(version.batch_id)).to(self._stored_schema).write.parquet(draft)
+            writer.parquet(draft)
+            self.folder.write_text(f"{draft}/{_LAYOUT_FILE}", json.dumps([buckets, columns.jsonValue()]))
             self.folder.publish(draft, str(version), removable=True)
         self._published.append(version)
 
@@ -172,5 +260,22 @@ class KeyedTable:
             del self._published[: snapshots[-2]]
 
 
+class TableWithDefaults(KeyedTable):
+    """A `KeyedTable` that is edited like a SQL table: by row actions, with `defaults` for what an insert leaves out."""
+
+    def __init__(self, path: str, initial: DataFrame, key: str, defaults: Mapping[str, object]):
+        super().__init__(path, initial, [key], repeated_keys=True)
+        self.defaults = defaults
+
+    def edit(self, batch_id: int, keys: DataFrame, plan: Rewrite) -> None:
+        """Commit the `row_actions` that `plan` makes of those `keys` that the table holds."""
+
+        def act(rows: DataFrame) -> DataFrame:
+            held = keys.select(*self.keys).intersect(rows.select(*self.keys))
+            return apply_actions(rows, stage(plan(stage(held))), self.keys[0], self.defaults)
+
+        self.update(batch_id, keys, act)
+
+
 def _as_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_is_marker", F.lit(False))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowrelay.functions.changes import KNOWN_OPS, touches
+from rowrelay.operators.actions import row_actions
 from rowrelay.operators.documents import as_collection, replay_documents
 from rowrelay.operators.replay import apply_changes
 from rowrelay.sinks.jdbc import JdbcTable
-from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.keyed_table import KeyedTable, TableWithDefaults
 
 
 class Replica(Protocol):
@@ -31,7 +33,10 @@ class Replica(Protocol):
 
 @dataclass(frozen=True)
 class RowReplica:
-    """A table in which a change hits every row with its key; the options are those of `apply_changes`."""
+    """A table in which a change hits every row with its key; the options are those of `apply_changes`.
+
+    A table that tells updates from deletes and inserts is sent `row_actions`. Any other has its rows rewritten.
+    """
 
     table: KeyedTable | JdbcTable
     image: StructType
@@ -48,12 +53,12 @@ class RowReplica:
         return self.table.last_batch()
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
-        def rewrite(rows: DataFrame) -> DataFrame:
-            return apply_changes(
-                rows, changes, self.key, rekey=self.rekey, load_snapshots=True, on_duplicate=self.on_duplicate
-            )
-
-        self.table.update(batch_id, _touched_keys(changes, self.key), rewrite)
+        keys = _touched_keys(changes, self.key)
+        replay = {"changes": changes, "key": self.key, "rekey": self.rekey, "on_duplicate": self.on_duplicate}
+        if isinstance(self.table, (JdbcTable, TableWithDefaults)):
+            self.table.edit(batch_id, keys, partial(row_actions, **replay))
+        else:
+            self.table.update(batch_id, keys, partial(apply_changes, load_snapshots=True, **replay))
 
 
 @dataclass(frozen=True)

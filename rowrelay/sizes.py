@@ -8,11 +8,15 @@ from rowrelay.session import HOT_ROWS, size_setting
 _STORED_ROW_BYTES = 100
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind `rows` hold no more than one hot key would. An unknown size counts as large."""
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind `rows`. An unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
-    return size <= size_setting(rows.sparkSession, HOT_ROWS) * _STORED_ROW_BYTES
+    return sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind `rows` hold no more than one hot key would."""
+    return source_bytes(rows) <= size_setting(rows.sparkSession, HOT_ROWS) * _STORED_ROW_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -10,9 +11,12 @@ from urllib.request import Request, urlopen
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rowrelay.functions.avro_schema import parse_schema
 from rowrelay.model import SCHEMA_VERSION
 from rowrelay.sizes import is_small
 
+log = logging.getLogger(__name__)
+
 # A topic's subjects are its name followed by one of these.
 KEY, VALUE = "-key", "-value"
 
@@ -81,3 +85,12 @@ def latest_schema_text(versions: DataFrame, topic: str) -> str | None:
     """The text of a topic's latest value schema, if there is any."""
     latest = latest_version(versions, topic)
     return latest.schema_text if latest else None
+
+
+def is_blocked(topic: str, schema_text: str | None) -> bool:
+    """Whether a topic must not be read yet, as its latest schema could decode nothing. The reason is logged."""
+    if parse_schema(schema_text):
+        return False
+    reason = "no value schema is registered" if schema_text is None else "its latest value schema is unusable"
+    log.warning("nothing of %s is consumed: %s", topic, reason)
+    return True

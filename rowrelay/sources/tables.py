@@ -18,8 +18,12 @@ SCHEMAS = {
     "replica_docs": model.DOCUMENT,
     "api_requests": model.API_REQUEST,
     "sink_checkpoints": model.SINK_CHECKPOINT,
+    "transaction_markers": model.TRANSACTION_MARKER,
 }
 
+# By default a stream ignores a file that is dated a week before the newest one, as a backfill that is moved in may be.
+_ANY_FILE_AGE = "1000000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -44,7 +48,7 @@ def stream_files(
     options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Stream a Parquet file or folder. Spark's file source refuses a lone file unless it is named by a glob."""
-    reader = spark.readStream.schema(schema).options(**(options or {}))
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **(options or {}))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     parent, slash, name = path.rstrip("/").rpartition("/")

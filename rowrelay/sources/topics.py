@@ -36,20 +36,23 @@ class TopicSource(Protocol):
 class StoredTopics:
     """Topics stored as Parquet.
 
-    A batch takes every file that has arrived, so file order does not matter. Set `max_files_per_batch` only
-    if the files arrive in log order or the job accepts any order.
+    A batch takes every file that has arrived, so file order does not matter. Set `max_files_per_batch` or
+    `max_bytes_per_batch` only if the files arrive in log order or the job accepts any order. A file is never split, so
+    one above the limit is a batch of its own. Files that vanish are passed over, and a `StreamJob` lists them.
     """
 
     path: str
     max_files_per_batch: int | None = None
     fail_on_data_loss: bool = False
+    max_bytes_per_batch: int | None = None
     repeats_records: ClassVar[bool] = True
 
     def scan(self, spark: SparkSession, topic: str | None = None, start: Offsets | None = None) -> DataFrame:
         return self._select(spark.read.schema(TOPIC_RECORD).options(**self._options).parquet(self.path), topic, start)
 
     def stream(self, spark: SparkSession, topic: str | None = None, start: Offsets | None = None) -> DataFrame:
-        records = stream_files(spark, self.path, TOPIC_RECORD, self.max_files_per_batch, self._options)
+        limit = {"maxBytesPerTrigger": self.max_bytes_per_batch} if self.max_bytes_per_batch else {}
+        records = stream_files(spark, self.path, TOPIC_RECORD, self.max_files_per_batch, self._options | limit)
         return self._select(records, topic, start)
 
     @property

@@ -6,11 +6,13 @@ survive the loss of any executor, and they give the optimizer true sizes and col
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,26 @@ class Folder:
         with closing(self._files.create(self._to_path(path), False)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._to_path(self / name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def save_json(self, name: str, value: object) -> None:
+        """Publish a small JSON file, unless it exists already."""
+        self.write_once(name, lambda draft: self.write_text(draft, json.dumps(value)))
+
+    def load_json(self, name: str) -> Any:
+        """The value in a small JSON file."""
+        return json.loads(self.read_text(name))
+
+    def until_exit(self) -> str:
+        """A new folder that is removed, with all that is put into it, when this process's Spark ends."""
+        path = self / f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._to_path(path))
+        self._files.deleteOnExit(self._to_path(path))
+        return path
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """An unused path that readers of the folder do not see. Whatever is not published from it is removed."""
@@ -110,7 +132,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/rowrelay/{label}-{uuid.uuid4().hex}"
+    return _own_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+
+
+def _own_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/rowrelay")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -126,10 +152,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into the shared folder, which cuts their lineage."""
-    scratch = _scratch_folder.get()
-    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(rows.sparkSession, "stage")
-    return write_table(rows, path, partition_by)
+    """Compute `rows` once into the shared folder, which cuts their lineage.
+
+    The table is removed at the end of the surrounding `scratch_scope`, or else when the process ends.
+    """
+    scratch = _scratch_folder.get() or _own_folder(rows.sparkSession).until_exit()
+    return write_table(rows, f"{scratch}/{uuid.uuid4().hex}", partition_by)
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
@@ -147,7 +175,7 @@ def stage_counted(rows: DataFrame, condition: Column | None = None) -> tuple[Dat
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that `stage` writes inside the block at its end. Results must be consumed within it."""
-    with Folder(spark, f"{shared_folder(spark)}/rowrelay").draft() as scratch:
+    with _own_folder(spark).draft() as scratch:
         token = _scratch_folder.set(scratch)
         try:
             yield

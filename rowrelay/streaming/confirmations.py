@@ -49,7 +49,7 @@ class Confirmations(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = self._events.append(batch_id, batch)
-        delays = self._delays(events if self.table.last_batch() is None else self._with_neighbours(events))
+        delays = self._delays(events if self.table.last_batch() is None else self._with_neighbours(batch_id))
 
         def keep_shortest(stored: DataFrame) -> DataFrame:
             return stored.unionByName(delays).groupBy("request_id", "id").agg(F.min("delay_ms").alias("delay_ms"))
@@ -60,12 +60,11 @@ class Confirmations(StreamJob):
         """Every request so far, and whether it is `confirmed`."""
         return self.table.read().selectExpr("request_id", "id", "delay_ms IS NOT NULL AS confirmed", "delay_ms")
 
-    def _with_neighbours(self, events: DataFrame) -> DataFrame:
-        """The events of all batches that are close enough to one of `events` to match it."""
-        low, high = events.agg(F.min("at_ms") - self.patience_ms, F.max("at_ms") + self.patience_ms).first()
-        slot = floor_div(F.col("at_ms"), self.patience_ms)
+    def _with_neighbours(self, batch_id: int) -> DataFrame:
+        """The events of all batches that are close enough to one of this batch to match it."""
+        events, slot = self._events.batch(batch_id), floor_div(F.col("at_ms"), self.patience_ms)
         near = events.select(*_WRITE, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        recent = self._events.read().where(F.col("at_ms").between(low, high)).withColumn("slot", slot)
+        recent = self._events.around(batch_id, "at_ms", self.patience_ms).withColumn("slot", slot)
         return stage(lookup(recent, near, near.columns, "left_semi").select(*_EVENT.names))
 
     def _delays(self, events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from string import Template
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from rowrelay.streaming.replication import STATUSES, open_journal, replicate_top
 class SqlTarget:
     """A table in PostgreSQL, SQL Server or another SQL database."""
 
+    kind: ClassVar[str] = "sql"
     database: Database
     table: str
     db_schema: str | None = None
@@ -48,6 +49,7 @@ class SqlTarget:
 class MongoTarget:
     """A MongoDB collection."""
 
+    kind: ClassVar[str] = "mongodb"
     collection: Collection
 
     def open(self, spark: SparkSession, folder: str, image: StructType, key: str) -> Replica:
@@ -58,6 +60,7 @@ class MongoTarget:
 class ParquetTarget:
     """A table, or a collection of `documents`, in the replication's folder. It starts as the Parquet `initial`."""
 
+    kind: ClassVar[str] = "parquet"
     initial: str | None = None
     documents: bool = False
     rekey: bool = False
@@ -116,7 +119,7 @@ class Deployment:
     def run(self, spark: SparkSession, interval: str | None = None) -> DataFrame:
         """Run all routes side by side, until they have caught up or, with an `interval`, until one fails.
 
-        Returns, for each route, how many batches and changes of each status its journal holds.
+        Returns each route with the kind of its `target`, and the batches and changes of each status in its journal.
         """
         versions = self.versions(spark, [route.topic for route in self.routes])
         replicas = [self._open(route, versions) for route in self.routes]
@@ -145,7 +148,8 @@ class Deployment:
         counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
         journal = open_journal(spark, self._folder(route), replica.image, route.key).read()
         totals = journal.agg(F.count_distinct("batch_id").alias("batches"), *counts)
-        return totals.select(F.lit(route.name).alias("route"), F.lit(route.topic).alias("topic"), "*")
+        labels = {"route": route.name, "topic": route.topic, "target": route.target.kind}
+        return totals.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")
 
     def _open(self, route: Route, versions: DataFrame) -> Replica:
         layout = row_layout(latest_schema_text(versions, route.topic))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowrelay.storage import Folder, scratch_scope
+from rowrelay.streaming.losses import record_lost_files
 
 _POLL_SECONDS = 1
 
@@ -20,6 +21,8 @@ class StreamJob(ABC):
     batch id that they have committed. Together that is exactly once. State lives in the tables too. The jobs
     accept records however late, which a state store could do only by growing without bound, and it would also
     send all rows of a hot key to one task.
+
+    Input files that vanish before their batch is through are listed in the folder `lost`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,13 +36,19 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one prepared micro-batch. Calling this again with the same batch changes nothing."""
 
+    def catch_up(self) -> None:
+        """Finish work that earlier runs have taken in and stored, but not done. This precedes the first batch."""
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an `interval`, such as "10 seconds", it stops once it has caught up."""
 
         def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 self.process(batch, batch_id)
+            record_lost_files(self.spark, self.folder / "checkpoint", batch_id, self.folder / "lost")
 
+        with scratch_scope(self.spark):
+            self.catch_up()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.queryName(self.folder.path).foreachBatch(process_and_tidy)
         return writer.option("checkpointLocation", self.folder / "checkpoint").trigger(**trigger).start()
@@ -49,11 +58,11 @@ class StreamJob(ABC):
         await_all([self.start(stream)])
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
+def await_all(queries: Iterable[StreamingQuery | None]) -> None:
     """Wait until all queries have stopped. If one fails, even to start, stop the others and raise its error."""
     running: list[StreamingQuery] = []
     try:
-        running.extend(queries)
+        running.extend(filter(None, queries))
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -10,11 +10,14 @@ from rowrelay.functions.changes import WRITES, has_log_place, log_place
 from rowrelay.functions.clock import utc_date
 from rowrelay.model import CHANGE_EVENT, POSITION, RECORD, TOPIC_RECORD, struct_of
 from rowrelay.operators.envelopes import drop_empty_changes, filter_operation, flatten_structs
+from rowrelay.session import BLOCK_ROWS, size_setting
 from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.jdbc import JdbcTable
 from rowrelay.storage import no_rows
 from rowrelay.streaming.job import StreamJob
 
+_BLOCKS_PER_FILE = 64
+
 
 class ChangeTable(StreamJob):
     """Appends every change as one flat row, to Parquet and, with `copy_to`, to a SQL table with those columns."""
@@ -76,13 +79,21 @@ class TopicArchive(StreamJob):
         return stream.select(*TOPIC_RECORD.names, utc_date("msg_ts").alias("msg_date"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.distinct()
+        rows = batch.withColumn("is_stored", F.lit(False))
         if self.folder.holds("archive"):
             days = [row.msg_date for row in batch.select("msg_date").distinct().collect()]
-            records = records.join(self.read().where(F.col("msg_date").isin(days)), list(RECORD), "left_anti")
-        # Rebalancing gathers small folders into one task each and splits large ones over many.
-        balanced = records.hint("rebalance", "topic", "msg_date")
-        balanced.write.parquet(self.folder / "archive", mode="append", partitionBy=["topic", "msg_date"])
+            stored = self.read().where(F.col("msg_date").isin(days))
+            stored = stored.selectExpr(*RECORD, "msg_date", "true AS is_stored")
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        # One shuffle brings repeats together, gathers each folder's records, and splits a busy folder by offsets.
+        block = F.expr(f"offset_no div {_BLOCKS_PER_FILE * size_setting(self.spark, BLOCK_ROWS)}")
+        file = ["topic", "msg_date", "partition_no", "block"]
+        # Unlike a rank, a count of the row and the one before makes Spark sort only after the shuffle.
+        copies = Window.partitionBy(*file, "offset_no").orderBy(F.desc("is_stored"))
+        copy_number = F.count("*").over(copies.rowsBetween(-1, 0))
+        numbered = rows.withColumn("block", block).repartition(*file).withColumn("copy_number", copy_number)
+        records = numbered.where("copy_number = 1 AND NOT is_stored").select(*self.SCHEMA.names)
+        records.write.parquet(self.folder / "archive", mode="append", partitionBy=["topic", "msg_date"])
 
     def read(self) -> DataFrame:
         """The archived records, with their `msg_date`."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark import inheritable_thread_target
@@ -22,8 +24,11 @@ from rowrelay.sources.registry import subject_versions, topic_versions
 from rowrelay.storage import Folder, no_rows, scratch_scope, stage
 from rowrelay.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 _PARALLEL_TOPICS = 8
 _SEEN_RECORD = StructType([TOPIC_RECORD[name] for name in (*RECORD, "msg_ts")])
+_PARKED_RECORD = StructType([*_SEEN_RECORD, TOPIC_RECORD["msg_value"]])
 
 
 class Mirror(StreamJob):
@@ -33,6 +38,9 @@ class Mirror(StreamJob):
     topics and new columns need no restart. A change erases the key of its before image and writes its after
     image whether or not the row existed, which lets a mirror start from a snapshot or from mid-log. If the source
     `repeats_records`, their positions are kept, so that an old record cannot undo a newer one.
+
+    The stream cannot wait for one topic alone. So the records of a topic without a usable schema are kept, raw, in the
+    table `parked`, and are merged by the first batch or start that finds a schema.
     """
 
     def __init__(
@@ -47,6 +55,7 @@ class Mirror(StreamJob):
         self.load_versions, self.key, self.repeats_records = load_versions, key, repeats_records
         self._tables = Folder(spark, self.folder / "tables")
         self._seen = AppendTable(spark, self.folder / "seen", _SEEN_RECORD)
+        self._parked = AppendTable(spark, self.folder / "parked", _PARKED_RECORD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("msg_value IS NOT NULL").select(*RECORD, "msg_ts", "msg_value")
@@ -56,24 +65,49 @@ class Mirror(StreamJob):
             return
         # Filed by topic, the batch is read once more in all, and not once for every topic.
         records = stage(self._seen.unseen(batch, RECORD, "msg_ts"), partition_by=["topic"])
+        topics = [row.topic for row in records.select("topic").distinct().collect()]
+        if blocked := self._merge_topics(records, topics, batch_id):
+            log.warning("records of %s wait for a usable schema in %s", ", ".join(blocked), self._parked.folder.path)
+            self._parked.append(batch_id, records.where(F.col("topic").isin(blocked)))
+            self._last_parked.update(dict.fromkeys(blocked, batch_id))
+        if self.repeats_records:
+            self._seen.append(batch_id, records)
+
+    def catch_up(self) -> None:
+        self._merge_topics(no_rows(self.spark, self._parked.schema), [], None)
+
+    def read(self) -> dict[str, DataFrame]:
+        """The table of each topic that has had records."""
+        topics = [unquote(name.removeprefix("topic=")) for name in self._tables.names()]
+        return {topic: table.read() for topic, table in self._open(self.load_versions(), topics).items()}
+
+    @cached_property
+    def _last_parked(self) -> dict[str, int]:
+        """For each topic that may have records waiting, the last batch that parked some."""
+        return dict(self._parked.read().groupBy("topic").agg(F.max("batch_id")).collect())
+
+    def _merge_topics(self, records: DataFrame, topics: Sequence[str], batch_id: int | None) -> list[str]:
+        """Merge all parked records that can be decoded by now, then the `records` of `topics`. Returns the others."""
+        if not topics and not self._last_parked:
+            return []
         versions = self.load_versions()
-        tables = self._open(versions, [row.topic for row in records.select("topic").distinct().collect()])
+        tables = self._open(versions, [*topics, *self._last_parked])
 
         @inheritable_thread_target(self.spark)
         def merge(topic: str) -> None:
-            own_records, own_versions = records.where(F.col("topic") == topic), subject_versions(versions, topic)
+            table, own_versions, is_own = tables[topic], subject_versions(versions, topic), F.col("topic") == topic
             with scratch_scope(self.spark):
-                self._merge(tables[topic], own_records, own_versions, batch_id)
+                if topic in self._last_parked:
+                    last = table.last_batch()
+                    parked = self._parked.read().where(is_own & (F.col("batch_id") > (-1 if last is None else last)))
+                    self._merge(table, parked, own_versions, self._last_parked[topic])
+                    del self._last_parked[topic]
+                if topic in topics:
+                    self._merge(table, records.where(is_own), own_versions, batch_id)
 
         with ThreadPoolExecutor(_PARALLEL_TOPICS) as pool:
             list(pool.map(merge, tables))
-        if self.repeats_records:
-            self._seen.append(batch_id, records)
-
-    def read(self) -> dict[str, DataFrame]:
-        """The table of each topic that has had records."""
-        topics = [unquote(name.removeprefix("topic=")) for name in self._tables.names()]
-        return {topic: table.read() for topic, table in self._open(self.load_versions(), topics).items()}
+        return [topic for topic in topics if topic not in tables]
 
     def _merge(self, table: KeyedTable, records: DataFrame, versions: DataFrame, batch_id: int) -> None:
         changes = flatten_envelope(decode_with_writer(records, versions, replayed_part(table.schema, self.key)))

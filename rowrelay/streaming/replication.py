@@ -19,8 +19,10 @@ from rowrelay.operators.decode import decode_avro, decode_with_writer
 from rowrelay.operators.envelopes import flatten_envelope
 from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.replicas import Replica
-from rowrelay.sources.registry import latest_schema_text, subject_versions
+from rowrelay.sources.registry import is_blocked, latest_schema_text, subject_versions
 from rowrelay.sources.topics import Offsets, TopicSource
+from rowrelay.storage import scratch_scope
+from rowrelay.streaming.commits import CommitPlan
 from rowrelay.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -34,6 +36,10 @@ class Replication(StreamJob):
     Every record is first written to the `journal` with its status: `applied`, `incomplete` (it lacks an image),
     `skipped` (its operation is not replayed) or `undecodable` (its `op` is null). The journal is the audit trail,
     spares the replay from decoding twice, and, if the source `repeats_records`, tells which have been here before.
+
+    The replica is fed from the journal, in the numbered commits of a `CommitPlan`. One that is behind, because it was
+    stopped or restored from a backup, therefore catches up at the start. Each batch is cut into `least_commits` or
+    more, and a run leaves the replica alone once it has made `max_commits`.
     """
 
     def __init__(
@@ -43,14 +49,17 @@ class Replication(StreamJob):
         replica: Replica,
         load_snapshots: bool = False,
         repeats_records: bool = True,
+        least_commits: int = 1,
+        max_commits: int | None = None,
     ):
         super().__init__(spark, folder)
         self.replica, self.repeats_records = replica, repeats_records
         self.ops = KNOWN_OPS if load_snapshots else WRITES
         self.journal = open_journal(spark, folder, replica.image, replica.key)
+        self._plan, self._commits_left = CommitPlan(spark, self.folder / "commits", least_commits), max_commits
         last = replica.last_batch()
-        if last is not None and not self.journal.has(last):
-            # Batch ids start again with a new checkpoint, so the replica would take new batches for old ones.
+        if last is not None and last >= self._plan.next_id:
+            # The numbers start again with a new checkpoint, so the replica would take new commits for old ones.
             raise RuntimeError(f"the replica is at batch {last} of another checkpoint than {self.folder.path}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -70,7 +79,17 @@ class Replication(StreamJob):
         counts = Counter(dict(entries.groupBy("status").count().collect()))
         self._report(batch_id, counts)
         if counts[APPLIED]:
-            self.replica.apply(batch_id, entries.where(F.col("status") == APPLIED))
+            self._plan.add(batch_id, entries.where(F.col("status") == APPLIED), counts[APPLIED])
+            self.catch_up()
+
+    def catch_up(self) -> None:
+        commits = self._plan.after(self.replica.last_batch())[: self._commits_left]
+        for commit in commits:
+            changes = self.journal.batch(commit.batch_id).where((F.col("status") == APPLIED) & commit.covers())
+            with scratch_scope(self.spark):
+                self.replica.apply(commit.commit_id, changes)
+        if self._commits_left is not None:
+            self._commits_left -= len(commits)
 
     def _report(self, batch_id: int, counts: Counter[str]) -> None:
         journal, received = self.journal.folder.path, counts.total() - counts[UNDECODABLE]
@@ -97,20 +116,26 @@ def replicate_topic(
     by_writer_schema: bool = False,
     start: Offsets | None = None,
     interval: str | None = None,
-) -> StreamingQuery:
+    least_commits: int = 1,
+    max_commits: int | None = None,
+) -> StreamingQuery | None:
     """Start or resume replicating a topic, with the schemas that are registered right now.
 
     Records are decoded with the latest value schema or, with `by_writer_schema`, with the version that wrote them.
-    A new checkpoint begins at the offsets `start`, by default at the earliest ones that the topic retains.
+    A new checkpoint begins at the offsets `start`, by default at the earliest ones that the topic retains. While the
+    latest schema is missing or unusable, nothing is started, so the records wait for a later run.
     """
+    schema_text = latest_schema_text(versions, topic)
+    if is_blocked(topic, schema_text):
+        return None
     spark, envelope = versions.sparkSession, replayed_part(replica.image, replica.key)
     records = source.stream(spark, topic, start).where("msg_value IS NOT NULL")
     if by_writer_schema:
         decoded = decode_with_writer(records, subject_versions(versions, topic), envelope)
     else:
-        decoded = decode_avro(records, latest_schema_text(versions, topic), envelope)
-    replication = Replication(spark, checkpoint, replica, load_snapshots, source.repeats_records)
-    return replication.start(flatten_envelope(decoded), interval)
+        decoded = decode_avro(records, schema_text, envelope)
+    job = Replication(spark, checkpoint, replica, load_snapshots, source.repeats_records, least_commits, max_commits)
+    return job.start(flatten_envelope(decoded), interval)
 
 
 @dataclass(frozen=True)
@@ -123,7 +148,7 @@ class FanOut:
     replicas: Mapping[str, Replica]
     checkpoints: str
 
-    def start(self, *names: str, interval: str | None = None) -> list[StreamingQuery]:
-        """Start or resume the named replicas, by default all of them."""
-        replicate = partial(replicate_topic, self.source, self.versions, self.topic, interval=interval)
+    def start(self, *names: str, **options: object) -> list[StreamingQuery | None]:
+        """Start or resume the named replicas, by default all of them, with the options of `replicate_topic`."""
+        replicate = partial(replicate_topic, self.source, self.versions, self.topic, **options)
         return [replicate(self.replicas[name], f"{self.checkpoints}/{name}") for name in names or self.replicas]

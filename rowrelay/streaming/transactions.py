@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,28 +14,42 @@ from rowrelay.operators.envelopes import complete_changes
 from rowrelay.operators.skew import lookup
 from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.keyed_table import KeyedTable
-from rowrelay.storage import no_rows, stage
+from rowrelay.storage import no_rows, stage, stage_counted
 from rowrelay.streaming.upserts import STAMP, LatestRows, stamp
 
+log = logging.getLogger(__name__)
+
+_ID = ["transaction_id"]
+
+
+def with_end_markers(changes: DataFrame, markers: DataFrame, table: str) -> DataFrame:
+    """The changes of a source `table`, and a row with the `expected` number of them for each transaction that ends."""
+    ends = markers.where(F.upper(F.trim("status")) == "END").select("transaction_id", F.inline("data_collections"))
+    counted = ends.where(F.col("data_collection") == table).dropna()
+    expected = counted.selectExpr("struct(transaction_id AS id) AS transaction", "event_count AS expected")
+    return changes.unionByName(expected, allowMissingColumns=True)
+
 
 class WholeTransactions(LatestRows):
     """`LatestRows` that holds each source transaction back until it has arrived whole, then commits it at once.
 
-    The log has no end-of-transaction marker. A transaction counts as whole when the ranks of its changes have no
-    gap and the stream has moved `quiet` past its last record. With `quiet=None` the log is known to be finished,
-    and only gaps hold a transaction back. A change that turns up even later follows on its own. Changes outside
-    any transaction pass straight through.
+    A transaction is whole when the ranks of its changes reach, without a gap, the number that its end marker states
+    (see `with_end_markers`). That does not depend on the order of arrival. Changes outside any transaction pass.
+
+    Without its marker, a transaction waits for good, unless `quiet` is given. It is then taken for whole once it has no
+    gap and the stream has moved that far past its last record. A change that turns up even later follows on its own,
+    and is counted in a warning.
     """
 
-    def __init__(self, folder: str, initial: DataFrame, quiet: timedelta | None, key: str = "id"):
+    def __init__(self, folder: str, initial: DataFrame, quiet: timedelta | None = None, key: str = "id"):
         super().__init__(folder, initial, key)
         self.quiet = quiet
-        membership = struct_of(msg_ts=INSTANT, transaction_id=TEXT, rank=LONG, stamp=STAMP)
+        membership = struct_of(msg_ts=INSTANT, transaction_id=TEXT, rank=LONG, expected=LONG, stamp=STAMP)
         held_change = StructType([*membership, *replayed_part(initial.schema, key)])
-        # Each batch of this table lists all the changes that are still waiting after that batch.
+        # Each batch of this table lists all the changes and markers that are still waiting after that batch.
         self._held = AppendTable(self.spark, self.folder / "held", held_change)
         nothing_released = no_rows(self.spark, struct_of(transaction_id=TEXT, released=LONG))
-        self._released = KeyedTable(self.folder / "released", nothing_released, ["transaction_id"])
+        self._released = KeyedTable(self.folder / "released", nothing_released, _ID)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         membership = {"transaction_id": F.col("transaction.id"), "rank": F.col("transaction.data_collection_order")}
@@ -44,36 +59,49 @@ class WholeTransactions(LatestRows):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         waiting = stage(batch.unionByName(self._held_after(batch_id - 1)))
         if not self._held.has(batch_id):
-            self._held.append(batch_id, lookup(waiting, self._unfinished(waiting), ["transaction_id"], "left_semi"))
-        unfinished = stage(self._held_after(batch_id).select("transaction_id").distinct())
-        released = lookup(waiting, unfinished, ["transaction_id"], "left_anti")
+            verdicts, late_tails = stage_counted(self._verdicts(waiting), F.expr("is_whole AND is_late_tail"))
+            if late_tails:
+                log.warning("batch %d applies late changes of %d transactions on their own", batch_id, late_tails)
+            self._held.append(batch_id, lookup(waiting, verdicts.where("NOT is_whole"), _ID, "left_semi"))
+        sizes = self._held_after(batch_id).groupBy(*_ID).agg(F.count_if(F.isnull("expected")).alias("changes"))
+        unfinished = stage(sizes)
+        released = lookup(waiting, unfinished, _ID, "left_anti")
         super().process(complete_changes(released, self.key), batch_id)
         self._note_ranks(released, batch_id)
+        changes, transactions = unfinished.where("changes > 0").agg(F.sum("changes"), F.count("*")).first()
+        if transactions:
+            held = self._held.folder.path
+            log.warning(
+                "batch %d holds back %d changes of %d transactions; see %s", batch_id, changes, transactions, held
+            )
 
     def held(self) -> DataFrame:
         """The changes that are still waiting for the rest of their transaction."""
-        return self._held_after(self._held.last_batch() or 0)
+        return self._held_after(self._held.last_batch() or 0).where("expected IS NULL").drop("expected")
 
     def _held_after(self, batch_id: int) -> DataFrame:
         return self._held.batch(batch_id) if self._held.has(batch_id) else no_rows(self.spark, self._held.schema)
 
-    def _unfinished(self, changes: DataFrame) -> DataFrame:
-        """The transactions that are too recent, or that lack a rank above those already released."""
-        ranks = changes.where("transaction_id IS NOT NULL").select("transaction_id", "rank", "msg_ts")
-        ranks = lookup(ranks, self._released.read(), ["transaction_id"]).fillna({"released": 0})
+    def _verdicts(self, waiting: DataFrame) -> DataFrame:
+        """For each transaction, whether it `is_whole` now, and whether a part of it was released before."""
+        ranks = waiting.where("transaction_id IS NOT NULL").select(*_ID, "rank", "expected", "msg_ts")
+        ranks = lookup(ranks, self._released.rows_of(ranks.select(*_ID).distinct()), _ID).fillna({"released": 0})
         new_rank = F.expr("if(rank > released, rank - released, NULL)")
-        is_unfinished = F.zeroifnull(F.max(new_rank)) > F.count_distinct(new_rank)
+        highest_new, released = F.zeroifnull(F.max(new_rank)), F.max("released")
+        has_settled = released > 0
         if self.quiet is not None:
-            now = changes.agg(F.unix_micros(F.max("msg_ts"))).first()[0]
-            is_unfinished |= F.unix_micros(F.max("msg_ts")) + self.quiet // timedelta(microseconds=1) > now
-        verdicts = ranks.groupBy("transaction_id").agg(is_unfinished.alias("is_unfinished"))
-        return verdicts.where("is_unfinished").select("transaction_id")
+            now = waiting.agg(F.unix_micros(F.max("msg_ts"))).first()[0]
+            has_settled |= F.unix_micros(F.max("msg_ts")) + self.quiet // timedelta(microseconds=1) <= now
+        has_ended = F.coalesce(released + highest_new >= F.max("expected"), has_settled)
+        is_whole = (highest_new == F.count_distinct(new_rank)) & has_ended
+        is_late_tail = (released > 0) & (highest_new > 0)
+        return ranks.groupBy(*_ID).agg(is_whole.alias("is_whole"), is_late_tail.alias("is_late_tail"))
 
     def _note_ranks(self, released: DataFrame, batch_id: int) -> None:
         """Keep each transaction's highest released rank, so that its stragglers do not look like a gap."""
         ranks = released.selectExpr("transaction_id", "rank AS released").dropna()
 
         def keep_highest(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(ranks).groupBy("transaction_id").agg(F.max("released").alias("released"))
+            return stored.unionByName(ranks).groupBy(*_ID).agg(F.max("released").alias("released"))
 
         self._released.update(batch_id, ranks, keep_highest)

@@ -19,6 +19,12 @@ def stamp() -> Column:
     return F.struct(*log_place(), *POSITION).alias("stamp")
 
 
+def stamped_rows(table: DataFrame, key: str) -> DataFrame:
+    """A table as `row_key`, the whole `row`, and a `stamp` that sorts before that of any change."""
+    unstamped = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in STAMP))
+    return table.select(F.col(key).alias("row_key"), F.struct("*").alias("row"), unstamped.alias("stamp"))
+
+
 class LatestRows(StreamJob):
     """Keeps, for each key of `initial`, the change that is latest in the source database's log.
 
@@ -30,9 +36,7 @@ class LatestRows(StreamJob):
     def __init__(self, folder: str, initial: DataFrame, key: str = "id"):
         super().__init__(initial.sparkSession, folder)
         self.key = key
-        unstamped = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in STAMP))
-        stored = initial.select(F.col(key).alias("row_key"), F.struct("*").alias("row"), unstamped.alias("stamp"))
-        self.table = KeyedTable(self.folder / "rows", stored, ["row_key"])
+        self.table = KeyedTable(self.folder / "rows", stamped_rows(initial, key), ["row_key"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return complete_changes(stream, self.key).select("op", "before", "after", stamp())

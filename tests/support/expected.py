@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 from itertools import groupby, pairwise
 
-from rowrelay.model import DRAFT_ROW, ENVELOPE, POSITION, RECORD
+from rowrelay.model import DRAFT_ROW, ENVELOPE, LOG_PLACE, POSITION, RECORD
 from rowrelay.plans.common import CATALOG, DRAFTS, PRODUCTS, STOCK, equivalent_sql
 from tests.support import avro
 from tests.support.sequential import (
@@ -79,6 +79,59 @@ def replicate_sql_rekey(data):
     return replay_unkeyed(data.table("replica_rows"), complete(data.topic_changes(STOCK)), rekey=True)
 
 
+@expects
+def replicate_sql_in_place(data):
+    rows = replay_unkeyed(data.table("replica_docs"), complete(data.topic_changes(STOCK)), rekey=True)
+    for row in rows:
+        own = {"origin_doc_id": row.get("doc_id"), "view_count": row.get("view_count", 0)}
+        yield pick(row, ROW) | own | {"child_rows": len(row.get("tags") or [])}
+
+
+def nulls_first(change, *source_fields):
+    values = [*pick(change["source"], source_fields).values(), *pick(change, POSITION).values()]
+    return [(value is not None, value.encode() if isinstance(value, str) else value) for value in values]
+
+
+@expects
+def stream_joined_view(data):
+    catalog, stock = ({row["id"]: row for row in data.table("source_rows")} for _ in range(2))
+    for topic, table in [(CATALOG, catalog), (STOCK, stock)]:
+        for change in sorted(complete(data.topic_changes(topic)), key=lambda change: nulls_first(change, *LOG_PLACE)):
+            if change["op"] != "c":
+                table.pop(change["before"]["id"], None)
+            if change["op"] != "d":
+                table[change["after"]["id"]] = change["after"]
+    for key, row in catalog.items():
+        partner = {f"stock_{name}": value for name, value in pick(stock.get(key), ROW[1:]).items()}
+        yield row | {"has_stock": key in stock} | partner
+
+
+@expects
+def erase_deleted_history(data):
+    next_is_erased = {}
+    for change in sorted(data.changes, key=lambda change: nulls_first(change, "ts_ms", *LOG_PLACE), reverse=True):
+        old, new = map(key_of, (change["before"], change["after"]))
+        erased = change["op"] == "d" or next_is_erased.get(old if new is None else new, False)
+        if change["op"] in ("u", "d") and old is not None:
+            next_is_erased[old] = erased
+        images = {image: pick(change[image], ROW[:1] if erased else ROW) for image in IMAGES}
+        yield pick(change, [*POSITION, "op"]) | {"erased": erased} | flat(images, IMAGES)
+
+
+@expects
+def land_all_topics(data):
+    for (topic, partition), records in groupby(data.records, lambda record: (record["topic"], record["partition_no"])):
+        blocked = not row_fields(data.latest(f"{topic}-value")["schema_text"] or "")
+        read = [] if blocked else list(records)
+        yield {
+            "topic": topic,
+            "partition_no": partition,
+            "blocked": blocked,
+            "next_offset": read[-1]["offset_no"] + 1 if read else None,
+            "changes": sum(bool((data.decoded(record) or {}).get("op")) for record in read),
+        }
+
+
 @expects
 def replicate_documents(data):
     documents = replay_collection(data.table("replica_docs"), complete(data.topic_changes(CATALOG)))
@@ -99,7 +152,7 @@ def replicate_live_systems(data):
         counts = {"applied": applied, "incomplete": writes - applied, "skipped": len(changes) - writes}
         values = [record for record in data.records if record["topic"] == topic and record["msg_value"] is not None]
         counts["undecodable"] = sum(data.decoded(record) is None for record in values)
-        yield {"route": route, "topic": topic, "batches": min(sum(counts.values()), 1), **counts}
+        yield {"route": route, "topic": topic, "target": "parquet", "batches": min(sum(counts.values()), 1), **counts}
 
 
 @expects

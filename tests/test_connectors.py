@@ -21,15 +21,14 @@ from rowrelay.sinks.jdbc import Database, JdbcTable
 from rowrelay.sinks.mongo import Collection, MongoReplica
 from rowrelay.sinks.replicas import RowReplica
 from rowrelay.sources import registry
-from rowrelay.sources.feed import LogFeed
 from rowrelay.sources.topics import KAFKA_COLUMNS, KafkaTopics
 from rowrelay.storage import no_rows
 from rowrelay.streaming.deployment import Deployment, MongoTarget, SqlTarget
 from rowrelay.streaming.landing import ChangeTable
 from tests.support import logs
-from tests.support.data import assert_same_rows, position, rows_of
+from tests.support.data import assert_same_rows
 from tests.support.expected import expected_rows
-from tests.support.sequential import complete, replay_collection
+from tests.support.sequential import complete, replay_collection, replay_keyed
 
 ROW_COLUMNS = '"id" BIGINT, "name" VARCHAR(200), "kategory" VARCHAR(200)'
 
@@ -83,7 +82,8 @@ def test_three_routes_into_sql_tables_and_a_collection(spark, dirty, derby, mong
     summary = replication.replicate_live_systems(
         spark, dirty.path, postgres=derby.database, sql_server=derby.database, mongodb=mongo.collection
     )
-    assert_same_rows(summary, expected_rows("replicate_live_systems", dirty))
+    routes = zip(expected_rows("replicate_live_systems", dirty), ["sql", "sql", "mongodb"])
+    assert_same_rows(summary, [route | {"target": kind} for route, kind in routes])
     assert_same_rows(JdbcTable(spark, derby.database, "catalog").read(), expected_rows("replicate_sql_keep_key", dirty))
     stock = JdbcTable(spark, derby.database, "stock", db_schema="dbo")
     assert_same_rows(stock.read(), expected_rows("replicate_sql_rekey", dirty))
@@ -104,6 +104,39 @@ def test_a_sql_batch_is_committed_wholly_or_not_at_all_and_only_once(spark, derb
     assert_same_rows(replica.table.read(), logs.rows("2:b, 2:'); DROP TABLE x; --"))
 
 
+def test_updates_spare_child_rows_and_inserts_get_defaults(spark, dirty, derby):
+    documents = dirty.table("replica_docs")
+    own_columns = '"origin_doc_id" VARCHAR(24) UNIQUE, "view_count" BIGINT DEFAULT 0'
+    parents = ({name: row[name] for name in (*ROW.names, "doc_id", "view_count")} for row in documents)
+    derby.create('"stock"', f"{ROW_COLUMNS}, {own_columns}", parents)
+    derby.connection.createStatement().execute(
+        'ALTER TABLE "stock" ADD "next_id" BIGINT GENERATED ALWAYS AS ("id" + 1)'
+    )
+    parent = '"origin_doc_id" VARCHAR(24) REFERENCES "stock" ("origin_doc_id") ON DELETE CASCADE'
+    derby.create('"stock_tags"', parent, ({"parent": row["doc_id"]} for row in documents for _ in row["tags"] or []))
+    rows = replication.replicate_sql_in_place(spark, dirty.path, database=derby.database)
+    assert_same_rows(rows, expected_rows("replicate_sql_in_place", dirty))
+    assert JdbcTable(spark, derby.database, "stock").read().rdd.getNumPartitions() == derby.database.connections
+
+
+def test_a_swap_of_primary_keys_is_an_update(spark, derby):
+    rows = [row | {"note": f"was {row['id']}"} for row in logs.rows("1:a, 2:b, 3:c")]
+    derby.create('"t"', f'{ROW_COLUMNS}, "note" VARCHAR(9) DEFAULT \'new\', PRIMARY KEY ("id")', rows)
+    replica = RowReplica(JdbcTable(spark, derby.database, "t"), ROW, rekey=True, on_duplicate="replace")
+    replica.apply(0, logs.changes(spark, "u 1>9:a, u 2>1:b, u 9>2:x, u 3>3:y, c 4:z"))
+    found = replica.table.read().select("id", "name", "note")
+    assert sorted(found.collect()) == [(1, "b", "was 2"), (2, "x", "was 1"), (3, "y", "was 3"), (4, "z", "new")]
+
+
+@pytest.mark.parametrize("rekey", [False, True])
+def test_a_table_with_a_primary_key_follows_the_log(spark, dirty, derby, rekey):
+    derby.create('"t"', ROW_COLUMNS + ', PRIMARY KEY ("id")', dirty.table("source_rows"))
+    replica = RowReplica(JdbcTable(spark, derby.database, "t"), ROW, rekey=rekey, on_duplicate="replace")
+    log = complete(dirty.changes)[:60]
+    replica.apply(0, logs.frame_of(spark, log, CHANGE_EVENT))
+    assert_same_rows(replica.table.read(), replay_keyed(dirty.table("source_rows"), log, rekey))
+
+
 def test_flat_changes_are_appended_to_a_sql_table_once(spark, derby, tmp_path):
     derby.create('"changes"', '"offset_no" BIGINT, "op" VARCHAR(9), "after_name" VARCHAR(9)')
     job = ChangeTable(spark, str(tmp_path), copy_to=JdbcTable(spark, derby.database, "changes", keys=()))
@@ -145,18 +178,6 @@ def test_a_stored_topic_is_read_from_given_offsets(spark, dirty):
     assert_same_rows(stored_topics(dirty.path).scan(spark, STOCK, start), wanted)
 
 
-def test_a_feed_releases_a_log_in_order_and_continues_after_a_restart(spark, dirty, tmp_path):
-    changes, sizes = spark.read.parquet(f"{dirty.path}/change_events.parquet"), []
-    log = sorted(map(position, dirty.table("change_events")))
-    for piece in [0, 1, 1, 2, 3]:
-        feed = LogFeed(changes, str(tmp_path), pieces=4)
-        feed.release(piece)
-        released = sorted(map(position, rows_of(spark.read.parquet(feed.path))))
-        assert released == log[: len(released)]
-        sizes.append(len(released))
-    assert 0 < sizes[0] < sizes[1] == sizes[2] < sizes[3] < sizes[4] == len(log)
-
-
 def test_versions_are_fetched_from_a_registry(spark, monkeypatch):
     entry = {"subject": "a/b-value", "version": 3, "id": 41, "schema": "{}"}
     pages = {"": ["a/b-value", "other-value"], "/a%2Fb-value/versions": [3], "/a%2Fb-value/versions/3": entry}

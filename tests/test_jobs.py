@@ -1,5 +1,7 @@
 """Every job with an exact result, against its SQL, its brute-force version or both."""
 
+from pathlib import Path
+
 import pytest
 
 from rowrelay.plans.catalogue import JOBS
@@ -22,6 +24,9 @@ OPEN_ENDED = {
 }
 EXACT = [name for name in JOBS if name not in OPEN_ENDED]
 
+# The columns that other programs rely on, by job.
+COLUMNS = dict(line.split(": ") for line in (Path(__file__).parent / "support/columns.txt").read_text().splitlines())
+
 
 def assert_right(name, data, rows):
     assert_same_rows(rows, expected_rows(name, data))
@@ -51,7 +56,13 @@ def on_extreme(spark, extreme, request):
 
 @pytest.fixture(scope="module")
 def on_empty(spark, empty, request):
-    return results_on(empty, spark, request)
+    def run(name):
+        result = JOBS[name](spark, empty.path)
+        columns = ", ".join(map(" ".join, result.dtypes))
+        assert columns == COLUMNS.get(name, columns)
+        return rows_of(result)
+
+    return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -70,7 +81,7 @@ def test_on_extreme_values(on_extreme, extreme, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(on_empty, empty, name):
+def test_columns_and_rows_on_empty_tables(on_empty, empty, name):
     assert_right(name, empty, on_empty[name].result())
 
 

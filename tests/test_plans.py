@@ -53,7 +53,16 @@ def test_reports_on_positions_do_not_read_the_values(spark, sample, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["apply_first_match", "batch_row_counts", "delivery_audit", "insert_with_identity", "table_as_of"]
+    "name",
+    [
+        "apply_first_match",
+        "batch_row_counts",
+        "delivery_audit",
+        "insert_with_identity",
+        "merge_document_fields",
+        "stale_replica_reads",
+        "table_as_of",
+    ],
 )
 def test_nothing_pairs_all_rows_or_gathers_them_in_one_task(strained, dirty, name):
     plan = executed_plan(JOBS[name](strained, dirty.path))

@@ -1,5 +1,9 @@
 """Streaming jobs over several micro-batches, with restarts, crashes and records that come again much later."""
 
+import json
+import logging
+import os
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate
@@ -12,43 +16,66 @@ from rowrelay.model import CHANGE_EVENT, ROW, SCHEMA_VERSION
 from rowrelay.plans import replication, streams
 from rowrelay.plans.catalogue import JOBS
 from rowrelay.plans.common import CATALOG, DRAFTS, stored_topics
+from rowrelay.session import COMMIT_ROWS
 from rowrelay.sinks.replicas import RowReplica
-from rowrelay.sources.tables import SCHEMAS, read_table
+from rowrelay.sources.tables import SCHEMAS, read_table, stream_table
 from rowrelay.storage import shared_folder
+from rowrelay.streaming.commits import CommitPlan
 from rowrelay.streaming.job import StreamJob, await_all
+from rowrelay.streaming.mirror import Mirror
 from rowrelay.streaming.replication import STATUSES, Replication, open_journal, replicate_topic
 from rowrelay.streaming.transactions import WholeTransactions
 from tests.conftest import configured, side_by_side
-from tests.support import awkward, logs
-from tests.support.data import DataFolder, assert_same_rows, rows_of
+from tests.support import avro, awkward, logs
+from tests.support.data import DataFolder, assert_same_rows, position, rows_of
 from tests.support.expected import by_writer, expected_rows, pick
 from tests.support.sequential import complete, replay_unkeyed
 
-STREAMED = ("topic_records", "change_events", "api_requests")
+STREAMED = ("topic_records", "change_events", "api_requests", "transaction_markers")
 
-IN_LOG_ORDER = ["replicate_sql_keep_key", "replicate_sql_rekey", "replicate_documents", "mirror_all_topics"]
+IN_LOG_ORDER = [
+    "fan_out_replication",
+    "mirror_all_topics",
+    "replicate_documents",
+    "replicate_sql_in_place",
+    "replicate_sql_keep_key",
+    "replicate_sql_rekey",
+    "resume_from_checkpoint",
+]
 IN_ANY_ORDER = [
     "append_changes_to_table",
     "archive_topics",
+    "land_all_topics",
     "stream_dedupe_changes",
     "stream_delete_alerts",
     "stream_edit_sessions",
+    "stream_joined_view",
     "stream_kategory_counts",
     "stream_request_confirmations",
     "stream_upsert_latest",
     "stream_window_counts",
 ]
-SELF_FEEDING = ["fan_out_replication", "resume_from_checkpoint", "stream_progress_metrics", "stream_whole_transactions"]
+NEED_SCHEMAS = [
+    "append_changes_to_table",
+    "land_all_topics",
+    "mirror_all_topics",
+    "replicate_documents",
+    "replicate_sql_keep_key",
+    "stream_joined_view",
+]
 
 
 class Arrivals:
-    """A copy of a data folder whose streamed tables arrive in three parts, each repeating some earlier rows."""
+    """A copy of a data folder whose streamed tables arrive in three parts, each repeating some earlier rows.
+
+    Each part is dated 30 days before the last, like a backfill that is moved into the folder.
+    """
 
     def __init__(self, data, folder, ordered):
         self.folder, self.path, self.parts = folder, str(folder), 0
         self.rows = {name: data.table(name) for name in STREAMED}
-        if ordered:
-            self.rows["topic_records"].sort(key=lambda record: (record["partition_no"], record["offset_no"]))
+        for name in ("topic_records", "change_events") if ordered else ():
+            self.rows[name].sort(key=position)
         for name in SCHEMAS.keys() - STREAMED:
             awkward.write_rows(folder / f"{name}.parquet", data.table(name), SCHEMAS[name])
 
@@ -58,6 +85,7 @@ class Arrivals:
             repeats = [] if name == "api_requests" else rows[:start:5]
             part = self.folder / f"{name}.parquet" / f"{self.parts}.parquet"
             awkward.write_rows(part, rows[start:end] + repeats, SCHEMAS[name])
+            os.utime(part, (0, time.time() - timedelta(days=30 * self.parts).total_seconds()))
         self.parts += 1
 
 
@@ -121,17 +149,64 @@ def test_a_restart_reads_only_new_input_and_leaves_no_scratch_behind(spark, dirt
 
 
 @pytest.fixture(scope="module")
-def run_twice(spark, sample, tmp_path_factory, request):
-    def results(name):
-        output = str(tmp_path_factory.mktemp(name))
-        return [rows_of(JOBS[name](spark, sample.path, output)) for _ in range(2)]
+def after_waiting(spark, dirty, tmp_path_factory, request):
+    """Each job's rows after a run without any schema, one with unusable ones, and two with the true ones."""
 
-    return side_by_side(request, results)
+    def run_four_times(name):
+        folder = tmp_path_factory.mktemp(name)
+        arrivals, versions = Arrivals(dirty, folder / "data", ordered=True), awkward.schema_versions()
+        unusable = [version | {"schema_text": '{"type": "enum"}'} for version in versions]
+        for registry, parts in [([], 1), (unusable, 2), (versions, 0), (versions, 0)]:
+            for _ in range(parts):
+                arrivals.deliver()
+            awkward.write_rows(folder / "data" / "schema_versions.parquet", registry, SCHEMA_VERSION)
+            rows = rows_of(JOBS[name](spark, arrivals.path, output=str(folder / "out")))
+        return rows
+
+    return side_by_side(request, run_four_times)
+
+
+@pytest.mark.parametrize("name", NEED_SCHEMAS)
+def test_records_wait_for_their_schema(after_waiting, dirty, name):
+    assert_same_rows(after_waiting[name].result(), expected_rows(name, dirty))
+
+
+def test_a_replica_stops_within_a_backlog_and_any_that_is_behind_catches_up(spark, dirty, tmp_path):
+    def run(table, **pace):
+        replica = RowReplica.in_folder(str(tmp_path / table), read_table(spark, dirty.path, "replica_rows"))
+        job = Replication(spark, str(tmp_path / "state"), replica, **pace)
+        job.drain(stream_table(spark, dirty.path, "change_events"))
+        return replica
+
+    with configured(spark, {COMMIT_ROWS: "80"}):
+        stopped = run("table", max_commits=1)
+    first, *later = CommitPlan(spark, str(tmp_path / "state" / "commits")).after(None)
+    done = [change for change in complete(dirty.changes) if position(change) < tuple(first.end)]
+    assert stopped.last_batch() == 0 and len(later) == 2 and done
+    assert_same_rows(stopped.table.read(), replay_unkeyed(dirty.table("replica_rows"), done))
+    for table in ("table", "restored from a backup"):
+        assert_same_rows(run(table).table.read(), expected_rows("resume_from_checkpoint", dirty))
+
+
+def test_a_file_that_vanishes_is_passed_over_and_listed(spark, dirty, tmp_path, monkeypatch):
+    arrivals, process = Arrivals(dirty, tmp_path / "the data", ordered=True), Replication.process
+    doomed = arrivals.folder / "topic_records.parquet" / "1.parquet"
+    for _ in range(2):
+        arrivals.deliver()
+    monkeypatch.setattr(Replication, "process", lambda *arguments: doomed.unlink() or process(*arguments))
+    replica = replication.replicate_sql_keep_key(spark, arrivals.path, str(tmp_path / "out"))
+    assert_same_rows(replica, expected_rows("replicate_sql_keep_key", DataFolder(arrivals.path)))
+    listed = json.loads((tmp_path / "out/state/lost/0.json").read_text())
+    assert listed == {"batch_id": 0, "files": [f"file://{doomed}"]}
 
 
-@pytest.mark.parametrize("name", SELF_FEEDING)
-def test_a_job_that_feeds_itself_finds_nothing_new_when_run_again(run_twice, name):
-    assert_same_rows(*run_twice[name].result())
+def test_a_replication_logs_the_size_of_each_batch(spark, dirty, caplog):
+    with caplog.at_level(logging.INFO, "rowrelay"):
+        replication.replicate_sql_keep_key(spark, dirty.path)
+    counts = expected_rows("replicate_live_systems", dirty)[0]
+    received = counts["applied"] + counts["incomplete"] + counts["skipped"]
+    assert f"batch 0 received {received} changes and applies {counts['applied']};" in caplog.text
+    assert f"batch 0 passes over {counts['incomplete']} incomplete records" in caplog.text
 
 
 def test_a_new_checkpoint_cannot_silently_skip_batches_of_an_old_replica(spark, tmp_path):
@@ -159,8 +234,7 @@ def test_a_replication_can_start_at_given_offsets_and_decode_by_writer_schema(sp
 
 
 def test_a_busy_day_is_archived_by_several_tasks(strained, dirty, tmp_path):
-    with configured(strained, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
-        streams.archive_topics(strained, dirty.path, str(tmp_path))
+    streams.archive_topics(strained, dirty.path, str(tmp_path))
     busiest = tmp_path / "archive" / f"topic={CATALOG}" / f"msg_date={awkward.START.date()}"
     assert len(list(busiest.glob("*.parquet"))) > 1
 
@@ -178,7 +252,34 @@ def test_a_mirror_gains_the_columns_of_a_new_schema_version(spark, dirty, tmp_pa
     assert mirrored.where("revision = 1").count() == sum(row["revision"] == 1 for row in rows_of(mirrored)) > 0
 
 
-def test_a_transaction_becomes_visible_only_as_a_whole(spark, tmp_path):
+def test_a_mirror_follows_added_dropped_and_retyped_fields_between_batches(spark, tmp_path):
+    shapes = [
+        {"size": 7, "gone": "x"},
+        {"size": "large", "added": 1},
+        {"size": "12", "added": "two"},
+        {"size": 3, "gone": 4},
+    ]
+    data, versions = tmp_path / "data", []
+    for number, row in enumerate(shapes):
+        fields = (awkward.optional(name, "string" if isinstance(value, str) else "int") for name, value in row.items())
+        schema = awkward.envelope_schema(awkward.required("id", "int"), *fields)
+        versions.append(
+            {"schema_id": number, "subject": "t-value", "version": number, "schema_text": json.dumps(schema)}
+        )
+        change = awkward.Inventor(0).change() | {"op": "c", "before": None, "after": {"id": number, **row}}
+        record = logs.log("d 0", number)[0] | {"topic": "t", "msg_value": avro.frame(number, schema, change)}
+        awkward.write_rows(data / "topic_records.parquet" / f"{number}.parquet", [record], SCHEMAS["topic_records"])
+
+        def mirrored(folder):
+            mirror = Mirror(spark, str(tmp_path / folder), lambda: logs.frame_of(spark, versions, SCHEMA_VERSION))
+            mirror.drain(stored_topics(str(data)).stream(spark))
+            return rows_of(mirror.read()["t"])
+
+        assert_same_rows(stepwise := mirrored("stepwise"), mirrored(f"at once {number}"))
+    assert {row["id"]: row["size"] for row in stepwise} == {0: 7, 1: None, 2: 12, 3: 3}
+
+
+def test_without_markers_a_transaction_waits_for_its_gaps_and_for_quiet(spark, tmp_path, caplog):
     job = WholeTransactions(str(tmp_path), logs.table(spark, ""), quiet=timedelta(minutes=10))
 
     def visible_after(batch_id, minute, *members):
@@ -195,25 +296,43 @@ def test_a_transaction_becomes_visible_only_as_a_whole(spark, tmp_path):
     assert visible_after(1, 5, (2, "short", 2)) == [20]
     assert visible_after(2, 15, (21, None, None)) == [1, 2, 20, 21]
     assert sorted(row.rank for row in job.held().collect()) == [1, 3]
-    job.quiet = None
+    job.quiet = timedelta(0)
     assert visible_after(3, 16, (12, "gappy", 2), (3, "short", 3)) == [1, 2, 3, 11, 12, 13, 20, 21]
-
-
-def test_all_transactions_without_a_gap_are_applied_in_the_end(spark, sample, tmp_path):
-    gappy = {row["transaction_id"] for row in expected_rows("transaction_summary", sample) if row["has_gap"]}
-    whole = [change for change in sample.changes if (change["transaction"] or {}).get("id") not in gappy]
+    assert "batch 2 holds back 2 changes of 1 transactions" in caplog.text
+    assert "batch 3 applies late changes of 1 transactions on their own" in caplog.text
+
+
+def test_exactly_the_whole_transactions_are_applied_however_they_arrive(spark, sample, tmp_path):
+    ranks, counts = defaultdict(set), {}
+    for member in filter(None, (change["transaction"] for change in sample.changes)):
+        ranks[member["id"]].add(member["data_collection_order"])
+    for marker in sample.table("transaction_markers"):
+        for part in marker["data_collections"] or [] if (marker["status"] or "").strip().upper() == "END" else []:
+            if part["data_collection"] == "shop.dbo.products" and part["event_count"] is not None:
+                counts[marker["transaction_id"]] = part["event_count"]
+    passing = {None} | {name for name, count in counts.items() if ranks[name] >= set(range(1, count + 1))}
+    whole = [change for change in sample.changes if (change["transaction"] or {}).get("id") in passing]
+    assert len(sample.changes) / 2 < len(whole) < len(sample.changes)
     folder = awkward.write_folder(tmp_path, {"change_events": whole, "source_rows": sample.table("source_rows")})
-    expected = expected_rows("stream_upsert_latest", DataFolder(folder))
-    assert_same_rows(streams.stream_whole_transactions(spark, sample.path), expected)
+
+    arrivals = Arrivals(sample, tmp_path / "data", ordered=False)
+    for _ in range(3):
+        arrivals.deliver()
+        table = streams.stream_whole_transactions(spark, arrivals.path, str(tmp_path / "out"))
+    assert_same_rows(table, expected_rows("stream_upsert_latest", DataFolder(folder)))
 
 
-def test_progress_accounts_for_every_row_under_the_batch_limit(spark, sample):
-    batches = defaultdict(list)
-    for batch in streams.stream_progress_metrics(spark, sample.path, batch_rows=250).orderBy("batch_id").collect():
-        assert 0 < batch.input_rows <= 250 and batch.duration_ms > 0 and batch.rows_per_second > 0
+def test_progress_accounts_for_every_row_under_the_batch_limit_and_after_a_restart(spark, sample, tmp_path):
+    arrivals, batches = Arrivals(sample, tmp_path / "data", ordered=False), defaultdict(list)
+    for parts in (2, 1):
+        for _ in range(parts):
+            arrivals.deliver()
+        progress = streams.stream_progress_metrics(spark, arrivals.path, str(tmp_path / "out"), batch_bytes=1000)
+    for batch in progress.orderBy("batch_id").collect():
+        assert batch.duration_ms > 0 and batch.rows_per_second > 0
         batches[batch.topic].append(batch)
-    assert len(batches[CATALOG]) >= 3
-    for topic, total in Counter(record["topic"] for record in sample.table("topic_records")).items():
+    assert len(batches[CATALOG]) == 3
+    for topic, total in Counter(record["topic"] for record in DataFolder(arrivals.path).table("topic_records")).items():
         consumed = list(accumulate(batch.input_rows for batch in batches[topic]))
         assert consumed[-1] == total
         assert [batch.backlog_rows for batch in batches[topic]] == [total - rows for rows in consumed]

@@ -1,17 +1,22 @@
 """Atomic, repeatable commits to the Parquet tables, and the rules for shared storage."""
 
+from datetime import timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 
 from rowrelay import storage
-from rowrelay.model import ROW
+from rowrelay.model import DELIVERY, POSITION, ROW
 from rowrelay.plans import history, merges, replication
+from rowrelay.session import BUCKET_BYTES
+from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.storage import Folder
 from tests.conftest import configured
-from tests.support import logs
+from tests.support import awkward, logs
+from tests.support.awkward import START
 from tests.support.data import assert_same_rows
 from tests.support.expected import expected_rows
 from tests.support.sequential import complete
@@ -57,6 +62,42 @@ def test_a_few_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     assert_same_rows(table.read().where("id < 3"), logs.rows("1:c, 2:b"))
 
 
+def test_a_small_batch_opens_only_a_small_part_of_a_large_table(spark, tmp_path):
+    initial = spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS name", "string(NULL) AS kategory")
+    with configured(spark, {BUCKET_BYTES: "20000"}):
+        table = KeyedTable(str(tmp_path), initial, ["id"])
+        for batch_id, change in enumerate(["1:a", "2:b", "3:, 20001:c"]):
+            put(table, batch_id, change)
+    assert table.folder.names() == ["0.snapshot", "1.snapshot", "2.delta"]
+    touched = table.rows_of(logs.table(spark, "1, 3, 20001").select("id"))
+    assert_same_rows(touched, logs.rows("1:a, 20001:c"))
+    assert len(touched.inputFiles()) < len(table.read().inputFiles()) / 8 and table.read().count() == 20_000
+
+
+def test_a_very_late_record_opens_only_the_batches_near_it(spark, tmp_path, monkeypatch):
+    def sent(*days):
+        records = [{"partition_no": 0, "offset_no": day, "msg_ts": START + timedelta(days=day)} for day in days]
+        return logs.frame_of(spark, records, DELIVERY)
+
+    for day in range(6):
+        AppendTable(spark, str(tmp_path), DELIVERY).append_new(day, sent(day, -day), POSITION, "msg_ts")
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+    new = AppendTable(spark, str(tmp_path), DELIVERY).append_new(6, sent(-30, 1, 5, 6), POSITION, "msg_ts")
+    assert sorted(row.offset_no for row in new.collect()) == [-30, 6]
+    assert {path[-1] for path in opened if "batch_id=" in path} == {"1", "5", "6"}
+
+
+def test_records_that_are_late_for_a_daily_commit_are_refused(spark, dirty, tmp_path):
+    first_day, initial = min(change["msg_ts"].date() for change in dirty.changes), dirty.table("source_rows")
+    without_a_day = [change for change in dirty.changes if change["msg_ts"].date() != first_day]
+    for name, early in {"day": without_a_day, "record": dirty.changes[1:]}.items():
+        folder = awkward.write_folder(tmp_path / name, {"change_events": early, "source_rows": initial})
+        replication.atomic_batch_commit(spark, str(folder), str(folder / "out"))
+        with pytest.raises(ValueError, match="was built without"):
+            replication.atomic_batch_commit(spark, dirty.path, str(folder / "out"))
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = KeyedTable(str(tmp_path), logs.table(spark, "1:a"), ["id"])
     put(table, 0, "2:b")
