@@ -48,7 +48,9 @@ def unescape(text: str) -> str:
 class ChatCodec:
     """A byte-level vocabulary in `tiktoken`'s format, which loses no character, with the `MARKERS` above it."""
 
-    def __init__(self, spark: SparkSession, vocabulary: str = "byte_bpe_multi_50k.tiktoken", pattern: str = _SPLIT_PATTERN):
+    def __init__(
+        self, spark: SparkSession, vocabulary: str = "byte_bpe_multi_50k.tiktoken", pattern: str = _SPLIT_PATTERN
+    ):
         lines = map(bytes.split, vocabulary_path(vocabulary).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.marker_ids = {marker: number for number, marker in enumerate(MARKERS, max(ranks.values()) + 1)}
@@ -61,7 +63,8 @@ class ChatCodec:
         marker, content = self.marker_ids, self._encoding.encode_ordinary(escape(text))
         if role in _AROUND:
             return [marker[_AROUND[role][0]], *content, marker[_AROUND[role][1]]]
-        return [marker["[ROLE]"], *self._encoding.encode_ordinary(escape(role)), marker["[/ROLE]"], *content, marker["[END]"]]
+        name = self._encoding.encode_ordinary(escape(role))
+        return [marker["[ROLE]"], *name, marker["[/ROLE]"], *content, marker["[END]"]]
 
     def loss_mask(self, ids: np.ndarray, learn_stop: bool) -> np.ndarray:
         """Which ids lie inside an answer; with `learn_stop`, also the marker that ends it."""
@@ -95,7 +98,9 @@ class ChatCodec:
         return state["encoding"]
 
 
-def format_conversations(turns: DataFrame, codec: ChatCodec, learn_stop: bool = False, part_turns: int = 1024) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, codec: ChatCodec, learn_stop: bool = False, part_turns: int = 1024
+) -> DataFrame:
     """Assemble `turns` (`conv_id`, `turn`, `role`, `text`) into `conv_id`, `part`, `n_turns`, `input_ids`, `loss_mask`.
 
     The mask covers the assistant's texts, and with `learn_stop` the marker after each. A conversation of more than
@@ -105,16 +110,24 @@ def format_conversations(turns: DataFrame, codec: ChatCodec, learn_stop: bool =
     null role or text is empty. Rows without a `conv_id` form one conversation, whose id is null.
     """
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.isnull("turn").alias("unplaced"), "turn", *filled)
+    rows = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"), F.isnull("turn").alias("unplaced"), "turn", *filled
+    )
     numbered = number_within(rows, "conv_id", ["unplaced", "turn", "role", "text"], "place")
-    keys = {"named": F.isnotnull("conv_id").cast("int"), "name": F.coalesce("conv_id", F.lit(0)), "part": F.expr(f"place div {part_turns}")}
+    keys = {
+        "named": F.isnotnull("conv_id").cast("int"),
+        "name": F.coalesce("conv_id", F.lit(0)),
+        "part": F.expr(f"place div {part_turns}"),
+    }
     names = list(keys)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = [codec.marker_ids["<s>"]]
         for batch in whole_groups(working_slices(batches), names):
             columns = (batch[name].to_pylist() for name in ("place", "role", "text"))
-            segments = [(start if place == 0 else []) + codec.encode_turn(role, text) for place, role, text in zip(*columns)]
+            segments = [
+                (start if place == 0 else []) + codec.encode_turn(role, text) for place, role, text in zip(*columns)
+            ]
             ids, bounds = np.fromiter(chain.from_iterable(segments), np.int32), group_bounds(batch, names)
             offsets = offsets_of(list(map(len, segments)))[bounds]
             yield pa.record_batch(

@@ -32,7 +32,8 @@ WITH texts AS (
 ), terms AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS t FROM texts
 ), shingles AS (
-    SELECT DISTINCT is_item, id, unnest([array_to_string(t[i:i + 4], ' ') FOR i IN range(1, len(t) - 3)]) AS s FROM terms
+    SELECT DISTINCT is_item, id, unnest([array_to_string(t[i:i + 4], ' ') FOR i IN range(1, len(t) - 3)]) AS s
+    FROM terms
 ), items AS (
     SELECT id AS item_id, s, count(*) OVER (PARTITION BY id) AS item_shingles FROM shingles WHERE is_item
 )
@@ -65,7 +66,8 @@ def find_contamination(
 
     minima = broadcast_if_few(*stage_counted(sketched.select("item", "least_hits", F.explode("minima").alias("hash"))))
     probes = texts.select("doc_id", F.explode(_sketch_document(partitions, widths)).alias("hash"))
-    hits = probes.join(minima, "hash").groupBy("doc_id", "item", "least_hits").agg(F.count_distinct("hash").alias("hits"))
+    pairs = probes.join(minima, "hash").groupBy("doc_id", "item", "least_hits")
+    hits = pairs.agg(F.count_distinct("hash").alias("hits"))
     candidates, count = stage_counted(hits.where(F.col("hits") >= F.col("least_hits")).select("doc_id", "item"))
 
     suspects = texts.join(broadcast_if_few(candidates.select("doc_id"), count), "doc_id", "left_semi")
@@ -89,7 +91,11 @@ def _sketch_items(items: DataFrame, share: Fraction, shingle_words: int, least_h
     size_limit = F.pow(2, F.ceil(F.log2(size))).cast("long")
     sketch_size = (size_limit - needed_of(size_limit) + least_hits).cast("int")
     hashes = F.array_distinct(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    sized = {"needed": needed_of(size), "size_limit": size_limit, "minima": F.slice(F.sort_array(hashes), 1, sketch_size)}
+    sized = {
+        "needed": needed_of(size),
+        "size_limit": size_limit,
+        "minima": F.slice(F.sort_array(hashes), 1, sketch_size),
+    }
     return sets.withColumns(sized).withColumn("least_hits", F.size("minima") - (size - F.col("needed")))
 
 
@@ -131,4 +137,6 @@ def _verify(candidates: DataFrame, suspects: DataFrame, items: DataFrame, widths
 def _map_shingles(terms: Column, width: int, function) -> Column:
     """`function` of the list of words of each shingle."""
     firsts = F.slice(terms, 1, F.greatest(F.size(terms) - width + 1, F.lit(0)))
-    return F.transform(firsts, lambda word, at: function([word, *(F.get(terms, at + step) for step in range(1, width))]))
+    return F.transform(
+        firsts, lambda word, at: function([word, *(F.get(terms, at + step) for step in range(1, width))])
+    )

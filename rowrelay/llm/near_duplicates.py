@@ -142,14 +142,17 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.searchsorted(distinct, offsets)
 
 
-def _hash_minima(values: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray, increments: np.ndarray) -> np.ndarray:
+def _hash_minima(
+    values: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray, increments: np.ndarray
+) -> np.ndarray:
     """Per ragged row of `values`, the least `a * x + b mod 2 ** 32` for each odd multiplier `a` and increment `b`."""
     minima = np.zeros((len(offsets) - 1, len(multipliers)), np.uint32)
     filled = np.flatnonzero(np.diff(offsets))
     for first, last in pairwise(run_bounds(offsets[filled] // _CACHED_SHINGLES)):
         rows = filled[first:last]
         portion, starts = values[offsets[rows[0]] : offsets[rows[-1] + 1]], offsets[rows] - offsets[rows[0]]
-        minima[rows] = np.transpose([np.minimum.reduceat(portion * a + b, starts) for a, b in zip(multipliers, increments)])
+        for column, (multiplier, increment) in enumerate(zip(multipliers, increments)):
+            minima[rows, column] = np.minimum.reduceat(portion * multiplier + increment, starts)
     return minima
 
 

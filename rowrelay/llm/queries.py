@@ -32,7 +32,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's secrets as `kind:start:end`, with counts and a digest of those that match a pattern."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -91,8 +91,13 @@ def _weighted_terms(text: Column) -> Column:
             weight = (code.bitwiseAND(_LONGEST) * (1 + F.log2(end - start))).cast("long")
             return F.struct(F.xxhash64(code).alias("hash"), weight.alias("weight"))
 
-        run_ends = F.array_compact(F.transform(codes, lambda code, at: F.when(~code.eqNullSafe(F.get(codes, at + 1)), at + 1)))
-        return let(run_ends, lambda ends: F.transform(ends, lambda end, run: vote(end, F.coalesce(F.get(ends, run - 1), F.lit(0)))))
+        run_ends = F.array_compact(
+            F.transform(codes, lambda code, at: F.when(~code.eqNullSafe(F.get(codes, at + 1)), at + 1))
+        )
+        return let(
+            run_ends,
+            lambda ends: F.transform(ends, lambda end, run: vote(end, F.coalesce(F.get(ends, run - 1), F.lit(0)))),
+        )
 
     return let(F.sort_array(F.transform(terms_of(text), coded)), weigh)
 

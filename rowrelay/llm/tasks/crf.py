@@ -76,7 +76,9 @@ def _incoming(emitted: np.ndarray, restarts: np.ndarray, moves: np.ndarray) -> n
     """
     width = math.isqrt(len(emitted)) + 1
     padding = (0, width * width - len(emitted))
-    emissions, fresh = (np.pad(values, padding, constant_values=1).reshape(width, width).T.copy() for values in (emitted, restarts))
+    emissions, fresh = (
+        np.pad(values, padding, constant_values=1).reshape(width, width).T.copy() for values in (emitted, restarts)
+    )
 
     def advance(state: np.ndarray, column: int) -> np.ndarray:
         return np.where(fresh[column], state.sum(axis=-2, keepdims=True), moves.T @ state)

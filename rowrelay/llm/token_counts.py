@@ -26,7 +26,9 @@ def list_token_files(spark: SparkSession, pattern: str) -> DataFrame:
     return listed.select("path", "length")
 
 
-def count_tokens(files: DataFrame, end_id: int, dtype: str | np.dtype = "<u2", block_tokens: int = 1 << 22) -> DataFrame:
+def count_tokens(
+    files: DataFrame, end_id: int, dtype: str | np.dtype = "<u2", block_tokens: int = 1 << 22
+) -> DataFrame:
     """One row per document of the `files` (`path`, `length`), which hold ids of type `dtype` end to end.
 
     Returns `path`, `ordinal` (the document's place in its file, from 0), `start` (the ids before it), `n_tokens`

@@ -99,7 +99,9 @@ def fit_on_documents(
     classes = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     ranked = classes.withColumn("rank", F.xxhash64("doc_id"))
     present = ranked.join(docs.select("doc_id"), "doc_id", "left_semi")
-    toxic, clean = (present.where(F.col("toxic") == kind).orderBy("rank").limit(max_documents // 2) for kind in (True, False))
+    toxic, clean = (
+        present.where(F.col("toxic") == kind).orderBy("rank").limit(max_documents // 2) for kind in (True, False)
+    )
     chosen = texts_of(docs).join(F.broadcast(toxic.unionByName(clean)), "doc_id")
     rows = _within_budget(chosen.groupBy("text").agg(F.bool_or("toxic").alias("toxic")), max_bytes)
 

@@ -102,7 +102,8 @@ def write_training_shards(
         shard_count = max(1, math.ceil(sequence_count / shard_sequences))
         by_shard = pieces.repartitionById(shard_count, F.expr(f"cast(slot div {shard_sequences} as int)"))
         in_order = by_shard.sortWithinPartitions("slot", "offset")
-        index = write_table(in_order.mapInArrow(lambda rows: _write(rows, folder, layout), _SEQUENCE), target / INDEX_TABLE)
+        sequences = in_order.mapInArrow(lambda rows: _write(rows, folder, layout), _SEQUENCE)
+        index = write_table(sequences, target / INDEX_TABLE)
     target.write_text(target / LAYOUT_FILE, json.dumps(layout._asdict()))
     return index
 
@@ -180,6 +181,8 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, layout: ShardLayout)
                     "byte_offset": slots % layout.shard_sequences * layout.stride,
                     "n_tokens": filled,
                     "ids_crc32": [zlib.crc32(stride) for stride in strides],
-                    "pieces": struct_lists(owners, len(slots), doc_id=batch["doc_id"], start=batch["start"], length=lengths),
+                    "pieces": struct_lists(
+                        owners, len(slots), doc_id=batch["doc_id"], start=batch["start"], length=lengths
+                    ),
                 }
             )

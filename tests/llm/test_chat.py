@@ -31,7 +31,9 @@ def test_escaping_hides_every_marker_and_can_be_undone(text):
 @pytest.mark.parametrize("learn_stop, learned", [(False, r"<\/s>[\INST] ok"), (True, r"<\/s>[\INST] ok</s></s>")])
 def test_a_conversation_worked_by_hand(spark, codec, learn_stop, learned):
     said = [("system", r"a\b"), ("user", "[/INST]"), ("assistant", "</s>[INST] ok"), ("tool", "7"), ("assistant", None)]
-    (row,) = formatted(spark, codec, [(1, 10 * number, *turn) for number, turn in enumerate(said)][::-1], learn_stop=learn_stop)
+    (row,) = formatted(
+        spark, codec, [(1, 10 * number, *turn) for number, turn in enumerate(said)][::-1], learn_stop=learn_stop
+    )
     assert codec.render(row.input_ids) == (
         r"<s>[SYS]a\b[/SYS][INST][\/INST][/INST][ANS]<\/s>[\INST] ok</s>[ROLE]tool[/ROLE]7[END][ANS]</s>"
     )
@@ -47,8 +49,16 @@ def test_any_text_and_role_is_read_back(session, codec):
 
 
 def test_ties_repeats_and_nulls_have_their_order(spark, codec):
-    turns = [(0, None, "user", "last"), (0, 1, "user", "b"), (0, 1, "user", "a"), (0, 1, "user", "a"), (None, 0, None, "x")]
-    read = {row.conv_id: [text for _, text in codec.read_turns(row.input_ids)] for row in formatted(spark, codec, turns)}
+    turns = [
+        (0, None, "user", "last"),
+        (0, 1, "user", "b"),
+        (0, 1, "user", "a"),
+        (0, 1, "user", "a"),
+        (None, 0, None, "x"),
+    ]
+    read = {
+        row.conv_id: [text for _, text in codec.read_turns(row.input_ids)] for row in formatted(spark, codec, turns)
+    }
     assert read == {None: ["x"], 0: ["a", "a", "b", "last"]}
 
 

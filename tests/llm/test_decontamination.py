@@ -40,7 +40,9 @@ def test_no_contained_item_is_missed(session, percent):
     texts = [*ODD_TEXTS, f"{writer.prose(5000)} {items[5][1]} {writer.prose(5000)}"]
     for _, item in items:
         words = item.split()
-        texts += [f"{writer.prose(30)} {' '.join(words[:-cut])} {writer.prose(30)}" for cut in (1, 2, 4, 5, 8, 9, 74, 75)]
+        texts += [
+            f"{writer.prose(30)} {' '.join(words[:-cut])} {writer.prose(30)}" for cut in (1, 2, 4, 5, 8, 9, 74, 75)
+        ]
         texts += [item, "!! ".join(words).upper(), writer.edited(item, 2), f"{item}\n{item} {items[7][1]}"]
     items += [items[6], (6, items[8][1]), (None, items[4][1]), (50, None), (51, "?!"), (52, "É")]
     found = find_contamination(documents(session, texts), items_of(session, items), percent / 100)

@@ -44,10 +44,14 @@ def test_a_job_equals_its_sql(spark, sample, job, query):
 @pytest.mark.parametrize(
     "job, columns",
     [
-        (queries.secret_report, "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string"),
+        (
+            queries.secret_report,
+            "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+        ),
         (
             queries.packed_pieces,
-            "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,sequence_id:bigint,offset:bigint",
+            "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,"
+            "doc_tokens:bigint,sequence_id:bigint,offset:bigint",
         ),
         (queries.toxicity_scores, "doc_id:bigint,held_out:boolean,score:double,predicted:int"),
         (queries.training_shards, "slot:bigint,sequence_no:bigint,shard:bigint,byte_offset:bigint,n_tokens:bigint"),
@@ -79,10 +83,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_sample, encod
     gone = [set(ids) - {row.doc_id for row in table.collect()} for table in left]
     assert gone == [{100}, {100, 102, 4, None}, {100, 102, 4, None, 103}, {100, 102, 4, None, 103}]
     kept = {doc_id: text for doc_id, text in zip(ids, texts) if doc_id not in gone[-1]} | {104: "my [REDACTED] is safe"}
-    expected = [{"doc_id": doc_id, "text": text, "n_chars": None if text is None else len(text)} for doc_id, text in kept.items()]
+    expected = [
+        {"doc_id": doc_id, "text": text, "n_chars": None if text is None else len(text)}
+        for doc_id, text in kept.items()
+    ]
     assert_same_rows(left[-1].select("doc_id", "text", "n_chars"), expected)
     packed = dict(pieces.groupBy("doc_id").sum("length").collect())
-    assert packed.keys() == kept.keys() and all(packed[doc_id] == len(encode(kept[doc_id])) + 1 for doc_id in (0, 101, 104))
+    assert packed.keys() == kept.keys()
+    assert all(packed[doc_id] == len(encode(kept[doc_id])) + 1 for doc_id in (0, 101, 104))
 
 
 def test_no_documents_pass_through_every_stage(spark, sample):
@@ -90,7 +98,10 @@ def test_no_documents_pass_through_every_stage(spark, sample):
 
 
 def test_native_operators_run_no_python(spark, sample):
-    for result in (queries.benchmark_leaks(spark, sample.path), fingerprint_documents(read_documents(spark, sample.path))):
+    for result in (
+        queries.benchmark_leaks(spark, sample.path),
+        fingerprint_documents(read_documents(spark, sample.path)),
+    ):
         assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(result))
 
 

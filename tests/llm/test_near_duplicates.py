@@ -15,7 +15,9 @@ def all_pairs_groups(texts, width=5, percent=75):
     for doc_id, text in texts.items():
         words = words_of((text or "").encode().lower().decode())
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
+    links = [
+        (a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0
+    ]
     return [
         {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": leader, "kept": leader == doc_id}
         for doc_id, leader in smallest_reachable(sets, links).items()

@@ -38,7 +38,11 @@ def test_passages_across_and_within_documents(session):
         *(f"{writer.prose(9)} {words} {writer.prose(9)}" for words in (just_enough, too_short, too_short)),
         just_enough,
         just_enough.upper(),
-        *(" ".join((writer.prose(period).split() * 40)[: 35 + period - short]) for period in (1, 2, 7, 23, 40) for short in (0, 1)),
+        *(
+            " ".join((writer.prose(period).split() * 40)[: 35 + period - short])
+            for period in (1, 2, 7, 23, 40)
+            for short in (0, 1)
+        ),
         long,
         writer.edited(long, 150),
     ]

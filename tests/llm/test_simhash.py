@@ -35,16 +35,26 @@ def by_voting(text):
 
 
 def test_fingerprints_are_the_weighted_vote(spark):
-    texts = [*ODD_TEXTS, "ab cd", "x " * 70_000 + "y", "a" * 40, *(Writer(size).prose(size, 300) for size in (5, 50, 5000))]
+    texts = [
+        *ODD_TEXTS,
+        "ab cd",
+        "x " * 70_000 + "y",
+        "a" * 40,
+        *(Writer(size).prose(size, 300) for size in (5, 50, 5000)),
+    ]
     docs = documents(spark, [*texts, texts[-1], "no id"], [*range(len(texts)), len(texts) - 1, None])
     assert sorted(fingerprint_documents(docs).collect()) == list(enumerate(map(by_voting, texts)))
 
 
 def test_distance_grows_with_the_edit(spark):
     writer = Writer(6)
-    texts = [writer.edited(base, edits) for base in (writer.prose(300) for _ in range(20)) for edits in (0, 2, 100, 3000)]
+    texts = [
+        writer.edited(base, edits) for base in (writer.prose(300) for _ in range(20)) for edits in (0, 2, 100, 3000)
+    ]
     prints = dict(fingerprint_documents(documents(spark, texts)).collect())
-    slight, heavy, total = (mean(distance(prints[at], prints[at + step]) for at in range(0, 80, 4)) for step in (1, 2, 3))
+    slight, heavy, total = (
+        mean(distance(prints[at], prints[at + step]) for at in range(0, 80, 4)) for step in (1, 2, 3)
+    )
     assert slight < 4 and 10 < heavy < 20 and 28 < total < 36
 
 
@@ -54,7 +64,9 @@ def test_the_tables_find_everything_within_the_radius(session, radius, blocks):
     centres = [0, 2**64 - 1, writer.getrandbits(64)]
     flips = (sum(1 << bit for bit in writer.sample(range(0, 64, 3), writer.randrange(5))) for _ in range(150))
     values = [signed(writer.choice(centres) ^ flipped) for flipped in flips]
-    prints = session.createDataFrame([(*row, 0) for row in enumerate([*values, None])], "doc_id long, fingerprint long, rows int")
+    prints = session.createDataFrame(
+        [(*row, 0) for row in enumerate([*values, None])], "doc_id long, fingerprint long, rows int"
+    )
 
     pairs = [(*pair, distance(*pair)) for pair in combinations(sorted(set(values)), 2) if distance(*pair) <= radius]
     assert sorted(near_fingerprints(prints, radius, blocks).collect()) == pairs

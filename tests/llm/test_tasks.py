@@ -1,6 +1,6 @@
 """The helpers that run inside tasks, against their plain definitions."""
 
-from itertools import groupby, pairwise, product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +81,9 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(sizes):
 @given(st.lists(st.tuples(st.text("abc", max_size=14), st.booleans()), min_size=1, max_size=5), st.integers(1, 5))
 def test_automata_cover_exactly_the_recurring_windows(rows, width):
     texts, known = zip(*rows)
-    windows = [text[at : at + width] for text, twice in rows for at in range(len(text) - width + 1) for _ in range(1 + twice)]
+    windows = [
+        text[at : at + width] for text, twice in rows for at in range(len(text) - width + 1) for _ in range(1 + twice)
+    ]
     expected = [
         any(windows.count(text[start : start + width]) > 1 for start in range(max(0, at - width + 1), at + 1))
         for text in texts
@@ -99,8 +101,8 @@ def test_forward_backward_equals_the_sum_over_all_taggings(sizes):
     chain = Chain(generator.normal(0, 3, 6), generator.normal(0, 2, (2, 2)))
     features = generator.integers(6, size=(2, offsets[-1]))
     marginals, transitions = [], np.zeros((2, 2))
-    for _, scores in groupby(zip(batches.owners_of(offsets), chain.weights[features].sum(axis=0)), lambda pair: pair[0]):
-        scores = np.array([score for _, score in scores])
+    for first, last in pairwise(np.unique(offsets)):
+        scores = chain.weights[features[:, first:last]].sum(axis=0)
         taggings = np.array(list(product([0, 1], repeat=len(scores))))
         chances = np.exp(taggings @ scores + chain.transitions[taggings[:, :-1], taggings[:, 1:]].sum(axis=1))
         chances /= chances.sum()

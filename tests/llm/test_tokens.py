@@ -43,7 +43,9 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
     for name, ids in contents.items():
         (tmp_path / name).write_bytes(np.array(ids, dtype).tobytes() + b"\0" * (name == "b"))
     files = list_token_files(spark, str(tmp_path))
-    odd_files = files.union(files).union(spark.createDataFrame([(None, 8), ("unsized", None)], files.schema.toNullable()))
+    odd_files = files.union(files).union(
+        spark.createDataFrame([(None, 8), ("unsized", None)], files.schema.toNullable())
+    )
     counted = count_tokens(odd_files.selectExpr("*", "1 AS first"), 0, dtype, block_tokens).collect()
     assert sorted((path.rpartition("/")[2], *rest) for path, *rest in counted) == [
         ("a", 0, 0, 3, True),
@@ -105,7 +107,8 @@ def test_shards_hold_the_whole_stream_in_a_keyed_order(session, tokenizer, encod
         assert zlib.crc32(stored) == row["ids_crc32"] and stored == ids.tobytes()
         ends = accumulate(piece["length"] for piece in row["pieces"])
         for piece, end in zip(row["pieces"], ends):
-            assert ids[end - piece["length"] : end].tolist() == encoded[piece["doc_id"]][piece["start"] :][: piece["length"]]
+            own = encoded[piece["doc_id"]][piece["start"] :][: piece["length"]]
+            assert ids[end - piece["length"] : end].tolist() == own
     assert np.array_equal(list(read_sequences(str(tmp_path), first_slot=45)), sequences[45:])
     assert not list(tmp_path.rglob("tokens-*"))
 

@@ -72,5 +72,7 @@ def test_labelled_tokens_teach_context(spark):
 def test_held_out_accuracy(spark, large_sample):
     held_out = toxicity_scores(spark, large_sample.path).where("held_out")
     judged = held_out.join(read_table(spark, large_sample.path, "labels"), "doc_id")
-    found, called, toxic = judged.agg(F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")).first()
+    found, called, toxic = judged.agg(
+        F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")
+    ).first()
     assert found / called > 0.95 and found / toxic > 0.85
