@@ -6,7 +6,8 @@ and emits one link per row, so a group of mutual near copies costs one compariso
 Most groups are a single tile. A crowded one is dealt into blocks, each of which also gets the same small panel of
 members to tie the blocks together. That usually joins nearly all of the group. The rows left outside its largest
 component then meet every block, which completes the search: no similar pair stays in two components. Only that last
-step grows faster than the group, with its outsiders times its size, and it is spread over as many tiles.
+step grows faster than the group, with its outsiders times its size. So if they are many, as when documents merely share
+some boilerplate, those that provably have no further link are set aside first.
 """
 
 from __future__ import annotations
@@ -22,21 +23,25 @@ from pyspark.sql import functions as F
 from rowrelay.llm.components import connected_components
 from rowrelay.llm.corpus import summary_by
 from rowrelay.llm.tasks.batches import flat_bytes, group_bounds, whole_groups
-from rowrelay.storage import stage_counted
+from rowrelay.storage import stage, stage_counted
 
 # The rows of one block. A row with a long `sketch` counts several times.
 BLOCK_ROWS = "spark.rowrelay.llm.blockRows"
 _DEFAULT_BLOCK_ROWS = 1024
 _ROW_BYTES = 4096
 _PANEL_SHARE = 32
+# Up to this many blocks of outsiders cost less to compare than to sift.
+_FEW_BLOCKS = 4
 
 _TILE = ["group", "block", "other_block"]
 
 # From the bytes and offsets of a tile's sketches, a test that says which of some rows are similar to a given one.
 Comparer = Callable[[np.ndarray, np.ndarray], Callable[[int, np.ndarray], np.ndarray]]
+# From rows of `node` and its `known` component, those nodes that need no link to any other of these components.
+Sieve = Callable[[DataFrame], DataFrame]
 
 
-def connect_similar(members: DataFrame, comparer: Comparer) -> DataFrame:
+def connect_similar(members: DataFrame, comparer: Comparer, loners: Sieve) -> DataFrame:
     """The `connected_components` of all similar pairs of `members` (`group`, `node`, binary `sketch`, `size`).
 
     `size` is the length of the sketch. A node may be a member of several groups.
@@ -55,20 +60,27 @@ def connect_similar(members: DataFrame, comparer: Comparer) -> DataFrame:
     partial = connected_components(_walk(_as_tiles(with_panel, "own", "own"), comparer), "node", "component")
 
     labelled = weighed.join(crowded, "group", "left_semi").join(partial, "node", "left")
-    outsider_tiles = _outsider_tiles(labelled.withColumn("known", F.coalesce("component", "node")), block_rows)
-    missed, missed_count = stage_counted(_walk(outsider_tiles, comparer))
+    labelled = labelled.withColumn("known", F.coalesce("component", "node"))
+    split_groups, costly = stage_counted(_split_groups(labelled, block_rows), F.col("outer") > _FEW_BLOCKS)
+    if costly:
+        labelled = labelled.join(stage(loners(labelled.select("node", "known").distinct())), "node", "left_anti")
+        split_groups = stage(_split_groups(labelled, block_rows))
+    missed, missed_count = stage_counted(_walk(_outsider_tiles(labelled, split_groups), comparer))
     return connected_components(partial.unionByName(missed), "node", "component") if missed_count else partial
 
 
-def _outsider_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles in which each block of rows outside a group's largest `known` component meets every block."""
+def _split_groups(members: DataFrame, block_rows: int) -> DataFrame:
+    """The groups in several `known` components, with the `largest`, and the blocks `outer` and `inner` to it."""
     parts = members.groupBy("group", "known").agg(F.sum("load").alias("load"))
     largest = summary_by(parts, ["group"], F.max(F.struct("load", "known"))["known"].alias("largest"))
     sided = members.join(largest, "group").withColumn("outside", F.col("known") != F.col("largest"))
     outer, inner = (_block_count(side, block_rows) for side in (F.col("outside"), ~F.col("outside")))
     counts = sided.groupBy("group", "largest").agg(outer.alias("outer"), inner.alias("inner"))
-    split_groups, _ = stage_counted(counts.where(F.col("outer") > 0))
+    return counts.where(F.col("outer") > 0)
 
+
+def _outsider_tiles(members: DataFrame, split_groups: DataFrame) -> DataFrame:
+    """Tiles in which each outer block of a group meets every block."""
     outside = F.col("known") != F.col("largest")
     own = F.when(outside, _block_of(F.col("outer"))).otherwise(F.col("outer") + _block_of(F.col("inner")))
     others = _blocks_below(F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")))

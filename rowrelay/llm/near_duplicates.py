@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -26,7 +27,15 @@ from pyspark.sql import functions as F
 
 from rowrelay.llm.corpus import broadcast_if_few, one_per_id, summary_by, texts_of
 from rowrelay.llm.linking import Comparer, connect_similar
-from rowrelay.llm.tasks.batches import binary_array, offsets_of, owners_of, ranges, run_bounds, working_slices
+from rowrelay.llm.tasks.batches import (
+    binary_array,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_bounds,
+    working_slices,
+)
 from rowrelay.llm.tasks.words import mix, split_words, window_hashes
 from rowrelay.storage import stage, stage_counted
 
@@ -93,8 +102,9 @@ def near_duplicate_components(docs: DataFrame, settings: MinHash = MinHash()) ->
     copies = stage(signed.join(originals, "digest", "left").select("doc_id", "n_shingles", "node"))
 
     distinct = signed.join(copies.where(F.col("doc_id") == F.col("node")).select("doc_id", "node"), "doc_id")
-    clusters = connect_similar(_shared_buckets(distinct, settings), _signature_comparer(settings))
-    components = connect_similar(_cluster_sets(texts, clusters, settings), _set_comparer(settings))
+    loners = partial(_loners, texts, settings)
+    clusters = connect_similar(_shared_buckets(distinct, settings), _signature_comparer(settings), loners)
+    components = connect_similar(_cluster_sets(texts, clusters, settings), _set_comparer(settings), loners)
 
     named = copies.withColumn("node", F.coalesce("node", "doc_id")).join(components, "node", "left")
     grouped = named.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
@@ -181,6 +191,26 @@ def _cluster_sets(texts: DataFrame, clusters: DataFrame, settings: MinHash) -> D
     return stage(sets.withColumn("size", F.length("sketch")))
 
 
+def _loners(texts: DataFrame, settings: MinHash, nodes: DataFrame) -> DataFrame:
+    """The `nodes` that share too few shingles with all other `known` components together to be similar to any."""
+    numerator, denominator = Fraction(str(settings.threshold)).as_integer_ratio()
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in working_slices(batches):
+            shingles, offsets = _shingle_sets(batch["text"], settings.shingle_words)
+            yield batch.select(["node", "known"]).append_column(
+                "shingles", list_array(shingles.view(np.int64), offsets)
+            )
+
+    members = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_few(*stage_counted(nodes)), "node")
+    sets = stage(members.mapInArrow(shingle, "node long, known long, shingles array<long>"))
+    held = sets.select("node", "known", F.explode("shingles").alias("shingle"))
+    widespread = summary_by(held, ["shingle"], (F.min("known") < F.max("known")).alias("is_shared")).where("is_shared")
+    too_few = denominator * F.count("is_shared") < numerator * F.count("*")
+    verdicts = held.join(widespread, "shingle", "left").groupBy("node").agg(too_few.alias("alone"))
+    return verdicts.where("alone").select("node")
+
+
 def _signature_comparer(settings: MinHash) -> Comparer:
     """Signatures pass unless they agree in too few places for sets at the threshold, by the binomial tail."""
     count, share = settings.hash_count, settings.threshold

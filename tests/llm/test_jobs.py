@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from importlib.resources import files
 
 import duckdb
 import pytest
@@ -93,6 +94,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_sample, encod
     assert all(packed[doc_id] == len(encode(kept[doc_id])) + 1 for doc_id in (0, 101, 104))
 
 
+def test_the_guide_s_example_runs(spark, sample, tmp_path):
+    guide = (files("rowrelay.llm") / "README.md").read_text(encoding="utf-8")
+    variables = {"spark": spark, "data_dir": sample.path, "output": str(tmp_path)}
+    exec(re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1], variables)
+    assert len(variables["resumed"]) == 2048
+
+
 def test_no_documents_pass_through_every_stage(spark, sample):
     assert stages.run_stages(spark, documents(spark, []), sample.path, STAGES).count() == 0
 

@@ -4,8 +4,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from rowrelay.llm import linking
 from rowrelay.llm.components import connected_components
 from rowrelay.llm.near_duplicates import MinHash, near_duplicate_components
+from tests.conftest import configured
 from tests.llm.support import ODD_TEXTS, Writer, documents, smallest_reachable, words_of
 from tests.support.data import assert_same_rows
 
@@ -49,6 +51,19 @@ def test_groups_equal_those_of_all_pairs(session):
     assert_same_rows(found, all_pairs_groups(texts))
 
 
+def test_documents_that_only_share_boilerplate_are_not_compared_block_by_block(spark, monkeypatch):
+    writer, tile_rows, tiles = Writer(3), [], linking._outsider_tiles
+    monkeypatch.setattr(
+        linking, "_outsider_tiles", lambda *rows: tile_rows.append(tiles(*rows).count()) or tiles(*rows)
+    )
+    boilerplate = writer.prose(100)
+    texts = [f"{boilerplate} {writer.prose(45)}" for _ in range(300)]
+    texts += [writer.edited(text, 1) for text in texts[:30]]
+    with configured(spark, {linking.BLOCK_ROWS: "6"}):
+        assert_same_rows(near_duplicate_components(documents(spark, texts)), all_pairs_groups(dict(enumerate(texts))))
+    assert tile_rows == [0]
+
+
 def test_other_shingles_and_thresholds(spark):
     texts, settings = corpus(), MinHash(shingle_words=3, threshold=0.5, bands=64, band_rows=2)
     found = near_duplicate_components(documents(spark, list(texts.values()), texts), settings)
