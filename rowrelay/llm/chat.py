@@ -30,6 +30,9 @@ _AROUND = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 
 # How byte-level vocabularies of the GPT-2 kind split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The encoder's time grows with the square of a word's length, so it gets portions. They end before a space between two
+# words, which changes no token, unless there is none.
+_PORTION = r"(?s).{1,8192}(?:\Z|(?<=\S)(?= \S))|.{8192}"
 
 _MARKER_HEADS = "|".join(rf"{re.escape(marker[0])}(?=\\*{re.escape(marker[1:])})" for marker in MARKERS)
 _FORMATTED = "conv_id long, part long, n_turns long, input_ids array<int>, loss_mask array<boolean>"
@@ -60,11 +63,10 @@ class ChatCodec:
 
     def encode_turn(self, role: str, text: str) -> list[int]:
         """One turn between its markers."""
-        marker, content = self.marker_ids, self._encoding.encode_ordinary(escape(text))
+        marker, content = self.marker_ids, self._encode(text)
         if role in _AROUND:
             return [marker[_AROUND[role][0]], *content, marker[_AROUND[role][1]]]
-        name = self._encoding.encode_ordinary(escape(role))
-        return [marker["[ROLE]"], *name, marker["[/ROLE]"], *content, marker["[END]"]]
+        return [marker["[ROLE]"], *self._encode(role), marker["[/ROLE]"], *content, marker["[END]"]]
 
     def loss_mask(self, ids: np.ndarray, learn_stop: bool) -> np.ndarray:
         """Which ids lie inside an answer; with `learn_stop`, also the marker that ends it."""
@@ -89,6 +91,9 @@ class ChatCodec:
                 turns.append((roles[marker], content))
         return turns
 
+    def _encode(self, text: str) -> Iterator[int]:
+        return chain.from_iterable(map(self._encoding.encode_ordinary, re.findall(_PORTION, escape(text))))
+
     @property
     def _encoding(self) -> tiktoken.Encoding:
         state = self._worker_state.value

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.functions.evaluation import let
 from rowrelay.llm.corpus import texts_of
 
 # The kinds of span, in the order in which those with the same start are listed.
@@ -77,16 +77,14 @@ def secret_spans(text: Column | str, identifiers: Sequence[str] = (), least_nove
     would add. Matches of the `PATTERN_KINDS` are always reported. A candidate that none of them covers is reported as
     `NOVEL` if it mixes classes of characters and reaches `least_novelty`. A null or empty text has no spans.
     """
-    words = [*identifiers, *(case(word) for case in (str.upper, str.title, str.lower) for word in COMMON_IDENTIFIERS)]
-    dictionary = "_".join(words).encode()
+    return _with_scanner(_Scanner.spans, _SPANS, identifiers, least_novelty)(text)
 
-    @F.arrow_udf(_SPANS)
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(dictionary, least_novelty)
-        for texts in batches:
-            yield scanner.scan_batch(texts)
 
-    return scan(text)
+def redacted(
+    text: Column | str, identifiers: Sequence[str] = (), least_novelty: float = 0.8, mark: str = "[REDACTED]"
+) -> Column:
+    """The text with `mark` in place of each of its `secret_spans`, or null if it has none. Overlaps share one."""
+    return _with_scanner(partial(_Scanner.redacted, mark=mark), "string", identifiers, least_novelty)(text)
 
 
 def scan_secrets(docs: DataFrame, identifiers: Sequence[str] = (), least_novelty: float = 0.8) -> DataFrame:
@@ -94,37 +92,45 @@ def scan_secrets(docs: DataFrame, identifiers: Sequence[str] = (), least_novelty
     return texts_of(docs).select("doc_id", secret_spans("text", identifiers, least_novelty).alias("spans"))
 
 
-def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """`text` with `mark` in place of each of its `secret_spans`; spans that overlap share one. Null stays null."""
-
-    def widen(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = F.array(last.withField("end", F.greatest(last["end"], span["end"])))
-        overlapping = F.concat(F.slice(merged, 1, F.size(merged) - 1), widened)
-        return F.when(span["start"] < last["end"], overlapping).otherwise(F.array_append(merged, span))
+def _with_scanner(method: Callable, result_type: str, identifiers: Sequence[str], least_novelty: float) -> Callable:
+    """A function of a text column that applies a method of `_Scanner`, which each task sets up once."""
 
-    def around(merged: Column) -> Column:
-        starts = F.array_prepend(merged["end"], F.lit(0).cast("long"))
-        ends = F.array_append(merged["start"], F.length(text).cast("long"))
-        return F.array_join(F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start)), mark)
+    @F.arrow_udf(result_type)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner = _Scanner(identifiers, least_novelty)
+        for texts in batches:
+            yield method(scanner, texts)
 
-    redacted = let(F.aggregate(spans, F.array().cast(_SPANS), widen), around)
-    return F.when(F.size(spans) > 0, redacted).otherwise(text)
+    return scan
 
 
 class _Scanner:
     """One task's compressor and patterns."""
 
-    def __init__(self, dictionary: bytes, least_novelty: float):
+    def __init__(self, identifiers: Sequence[str], least_novelty: float):
+        common = (case(word) for case in (str.upper, str.title, str.lower) for word in COMMON_IDENTIFIERS)
+        dictionary = "_".join([*identifiers, *common]).encode()
         primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compress = zstandard.ZstdCompressor(level=6, dict_data=primer, write_content_size=False).compress
         self._least_novelty = least_novelty
 
-    def scan_batch(self, texts: pa.Array) -> pa.Array:
-        """The spans of each text. Arrow's automaton passes over all texts, and Python sees only the suspect ones."""
-        suspect = pc.match_substring_regex(texts, f"{_ACCESS_KEY}|{_HEX_STRING}|{_SENSITIVE}").to_pylist()
-        found = [self._scan(texts[number].as_py()) if flag else [] for number, flag in enumerate(suspect)]
-        return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
+    def spans(self, texts: pa.Array) -> pa.Array:
+        """The spans of each text."""
+        return pa.array(
+            [self._scan(text) if text else [] for text in _suspects(texts)], pa.list_(pa.struct(_SPAN_FIELDS))
+        )
+
+    def redacted(self, texts: pa.Array, mark: str) -> pa.Array:
+        """Each text without its secrets, or null if it has none."""
+        return pa.array([self._redact(text, mark) if text else None for text in _suspects(texts)], pa.string())
+
+    def _redact(self, text: str, mark: str) -> str | None:
+        kept, done = [], 0
+        for _, start, end, _ in self._scan(text):
+            if start >= done:
+                kept.append(text[done:start])
+            done = max(done, end)
+        return mark.join([*kept, text[done:]]) if kept else None
 
     def _scan(self, text: str) -> list[tuple[str, int, int, float]]:
         assignments = (match for match in _matches(_ASSIGNMENT, text) if len(match[2]) >= _SHORTEST_ASSIGNED_VALUE)
@@ -151,6 +157,12 @@ class _Scanner:
         return 2 * added / (end - start + uncoded)
 
 
+def _suspects(texts: pa.Array) -> Iterator[str | None]:
+    """Each text if it may hold a secret. Arrow's automaton passes over all of them, and Python sees only these."""
+    flags = pc.match_substring_regex(texts, f"{_ACCESS_KEY}|{_HEX_STRING}|{_SENSITIVE}").to_pylist()
+    return (texts[number].as_py() if flag else None for number, flag in enumerate(flags))
+
+
 def _matches(pattern: str, text: str) -> Iterator[re.Match]:
     return re.finditer(pattern, text, re.ASCII)
 

@@ -15,7 +15,7 @@ from rowrelay.llm.decontamination import find_contamination
 from rowrelay.llm.near_duplicates import near_duplicate_components
 from rowrelay.llm.packing import pack_documents
 from rowrelay.llm.queries import PACKED_END_ID, TOXIC_SCORE, is_held_out
-from rowrelay.llm.secret_scan import frequent_identifiers, redact, secret_spans
+from rowrelay.llm.secret_scan import frequent_identifiers, redacted
 from rowrelay.llm.tokenizer import Tokenizer
 from rowrelay.llm.toxicity import fit_on_documents, toxic_spans
 from rowrelay.storage import new_folder, scratch_scope, stage_counted, write_table
@@ -44,11 +44,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a mark, and correct `n_chars` where there is one. All rows stay, the others unchanged."""
-    scanned = docs.select(F.struct("*").alias("row"), secret_spans("text", frequent_identifiers(docs)).alias("spans"))
-    cleaned = scanned.withColumn("text", redact(F.col("row.text"), F.col("spans")))
-    row = F.col("row").withField("text", F.col("text"))
+    cleaned = docs.select(F.struct("*").alias("row"), redacted("text", frequent_identifiers(docs)).alias("text"))
+    row = F.col("row").withField("text", F.coalesce("text", "row.text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars")))
+        row = row.withField(
+            "n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "row.n_chars")
+        )
     return cleaned.select(row.alias("row")).select("row.*")
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from rowrelay.storage import stage
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = "<|endoftext|>"
 
-# A Python worker remembers the ids of this many words, in about 75 MB.
-_REMEMBERED_WORDS = 600_000
+# A Python worker remembers the ids of this many words of at most this many bytes, in about 100 MB.
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 32
 _WHITE_SPACE_PROBE = " It's  a\tprobe,\nof\v12\fwords'\r\n spacing . "
 _COMPRESSION_LEVEL = 6
 
@@ -85,7 +86,8 @@ class Tokenizer:
         encoded = np.fromiter(map(known.get, vocabulary), object, len(vocabulary))
         new = np.equal(encoded, None)
         encoded[new] = binary_array(*self._encode(model, vocabulary[new].tolist())).to_numpy(zero_copy_only=False)
-        known.update(islice(zip(vocabulary[new], encoded[new]), _REMEMBERED_WORDS - len(known)))
+        short = new & (pc.binary_length(words.vocabulary).to_numpy() <= _REMEMBERED_BYTES)
+        known.update(islice(zip(vocabulary[short], encoded[short]), _REMEMBERED_WORDS - len(known)))
         data, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
         return data.view(self.dtype), word_offsets[words.offsets] // self.dtype.itemsize
 

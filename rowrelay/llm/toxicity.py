@@ -44,7 +44,7 @@ _REACH = 2
 _LEAST_BACKGROUND = 10_000
 _OWN_PENALTY, _NEIGHBOUR_PENALTY = 0.01, 2.0
 
-# Without labelled documents to say otherwise, half an expected toxic token makes a text toxic.
+# Without labelled documents to say otherwise, one likely toxic token makes a text toxic.
 _UNCALIBRATED = (-4.0, 10.0, 0.0)
 _CALIBRATION_PENALTY, _CALIBRATION_STEPS = 0.1, 50
 
@@ -116,7 +116,7 @@ def fit_on_documents(
 def toxic_spans(text: Column | str, model: ToxicityModel, threshold: float = 0.5) -> Column:
     """A struct of the text's `score` and its offending `spans` (`start`, `end`, `probability`).
 
-    The score, from 0 to 1, is a logistic function of the sum of the marginals and of their density. A span is a run of
+    The score, from 0 to 1, is a logistic function of how many toxic tokens there are and how dense. A span is a run of
     tokens whose marginals reach `threshold`; its places count code points from 0, and `end` is excluded. A text that is
     null or has no words scores 0.
     """
@@ -149,8 +149,11 @@ def _tag(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
 
 
 def _amounts(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text: 1, and on a logarithmic scale its expected toxic tokens in all and per hundred tokens."""
-    expected = np.bincount(owners_of(offsets), marginals, len(offsets) - 1)
+    """Per text: 1, and on a logarithmic scale its toxic tokens in all and per hundred tokens.
+
+    A token counts by the square of its marginal, so that the faint doubts about a long clean text do not add up.
+    """
+    expected = np.bincount(owners_of(offsets), marginals**2, len(offsets) - 1)
     density = 100 * expected / np.maximum(np.diff(offsets), 1)
     return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(density)])
 

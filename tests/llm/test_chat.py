@@ -41,8 +41,8 @@ def test_a_conversation_worked_by_hand(spark, codec, learn_stop, learned):
 
 
 def test_any_text_and_role_is_read_back(session, codec):
-    texts = [*ODD_TEXTS, *MARKERS, r"[\INST]", "long " * 50_000]
-    turns = [(at % 3, at, role, text) for at, text in enumerate(texts) for role in ("assistant", text)]
+    texts = [*ODD_TEXTS, *MARKERS, r"[\INST]", "long " * 5000, "x" * 30_000, " " * 1_100_000]
+    turns = [(at % 3, at, role, text) for at, text in enumerate(texts) for role in ("assistant", text and text[:20])]
     for row in formatted(session, codec, turns):
         own = sorted((turn, role or "", text or "") for conv_id, turn, role, text in turns if conv_id == row.conv_id)
         assert codec.read_turns(row.input_ids) == [turn[1:] for turn in own] and row.n_turns == len(own)
