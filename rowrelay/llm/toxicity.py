@@ -8,6 +8,7 @@ those documents are the toxic tokens. Fitting uses a bounded sample. Scoring is
 from __future__ import annotations
 
 import string
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ _STEM_LENGTHS = (4, 5)
 # Inferring token labels: the chance that a term or a family of terms is toxic, that a term of a toxic family is, and
 # that a text with a toxic term is labelled clean.
 _PRIOR, _FAMILY_PRIOR, _WRONG_LABELS = 1e-5, 0.3, 0.03
-_PHRASE_TERMS = 5
+_PHRASE_TERMS, _PROBED_PHRASES = 5, 24
 
 # The field is fitted on the tokens within reach of a toxic one or of a look-alike, and on about as many others.
 _REACH = 2
@@ -254,12 +255,12 @@ def _toxic_terms(sample: _Sample, is_toxic: np.ndarray) -> np.ndarray:
     toxic, so much evidence is needed, but insults come in families: where the terms of one stem are suspect together,
     each of them needs little.
     """
-    owners, term_count = owners_of(sample.offsets), len(sample.terms)
-    held = np.sort((owners * term_count + sample.codes)[_is_original(sample, owners)[owners]])
-    text, term = np.divmod(held[run_bounds(held)[:-1]], term_count)
-    usual = (is_toxic[text].sum() + 1) / (len(text) + 2)
-    by_text = np.where(is_toxic, np.log((1 - _WRONG_LABELS) / usual), np.log(_WRONG_LABELS / (1 - usual)))
-    evidence = np.bincount(term, by_text[text], term_count)
+    is_original, term_count = _is_original(sample), len(sample.terms)
+    texts_with = np.zeros((2, term_count))
+    for text, (first, last) in enumerate(pairwise(sample.offsets)):
+        texts_with[int(is_toxic[text]), sample.codes[first:last]] += is_original[text]
+    usual = (texts_with[1].sum() + 1) / (texts_with.sum() + 2)
+    evidence = np.log([_WRONG_LABELS / (1 - usual), (1 - _WRONG_LABELS) / usual]) @ texts_with
 
     in_family, alone = (np.logaddexp(np.log(share) + evidence, np.log1p(-share)) for share in (_FAMILY_PRIOR, _PRIOR))
     prior = np.full(term_count, _PRIOR)
@@ -269,10 +270,12 @@ def _toxic_terms(sample: _Sample, is_toxic: np.ndarray) -> np.ndarray:
     return evidence + np.log(prior / (1 - prior)) > 0
 
 
-def _is_original(sample: _Sample, owners: np.ndarray) -> np.ndarray:
+def _is_original(sample: _Sample) -> list[bool]:
     """Whether most phrases of each text are in no earlier one. Near copies of a text are no further evidence."""
-    phrases = window_hashes(mix(sample.codes.astype(np.uint64) + 1), _PHRASE_TERMS)
-    probed = phrases % _PHRASE_TERMS == 0
-    _, firsts, kinds = np.unique(phrases[probed], return_index=True, return_inverse=True)
-    is_new = owners[probed][firsts][kinds] == owners[probed]
-    return np.bincount(owners[probed], is_new - 0.5, len(sample.offsets) - 1) >= 0
+    seen, verdicts = set(), []
+    for first, last in pairwise(sample.offsets):
+        phrases = window_hashes(mix(sample.codes[first:last].astype(np.uint64) + 1), _PHRASE_TERMS)
+        probed = set(np.sort(phrases)[:_PROBED_PHRASES].tolist())
+        verdicts.append(2 * len(probed & seen) <= len(probed))
+        seen |= probed
+    return verdicts
