@@ -7,10 +7,11 @@ whose automaton could match it:
    anchors, and neighbouring windows mostly share one, so only about a twelfth as many anchors as words are counted.
 2. Windows whose anchor occurs once cannot recur. The others are routed to the anchor's *home*, the block of the
    document where it first occurs. Copies of a long passage thus travel together, as whole excerpts.
-3. An anchor with too many occurrences for one shard has its windows counted one by one instead. A window that is
-   itself that frequent certainly recurs, and stays with its own document. So no shard outgrows a fixed bound.
-4. Each shard confirms its recurring passages, compiles them and streams its excerpts through the automata
-   (`tasks/automata.py`). Hashes only route and nominate; what is removed has matched word for word.
+3. An anchor with too many occurrences for one shard has its windows confirmed by 128-bit hashes instead: first within
+   each batch, which settles all frequent ones, and the rest in bins of bounded size. The windows that are thus
+   *known* to recur stay with their own document. So no shard outgrows a fixed bound.
+4. Each shard compiles its recurring passages and streams its excerpts through the automata (`tasks/automata.py`),
+   which match word for word.
 
 The texts are shuffled once, by `doc_id`, and Spark reuses that shuffle for each of the joins with them.
 """
@@ -21,12 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm.corpus import one_per_id, summary_by, texts_of
 from rowrelay.llm.tasks.automata import covered_words, locate_repeats
 from rowrelay.llm.tasks.batches import (
+    binary_array,
+    flat_bytes,
     marked_runs,
     offsets_of,
     owners_of,
@@ -37,15 +40,20 @@ from rowrelay.llm.tasks.batches import (
     working_slices,
 )
 from rowrelay.llm.tasks.words import mix, split_words, window_hashes, window_minima
-from rowrelay.storage import stage
+from rowrelay.storage import stage, stage_counted
 
-# An anchor or window with more occurrences than this is not gathered in one shard. It changes no result.
+# An anchor with more occurrences than this is not gathered in one shard. It changes no result.
 CROWD = "spark.rowrelay.llm.crowd"
 _DEFAULT_CROWD = 256
 _HOME_WORDS = 2048
 
 # `windows` consecutive windows of a document, from word `first` on, that have the same `key`.
 _STRETCH = "key long, doc_id long, first int, windows int"
+# Windows on their way to be counted: their hash, where they are, and whether they are `known` to recur already.
+_TALLY = np.dtype(
+    [("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("first", "<i4"), ("windows", "<i4"), ("known", "?")]
+)
+_STRETCHES_PER_BIN = 100_000
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept_text string"
 
 # The words that `remove_repeated_passages` keeps by default, as a digest, for DuckDB on a small `documents` table.
@@ -79,35 +87,40 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     crowd = int(docs.sparkSession.conf.get(CROWD, str(_DEFAULT_CROWD)))
     texts = one_per_id(texts_of(docs))
 
+    # Few bytes mean much work in these shuffles, so their partitions are not left to be merged by size.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     anchors = stage(texts.mapInArrow(lambda rows: _anchors(rows, window_words), _STRETCH))
-    by_anchor = stage(_route(anchors, crowd))
-    under_crowded_anchors = _with_stretches(texts, by_anchor.where("crowded").select("doc_id", "first", "windows"))
-    windows = under_crowded_anchors.mapInArrow(lambda rows: _single_windows(rows, window_words), _STRETCH)
-    routed = by_anchor.where(~F.col("crowded")).unionByName(_route(windows, crowd))
+    by_anchor, crowded_count = stage_counted(_route(anchors, crowd), F.col("crowded"))
+    crowded = _with_stretches(texts, by_anchor.where("crowded").select("doc_id", "first", "windows"))
+    known = _recurring_windows(crowded, window_words, max(partitions, crowded_count // _STRETCHES_PER_BIN))
+    routed = by_anchor.where(~F.col("crowded")).withColumnRenamed("crowded", "known").unionByName(known)
 
     excerpts = _with_stretches(texts, routed).mapInArrow(
-        lambda rows: _excerpts(rows, window_words), "shard long, crowded boolean, doc_id long, first int, text string"
+        lambda rows: _excerpts(rows, window_words), "shard long, known boolean, doc_id long, first int, text string"
     )
-    # Few bytes mean much work here, so the partitions are not left to be merged by size.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = excerpts.repartition(partitions, "shard").sortWithinPartitions("shard")
     found = shards.mapInArrow(lambda rows: _occurrences(rows, window_words), "doc_id long, first int, words int")
     return _with_stretches(texts, found, "left").mapInArrow(_cut_out, _RESULT)
 
 
 def _route(stretches: DataFrame, crowd: int) -> DataFrame:
-    """The stretches whose key recurs, each with its `shard`: the key's home, or its own block if it is `crowded`.
+    """The stretches whose anchor recurs, each with the anchor's home as its `shard`, and whether that is `crowded`."""
+    anchors = summary_by(stretches, ["key"], F.count("*").alias("count"), F.min(_own_block()).alias("shard"))
+    recurring = stretches.join(anchors.where(F.col("count") > 1).hint("shuffle_hash"), "key")
+    return recurring.select("doc_id", "first", "windows", "shard", (F.col("count") > crowd).alias("crowded"))
 
-    A document that repeats itself closely can have the same key twice within one stretch; see `_anchors`.
-    """
-    block = F.expr(f"first div {_HOME_WORDS}")
-    # Ordering blocks by a hash of their document, then by place, gives all keys of a passage the same home.
-    placed = stretches.withColumn("block", F.shiftleft(F.xxhash64("doc_id"), 16).bitwiseXOR(block))
-    keys = summary_by(placed, ["key"], F.count("*").alias("count"), F.min("block").alias("home"))
-    crowded = F.col("count") > crowd
-    shard = F.when(crowded, F.xxhash64("doc_id", block)).otherwise(F.col("home"))
-    recurring = stretches.join(keys.where(F.col("count") > 1).hint("shuffle_hash"), "key")
-    return recurring.select("doc_id", "first", "windows", shard.alias("shard"), crowded.alias("crowded"))
+
+def _own_block() -> Column:
+    """A stretch's block. Blocks sort by a hash of their document, so all anchors of a passage get the same home."""
+    return F.shiftleft(F.xxhash64("doc_id"), 16).bitwiseXOR(F.expr(f"first div {_HOME_WORDS}"))
+
+
+def _recurring_windows(listed: DataFrame, width: int, bins: int) -> DataFrame:
+    """Those windows of the texts' listed stretches that recur among them, routed to their own block as `known`."""
+    tallies = listed.mapInArrow(lambda rows: _tally(rows, width, bins), "bin int, tallies binary")
+    recurring = tallies.repartitionById(bins, "bin").mapInArrow(_confirm, "doc_id long, first int, windows int")
+    return recurring.withColumns({"shard": _own_block(), "known": F.lit(True)})
 
 
 def _with_stretches(texts: DataFrame, stretches: DataFrame, how: str = "inner") -> DataFrame:
@@ -143,25 +156,55 @@ def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         spread = sizes + reach - 1
         is_anchor = phrases[ranges(starts[runs], spread)] == np.repeat(least[runs], spread)
         listed = np.repeat(np.arange(len(runs)), np.minimum(np.diff(offsets_of(is_anchor)[offsets_of(spread)]), 2))
-        yield _stretches(batch, least[runs[listed]], owners[runs[listed]], places[runs[listed]], sizes[listed])
+        runs, sizes = runs[listed], sizes[listed]
+        extent = {"first": places[runs].astype(np.int32), "windows": sizes.astype(np.int32)}
+        yield pa.record_batch(
+            {"key": least[runs].view(np.int64), "doc_id": batch["doc_id"].take(owners[runs]), **extent}
+        )
 
 
-def _single_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each window of the listed stretches as a stretch of its own, keyed by all of its words."""
+def _tally(batches: Iterator[pa.RecordBatch], width: int, bins: int) -> Iterator[pa.RecordBatch]:
+    """The listed windows as `_TALLY` records, packed by a bin of their hash.
+
+    Windows that recur within the batch are merged into runs that are known. Each of them still sends its hash once,
+    with no windows, for a lone occurrence in another batch to meet.
+    """
     for batch in working_slices(batches):
         words, (owners, stretch) = split_words(batch["text"]), _unpack(batch)
         listed = covered_words(words.offsets[owners] + stretch["first"], stretch["windows"], len(words.codes))
-        starts = np.flatnonzero(listed)
-        rows = np.searchsorted(words.offsets, starts, side="right") - 1
-        keys = window_hashes(words.hashes(), width)[starts]
-        yield _stretches(batch, keys, rows, starts - words.offsets[rows], np.ones(len(starts)))
+        starts, hashes, doc_ids = np.flatnonzero(listed), words.hashes(), batch["doc_id"].to_numpy()
+        rows, windows = owners_of(words.offsets)[starts], np.zeros(len(starts), _TALLY)
+        windows["high"], windows["low"] = (window_hashes(values, width)[starts] for values in (hashes, mix(~hashes)))
+        windows["doc_id"], windows["first"] = doc_ids[rows], starts - words.offsets[rows]
+        recurs, distinct = _compare(windows)
+        windows["windows"], listed[starts] = ~recurs, recurs
+
+        rows, firsts, ends = marked_runs(listed, words.offsets)
+        runs = np.zeros(len(rows), _TALLY)
+        runs["doc_id"], runs["first"], runs["windows"], runs["known"] = doc_ids[rows], firsts, ends - firsts, True
+        runs["high"] = mix(doc_ids[rows].view(np.uint64))
+
+        tallies = np.concatenate([windows[distinct], runs])
+        tallies = tallies[np.argsort(tallies["high"] % bins)]
+        numbers = (tallies["high"] % bins).astype(np.int32)
+        bounds = run_bounds(numbers)
+        yield pa.record_batch({"bin": numbers[bounds[:-1]], "tallies": binary_array(tallies, bounds)})
+
+
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The recurring windows of one bin."""
+    tallies = np.frombuffer(b"".join(flat_bytes(batch["tallies"])[0].tobytes() for batch in batches), _TALLY)
+    found = tallies[(_compare(tallies)[0] | tallies["known"]) & (tallies["windows"] > 0)]
+    yield pa.record_batch({name: found[name].copy() for name in ("doc_id", "first", "windows")})
 
 
-def _stretches(
-    batch: pa.RecordBatch, keys: np.ndarray, rows: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
-) -> pa.RecordBatch:
-    extent = {"first": firsts.astype(np.int32), "windows": sizes.astype(np.int32)}
-    return pa.record_batch({"key": keys.view(np.int64), "doc_id": batch["doc_id"].take(rows), **extent})
+def _compare(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each record's hash occurs twice, and the place of one record for each hash."""
+    order = np.lexsort([tallies["low"], tallies["high"]])
+    bounds = run_bounds(tallies["high"][order], tallies["low"][order])
+    recurs = np.empty(len(order), bool)
+    recurs[order] = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
+    return recurs, order[bounds[:-1]]
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -171,10 +214,10 @@ def _excerpts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         starts = words.offsets[owners] + stretch["first"]
         ends = starts + stretch["windows"]
         islands = offsets_of(starts[1:] > ends[:-1])
-        bounds = run_bounds(islands, owners, stretch["shard"], stretch["crowded"])
+        bounds = run_bounds(islands, owners, stretch["shard"], stretch["known"])
         runs = bounds[:-1]
         sizes = ends[bounds[1:] - 1] - starts[runs] + width - 1
-        route = {name: stretch[name][runs] for name in ("shard", "crowded")}
+        route = {name: stretch[name][runs] for name in ("shard", "known")}
         origin = {"doc_id": batch["doc_id"].take(owners[runs]), "first": stretch["first"][runs]}
         yield pa.record_batch({**route, **origin, "text": words.joined(ranges(starts[runs], sizes), offsets_of(sizes))})
 
@@ -183,7 +226,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
     """The runs of words that recurring passages cover, from excerpts that are sorted by shard."""
     for batch in whole_groups(working_slices(batches), ["shard"]):
         words = split_words(batch["text"])
-        repeated = locate_repeats(words, batch["crowded"].to_numpy(zero_copy_only=False), width)
+        repeated = locate_repeats(words, batch["known"].to_numpy(zero_copy_only=False), width)
         rows, starts, ends = marked_runs(repeated, words.offsets)
         firsts = batch["first"].to_numpy()[rows] + starts
         extent = {"first": firsts.astype(np.int32), "words": (ends - starts).astype(np.int32)}
