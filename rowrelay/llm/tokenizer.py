@@ -19,7 +19,7 @@ from rowrelay.llm.corpus import texts_of
 from rowrelay.llm.tasks.batches import binary_array, flat_bytes, offsets_of, working_slices
 from rowrelay.llm.tasks.files import published
 from rowrelay.llm.tasks.words import split_words
-from rowrelay.storage import stage
+from rowrelay.storage import Folder, stage
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = "<|endoftext|>"
@@ -113,4 +113,6 @@ def write_token_files(
                 yield pa.record_batch({"doc_id": batch["doc_id"], **places, "n_tokens": np.diff(offsets)})
                 written += len(batch)
 
-    return stage(texts_of(docs).mapInArrow(write, "doc_id long, path string, ordinal long, n_tokens long"))
+    written = stage(texts_of(docs).mapInArrow(write, "doc_id long, path string, ordinal long, n_tokens long"))
+    Folder(docs.sparkSession, folder).write_text(f"{folder}/_SUCCESS", "")
+    return written

@@ -18,15 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm.corpus import texts_of
-from rowrelay.llm.tasks.batches import (
-    flat_bytes,
-    marked_runs,
-    offsets_of,
-    owners_of,
-    run_bounds,
-    struct_lists,
-    working_slices,
-)
+from rowrelay.llm.tasks.batches import flat_bytes, marked_runs, offsets_of, owners_of, struct_lists, working_slices
 from rowrelay.llm.tasks.crf import Chain, fit_chain
 from rowrelay.llm.tasks.words import WHITE_SPACE, Words, mix, split_words, window_hashes
 from rowrelay.storage import stage
