@@ -241,7 +241,7 @@ class KeyedTable:
             columns = StructType([*columns, *(field for field in earlier if field.name not in columns.names)])
         else:
             size = sum(self.folder.size_of(str(part)) for part in chain) if chain else source_bytes(self.initial)
-            if (buckets := self._buckets_for(size)) > 1:
+            if (buckets := self._buckets_for(size or 0)) > 1:
                 # Rebalancing gathers a bucket into one task, unless a hot key makes it large.
                 bucketed = stored.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
                 writer = bucketed.write.partitionBy("_bucket")

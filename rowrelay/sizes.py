@@ -6,17 +6,21 @@ from rowrelay.session import HOT_ROWS, size_setting
 
 # Somewhat more than a change record takes up in a Parquet file.
 _STORED_ROW_BYTES = 100
+# What Spark reports for a source without statistics.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The size of all the files behind `rows`. An unknown size counts as huge."""
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of all the files behind `rows`, if it is known."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
+    size = sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind `rows` hold no more than one hot key would."""
-    return source_bytes(rows) <= size_setting(rows.sparkSession, HOT_ROWS) * _STORED_ROW_BYTES
+    """Whether all the files behind `rows` hold no more than one hot key would. An unknown size counts as large."""
+    size = source_bytes(rows)
+    return size is not None and size <= size_setting(rows.sparkSession, HOT_ROWS) * _STORED_ROW_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -110,7 +110,7 @@ class DeleteAlerts(RunningSummary):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         windows = self.summarize(self._counted.batch(batch_id))
-        standing = self.table.read().join(windows, self.keys, "left_semi").where(self._is_alert)
+        standing = self.table.rows_of(windows.select(*self.keys)).where(self._is_alert)
 
         def renew(alerts: DataFrame) -> DataFrame:
             return alerts.join(windows, self.keys, "left_anti").unionByName(standing)

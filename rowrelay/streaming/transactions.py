@@ -12,9 +12,8 @@ from pyspark.sql.types import StructType
 from rowrelay.model import INSTANT, LONG, TEXT, replayed_part, struct_of
 from rowrelay.operators.envelopes import complete_changes
 from rowrelay.operators.skew import lookup
-from rowrelay.sinks.append_table import AppendTable
 from rowrelay.sinks.keyed_table import KeyedTable
-from rowrelay.storage import no_rows, stage, stage_counted
+from rowrelay.storage import no_rows, stage
 from rowrelay.streaming.upserts import STAMP, LatestRows, stamp
 
 log = logging.getLogger(__name__)
@@ -46,8 +45,7 @@ class WholeTransactions(LatestRows):
         self.quiet = quiet
         membership = struct_of(msg_ts=INSTANT, transaction_id=TEXT, rank=LONG, expected=LONG, stamp=STAMP)
         held_change = StructType([*membership, *replayed_part(initial.schema, key)])
-        # Each batch of this table lists all the changes and markers that are still waiting after that batch.
-        self._held = AppendTable(self.spark, self.folder / "held", held_change)
+        self._held = KeyedTable(self.folder / "held", no_rows(self.spark, held_change), _ID, repeated_keys=True)
         nothing_released = no_rows(self.spark, struct_of(transaction_id=TEXT, released=LONG))
         self._released = KeyedTable(self.folder / "released", nothing_released, _ID)
 
@@ -57,33 +55,38 @@ class WholeTransactions(LatestRows):
         return changes.withColumns({**membership, "stamp": stamp()}).to(self._held.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = stage(batch.unionByName(self._held_after(batch_id - 1)))
-        if not self._held.has(batch_id):
-            verdicts, late_tails = stage_counted(self._verdicts(waiting), F.expr("is_whole AND is_late_tail"))
-            if late_tails:
-                log.warning("batch %d applies late changes of %d transactions on their own", batch_id, late_tails)
-            self._held.append(batch_id, lookup(waiting, verdicts.where("NOT is_whole"), _ID, "left_semi"))
-        sizes = self._held_after(batch_id).groupBy(*_ID).agg(F.count_if(F.isnull("expected")).alias("changes"))
-        unfinished = stage(sizes)
-        released = lookup(waiting, unfinished, _ID, "left_anti")
+        # The waiting changes are committed last. Until then, a repeated batch comes to the same verdicts.
+        if self._held.last_batch() == batch_id:
+            return
+        batch = stage(batch)
+        # Time can release any waiting transaction; a marker or a change only its own.
+        concerned = self._held.read() if self.quiet else self._held.rows_of(batch.select(*_ID).distinct())
+        waiting = batch.unionByName(stage(concerned))
+        verdicts = stage(self._verdicts(waiting))
+        unfinished = verdicts.where("NOT is_whole")
+        released, kept = (lookup(waiting, unfinished, _ID, how) for how in ("left_anti", "left_semi"))
         super().process(complete_changes(released, self.key), batch_id)
         self._note_ranks(released, batch_id)
-        changes, transactions = unfinished.where("changes > 0").agg(F.sum("changes"), F.count("*")).first()
-        if transactions:
-            held = self._held.folder.path
-            log.warning(
-                "batch %d holds back %d changes of %d transactions; see %s", batch_id, changes, transactions, held
-            )
+        self._report(verdicts, batch_id)
+        self._held.update(batch_id, verdicts, lambda held: lookup(held, verdicts, _ID, "left_anti").unionByName(kept))
 
     def held(self) -> DataFrame:
         """The changes that are still waiting for the rest of their transaction."""
-        return self._held_after(self._held.last_batch() or 0).where("expected IS NULL").drop("expected")
-
-    def _held_after(self, batch_id: int) -> DataFrame:
-        return self._held.batch(batch_id) if self._held.has(batch_id) else no_rows(self.spark, self._held.schema)
+        return self._held.read().where("expected IS NULL").drop("expected")
+
+    def _report(self, verdicts: DataFrame, batch_id: int) -> None:
+        changes, transactions, late_tails = verdicts.selectExpr(
+            "sum(if(is_whole, 0, changes))",
+            "count_if(NOT is_whole AND changes > 0)",
+            "count_if(is_whole AND is_late_tail)",
+        ).first()
+        if transactions:
+            log.warning("batch %d holds back %d changes of %d transactions", batch_id, changes, transactions)
+        if late_tails:
+            log.warning("batch %d applies late changes of %d transactions on their own", batch_id, late_tails)
 
     def _verdicts(self, waiting: DataFrame) -> DataFrame:
-        """For each transaction, whether it `is_whole` now, and whether a part of it was released before."""
+        """Per transaction: its waiting `changes`, whether it `is_whole` now, and whether a part has gone before."""
         ranks = waiting.where("transaction_id IS NOT NULL").select(*_ID, "rank", "expected", "msg_ts")
         ranks = lookup(ranks, self._released.rows_of(ranks.select(*_ID).distinct()), _ID).fillna({"released": 0})
         new_rank = F.expr("if(rank > released, rank - released, NULL)")
@@ -95,7 +98,8 @@ class WholeTransactions(LatestRows):
         has_ended = F.coalesce(released + highest_new >= F.max("expected"), has_settled)
         is_whole = (highest_new == F.count_distinct(new_rank)) & has_ended
         is_late_tail = (released > 0) & (highest_new > 0)
-        return ranks.groupBy(*_ID).agg(is_whole.alias("is_whole"), is_late_tail.alias("is_late_tail"))
+        changes = F.count_if(F.isnull("expected")).alias("changes")
+        return ranks.groupBy(*_ID).agg(changes, is_whole.alias("is_whole"), is_late_tail.alias("is_late_tail"))
 
     def _note_ranks(self, released: DataFrame, batch_id: int) -> None:
         """Keep each transaction's highest released rank, so that its stragglers do not look like a gap."""

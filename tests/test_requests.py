@@ -56,7 +56,7 @@ def test_rejections_and_responses_are_written(spark, dirty, tmp_path):
     assert dict(spark.read.parquet(str(tmp_path / "replay/rejected")).collect()) == refused
 
     crud.answer_crud_requests(spark, dirty.path, str(tmp_path / "answers"))
-    written = spark.read.parquet(str(tmp_path / "answers")).where("response IS NOT NULL").collect()
+    written = spark.read.parquet(str(tmp_path / "answers" / "answers")).where("response IS NOT NULL").collect()
     assert {row.request_id: json.loads(row.response) for row in written} == {
         answer["request_id"]: {name: answer[name] for name in ROW.names}
         for answer in answers
