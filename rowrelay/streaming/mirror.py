@@ -63,8 +63,9 @@ class Mirror(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._seen.has(batch_id):
             return
-        # Filed by topic, the batch is read once more in all, and not once for every topic.
-        records = stage(self._seen.unseen(batch, RECORD, "msg_ts"), partition_by=["topic"])
+        # Filed by topic, the batch is read once more in all, and not once for every topic. A folder's name cannot
+        # tell an empty topic from null.
+        records = stage(self._seen.unseen(batch, RECORD, "msg_ts"), partition_by=["topic"]).fillna({"topic": ""})
         topics = [row.topic for row in records.select("topic").distinct().collect()]
         if blocked := self._merge_topics(records, topics, batch_id):
             log.warning("records of %s wait for a usable schema in %s", ", ".join(blocked), self._parked.folder.path)
