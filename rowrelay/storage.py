@@ -38,6 +38,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know Hadoop's default file system."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def holds(self, name: str = ".") -> bool:
         """Whether the entry `name` exists; by default, whether the folder itself does."""
         return self._files.exists(self._to_path(self / name))
