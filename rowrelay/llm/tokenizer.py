@@ -101,10 +101,11 @@ def write_token_files(
     row. Each attempt of a task writes a file of its own, and only those of the successful attempts are listed.
     With `compress`, the files are Zstandard streams, which can only be read from the start.
     """
-    suffix = ".bin.zst" if compress else ".bin"
+    target = Folder(docs.sparkSession, folder)
+    uri, suffix = target.uri, ".bin.zst" if compress else ".bin"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, written = f"{folder}/tokens-{uuid.uuid4().hex}{suffix}", 0
+        path, written = f"{uri}/tokens-{uuid.uuid4().hex}{suffix}", 0
         with published(path) as stream:
             for batch in working_slices(batches):
                 ids, offsets = tokenizer.encode(batch["text"], end_id)
@@ -114,5 +115,5 @@ def write_token_files(
                 written += len(batch)
 
     written = stage(texts_of(docs).mapInArrow(write, "doc_id long, path string, ordinal long, n_tokens long"))
-    Folder(docs.sparkSession, folder).write_text(f"{folder}/_SUCCESS", "")
+    target.write_text(target / "_SUCCESS", "")
     return written

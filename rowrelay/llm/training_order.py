@@ -14,6 +14,7 @@ import json
 import math
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -102,7 +103,7 @@ def write_training_shards(
         shard_count = max(1, math.ceil(sequence_count / shard_sequences))
         by_shard = pieces.repartitionById(shard_count, F.expr(f"cast(slot div {shard_sequences} as int)"))
         in_order = by_shard.sortWithinPartitions("slot", "offset")
-        sequences = in_order.mapInArrow(lambda rows: _write(rows, folder, layout), _SEQUENCE)
+        sequences = in_order.mapInArrow(partial(_write, folder=target.uri, layout=layout), _SEQUENCE)
         index = write_table(sequences, target / INDEX_TABLE)
     target.write_text(target / LAYOUT_FILE, json.dumps(layout._asdict()))
     return index

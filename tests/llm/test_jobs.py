@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark import cloudpickle
 
+from corpus_pipeline import STAGES
 from rowrelay.llm import chat, packing, queries, repeated_passages, secret_scan, stages, toxicity, training_order
 from rowrelay.llm.corpus import read_documents, read_table
 from rowrelay.llm.decontamination import CONTAINMENT_SQL
@@ -18,11 +19,9 @@ from tests.conftest import configured
 from tests.llm.support import AS_IF_CROWDED, ODD_TEXTS, Writer, documents
 from tests.support.data import assert_same_rows, rows_of
 from tests.test_plans import executed_plan
+from tests.test_recovery import losing_shuffle_output
 from tests.test_shipping import LOAD_WITHOUT_PACKAGE
 
-FILTERS = [stages.drop_toxic, stages.drop_near_duplicates, stages.drop_contaminated, stages.redact_secrets]
-STAGES = [(stage.__name__, stage) for stage in (*FILTERS, stages.pack)]
-
 
 @pytest.mark.parametrize(
     "job, query",
@@ -105,6 +104,14 @@ def test_no_documents_pass_through_every_stage(spark, sample):
     assert stages.run_stages(spark, documents(spark, []), sample.path, STAGES).count() == 0
 
 
+@pytest.mark.parametrize("job", [queries.training_shards, queries.packed_pieces, queries.repeated_passage_report])
+def test_lost_shuffle_output_changes_no_result(spark, sample, job):
+    with losing_shuffle_output(spark):
+        disturbed = rows_of(job(spark, sample.path))
+    assert_same_rows(job(spark, sample.path), disturbed)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_native_operators_run_no_python(spark, sample):
     for result in (
         queries.benchmark_leaks(spark, sample.path),
