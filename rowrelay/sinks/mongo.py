@@ -25,7 +25,7 @@ from rowrelay.operators.documents import INSERTED_AT, last_hits
 from rowrelay.operators.numbering import number_rows
 from rowrelay.session import ship_with_tasks
 from rowrelay.sinks.append_table import AppendTable
-from rowrelay.storage import stage
+from rowrelay.storage import Folder, stage
 
 ship_with_tasks(__name__)
 
@@ -54,15 +54,17 @@ class MongoReplica:
     def __init__(self, spark: SparkSession, collection: Collection, folder: str, image: StructType, key: str = "id"):
         self.collection, self.image, self.key = collection, image, key
         self.plans = AppendTable(spark, folder, struct_of(action=TEXT, base_id=TEXT, increment=LONG, fields=image))
+        self._sent = Folder(spark, f"{folder}/_sent")
 
     def last_batch(self) -> int | None:
-        """The id of the last batch that was planned."""
-        return self.plans.last_batch()
+        """The id of the last batch that was sent in full."""
+        return max(map(int, self._sent.names()), default=None)
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Replay one batch of complete changes; each update or delete hits the first matching document only."""
         plan = self.plans.batch(batch_id) if self.plans.has(batch_id) else self._save_plan(batch_id, changes)
         plan.coalesce(self.collection.connections).foreachPartition(partial(_send, self.collection))
+        self._sent.save_json(str(batch_id), True)
 
     def _save_plan(self, batch_id: int, changes: DataFrame) -> DataFrame:
         keys = changes.select(touches(self.key)).select("row_key").distinct()

@@ -25,6 +25,7 @@ from rowrelay.sources.topics import KAFKA_COLUMNS, KafkaTopics
 from rowrelay.storage import no_rows
 from rowrelay.streaming.deployment import Deployment, MongoTarget, SqlTarget
 from rowrelay.streaming.landing import ChangeTable
+from rowrelay.streaming.replication import Replication
 from tests.support import logs
 from tests.support.data import assert_same_rows
 from tests.support.expected import expected_rows
@@ -152,6 +153,22 @@ def test_a_collection_batch_can_be_sent_again(spark, dirty, mongo, tmp_path):
     assert mongo.documents() == replay_collection(dirty.table("replica_docs"), log)
 
 
+def test_a_collection_batch_that_failed_after_its_plan_is_sent_at_the_next_start(spark, dirty, mongo, tmp_path):
+    def fail(*_):
+        raise OSError("simulated failure")
+
+    def open_job():
+        replica = MongoReplica(spark, mongo.collection, str(tmp_path / "plans"), ROW)
+        return Replication(spark, str(tmp_path / "state"), replica)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated failure"):
+        patch.setattr(type(spark.range(0)), "foreachPartition", fail)
+        job = open_job()
+        job.process(job.prepare(logs.changes(spark, "c 1:a")), 0)
+    open_job().catch_up()
+    assert mongo.documents() == replay_collection(dirty.table("replica_docs"), logs.log("c 1:a"))
+
+
 @pytest.mark.parametrize("reader, method", [(DataFrameReader, "scan"), (DataStreamReader, "stream")])
 def test_kafka_is_asked_for_the_right_records(spark, monkeypatch, reader, method):
     asked = {}
