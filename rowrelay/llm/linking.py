@@ -121,9 +121,10 @@ def _walk(tiles: DataFrame, comparer: Comparer) -> DataFrame:
             links = np.unique(np.column_stack([known, roots])[known != roots], axis=0)
             yield pa.record_batch({"node": links[:, 0], "component": links[:, 1]})
 
-    # Few bytes may mean much work here, so the partitions are not left to be merged by size.
+    # Few bytes may mean much work here, so the partitions are not left to be merged by size. Ranges, unlike
+    # hashes, do not put several full tiles into one task.
     partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gathered = tiles.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "known")
+    gathered = tiles.repartitionByRange(partitions, *_TILE).sortWithinPartitions(*_TILE, "known")
     return gathered.mapInArrow(link, "node long, component long")
 
 
