@@ -1,6 +1,8 @@
 """The operators as stages of a pipeline: functions `(spark, docs, data_dir)` whose result is the next one's `docs`.
 
 All but `pack` return the columns that they were given, extra ones included. No rows give no rows.
+
+The stages share long-lived executors, whose heap is fully grown by the end, so they keep their Python workers small.
 """
 
 from __future__ import annotations
@@ -22,9 +24,13 @@ from rowrelay.storage import new_folder, scratch_scope, stage_counted, write_tab
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_REMEMBERED_WORDS = 250_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the rows that score as toxic, by a model of the data folder's labelled documents. Null texts stay."""
+    _prefer_small_batches(spark)
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     model = fit_on_documents(read_table(spark, data_dir, "documents"), labels)
     return docs.where(toxic_spans("text", model)["score"] < TOXIC_SCORE)
@@ -32,6 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Blank texts all stay; rows count as `one_per_id` says."""
+    _prefer_small_batches(spark)
     named = one_per_id(docs)
     return _without(named, near_duplicate_components(named).where(~F.col("kept")))
 
@@ -44,6 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a mark, and correct `n_chars` where there is one. All rows stay, the others unchanged."""
+    _prefer_small_batches(spark)
     cleaned = docs.select(F.struct("*").alias("row"), redacted("text", frequent_identifiers(docs)).alias("text"))
     row = F.col("row").withField("text", F.coalesce("text", "row.text"))
     if "n_chars" in docs.columns:
@@ -55,7 +63,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack all rows into training sequences; returns the pieces of `pack_documents`, ids included."""
-    return pack_documents(docs, Tokenizer(spark, plain_specials=False), PACKED_END_ID)
+    _prefer_small_batches(spark)
+    tokenizer = Tokenizer(spark, plain_specials=False, remembered_words=_REMEMBERED_WORDS)
+    return pack_documents(docs, tokenizer, PACKED_END_ID)
 
 
 def run_stages(
@@ -69,6 +79,11 @@ def run_stages(
     return docs
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a megabyte at a time. A batch is held twice, off heap."""
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "1m"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = broadcast_if_few(*stage_counted(rejected.select("doc_id")))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")

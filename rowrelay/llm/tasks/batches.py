@@ -14,11 +14,16 @@ WORKING_BYTES = 2 << 20
 
 
 def working_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about `WORKING_BYTES` in `column`. A longer value is never cut."""
+    """The same rows in slices with about `WORKING_BYTES` in `column`. A longer value is never cut.
+
+    A worker outlives its task, and its allocators would keep their peak. So freed memory goes back after each batch.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, last in pairwise(run_bounds(offsets_of(sizes)[:-1] // WORKING_BYTES)):
             yield batch.slice(first, last - first)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

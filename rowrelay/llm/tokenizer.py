@@ -24,8 +24,8 @@ from rowrelay.storage import Folder, stage
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = "<|endoftext|>"
 
-# A Python worker remembers the ids of this many words of at most this many bytes, in about 100 MB.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 32
+# A longer word is not remembered.
+_REMEMBERED_BYTES = 32
 _WHITE_SPACE_PROBE = " It's  a\tprobe,\nof\v12\fwords'\r\n spacing . "
 _COMPRESSION_LEVEL = 6
 
@@ -40,12 +40,18 @@ class Tokenizer:
 
     With `plain_specials`, the strings of special tokens are ordinary text, so no document can forge a separator.
     If the vocabulary drops white space and encodes each word on its own, a word is encoded once per worker and then
-    looked up, which gives the same ids several times faster.
+    looked up, which gives the same ids several times faster. Each of the `remembered_words` takes about 170 bytes.
     """
 
-    def __init__(self, spark: SparkSession, vocabulary: str = DEFAULT_VOCABULARY, plain_specials: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        vocabulary: str = DEFAULT_VOCABULARY,
+        plain_specials: bool = True,
+        remembered_words: int = 600_000,
+    ):
         definition = vocabulary_path(vocabulary).read_text(encoding="utf-8")
-        self._plain_specials = plain_specials
+        self._plain_specials, self._remembered_words = plain_specials, remembered_words
         model = self._load(definition)
         self.dtype = np.dtype("<u2" if max(model.get_vocab().values()) < 1 << 16 else "<u4")
         self.end_of_text: int | None = model.token_to_id(END_OF_TEXT)
@@ -87,7 +93,7 @@ class Tokenizer:
         new = np.equal(encoded, None)
         encoded[new] = binary_array(*self._encode(model, vocabulary[new].tolist())).to_numpy(zero_copy_only=False)
         short = new & (pc.binary_length(words.vocabulary).to_numpy() <= _REMEMBERED_BYTES)
-        known.update(islice(zip(vocabulary[short], encoded[short]), _REMEMBERED_WORDS - len(known)))
+        known.update(islice(zip(vocabulary[short], encoded[short]), self._remembered_words - len(known)))
         data, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
         return data.view(self.dtype), word_offsets[words.offsets] // self.dtype.itemsize
 
