@@ -17,12 +17,15 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowrelay.llm.tasks.batches import group_bounds, list_array, offsets_of, whole_groups, working_slices
 from rowrelay.llm.tokenizer import vocabulary_path
 from rowrelay.operators.numbering import number_within
+from rowrelay.operators.skew import is_hot
+
+PART_TURNS = 1024
 
 # The markers, in the order of their reserved ids.
 MARKERS = ("<s>", "</s>", "[INST]", "[/INST]", "[SYS]", "[/SYS]", "[ANS]", "[ROLE]", "[/ROLE]", "[END]")
@@ -35,6 +38,8 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _PORTION = r"(?s).{1,8192}(?:\Z|(?<=\S)(?= \S))|.{8192}"
 
 _MARKER_HEADS = "|".join(rf"{re.escape(marker[0])}(?=\\*{re.escape(marker[1:])})" for marker in MARKERS)
+# What identifies a part of a conversation, as numbers that are never null.
+_PART = ("is_unnamed", "name", "part")
 _FORMATTED = "conv_id long, part long, n_turns long, input_ids array<int>, loss_mask array<boolean>"
 
 
@@ -104,7 +109,7 @@ class ChatCodec:
 
 
 def format_conversations(
-    turns: DataFrame, codec: ChatCodec, learn_stop: bool = False, part_turns: int = 1024
+    turns: DataFrame, codec: ChatCodec, learn_stop: bool = False, part_turns: int = PART_TURNS
 ) -> DataFrame:
     """Assemble `turns` (`conv_id`, `turn`, `role`, `text`) into `conv_id`, `part`, `n_turns`, `input_ids`, `loss_mask`.
 
@@ -114,26 +119,15 @@ def format_conversations(
     Every row is a turn, also a repeated one. They are ordered by `turn` with nulls last, and ties by role and text. A
     null role or text is empty. Rows without a `conv_id` form one conversation, whose id is null.
     """
-    filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    rows = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"), F.isnull("turn").alias("unplaced"), "turn", *filled
-    )
-    numbered = number_within(rows, "conv_id", ["unplaced", "turn", "role", "text"], "place")
-    keys = {
-        "named": F.isnotnull("conv_id").cast("int"),
-        "name": F.coalesce("conv_id", F.lit(0)),
-        "part": F.expr(f"place div {part_turns}"),
-    }
-    names = list(keys)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = [codec.marker_ids["<s>"]]
-        for batch in whole_groups(working_slices(batches), names):
+        for batch in whole_groups(working_slices(batches), _PART):
             columns = (batch[name].to_pylist() for name in ("place", "role", "text"))
             segments = [
                 (start if place == 0 else []) + codec.encode_turn(role, text) for place, role, text in zip(*columns)
             ]
-            ids, bounds = np.fromiter(chain.from_iterable(segments), np.int32), group_bounds(batch, names)
+            ids, bounds = np.fromiter(chain.from_iterable(segments), np.int32), group_bounds(batch, _PART)
             offsets = offsets_of(list(map(len, segments)))[bounds]
             yield pa.record_batch(
                 {
@@ -145,5 +139,19 @@ def format_conversations(
                 }
             )
 
-    parts = numbered.withColumns(keys).repartition(*names).sortWithinPartitions(*names, "place")
-    return parts.mapInArrow(assemble, _FORMATTED)
+    return _in_parts(turns, part_turns).mapInArrow(assemble, _FORMATTED)
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns with their `place`, those of each `_PART` together and in order. Only hot ones are shuffled twice."""
+    filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    rows = turns.select(F.expr("bigint(conv_id) AS conv_id"), F.isnull("turn").alias("unplaced"), "turn", *filled)
+    order = ["unplaced", "turn", "role", "text"]
+    part = dict(zip(_PART, map(F.expr, ["int(conv_id IS NULL)", "zeroifnull(conv_id)", f"place div {part_turns}"])))
+
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)) - 1
+    parts, hot = rows.withColumn("place", place).withColumns(part), is_hot(rows, ["conv_id"])
+    if hot is not None:
+        spread = number_within(rows.where(hot), "conv_id", order, "place").withColumns(part).repartition(*_PART)
+        parts = parts.where(~hot).unionByName(spread)
+    return parts.sortWithinPartitions(*_PART, "place")
