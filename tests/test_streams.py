@@ -7,11 +7,11 @@ import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowrelay import storage
 from rowrelay.model import CHANGE_EVENT, ROW, SCHEMA_VERSION
 from rowrelay.plans import replication, streams
 from rowrelay.plans.catalogue import JOBS
@@ -19,7 +19,6 @@ from rowrelay.plans.common import CATALOG, DRAFTS, stored_topics
 from rowrelay.session import COMMIT_ROWS
 from rowrelay.sinks.replicas import RowReplica
 from rowrelay.sources.tables import SCHEMAS, read_table, stream_table
-from rowrelay.storage import shared_folder
 from rowrelay.streaming.commits import CommitPlan
 from rowrelay.streaming.job import StreamJob, await_all
 from rowrelay.streaming.mirror import Mirror
@@ -130,17 +129,18 @@ def test_restarts_and_a_redelivered_batch_leave_no_trace(after_restarts, dirty,
     assert_same_rows(after_restarts[name].result(), expected_rows(name, dirty))
 
 
-def test_a_restart_reads_only_new_input_and_leaves_no_scratch_behind(spark, dirty, tmp_path):
+def test_a_restart_reads_only_new_input_and_leaves_no_scratch_behind(spark, dirty, tmp_path, monkeypatch):
     arrivals, output = Arrivals(dirty, tmp_path / "data", ordered=True), str(tmp_path / "out")
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    files_before = set(shared.rglob("*.parquet"))
+    # Other sessions may be writing to the folder that this one shares.
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(shared))
     for _ in range(3):
         arrivals.deliver()
         replication.replicate_sql_keep_key(spark, arrivals.path, output)
     replica = replication.replicate_sql_keep_key(spark, arrivals.path, output)
 
     assert_same_rows(replica, expected_rows("replicate_sql_keep_key", dirty))
-    assert set(shared.rglob("*.parquet")) == files_before
+    assert shared.exists() and not list(shared.rglob("*.parquet"))
     journal = rows_of(open_journal(spark, f"{output}/state", ROW).read())
     assert {entry["batch_id"] for entry in journal} == {0, 1, 2}
     summary = expected_rows("replicate_live_systems", dirty)[0]
