@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,14 +21,22 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def published(path: str) -> Iterator[pa.NativeFile]:
-    """A stream whose content appears at `path` only once it is whole, so that a lost task leaves no partial file."""
+    """A stream whose content appears at `path` only once it is whole, so that a lost task leaves no partial file.
+
+    Until then it is a hidden draft, which an attempt that fails removes again.
+    """
     files, target = locate(path)
     folder, _, name = target.rpartition("/")
     draft = f"{folder}/.{uuid.uuid4().hex}.{name}"
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    files.move(draft, target)
+    try:
+        with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        files.move(draft, target)
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
 
 
 def open_stream(path: str) -> pa.NativeFile:

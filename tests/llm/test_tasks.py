@@ -116,4 +116,13 @@ def test_a_file_that_fails_halfway_does_not_appear(tmp_path):
     with pytest.raises(RuntimeError), published(f"file://{tmp_path}/shard.bin") as file:
         file.write(b"half")
         raise RuntimeError
-    assert not (tmp_path / "shard.bin").exists()
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_failed_attempt_leaves_the_file_of_a_successful_one_alone(tmp_path):
+    with published(f"{tmp_path}/shard.bin") as file:
+        file.write(b"whole")
+    with pytest.raises(RuntimeError), published(f"{tmp_path}/shard.bin") as file:
+        file.write(b"half")
+        raise RuntimeError
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
