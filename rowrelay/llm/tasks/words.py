@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -38,13 +39,17 @@ class Words(NamedTuple):
         return pc.binary_join(list_array(self.vocabulary.take(self.codes[places]), offsets), " ")
 
 
-def split_words(texts: pa.Array, separators: str = WHITE_SPACE) -> Words:
-    """Split texts at runs of the ASCII characters `separators`. A null text has no words."""
+def split_words(texts: pa.Array, separators: str = WHITE_SPACE, marks: str = "") -> Words:
+    """Split texts at runs of the ASCII characters `separators`. A null text has no words.
+
+    One of the ASCII `marks` starts a new word where it follows an ASCII letter.
+    """
     data, bounds = flat_bytes(texts)
-    classes = bytes(chr(byte) not in separators for byte in range(256))
-    inside = np.frombuffer(data.tobytes().translate(classes), bool)
+    inside = ~_is_among(data, separators)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
+    if marks:
+        continues[1:-1] &= ~(_is_among(data[:-1], string.ascii_letters) & _is_among(data[1:], marks))
     continues[bounds] = False
     starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
     coded = binary_array(data[inside], offsets_of(ends - starts)).dictionary_encode()
@@ -52,6 +57,11 @@ def split_words(texts: pa.Array, separators: str = WHITE_SPACE) -> Words:
     return Words(vocabulary, coded.indices.to_numpy(), np.searchsorted(starts, bounds), starts, ends)
 
 
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    classes = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(classes), bool)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit numbers in which every input bit affects every output bit (SplitMix64's finalizer)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

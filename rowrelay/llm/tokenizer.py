@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 from collections.abc import Iterator
 from itertools import chain, islice
@@ -27,6 +28,7 @@ END_OF_TEXT = "<|endoftext|>"
 # A longer word is not remembered.
 _REMEMBERED_BYTES = 32
 _WHITE_SPACE_PROBE = " It's  a\tprobe,\nof\v12\fwords'\r\n spacing . "
+_MARK_PROBE = "a{0} It{0}s don{0}t e{0}g{0} WWW{0}Example{0}com v{0}1 so{0}{0} http{0}//x"
 _COMPRESSION_LEVEL = 6
 
 
@@ -41,6 +43,7 @@ class Tokenizer:
     With `plain_specials`, the strings of special tokens are ordinary text, so no document can forge a separator.
     If the vocabulary drops white space and encodes each word on its own, a word is encoded once per worker and then
     looked up, which gives the same ids several times faster. Each of the `remembered_words` takes about 170 bytes.
+    Punctuation that the vocabulary never joins to the word before it is looked up on its own, so fewer words are new.
     """
 
     def __init__(
@@ -56,7 +59,7 @@ class Tokenizer:
         self.dtype = np.dtype("<u2" if max(model.get_vocab().values()) < 1 << 16 else "<u4")
         self.end_of_text: int | None = model.token_to_id(END_OF_TEXT)
         whole, by_word = (self._encode(model, texts)[0] for texts in ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split()))
-        self._by_word = np.array_equal(whole, by_word)
+        self._by_word, self._marks = np.array_equal(whole, by_word), _detached_marks(model)
         # A worker keeps its copy of a broadcast from task to task, and with it whatever is added to that copy.
         self._worker_state = spark.sparkContext.broadcast({"definition": definition, "words": {}})
 
@@ -87,7 +90,7 @@ class Tokenizer:
     def _encode_by_word(
         self, model: tokenizers.Tokenizer, known: dict[str, bytes], texts: pa.Array
     ) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
+        words = split_words(texts, marks=self._marks)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(known.get, vocabulary), object, len(vocabulary))
         new = np.equal(encoded, None)
@@ -98,6 +101,24 @@ class Tokenizer:
         return data.view(self.dtype), word_offsets[words.offsets] // self.dtype.itemsize
 
 
+def _detached_marks(model: tokenizers.Tokenizer) -> str:
+    """The punctuation at which the model cuts after a letter just as at a space, unless an added token holds it."""
+    if model.pre_tokenizer is None:
+        return ""
+
+    def pieces(text: str) -> list[str]:
+        normalized = model.normalizer.normalize_str(text) if model.normalizer else text
+        return [piece for piece, _ in model.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def is_detached(mark: str) -> bool:
+        probe = _MARK_PROBE.format(mark)
+        words = split_words(pa.array([probe]), marks=mark)
+        return pieces(probe) == list(chain.from_iterable(map(pieces, words.vocabulary.take(words.codes).to_pylist())))
+
+    reserved = "".join(token.content for token in model.get_added_tokens_decoder().values())
+    return "".join(mark for mark in string.punctuation if mark not in reserved and is_detached(mark))
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int, compress: bool = False
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Encoding, counting, packing and writing tokens, each against the tokenizer's own output."""
 
+import string
 import zlib
 from collections import defaultdict
 from itertools import accumulate, pairwise
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from rowrelay.llm.packing import pack_documents
 from rowrelay.llm.token_counts import count_tokens, list_token_files
-from rowrelay.llm.tokenizer import Tokenizer, vocabulary_path, write_token_files
+from rowrelay.llm.tokenizer import DEFAULT_VOCABULARY, Tokenizer, vocabulary_path, write_token_files
 from rowrelay.llm.training_order import read_layout, read_sequences, write_training_shards
 from tests.llm.support import ODD_TEXTS, Writer, documents
 from tests.support.data import assert_same_rows, rows_of
@@ -30,6 +31,25 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, encode, texts):
     assert [ids[first:last].tolist() for first, last in pairwise(offsets)] == [[*encode(text), END] for text in texts]
 
 
+@pytest.mark.parametrize("plain_specials", [True, False])
+def test_punctuation_that_is_looked_up_apart_changes_no_id(spark, plain_specials):
+    model, writer = tokenizers.Tokenizer.from_file(str(vocabulary_path(DEFAULT_VOCABULARY))), Writer(3)
+    model.encode_special_tokens = plain_specials
+    parts = [*string.punctuation, *TRICKY, *["It", "re", "ll", "J"] * 8, "7", "é", "\u0338", "<|endoftext|>"]
+    texts = ["".join(writer.choices(parts, k=size % 12)) for size in range(20_000)]
+    ids, offsets = Tokenizer(spark, plain_specials=plain_specials).encode(pa.array(texts), END)
+    expected = [[*text.ids, END] for text in model.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[first:last].tolist() for first, last in pairwise(offsets)] == expected
+
+
+def test_a_vocabulary_that_joins_punctuation_to_words_gets_them_whole(spark, tmp_path):
+    model = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "so": 1, ",": 2, "so,": 3}, unk_token="?"))
+    model.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    model.save(str(tmp_path / "words.json"))
+    ids, _ = Tokenizer(spark, str(tmp_path / "words.json")).encode(pa.array(["so, so ,"]), 0)
+    assert ids.tolist() == [3, 1, 2, 0]
+
+
 def test_a_vocabulary_that_keeps_white_space_gets_whole_texts(spark):
     model, text = tokenizers.Tokenizer.from_file(str(vocabulary_path("byte_bpe_50k.json"))), "two  words\n"
     ids, _ = Tokenizer(spark, "byte_bpe_50k.json").encode(pa.array([text]), 0)
