@@ -29,7 +29,7 @@ END_OF_TEXT = "<|endoftext|>"
 _REMEMBERED_BYTES = 32
 _WHITE_SPACE_PROBE = " It's  a\tprobe,\nof\v12\fwords'\r\n spacing . "
 _MARK_PROBE = "a{0} It{0}s don{0}t e{0}g{0} WWW{0}Example{0}com v{0}1 so{0}{0} http{0}//x"
-_COMPRESSION_LEVEL = 6
+_COMPRESSION_LEVEL = 9
 
 
 def vocabulary_path(name: str) -> Path:
